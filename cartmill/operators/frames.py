@@ -1,35 +1,79 @@
-"""Combining DataFrames and cutting their lineage."""
+"""Combining, sizing and spreading DataFrames, and cutting their lineage."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartmill.session import scratch_folder, shared_folder
+from cartmill.session import shared_folder, shuffle_partitions
+from cartmill.sources.files import Files
+
+SMALL_TASK_BYTES = 4 << 20
+RUN_LENGTH = 1000
+
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder, keeping their partitions and order."""
-    spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate: close for scans, and far too high after a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread_out(rows: DataFrame, by: str) -> DataFrame:
+    """Share a small table among all cores before costly work on each row. A large one already is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, by) if estimated_bytes(rows) < cores * SMALL_TASK_BYTES else rows
+
 
+def count_up_to(rows: DataFrame, last: Column, name: str) -> DataFrame:
+    """Repeat each row with the numbers from 1 to ``last``, a long run being shared among tasks."""
+    first = F.col("_first")
+    return (
+        rows.withColumn("_first", F.explode(F.sequence(F.lit(1), last, F.lit(RUN_LENGTH))))
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, first)
+        .withColumn(name, F.explode(F.sequence(first, F.least(first + RUN_LENGTH - 1, last))))
+        .drop("_first")
+    )
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+
+def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once into a Parquet table in the shared folder.
 
-    Unlike a checkpoint, the table lets later steps prune columns and tells them its true size,
-    which decides whether it may be broadcast.
+    The table survives the loss of any executor. Unlike a checkpoint, it lets later steps prune
+    columns and tells them its true size, which decides whether it may be broadcast.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
+    spark = spark or rows.sparkSession
+    folder = f"{_temporary_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Keep the tables that :func:`materialize` makes inside the block only until its end."""
+    with Files(spark).temporary_folder(shared_folder(spark)) as folder:
+        outer = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors until the end of the block."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

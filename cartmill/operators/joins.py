@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartmill.operators.frames import estimated_bytes
 from cartmill.session import shuffle_partitions
 
 SALT = "_salt"
@@ -28,11 +29,6 @@ MIN_SAMPLE_SHARE = 0.001
 MIN_SIGHTINGS = 10
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate: close for scans, and far too high after a join."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes, negative if broadcasting is off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

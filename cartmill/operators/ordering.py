@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartmill.functions.literals import array_literal
-from cartmill.operators.frames import checkpoint
+from cartmill.operators.frames import materialize
 from cartmill.operators.joins import join_null_safe
 
 _SLICE = "_slice"
@@ -30,11 +30,11 @@ class Numbered(NamedTuple):
 def _sorted_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """Sort the rows and record each one's slice and a position that is consecutive within it.
 
-    Slice borders come from a sample, so the result is checkpointed: every later step, and every
+    Slice borders come from a sample, so the result is written down: every later step, and every
     retry of one, must see the same slices.
     """
     marks = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
-    return checkpoint(rows.orderBy(*order_by).withColumns(marks))
+    return materialize(rows.orderBy(*order_by).withColumns(marks), "slices")
 
 
 def number_rows(

@@ -6,7 +6,7 @@ otherwise names every rule that the row breaks.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,27 +22,28 @@ def is_sound() -> Column:
     return F.col(REASON).isNull()
 
 
-def screen(rows: DataFrame, table: Table, parents: Callable[[Table], DataFrame]) -> DataFrame:
-    """Check required fields, lengths, ranges and foreign keys.
+def screen(rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
+    """Check required fields, lengths, ranges and the foreign keys into the given parents.
 
-    ``parents`` gives the rows of a parent table that these rows may point to.
+    ``parents`` holds, for each parent table, the ids that these rows may point to. Any further
+    columns beside the ids are handed down to the rows.
     """
     broken = {}
     for field in table.fields:
         broken.update(violations(field))
 
     checked = rows
-    for field in table.foreign_keys:
-        known = f"_known_{field.name}"
-        ids = parents(field.parent).select(
-            F.col(field.parent.id_column).alias(field.name), F.lit(True).alias(known)
-        )
+    marks = {f"_known_{f.name}": f for f in table.foreign_keys if f.parent in parents}
+    for known, field in marks.items():
+        ids = parents[field.parent].withColumnRenamed(field.parent.id_column, field.name)
+        ids = ids.withColumn(known, F.lit(True))
         spread_by = next(column for column in table.key if column != field.name)
         checked = join_parent(checked, ids, field.name, "left", spread_by=spread_by, keys_like=rows)
         broken[f"{field.name} is unknown"] = F.col(field.name).isNotNull() & F.col(known).isNull()
 
     reasons = F.concat_ws("; ", *(F.when(condition, text) for text, condition in broken.items()))
-    return checked.select(*rows.columns, F.nullif(reasons, F.lit("")).alias(REASON))
+    handed_down = checked.drop(*rows.columns, *marks).columns
+    return checked.select(*rows.columns, *handed_down, F.nullif(reasons, F.lit("")).alias(REASON))
 
 
 def reject_repeats(entries: DataFrame, unique: Sequence[str], taken: DataFrame | None) -> DataFrame:

@@ -1,36 +1,149 @@
-"""Taking feed entries into the store: check, fill defaults, number, append or quarantine.
+"""Taking feed entries into the store: check, fill defaults, number, then append or quarantine.
 
 Every entry ends up in exactly one of two tables of the store, ``accepted_<feed>`` or
 ``rejected_<feed>``. Together they record what has been seen, so sending a batch again, or a batch
-that overlaps an earlier one, adds nothing twice.
+that overlaps an earlier one, adds nothing twice. The accepted entries are written once: the same
+files serve as that record and, read without ``entry_id``, as part of the shop's table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartmill.functions.rules import stored_value
-from cartmill.operators.frames import materialize, union_all
-from cartmill.operators.joins import join_parent
+from cartmill.operators.frames import materialize, temporary_tables, union_all
 from cartmill.operators.ordering import number_rows
-from cartmill.operators.screening import is_sound, reject_repeats, screen
-from cartmill.schema import FEED_OF, ID, INCOMING_ORDERS, ORDER_ITEMS, ORDERS, Table
-from cartmill.sources.shop import Shop
+from cartmill.operators.screening import REASON, is_sound, reject_repeats, screen
+from cartmill.schema import FEED_OF, ID, INCOMING_ORDERS, ORDER_ITEMS, ORDERS, TEXT, Table
+from cartmill.session import together
+from cartmill.sources.shop import Shop, insertions
 from cartmill.sources.store import Store
 
 
-class Admitted(NamedTuple):
-    added: int
-    rejected: int
+class Tally(NamedTuple):
+    added: int = 0
+    rejected: int = 0
 
 
-def accepted_table(feed: Table) -> str:
-    return f"accepted_{feed.name}"
+def tally_columns() -> list[Column]:
+    return [F.count_if(is_sound()).alias("added"), F.count_if(~is_sound()).alias("rejected")]
 
 
-def rejected_table(table: Table) -> str:
-    return f"rejected_{table.name}"
+def quarantine(store: Store, name: str, entries: DataFrame) -> None:
+    """Add entries, with their reasons, to a quarantine table unless they are in it already."""
+    if name in store:
+        entries = entries.join(store.read(name), "entry_id", "left_anti")
+    store.append(name, entries.hint("rebalance"))
+
+
+class Intake:
+    """The way from one feed into its table of the store."""
+
+    def __init__(self, shop: Shop, table: Table):
+        self.shop = shop
+        self.store = shop.store
+        self.table = table
+        self.feed = FEED_OF[table]
+        self.accepted_name = f"accepted_{self.feed.name}"
+        self.rejected_name = f"rejected_{self.feed.name}"
+        origin = ["entry_id", "order_entry_id"] if table == ORDER_ITEMS else ["entry_id"]
+        self.accepted_schema = T.StructType(
+            [
+                *(T.StructField(name, ID) for name in origin),
+                *table.schema,
+                self.feed.schema["received_at"],
+            ]
+        )
+        self.rejected_schema = self.feed.schema.add(REASON, TEXT)
+        self.store.attach(self.accepted_name, self.accepted_schema)
+        self.store.attach(self.rejected_name, self.rejected_schema)
+
+    @property
+    def accepted(self) -> DataFrame:
+        """Every entry accepted so far, as stored, with its ``entry_id`` and ``received_at``."""
+        return self.store.read(self.accepted_name)
+
+    @property
+    def rejected(self) -> DataFrame:
+        """Every entry rejected so far, as received, with its ``reason``."""
+        return self.store.read(self.rejected_name)
+
+    @property
+    def is_new(self) -> bool:
+        names = (self.accepted_name, self.rejected_name)
+        return not any(self.store.listing(name).folders for name in names)
+
+    def admit(self, batch: DataFrame, parents: Mapping[Table, DataFrame] | None = None) -> Tally:
+        """Append the batch's sound entries and quarantine the others. The caller commits.
+
+        ``parents`` replaces the ids that entries may point to, by default those now in the store.
+        """
+        with temporary_tables(self.shop.spark):
+            entries = self.decide(batch, parents=parents)
+            tally = Tally(*entries.agg(*tally_columns()).first())
+
+            def stage(name: str, rows: DataFrame, count: int) -> list[str]:
+                return [self.store.stage(name, rows)] if count else []
+
+            accepted, rejected = together(
+                self.shop.spark,
+                lambda: stage(self.table.name, self.as_stored(entries), tally.added),
+                lambda: stage(self.rejected_name, self.as_rejected(entries), tally.rejected),
+            )
+        self.attach(tally, accepted, rejected)
+        return tally
+
+    def decide(
+        self,
+        batch: DataFrame,
+        order_by: Sequence[Column | str] = ("entry_id",),
+        parents: Mapping[Table, DataFrame] | None = None,
+    ) -> DataFrame:
+        """The batch's new entries, each with a ``reason`` or, if it is sound, a ``new_id``."""
+        parents = {**self.shop.parent_ids(self.feed), **(parents or {})}
+        taken = self.shop.read(self.table)
+        if self.table == ORDER_ITEMS:
+            orders = Intake(self.shop, ORDERS).accepted
+            parents[INCOMING_ORDERS] = orders.select("entry_id", "order_id")
+            taken = self.accepted
+
+        entries = screen(self._unseen(batch), self.feed, parents)
+        if self.feed.unique:
+            entries = reject_repeats(entries, self.feed.unique, taken)
+        if not self.table.has_id:
+            return materialize(entries, "entries")
+        # Sound entries sort first, so their numbers have no gaps.
+        first = self.shop.next_id(self.table)
+        return number_rows(entries, [~is_sound(), *order_by], "new_id", first=first).rows
+
+    def as_stored(self, entries: DataFrame) -> DataFrame:
+        values = {field.name: stored_value(field) for field in self.feed.payload}
+        if self.table.has_id:
+            values[self.table.id_column] = F.col("new_id")
+        return entries.where(is_sound()).withColumns(values).select(*self.accepted_schema.names)
+
+    def as_rejected(self, entries: DataFrame) -> DataFrame:
+        return entries.where(~is_sound()).select(*self.rejected_schema.names)
+
+    def attach(self, tally: Tally, accepted: Sequence[str], rejected: Sequence[str]) -> None:
+        """Make staged folders of accepted and of rejected entries part of the store."""
+        if self.table.has_id:
+            self.shop.claim_ids(self.table, tally.added)
+        self.store.attach(self.table.name, self.table.schema, *accepted)
+        self.store.attach(self.accepted_name, self.accepted_schema, *accepted)
+        self.store.attach(self.rejected_name, self.rejected_schema, *rejected)
+
+    def _unseen(self, batch: DataFrame) -> DataFrame:
+        entries = insertions(batch, self.feed)
+        if self.is_new:
+            return entries
+        # Entry ids rise over time, so this range lets the scan skip most of the record.
+        low, high = batch.agg(F.min("entry_id"), F.max("entry_id")).first()
+        seen = union_all(rows.select("entry_id") for rows in (self.accepted, self.rejected))
+        seen = seen.where(F.col("entry_id").between(F.lit(low), F.lit(high)))
+        return entries.join(seen, "entry_id", "left_anti")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartmill.functions.dates import days_between, epoch_micros, month_number, month_of
 from cartmill.functions.money import MONEY, amount, money_or_zero
 from cartmill.functions.text import email_key
-from cartmill.operators.frames import checkpoint
+from cartmill.operators.frames import materialize
 from cartmill.operators.joins import join_parent
 from cartmill.operators.ordering import exact_quantiles, running
 from cartmill.plans.sales import buyer_profiles, dated, priced_lines
@@ -95,7 +95,7 @@ def customer_rfm_scores(spark: SparkSession, source: Source) -> DataFrame:
     A score rises by one for each whole fifth of the buyers whose value is strictly smaller, so
     equal values always score alike. That makes it a comparison with four exact quantiles.
     """
-    buyers = checkpoint(buyer_profiles(open_shop(spark, source)))
+    buyers = materialize(buyer_profiles(open_shop(spark, source)), "buyers")
     measures = {
         "recency_score": epoch_micros("last_order_at").cast(MONEY),
         "frequency_score": F.col("order_count").cast(MONEY),

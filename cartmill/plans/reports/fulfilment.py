@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartmill.functions.dates import day_of, days_between
+from cartmill.functions.dates import day_of, days_between, month_of
 from cartmill.functions.text import carrier, status_is
 from cartmill.operators.joins import join_null_safe, join_parent
 from cartmill.operators.ordering import exact_quantiles

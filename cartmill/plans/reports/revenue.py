@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cartmill.functions.dates import day_of, month_number, month_of
 from cartmill.functions.money import MONEY, amount, money_or_zero, money_sum, ratio
-from cartmill.plans.loading.merge import latest_corrections, screened_corrections
+from cartmill.operators.screening import screen
+from cartmill.plans.loading.merge import corrections_in, latest_corrections
 from cartmill.plans.sales import dated, order_sales, order_totals, product_sales, with_products
-from cartmill.schema import INCOMING_PRODUCTS
+from cartmill.schema import PRODUCT_CORRECTIONS
 from cartmill.sources.shop import Source, open_shop
 
 
@@ -148,8 +149,8 @@ def price_change_impact(spark: SparkSession, source: Source) -> DataFrame:
     :func:`~cartmill.plans.loading.merge.merge_product_corrections` to see by how much.
     """
     shop = open_shop(spark, source)
-    corrections = latest_corrections(screened_corrections(shop.read(INCOMING_PRODUCTS), shop))
-    new_prices = corrections.select("product_id", "new_price")
+    pending = screen(corrections_in(shop.read(PRODUCT_CORRECTIONS)), PRODUCT_CORRECTIONS, {})
+    new_prices = latest_corrections(pending).select("product_id", "new_price")
     return (
         product_sales(shop, month_of("order_date").alias("month"))
         .join(new_prices, "product_id", "left")

@@ -6,7 +6,9 @@ transfers all derive their behaviour from these declarations.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from graphlib import TopologicalSorter
 
 from pyspark.sql import types as T
 
@@ -49,6 +51,14 @@ class Table:
     fields: tuple[Field, ...]
     unique: tuple[str, ...] = ()
 
+    def __getitem__(self, column: str) -> Field:
+        return self.fields[self.columns.index(column)]
+
+    @property
+    def short_name(self) -> str:
+        """The name without ``shop_`` or ``incoming_``."""
+        return self.name.partition("_")[2]
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
@@ -153,6 +163,15 @@ SHIPMENTS = Table(
 STORE_TABLES = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS, REVIEWS, SHIPMENTS)
 
 
+def generations() -> Iterator[tuple[Table, ...]]:
+    """The store's tables in groups, each of which points only to earlier groups."""
+    sorter = TopologicalSorter({t: [f.parent for f in t.foreign_keys] for t in STORE_TABLES})
+    sorter.prepare()
+    while tables := sorter.get_ready():
+        yield tables
+        sorter.done(*tables)
+
+
 def _feed(name: str, *fields: Field, unique: tuple[str, ...] = ()) -> Table:
     """A feed of raw rows. Rows that share an ``entry_id`` are copies of one entry."""
     envelope = (Field("entry_id", ID, required=True), Field("received_at", TIME, required=True))

@@ -6,7 +6,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextvars import copy_context
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -21,7 +23,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -39,40 +40,53 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def is_local(spark: SparkSession) -> bool:
+def is_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this session's own process."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
 
 
+def is_one_machine(spark: SparkSession) -> bool:
+    return is_one_process(spark) or spark.sparkContext.master.startswith("local-cluster[")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach and that outlives any one of them."""
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not is_local(spark):
-        raise MissingSetting(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cartmill-"))
-    return spark.sparkContext.getCheckpointDir()
+    """This library's part of the folder that all executors reach and that outlives each of them."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if not folder:
+        if not is_one_machine(spark):
+            raise MissingSetting(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cartmill-"))
+        folder = context.getCheckpointDir()
+    return f"{folder.rstrip('/')}/cartmill"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The name of a folder, inside the shared one, that no other job uses."""
-    return f"{shared_folder(spark)}/cartmill/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit ``work(item)`` for a handful of items at once and return the results in order.
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run a handful of independent steps at once and return their results in order.
 
     Tables differ widely in size, so handling them one by one would leave most executors idle.
     """
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
         return [future.result() for future in futures]
+
+
+def for_each(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
+    """Run ``work`` on a handful of items, such as the six tables, :func:`together`."""
+    items = list(items)
+    return dict(zip(items, together(spark, *(partial(work, item) for item in items)), strict=True))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -30,6 +32,25 @@ class Files:
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
+    def names_in(self, folder: str) -> list[str]:
+        system, location = self._locate(folder)
+        return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+    def is_folder(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.getFileStatus(location).isDirectory()
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder inside ``parent``, and remove that folder again afterwards."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        system, location = self._locate(folder)
+        system.mkdirs(location)
+        try:
+            yield folder
+        finally:
+            system.delete(location, True)
+
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
         stream = system.open(location)

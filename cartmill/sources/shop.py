@@ -6,9 +6,10 @@ import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartmill import schema
-from cartmill.errors import EmptyTable, SchemaMismatch
+from cartmill.errors import EmptyTable, SchemaMismatch, StoreExists
 from cartmill.schema import Table
 from cartmill.sources.store import Store
 
@@ -49,6 +50,27 @@ class Shop:
             if self.read(table).isEmpty():
                 raise EmptyTable(f"{table.name} has no rows; load or make some first")
 
+    def ids(self, table: Table) -> DataFrame:
+        return self.read(table).select(table.id_column)
+
+    def parent_ids(self, table: Table) -> dict[Table, DataFrame]:
+        """For each store table that ``table`` points to, the ids that it holds right now."""
+        parents = (field.parent for field in table.foreign_keys)
+        return {parent: self.ids(parent) for parent in parents if parent in schema.STORE_TABLES}
+
+    def next_id(self, table: Table) -> int:
+        """One more than the largest id, or 1. Only the first load into a store has to scan for it."""
+        last_ids = self.store.progress.setdefault("last_ids", {})
+        if table.name not in last_ids:
+            last_ids[table.name] = self.read(table).agg(F.max(table.id_column)).first()[0] or 0
+        return last_ids[table.name] + 1
+
+    def claim_ids(self, table: Table, count: int) -> range:
+        """Take the next ids. They are free again unless the store is committed."""
+        first = self.next_id(table)
+        self.store.progress["last_ids"][table.name] += count
+        return range(first, first + count)
+
     @property
     def customers(self) -> DataFrame:
         return self.read(schema.CUSTOMERS)
@@ -82,6 +104,14 @@ def open_shop(spark: SparkSession, source: Source) -> Shop:
     return source if isinstance(source, Shop) else Shop(Store(spark, os.fspath(source)))
 
 
+def new_shop(spark: SparkSession, store_dir: str | None = None) -> Shop:
+    """An empty store in ``store_dir``, which must not hold one yet, or in a new scratch folder."""
+    shop = Shop(Store(spark, store_dir))
+    if shop.store.version or any(shop.has(table) for table in schema.STORE_TABLES):
+        raise StoreExists(f"{shop.store.root} already holds a store")
+    return shop
+
+
 def working_copy(spark: SparkSession, source: Source, store_dir: str | None = None) -> Shop:
     """The store that a writing job changes: the one in ``store_dir``, or a new scratch store.
 
@@ -117,7 +147,7 @@ def insertions(rows: DataFrame, feed: Table) -> DataFrame:
 def register_views(spark: SparkSession, source: Source) -> Mapping[str, DataFrame]:
     """Offer the store to ``spark.sql`` as ``customers``, ``orders``, ``order_items`` and so on."""
     shop = open_shop(spark, source)
-    views = {t.name.removeprefix("shop_"): shop.read(t) for t in schema.STORE_TABLES if shop.has(t)}
+    views = {t.short_name: shop.read(t) for t in schema.STORE_TABLES if shop.has(t)}
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return views

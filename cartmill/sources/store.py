@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartmill.errors import CommitConflict
+from cartmill.functions.literals import small_table
 from cartmill.operators.frames import union_all
 from cartmill.operators.joins import join_null_safe
 from cartmill.operators.ordering import top_per_group
@@ -87,7 +89,10 @@ class Store:
     def read(self, name: str) -> DataFrame:
         """The table's rows, including changes made through this object but not yet committed."""
         entry = self.listing(name)
-        rows = self.spark.read.schema(entry.schema).parquet(*entry.folders)
+        if entry.folders:
+            rows = self.spark.read.schema(entry.schema).parquet(*entry.folders)
+        else:
+            rows = small_table(self.spark, [], entry.schema).limit(0)
         if not entry.upserts:
             return rows
         reader = self.spark.read.schema(f"{entry.schema}, {_DELETED} boolean")
@@ -106,8 +111,30 @@ class Store:
         rows.write.partitionBy(*partition_by).parquet(folder)
         return folder
 
+    def stage_parts(
+        self, name: str, rows: DataFrame, part: Column, partition_by: Sequence[str] = ()
+    ) -> defaultdict[str, list[str]]:
+        """Stage rows for several tables or commits in one pass.
+
+        Returns the folders for each value of ``part``, which must be a plain word or a date.
+        """
+        folder = self.stage(name, rows.withColumn("part", part), ["part", *partition_by])
+        parts = defaultdict(list)
+        for entry in self.files.names_in(folder):
+            if entry.startswith("part="):
+                parts[entry.removeprefix("part=")].append(f"{folder}/{entry}")
+        return parts
+
+    def declare(self, name: str, columns: str) -> None:
+        """Create an empty table, from a list of columns as in SQL, unless it exists."""
+        self.attach(name, T.StructType.fromDDL(columns))
+
+    def drop(self, name: str) -> None:
+        """Take a table out of the store. Its files stay for those who are still reading them."""
+        self._listings.pop(name, None)
+
     def attach(self, name: str, schema: T.StructType, *folders: str) -> None:
-        """Add existing Parquet files to a table without copying them."""
+        """Add existing Parquet files to a table, which is created if need be, without copying."""
         columns = ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in schema)
         entry = self._listings.get(name, Listing(columns))
         if entry.schema != columns:
@@ -132,27 +159,24 @@ class Store:
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make these rows the whole table and return them as written."""
         folder = self.stage(name, rows, partition_by)
-        self._listings.pop(name, None)
+        self.drop(name)
         self.attach(name, rows.schema, folder)
         return self.read(name)
 
     def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], deleted: Column | None = None
-    ) -> None:
+        self, name: str, rows: DataFrame, key: Sequence[str], deleted: Column | bool = False
+    ) -> DataFrame:
         """Insert or replace one row per key, or remove the key where ``deleted`` holds.
 
-        Only the changed rows are written; :meth:`read` lays them over the others.
+        Only these rows are written; :meth:`read` lays them over the others. They are returned as
+        written, including any columns that the table does not have.
         """
-        deleted = F.lit(False) if deleted is None else deleted
-        if name not in self:
-            self.append(name, rows.where(~deleted))
-            return
         entry = self._listings[name]
-        columns = T.StructType.fromDDL(entry.schema).names
-        folder = self.stage(name, rows.select(*columns, deleted.alias(_DELETED)))
+        folder = self.stage(name, rows.withColumn(_DELETED, F.lit(deleted)))
         self.adopt(name, replace(entry, key=list(key), upserts=[*entry.upserts, folder]))
         if len(entry.upserts) + 1 >= MAX_PENDING_UPSERTS:
             self.compact(name)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def compact(self, name: str) -> None:
         """Rewrite a table as one folder of evenly sized files."""
