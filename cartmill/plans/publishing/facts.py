@@ -58,4 +58,4 @@ def order_line_facts(spark: SparkSession, source: Source, out_dir: str | None =
     out.attach(FACTS, facts.drop(REASON).schema, *parts["matched"])
     out.attach(SET_ASIDE, ORDER_ITEMS.schema.add(REASON, TEXT), *parts["unmatched"])
     out.commit()
-    return out.read(FACTS).select(*facts.drop(REASON).columns)
+    return out.read(FACTS)

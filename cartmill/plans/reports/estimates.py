@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartmill.functions.dates import month_of
 from cartmill.functions.money import MONEY
+from cartmill.operators.frames import materialize
+from cartmill.operators.joins import join_null_safe
+from cartmill.operators.ordering import exact_quantiles
 from cartmill.plans.sales import order_sales, priced_lines
 from cartmill.sources.shop import Source, open_shop
 from cartmill.sources.store import Store
@@ -17,6 +22,9 @@ BUYER_SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 
+# The quantile sketch holds doubles, which lose cents from about here. Larger results are recomputed.
+MAX_SKETCHED_AMOUNT = 10**13
+
 # A frequent-items sketch of this capacity miscounts by at most 3.5 / 16384 of the rows it has seen.
 TRACKED_PRODUCTS = 12_000
 
@@ -69,15 +77,17 @@ def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFra
 
     Each estimate is the total of a real order whose rank is within 0.05% of the exact one.
     """
-    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    quantiles = F.percentile_approx("order_total", list(shares.values()), QUANTILE_ACCURACY)
-    return (
-        order_sales(open_shop(spark, source))
-        .groupBy(month_of("order_date").alias("month"))
-        .agg(F.count("*").alias("order_count"), quantiles.alias("quantiles"))
-        .withColumns({name: F.col("quantiles")[i].cast(MONEY) for i, name in enumerate(shares)})
-        .drop("quantiles")
+    shares = {"p50": Fraction(1, 2), "p90": Fraction(9, 10), "p99": Fraction(99, 100)}
+    totals = order_sales(open_shop(spark, source)).withColumn("month", month_of("order_date"))
+    sketch = F.percentile_approx("order_total", [*map(float, shares.values())], QUANTILE_ACCURACY)
+    months = totals.groupBy("month").agg(
+        F.count("*").alias("order_count"), *(sketch[i].alias(name) for i, name in enumerate(shares))
     )
+    months = materialize(months, "quantiles")
+    if not months.where(F.greatest(*map(F.abs, shares)) >= MAX_SKETCHED_AMOUNT).isEmpty():
+        exact = exact_quantiles(totals, ["month"], "order_total", shares)
+        months = join_null_safe(months.drop(*shares), exact, ["month"], "inner")
+    return months.withColumns({name: F.col(name).cast(MONEY) for name in shares})
 
 
 def approx_frequent_products(

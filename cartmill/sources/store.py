@@ -90,7 +90,9 @@ class Store:
         """The table's rows, including changes made through this object but not yet committed."""
         entry = self.listing(name)
         if entry.folders:
-            rows = self.spark.read.schema(entry.schema).parquet(*entry.folders)
+            schema = T.StructType.fromDDL(entry.schema)
+            # Spark lists the columns that a table is partitioned by last, declared or not.
+            rows = self.spark.read.schema(schema).parquet(*entry.folders).select(*schema.names)
         else:
             rows = small_table(self.spark, [], entry.schema).limit(0)
         if not entry.upserts:
