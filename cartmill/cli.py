@@ -18,6 +18,7 @@ from cartmill.catalog import Job, jobs
 from cartmill.errors import CartmillError
 from cartmill.schema import STORE_TABLES, Table
 from cartmill.session import build_session
+from cartmill.sources.shop import open_shop
 
 
 def table(name: str) -> Table:
@@ -64,6 +65,8 @@ def build_parser() -> argparse.ArgumentParser:
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
         command.add_argument("source", help="a store, or a folder of <table>.parquet exports")
+        if typing.get_type_hints(job)["source"] is not str:
+            command.add_argument("--batch", metavar="FOLDER", help="the feeds, if they lie apart")
         _add_options(command, job)
         result = command.add_mutually_exclusive_group()
         result.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
@@ -77,7 +80,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cartmill").setLevel(logging.INFO)
     try:
-        result = job(build_session(), **options)
+        spark = build_session()
+        if batch_dir := options.pop("batch", None):
+            options["source"] = open_shop(spark, options["source"], batch_dir)
+        result = job(spark, **options)
     except (CartmillError, ValueError) as refusal:
         print(f"{job.__name__}: {refusal}", file=sys.stderr)
         return 1

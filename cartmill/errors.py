@@ -25,6 +25,10 @@ class CommitConflict(CartmillError):
     """Another job committed to the same store first. Running the job again is safe."""
 
 
+class CannotResume(CartmillError):
+    """A stream no longer finds the source or the checkpoint that it had started with."""
+
+
 class TransferMismatch(CartmillError):
     """The rows that came out of a transfer are not the rows that went in."""
 

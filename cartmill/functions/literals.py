@@ -21,3 +21,9 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     one_row = spark.range(0, 1, numPartitions=1)
     return one_row.select(F.inline(array_literal(records, struct.simpleString())))
+
+
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+    return spark.range(0).select(*nulls).limit(0)

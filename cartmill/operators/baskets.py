@@ -53,6 +53,12 @@ class Baskets:
         self.count: int = count or 0
         self._bulk = kinds.dropna().select("order_id", "size")
 
+    def only_common(self, lines: DataFrame, min_baskets: int) -> DataFrame:
+        """Those of the given lines whose product is in at least so many baskets."""
+        common = self.products.where(F.col("baskets") >= min_baskets).select("product_id")
+        common = materialize(common, "common")
+        return join_parent(lines, common, "product_id", spread_by="order_id", keys_like=self.lines)
+
     def pairs(self, min_shared: int, lines: DataFrame | None = None) -> DataFrame:
         """``product_a`` < ``product_b`` and ``shared_orders``, for pairs with at least so many.
 
@@ -67,49 +73,31 @@ class Baskets:
 
     def _count_with_bulk(self, lines: DataFrame, min_shared: int) -> DataFrame:
         ordinary = join_parent(lines, self._bulk, "order_id", "left_anti", spread_by="product_id")
-        bulk = materialize(join_parent(lines, self._bulk, "order_id", spread_by="product_id"), "bulk")
-        largest_first = [F.desc("size"), "order_id"]
-        skipped = top_per_group(bulk, ["product_id"], largest_first, min(min_shared - 1, MAX_LOOKUPS))
-        skipped = materialize(
-            skipped.groupBy("product_id").agg(F.collect_list("order_id").alias("skipped")), "skipped"
-        )
-        remaining = join_parent(bulk, skipped, "product_id", "left", spread_by="order_id").where(
-            F.isnull("skipped") | ~F.array_contains("skipped", F.col("order_id"))
-        )
-        meetings = _ordinary_meetings(ordinary).unionByName(self._tiled_meetings(remaining))
-        found = materialize(_count(meetings), "pairs")
-
-        nothing = F.array().cast("array<bigint>")
-        skipped_a, skipped_b = F.coalesce("skipped_a", nothing), F.coalesce("skipped_b", nothing)
-        unchecked = F.array_union(skipped_a, skipped_b)
-        hopeful = with_both_products(found, skipped, "left").where(
-            F.col("shared_orders") + F.size(unchecked) >= min_shared
-        )
-        # A basket that was skipped for one product of a pair is searched for the other.
-        holds_a = F.array_contains(skipped_a, F.col("order_id"))
-        searches = hopeful.withColumn("order_id", F.explode(unchecked)).select(
-            *PAIR,
-            "order_id",
-            F.when(holds_a, F.col("product_b")).otherwise(F.col("product_a")).alias("product_id"),
-            F.xxhash64(*PAIR).alias("pair"),
-        )
-        key = ["order_id", "product_id"]
-        hits = join_parent(searches, bulk.select(*key), key, "left_semi", spread_by="pair")
-        return (
-            hopeful.select(*found.columns)
-            .unionByName(hits.select(*PAIR, F.lit(1).alias("shared_orders")))
-            .groupBy(*PAIR)
-            .agg(F.sum("shared_orders").alias("shared_orders"))
-        )
+        bulk = join_parent(lines, self._bulk, "order_id", spread_by="product_id")
+        bulk = materialize(self.only_common(bulk, min_shared), "bulk-lines")
+
+        lookups = min(min_shared - 1, self._bulk_count, MAX_LOOKUPS)
+        largest = top_per_group(bulk, ["product_id"], [F.desc("size"), "order_id"], lookups)
+        skipped = largest.groupBy("product_id").agg(F.collect_list("order_id").alias("skipped"))
+        skipped = materialize(skipped, "skipped")
+
+        meetings = _ordinary_meetings(ordinary)
+        if lookups < self._bulk_count:
+            marked = join_parent(bulk, skipped, "product_id", "left", spread_by="order_id")
+            is_skipped = F.array_contains("skipped", F.col("order_id")).eqNullSafe(True)
+            meetings = meetings.unionByName(self._tiled_meetings(marked.where(~is_skipped)))
+        # All products rank baskets alike, so at most this many of a pair's baskets were skipped.
+        hopeful = _count(meetings).where(F.col("shared_orders") + lookups >= min_shared)
+        return _add_skipped(materialize(hopeful, "pairs"), skipped, bulk, min_shared)
 
     def _tiled_meetings(self, lines: DataFrame) -> DataFrame:
         """What is left of bulk baskets is cut into blocks, whose pairings go to different tasks."""
-        block_counts = lines.groupBy("order_id").agg(
-            F.ceil(F.count("*") / self._block_size).alias("blocks")
-        )
+        needed = F.ceil(F.count("*") / self._block_size).alias("blocks")
+        block_counts = materialize(lines.groupBy("order_id").agg(needed), "blocks")
+        block = F.pmod(F.xxhash64("product_id"), "blocks").alias("block")
         blocks = (
-            join_parent(lines, materialize(block_counts, "blocks"), "order_id", spread_by="product_id")
-            .groupBy("order_id", "blocks", F.pmod(F.xxhash64("product_id"), "blocks").alias("block"))
+            join_parent(lines, block_counts, "order_id", spread_by="product_id")
+            .groupBy("order_id", "blocks", block)
             .agg(F.collect_list("product_id").alias("products"))
         )
         left = blocks.select(
@@ -150,14 +138,38 @@ def _count(meetings: DataFrame) -> DataFrame:
     return meetings.groupBy(*PAIR).agg(F.count("*").alias("shared_orders"))
 
 
+def _add_skipped(
+    pairs: DataFrame, skipped: DataFrame, bulk_lines: DataFrame, min_shared: int
+) -> DataFrame:
+    """Complete the counts: a basket that was skipped for one product is searched for the other."""
+    nothing = F.array().cast("array<bigint>")
+    skipped_a, skipped_b = F.coalesce("skipped_a", nothing), F.coalesce("skipped_b", nothing)
+    unchecked = F.array_union(skipped_a, skipped_b)
+    holds_a = F.array_contains(skipped_a, F.col("order_id"))
+    sought = F.when(holds_a, F.col("product_b")).otherwise(F.col("product_a"))
+    searches = (
+        with_both_products(pairs, skipped, "left")
+        .where(F.col("shared_orders") + F.size(unchecked) >= min_shared)
+        .withColumn("order_id", F.explode(unchecked))
+        .select(*PAIR, "order_id", sought.alias("product_id"), F.hash(*PAIR).alias("pair"))
+    )
+    line = ["order_id", "product_id"]
+    searches = materialize(searches, "searches")
+    hits = join_parent(searches, bulk_lines.select(*line), line, "left_semi", spread_by="pair")
+    return (
+        pairs.unionByName(hits.select(*PAIR, F.lit(1).alias("shared_orders")))
+        .groupBy(*PAIR)
+        .agg(F.sum("shared_orders").alias("shared_orders"))
+    )
+
+
 def with_both_products(pairs: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
     """Add each column of a per-product table to the pairs twice, ending in ``_a`` and ``_b``."""
     columns = [name for name in products.columns if name != "product_id"]
     joined = pairs
-    for side, other in ("ab", "ba"):
-        key = f"product_{side}"
+    for side, (key, other) in (("a", PAIR), ("b", reversed(PAIR))):
         parent = products.select(
             F.col("product_id").alias(key), *(F.col(c).alias(f"{c}_{side}") for c in columns)
         )
-        joined = join_parent(joined, parent, key, how, spread_by=f"product_{other}", keys_like=pairs)
+        joined = join_parent(joined, parent, key, how, spread_by=other, keys_like=pairs)
     return joined

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
-from functools import reduce
+from contextvars import ContextVar, copy_context
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def spread_out(rows: DataFrame, by: str) -> DataFrame:
-    """Share a small table among all cores before costly work on each row. A large one already is."""
+    """Share a small table among all cores, as a large one already is, before costly work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, by) if estimated_bytes(rows) < cores * SMALL_TASK_BYTES else rows
 
@@ -50,7 +50,8 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     """Compute the rows once into a Parquet table in the shared folder.
 
     The table survives the loss of any executor. Unlike a checkpoint, it lets later steps prune
-    columns and tells them its true size, which decides whether it may be broadcast.
+    columns and tells them its true size, which decides whether it may be broadcast. It is read in
+    the rows' own session, unless another is given.
     """
     spark = spark or rows.sparkSession
     folder = f"{_temporary_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
@@ -59,12 +60,16 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Keep the tables that :func:`materialize` makes inside the block only until its end."""
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Keep the tables that :func:`materialize` makes inside the block only until its end.
+
+    Yields a version of that function for a result that has to outlast the block.
+    """
+    keep = partial(copy_context().run, materialize)
     with Files(spark).temporary_folder(shared_folder(spark)) as folder:
         outer = _temporary_folder.set(folder)
         try:
-            yield
+            yield keep
         finally:
             _temporary_folder.reset(outer)
 

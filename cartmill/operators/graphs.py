@@ -6,10 +6,12 @@ outlive any executor. Hubs, nodes with a large share of the edges, are salted in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.operators.frames import cached, materialize
+from cartmill.operators.frames import cached, materialize, temporary_tables
 from cartmill.operators.joins import HotKeys, join_parent
 from cartmill.session import shuffle_partitions
 
@@ -17,43 +19,54 @@ ITERATIONS_PER_WRITE = 5
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    """Each edge as two links from a ``node`` to its ``neighbour``, with the edge's other columns."""
+    """Each edge as two links from a ``node`` to its ``neighbour``, with its other columns."""
     ways = (F.struct(F.col(x).alias("node"), F.col(y).alias("neighbour")) for x, y in ("ab", "ba"))
     return edges.select(F.inline(F.array(*ways)), *edges.drop("a", "b").columns)
 
 
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its ``leader``: of itself and its neighbours, the one with the low lot."""
+    lots = (
+        F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("id"))
+        for end in ("node", "neighbour")
+    )
+    return _both_ways(edges).groupBy("node").agg(F.min(F.least(*lots))["id"].alias("leader"))
+
+
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges that remain when every node is replaced by its leader."""
+    moved = edges
+    for end, other in ("ab", "ba"):
+        parent = leaders.toDF(end, f"new_{end}")
+        moved = join_parent(moved, parent, end, spread_by=other, keys_like=edges)
+    return (
+        moved.where(F.col("new_a") != F.col("new_b"))
+        .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+        .distinct()
+    )
+
+
+def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The nodes of an earlier step with the leaders that their own leaders merged into later."""
+    joined = join_parent(earlier, later.toDF("leader", "root"), "leader", "left", spread_by="node")
+    return joined.select("node", F.coalesce("root", "leader").alias("leader"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` that has an edge, with its ``component``, the smallest id in it, and its ``size``.
+    """Each ``node`` with its ``component``, named by the smallest id in it, and that ``size``.
 
     By randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into whichever
     of itself and its neighbours draws the smallest number. The graph shrinks by a constant factor
     each time, so even one long chain takes only logarithmically many steps.
     """
-    edges = materialize(edges.select("a", "b"), "edges")
-    steps: list[DataFrame] = []
-
-    def draw(column: str) -> Column:
-        return F.struct(F.xxhash64(column, F.lit(len(steps))).alias("lot"), F.col(column).alias("id"))
-
-    while not steps or not edges.isEmpty():
-        leader = F.min(F.least(draw("node"), draw("neighbour")))["id"].alias("leader")
-        leaders = materialize(_both_ways(edges).groupBy("node").agg(leader), "leaders")
-        steps.append(leaders)
-        moved = edges
-        for end, other in ("ab", "ba"):
-            parent = leaders.toDF(end, f"new_{end}")
-            moved = join_parent(moved, parent, end, spread_by=other, keys_like=edges)
-        between_groups = moved.where(F.col("new_a") != F.col("new_b")).select(
-            F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
-        )
-        edges = materialize(between_groups.distinct(), "edges")
-
-    # Following the leaders from the last step back to the first joins the small tables first.
-    roots = steps.pop()
-    for leaders in reversed(steps):
-        followed = join_parent(leaders, roots.toDF("leader", "root"), "leader", "left", spread_by="node")
-        roots = followed.select("node", F.coalesce("root", "leader").alias("leader"))
-    roots = materialize(roots, "roots")
+    with temporary_tables(edges.sparkSession) as keep:
+        edges = materialize(edges.select("a", "b"), "edges")
+        steps: list[DataFrame] = []
+        while not steps or not edges.isEmpty():
+            steps.append(materialize(_leaders(edges, seed=len(steps)), "leaders"))
+            edges = materialize(_contract(edges, steps[-1]), "edges")
+        # Going from the last step back to the first joins the small tables first.
+        roots = keep(reduce(_follow, reversed(steps)), "roots")
     components = roots.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )

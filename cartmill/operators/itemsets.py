@@ -7,6 +7,9 @@ baskets (Han, Pei and Yin, 2000), but with joins and aggregations.
 Every set is found from its rarest product, its anchor. Of a basket, an anchor sees only the
 products that are its frequent partners and more common than itself. These short lists repeat a lot
 and are merged, so the lines are not read again for larger sets.
+
+No list grows with the data. Lists hold only frequent products, and with a threshold of one basket
+in n there are at most n times as many of those as an average basket has lines.
 """
 
 from __future__ import annotations
@@ -23,15 +26,11 @@ from cartmill.operators.joins import join_parent
 
 def frequent_sets(baskets: Baskets, min_count: int) -> DataFrame:
     """``members``, ascending, and ``order_count`` of all frequent sets of two or more products."""
-    common = baskets.products.where(F.col("baskets") >= min_count)
-    common = materialize(common, "common")
-    lines = join_parent(
-        baskets.lines, common.select("product_id"), "product_id", "left_semi", spread_by="order_id"
-    )
+    lines = materialize(baskets.only_common(baskets.lines, min_count), "lines")
     pairs = materialize(baskets.pairs(min_count, lines), "pairs")
     sets = [
         pairs.select(F.array(*PAIR).alias("members"), F.col("shared_orders").alias("order_count")),
-        *_grow(_anchored(lines, with_both_products(pairs, common)), min_count),
+        *_grow(_anchored(lines, with_both_products(pairs, baskets.products)), min_count),
     ]
     return union_all(sets).withColumn("members", F.sort_array("members"))
 
@@ -49,7 +48,8 @@ def _anchored(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     )
     return (
         join_parent(lines, materialize(partners, "partners"), "product_id", spread_by="order_id")
-        .select("order_id", F.col("product_id").alias("anchor"), F.explode("partners").alias("product_id"))
+        .withColumnRenamed("product_id", "anchor")
+        .select("order_id", "anchor", F.explode("partners").alias("product_id"))
         .join(lines, ["order_id", "product_id"], "left_semi")
         .groupBy("order_id", "anchor")
         .agg(F.sort_array(F.collect_list("product_id")).alias("tail"))
@@ -86,9 +86,7 @@ def _grow(projected: DataFrame, min_count: int) -> Iterator[DataFrame]:
         yield extensions.select(
             F.array_append("members", F.col("next")).alias("members"), "order_count"
         )
-        frequent = materialize(
-            extensions.groupBy("members").agg(F.collect_list("next").alias("frequent")), "extensions"
-        )
-        projected = join_parent(grown, frequent, "members", spread_by="tail").withColumn(
-            "tail", F.array_intersect("tail", "frequent")
-        )
+        frequent = extensions.groupBy("members").agg(F.collect_list("next").alias("frequent"))
+        projected = join_parent(
+            grown, materialize(frequent, "extensions"), "members", spread_by="tail"
+        ).withColumn("tail", F.array_intersect("tail", "frequent"))

@@ -21,8 +21,8 @@ SALT = "_salt"
 # Any key beyond this many holds under 0.1% of the rows. It is joined in the ordinary way.
 MAX_HOT_KEYS = 1000
 
-# Keys are counted in a sample of about this size, but in no smaller share of the rows than this.
-SAMPLE_BYTES = 1 << 20
+# Keys are counted in a sample of this size per shuffle partition, and of at least this share.
+SAMPLE_BYTES = 4 << 10
 MIN_SAMPLE_SHARE = 0.001
 
 # Fewer sightings in the sample are chance.
@@ -54,14 +54,21 @@ class HotKeys:
         """Find, in a sample, the keys that alone fill half of an average partition."""
         partitions = shuffle_partitions(rows.sparkSession)
         keys = rows.select(F.xxhash64(*columns).alias("key"))
-        share = min(1.0, max(MIN_SAMPLE_SHARE, SAMPLE_BYTES / max(estimated_bytes(keys), 1)))
-        counts = keys.sample(share, seed=0).rollup("key").count()
+        share = max(MIN_SAMPLE_SHARE, partitions * SAMPLE_BYTES / max(estimated_bytes(keys), 1))
+        counts = keys.sample(min(share, 1.0), seed=0).rollup("key").count()
         leaders = counts.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(MAX_HOT_KEYS + 1)
         sightings = {row["key"]: row["count"] for row in leaders}
         enough = max(MIN_SIGHTINGS, sightings.pop(None, 0) / (2 * partitions))
         hashes = tuple(key for key, count in sightings.items() if count >= enough)
         return cls(tuple(columns), hashes, salts=4 * partitions)
 
+    @property
+    def is_hot(self) -> Column:
+        if not self.hashes:
+            return F.lit(False)
+        hashes = ", ".join(f"{value}L" for value in self.hashes)
+        return F.expr(f"xxhash64({', '.join(self.columns)}) IN ({hashes})")
+
     @property
     def join_columns(self) -> list[str]:
         return [*self.columns, SALT] if self.hashes else list(self.columns)
@@ -79,9 +86,7 @@ class HotKeys:
         return parent.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
 
     def _salt_count(self) -> Column:
-        hashes = ", ".join(f"{value}L" for value in self.hashes)
-        is_hot = F.expr(f"xxhash64({', '.join(self.columns)}) IN ({hashes})")
-        return F.when(is_hot, self.salts).otherwise(1)
+        return F.when(self.is_hot, self.salts).otherwise(1)
 
 
 def join_parent(

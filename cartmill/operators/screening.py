@@ -22,23 +22,28 @@ def is_sound() -> Column:
     return F.col(REASON).isNull()
 
 
-def screen(rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
+def screen(
+    rows: DataFrame,
+    table: Table,
+    parents: Mapping[Table, DataFrame],
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """Check required fields, lengths, ranges and the foreign keys into the given parents.
 
     ``parents`` holds, for each parent table, the ids that these rows may point to. Any further
-    columns beside the ids are handed down to the rows.
+    columns beside the ids are handed down to the rows. For ``keys_like``, see ``join_parent``.
     """
     broken = {}
     for field in table.fields:
         broken.update(violations(field))
 
-    checked = rows
+    checked, keys = rows, rows if keys_like is None else keys_like
     marks = {f"_known_{f.name}": f for f in table.foreign_keys if f.parent in parents}
     for known, field in marks.items():
         ids = parents[field.parent].withColumnRenamed(field.parent.id_column, field.name)
         ids = ids.withColumn(known, F.lit(True))
         spread_by = next(column for column in table.key if column != field.name)
-        checked = join_parent(checked, ids, field.name, "left", spread_by=spread_by, keys_like=rows)
+        checked = join_parent(checked, ids, field.name, "left", spread_by=spread_by, keys_like=keys)
         broken[f"{field.name} is unknown"] = F.col(field.name).isNotNull() & F.col(known).isNull()
 
     reasons = F.concat_ws("; ", *(F.when(condition, text) for text, condition in broken.items()))

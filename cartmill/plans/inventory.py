@@ -82,6 +82,6 @@ def orders_info(
 
 
 def orders_info_by_ids(spark: SparkSession, source: Source) -> DataFrame:
-    """Date and status of the orders that incoming shipment notices name; of all if none is named."""
+    """Date and status of the orders named in incoming shipment notices, or of all if none is."""
     shop = open_shop(spark, source)
     return orders_info(spark, shop, order_ids=shop.read(INCOMING_SHIPMENTS))

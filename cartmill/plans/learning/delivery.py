@@ -48,7 +48,8 @@ def _add_effect(rows: DataFrame, model: Store, factor: str, spread_by: str) -> D
 def fit_transit_times(parcels: DataFrame, model: Store) -> None:
     """Learn from shipments with ``actual_days`` and put the model into a store."""
     factors = _factors()
-    bins = parcels.withColumns(factors).groupBy(*factors, _binned(F.col("actual_days")).alias("days"))
+    days = _binned(F.col("actual_days")).alias("days")
+    bins = parcels.withColumns(factors).groupBy(*factors, days)
     with temporary_tables(model.spark):
         histogram = materialize(bins.count(), "transit-times")
         typical = histogram.agg(F.percentile("days", 0.5, F.col("count"))).first()[0] or 0.0
@@ -91,7 +92,8 @@ def predict_delivery_days(
     fit_transit_times(parcels.where(arrived), out)
 
     scored = score_transit_times(parcels.where(F.col("shipped_date") >= instant(cutoff)), out)
-    scored = out.replace("predicted_transit", scored.select("shipment_id", "actual_days", "predicted_days"))
+    scored = scored.select("shipment_id", "actual_days", "predicted_days")
+    scored = out.replace("predicted_transit", scored)
 
     def error(prediction: Column | float) -> Column:
         return F.avg(F.abs(F.col("actual_days") - prediction))

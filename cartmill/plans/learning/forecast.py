@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from cartmill.functions.dates import day_of
 from cartmill.functions.literals import array_literal
-from cartmill.functions.money import amount, money_or_zero, money_sum
+from cartmill.functions.money import money_or_zero, money_sum
 from cartmill.operators.frames import materialize
 from cartmill.plans.learning.registry import DEFAULT_CUTOFF, publish
-from cartmill.plans.sales import priced_lines
+from cartmill.plans.sales import line_sales
 from cartmill.sources.shop import Source, open_shop
 from cartmill.sources.store import Store
 
@@ -48,10 +48,10 @@ def forecast_category_revenue(
     out = Store(spark, out_dir)
     offset = F.datediff(day_of("order_date"), F.lit(cutoff)).alias("offset")
     days = materialize(
-        priced_lines(open_shop(spark, source), [offset], ["category"])
+        line_sales(open_shop(spark, source), [offset], ["category"])
         .where(F.col("offset") < horizon_days)
         .groupBy("category", "offset")
-        .agg(money_sum(amount()).alias("revenue"), F.count("*").alias("lines")),
+        .agg(money_sum("amount").alias("revenue"), F.count("*").alias("lines")),
         "category-days",
     )
     rhythm = array_literal(_weekly_rhythm(days), "double")
@@ -69,7 +69,10 @@ def forecast_category_revenue(
     ahead = F.col("offset")
     forecasts = (
         days.groupBy("category")
-        .agg(F.min("offset").alias("first"), F.map_from_entries(F.collect_list(recent)).alias("by_day"))
+        .agg(
+            F.min("offset").alias("first"),
+            F.map_from_entries(F.collect_list(recent)).alias("by_day"),
+        )
         .where(F.col("first") < 0)
         .withColumn("level", (evened[LEVEL_DAYS // 2 - 1] + evened[LEVEL_DAYS // 2]) / 2)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))

@@ -6,9 +6,10 @@ to learn latent factors from, and each leaning takes one aggregation, which no h
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartmill.functions.dates import instant
@@ -23,33 +24,38 @@ RATING = REVIEWS["rating"]
 # A leaning is shrunk as if this many entirely average reviews had been seen as well.
 PRIOR_REVIEWS = 3
 
-# The tables of the model, in the order in which they are learned.
-LEANINGS = {"product_id": "rating_leanings_of_products", "customer_id": "rating_leanings_of_customers"}
+# Each leaning is learned from what those before it leave unexplained.
+KEYS = ("product_id", "customer_id")
 
 
-def _add_leaning(estimates: DataFrame, model: Store, key: str, reviews: DataFrame) -> DataFrame:
-    leanings = model.read(LEANINGS[key])
-    joined = join_parent(estimates, leanings, key, "left", spread_by="review_id", keys_like=reviews)
-    return joined.withColumn("estimate", F.col("estimate") + F.zeroifnull("leaning")).drop("leaning")
+def _estimates(reviews: DataFrame, model: Store, keys: Sequence[str]) -> DataFrame:
+    """Add ``estimate``: the mean rating plus the leanings for the given keys."""
+    rows = reviews.withColumn("estimate", F.lit(model.progress["mean_rating"]))
+    for key in keys:
+        leanings = model.read(f"rating_leanings_by_{key}")
+        rows = (
+            join_parent(rows, leanings, key, "left", spread_by="review_id", keys_like=reviews)
+            .withColumn("estimate", F.col("estimate") + F.zeroifnull("leaning"))
+            .drop("leaning")
+        )
+    return rows
 
 
 def fit_ratings(reviews: DataFrame, model: Store) -> None:
     """Learn from rated reviews and put the model into a store."""
-    middle = (RATING.minimum + RATING.maximum) / 2
-    model.progress["mean_rating"] = reviews.agg(F.coalesce(F.avg("rating"), F.lit(middle))).first()[0]
-    estimates = reviews.withColumn("estimate", F.lit(model.progress["mean_rating"]))
+    mean = F.coalesce(F.avg("rating"), F.lit((RATING.minimum + RATING.maximum) / 2))
+    model.progress["mean_rating"] = reviews.agg(mean).first()[0]
     leaning = F.sum(F.col("rating") - F.col("estimate")) / (F.count("*") + PRIOR_REVIEWS)
-    model.replace(LEANINGS["product_id"], estimates.groupBy("product_id").agg(leaning.alias("leaning")))
-    estimates = _add_leaning(estimates, model, "product_id", reviews)
-    model.replace(LEANINGS["customer_id"], estimates.groupBy("customer_id").agg(leaning.alias("leaning")))
+    for learned, key in enumerate(KEYS):
+        so_far = _estimates(reviews, model, KEYS[:learned])
+        leanings = so_far.groupBy(key).agg(leaning.alias("leaning"))
+        model.replace(f"rating_leanings_by_{key}", leanings)
 
 
 def score_ratings(reviews: DataFrame, model: Store) -> DataFrame:
     """Add ``predicted_rating`` from a saved model. An unseen customer or product has no leaning."""
-    estimates = reviews.withColumn("estimate", F.lit(model.progress["mean_rating"]))
-    for key in LEANINGS:
-        estimates = _add_leaning(estimates, model, key, reviews)
     in_range = F.least(F.greatest("estimate", F.lit(RATING.minimum)), F.lit(RATING.maximum))
+    estimates = _estimates(reviews, model, KEYS)
     return estimates.select(*reviews.columns, in_range.alias("predicted_rating"))
 
 
@@ -60,14 +66,14 @@ def predict_ratings(
     *,
     cutoff: datetime = DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """Predict the rating of each review from the cutoff on, knowing only its customer and product."""
+    """Predict each rating from the cutoff on, knowing only the review's customer and product."""
     reviews, out = open_shop(spark, source).reviews, Store(spark, out_dir)
     earlier = F.col("review_date") < instant(cutoff)
     fit_ratings(reviews.where(earlier & F.isnotnull("rating")), out)
     later = reviews.where(~earlier).select("review_id", "customer_id", "product_id", "rating")
     scored = out.replace("predicted_ratings", score_ratings(later, out))
 
-    def error(prediction):
+    def error(prediction: Column | float) -> Column:
         return F.sqrt(F.avg((F.col("rating") - prediction) ** 2))
 
     quality = scored.agg(

@@ -2,7 +2,7 @@
 
 The model: customers pick a shelf in proportion to what they have bought from it, and then a product
 on it in proportion to its buyers. There is a shelf per category and one that holds everything, from
-which each customer is credited with a few purchases. A product's score is its chance of being picked.
+which each customer is credited with a few purchases. A score is the chance of being picked.
 
 Customers are never paired with the whole catalog. Within a shelf, all customers rank the products
 alike. So someone who has bought k of a shelf's products finds their n best others among its first
@@ -42,7 +42,8 @@ def _shelves() -> Column:
 
 def first_purchases(shop: Shop, cutoff: datetime) -> DataFrame:
     """Stored customers and products that a dated order links, and if one did so ``earlier``."""
-    orders = join_parent(dated(shop.orders), shop.ids(CUSTOMERS), "customer_id", spread_by="order_id")
+    stored = shop.ids(CUSTOMERS)
+    orders = join_parent(dated(shop.orders), stored, "customer_id", spread_by="order_id")
     earlier = (F.col("order_date") < instant(cutoff)).alias("earlier")
     pairs = (
         with_orders(shop.order_items, orders, "customer_id", earlier)
@@ -132,12 +133,14 @@ def recommend_products(
         purchases = materialize(first_purchases(shop, cutoff), "purchases")
         offers = materialize(candidates(shop.products, purchases.where("earlier"), count), "offers")
         best = top_per_group(offers, ["customer_id"], [F.desc("score"), "product_id"], count)
-        best = out.replace("recommendations", best.select("customer_id", "place", "product_id", "score"))
+        best = best.select("customer_id", "place", "product_id", "score")
+        best = out.replace("recommendations", best)
 
         popular = top_per_group(offers.dropna(), ["customer_id"], ["overall_rank"], count)
         lists = {"hits": best, "hits_of_best_sellers": popular}
+        named = (rows.select(*PURCHASE, F.lit(name).alias("list")) for name, rows in lists.items())
         quality = (
-            union_all(rows.select(*PURCHASE, F.lit(name).alias("list")) for name, rows in lists.items())
+            union_all(named)
             .join(purchases.where(~F.col("earlier")), PURCHASE, "left_semi")
             .agg(*(F.count_if(F.col("list") == name).alias(name) for name in lists))
         )

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartmill.functions.dates import days_between, instant
-from cartmill.functions.literals import small_table
 from cartmill.plans.learning import registry
 from cartmill.plans.sales import dated
 from cartmill.schema import CUSTOMERS
@@ -40,7 +39,7 @@ def _features(values: list[Column]) -> Column:
 
 
 def histories(shop: Shop, moment: datetime, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Stored customers with orders before ``moment``: ``features``, and if they ``ordered_again``."""
+    """Stored customers' ``features`` at ``moment``, and whether they then ``ordered_again``."""
     age = days_between(F.col("order_date"), instant(moment))
     past_age = F.when(F.col("age") > 0, F.col("age"))
     return (
@@ -78,7 +77,7 @@ def predict_repeat_purchase(
     """Each earlier customer's chance of ordering within the horizon, beside whether they did."""
     shop, out = open_shop(spark, source), Store(spark, out_dir)
     examples = histories(shop, cutoff - timedelta(days=horizon_days), horizon_days)
-    blank = small_table(spark, [(0,)], "zero int").select(_features([F.col("zero")] * len(MEASURES)))
+    blank = spark.range(0, 1, numPartitions=1).select(_features([F.lit(0)] * len(MEASURES)))
     model = registry.fit_classifier(
         out, NAME, examples.withColumnRenamed("ordered_again", "label"), blank, regParam=0.01
     )

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartmill.functions.dates import day_of
@@ -21,6 +21,10 @@ from cartmill.sources.store import Store
 MIN_DEVIATION = 1e-9
 
 
+def _scaled(value: Column, mean: float | None, deviation: float | None) -> Column:
+    return (value - mean) / deviation if (deviation or 0) > MIN_DEVIATION else F.lit(0.0)
+
+
 def customer_segments(
     spark: SparkSession,
     source: Source,
@@ -50,10 +54,7 @@ def customer_segments(
     }
     moments = buyers.agg(*(F.array(F.avg(m), F.stddev_pop(m)) for m in measures.values())).first()
     scaling = [(name, *moment) for name, moment in zip(measures, moments, strict=True)]
-    scaled = {
-        name: (measures[name] - mean) / deviation if (deviation or 0) > MIN_DEVIATION else F.lit(0.0)
-        for name, mean, deviation in scaling
-    }
+    scaled = {name: _scaled(measures[name], mean, deviation) for name, mean, deviation in scaling}
     points = buyers.withColumn("features", array_to_vector(F.array(*scaled.values())))
     if buyers.isEmpty():
         assigned = points.withColumn("segment", F.lit(0))

@@ -24,7 +24,7 @@ FEATURES = 1 << 16
 
 
 def with_features(rows: DataFrame) -> DataFrame:
-    """Add the words of the whole ``comment`` and the pairs of neighbours, which catch "not good"."""
+    """Add the whole ``comment`` as words and pairs of neighbouring words, which catch negations."""
     words = F.regexp_extract_all(F.lower("comment"), F.lit(r"[\p{L}\p{M}\p{N}']+|\p{So}"), 0)
     following = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", following, lambda word, after: F.concat_ws(" ", word, after))

@@ -90,10 +90,11 @@ class Intake:
             def stage(name: str, rows: DataFrame, count: int) -> list[str]:
                 return [self.store.stage(name, rows)] if count else []
 
+            faulty = self.as_rejected(entries).hint("rebalance")
             accepted, rejected = together(
                 self.shop.spark,
                 lambda: stage(self.table.name, self.as_stored(entries), tally.added),
-                lambda: stage(self.rejected_name, self.as_rejected(entries), tally.rejected),
+                lambda: stage(self.rejected_name, faulty, tally.rejected),
             )
         self.attach(tally, accepted, rejected)
         return tally
@@ -112,9 +113,9 @@ class Intake:
             parents[INCOMING_ORDERS] = orders.select("entry_id", "order_id")
             taken = self.accepted
 
-        entries = screen(self._unseen(batch), self.feed, parents)
+        entries = screen(self._unseen(batch), self.feed, parents, keys_like=batch)
         if self.feed.unique:
-            entries = reject_repeats(entries, self.feed.unique, taken)
+            entries = reject_repeats(materialize(entries, "screened"), self.feed.unique, taken)
         if not self.table.has_id:
             return materialize(entries, "entries")
         # Sound entries sort first, so their numbers have no gaps.

@@ -18,7 +18,9 @@ from cartmill.session import for_each
 from cartmill.sources.shop import Source, open_shop, working_copy
 
 
-def _append(spark: SparkSession, source: Source, store_dir: str | None, *tables: Table) -> DataFrame:
+def _append(
+    spark: SparkSession, source: Source, store_dir: str | None, *tables: Table
+) -> DataFrame:
     """Load the feeds of the tables in one commit and return the last one's accepted entries."""
     feeds = open_shop(spark, source)
     shop = working_copy(spark, feeds, store_dir)
@@ -34,7 +36,9 @@ def _append(spark: SparkSession, source: Source, store_dir: str | None, *tables:
     return accepted.join(batches[last.table].select("entry_id").distinct(), "entry_id", "left_semi")
 
 
-def append_customers(spark: SparkSession, source: Source, store_dir: str | None = None) -> DataFrame:
+def append_customers(
+    spark: SparkSession, source: Source, store_dir: str | None = None
+) -> DataFrame:
     """Append new customers. An address that is stored, or is on an earlier entry, is refused."""
     return _append(spark, source, store_dir, schema.CUSTOMERS)
 
@@ -65,7 +69,9 @@ def append_reviews(spark: SparkSession, source: Source, store_dir: str | None =
     return _append(spark, source, store_dir, schema.REVIEWS)
 
 
-def append_shipments(spark: SparkSession, source: Source, store_dir: str | None = None) -> DataFrame:
+def append_shipments(
+    spark: SparkSession, source: Source, store_dir: str | None = None
+) -> DataFrame:
     """Append carriers' notices about stored orders as shipments."""
     return _append(spark, source, store_dir, schema.SHIPMENTS)
 
@@ -82,7 +88,7 @@ def load_batch(
     shop = working_copy(spark, feeds, store_dir)
     tables = [table for table in STORE_TABLES if feeds.has(FEED_OF[table])]
     if not tables:
-        raise EmptyTable(f"{feeds.store.root} holds no incoming feed")
+        raise EmptyTable(f"{feeds.batch_dir} holds no incoming feed")
     rows_before = row_counts(shop)
     parents = {table: shop.parent_ids(FEED_OF[table]) for table in tables}
 

@@ -64,7 +64,8 @@ def merge_customers_by_email(
             .select("customer_id", "new.*", "email", "created_at")
         )
         newcomers = winners.join(shop.customers.select("email").distinct(), "email", "left_anti")
-        inserted = number_rows(newcomers, ["entry_id"], "customer_id", first=shop.next_id(CUSTOMERS))
+        first = shop.next_id(CUSTOMERS)
+        inserted = number_rows(newcomers, ["entry_id"], "customer_id", first=first)
         shop.claim_ids(CUSTOMERS, inserted.size)
 
         changes = updated.withColumn("outcome", F.lit("updated")).unionByName(
@@ -99,8 +100,9 @@ def merge_product_corrections(
     """
     feeds = open_shop(spark, source)
     shop = working_copy(spark, feeds, store_dir)
-    entries = distinct_entries(corrections_in(feeds.read_checked(PRODUCT_CORRECTIONS)))
-    screened = screen(entries, PRODUCT_CORRECTIONS, shop.parent_ids(PRODUCT_CORRECTIONS))
+    rows = corrections_in(feeds.read_checked(PRODUCT_CORRECTIONS))
+    parents = shop.parent_ids(PRODUCT_CORRECTIONS)
+    screened = screen(distinct_entries(rows), PRODUCT_CORRECTIONS, parents, keys_like=rows)
     corrected = F.struct(*(F.coalesce(f"new_{name}", name).alias(name) for name in CORRECTABLE))
     changes = (
         shop.products.join(latest_corrections(screened), "product_id")

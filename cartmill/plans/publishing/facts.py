@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartmill.functions.dates import month_of
 from cartmill.functions.money import MONEY, amount
 from cartmill.functions.text import customer_name
 from cartmill.operators.joins import join_parent
 from cartmill.operators.screening import REASON, is_sound
+from cartmill.plans.sales import order_month
 from cartmill.schema import ORDER_ITEMS, TEXT
 from cartmill.sources.shop import Source, open_shop
 from cartmill.sources.store import Store
@@ -30,7 +30,9 @@ def order_line_facts(spark: SparkSession, source: Source, out_dir: str | None =
     orders = join_parent(shop.orders, names, "customer_id", "left", spread_by="order_id")
     products = shop.products.select("product_id", "category", "price")
     priced = join_parent(lines, products, "product_id", "left", spread_by="order_id")
-    joined = join_parent(priced, orders, "order_id", "left", spread_by="product_id", keys_like=lines)
+    joined = join_parent(
+        priced, orders, "order_id", "left", spread_by="product_id", keys_like=lines
+    )
 
     # Every stored order has a customer id and every stored product a price.
     reason = F.when(F.isnull("customer_id"), "order_id is unknown").when(
@@ -42,7 +44,7 @@ def order_line_facts(spark: SparkSession, source: Source, out_dir: str | None =
         "customer_id",
         "customer_name",
         "order_date",
-        month_of("order_date").alias("month"),
+        order_month(),
         "status",
         "category",
         "quantity",

@@ -1,8 +1,8 @@
 """Keeping published totals up to date from incoming batches.
 
-The stored lines are read only once, when a table is first published. After that a batch costs in
-proportion to its own size. Beside the totals lies a record of the orders and lines already counted.
-It is committed with them, so no batch is counted twice, and a line may come later than its order.
+The stored lines are read only once, when a table is first published. Beside the totals lies a
+record of the orders and lines already counted. It is committed with them, so no batch is counted
+twice, and a line may come in a later batch than its order.
 """
 
 from __future__ import annotations
@@ -12,14 +12,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartmill.functions.dates import month_of
 from cartmill.functions.money import amount, money_or_zero, money_sum
 from cartmill.functions.rules import stored_value
 from cartmill.operators.joins import join_null_safe, join_parent
 from cartmill.operators.screening import is_sound, screen
-from cartmill.plans.reports.standard import monthly_revenue
-from cartmill.plans.sales import customer_spend
-from cartmill.schema import CUSTOMERS, INCOMING_ORDER_ITEMS, INCOMING_ORDERS
+from cartmill.plans.reports.standard import monthly_revenue, spend_per_customer
+from cartmill.plans.sales import order_month
+from cartmill.schema import INCOMING_ORDER_ITEMS, INCOMING_ORDERS
 from cartmill.session import together
 from cartmill.sources.shop import Shop, Source, distinct_entries, open_shop
 from cartmill.sources.store import Store
@@ -33,17 +32,13 @@ def _record_new(out: Store, name: str, rows: DataFrame, key: list[str]) -> DataF
 
 
 def _new_sales(shop: Shop, out: Store, name: str) -> DataFrame:
-    """The batch's acceptable lines not counted before, with ``customer_id``, ``month``, ``amount``."""
-    entries = distinct_entries(shop.read_checked(INCOMING_ORDERS))
+    """The batch's sound, uncounted lines with their ``customer_id``, ``month`` and ``amount``."""
+    rows, parents = shop.read_checked(INCOMING_ORDERS), shop.parent_ids(INCOMING_ORDERS)
     orders = (
-        screen(entries, INCOMING_ORDERS, shop.parent_ids(INCOMING_ORDERS))
+        screen(distinct_entries(rows), INCOMING_ORDERS, parents, keys_like=rows)
         .where(is_sound())
         .withColumn("order_date", stored_value(INCOMING_ORDERS["order_date"]))
-        .select(
-            F.col("entry_id").alias("order_entry_id"),
-            "customer_id",
-            month_of("order_date").alias("month"),
-        )
+        .select(F.col("entry_id").alias("order_entry_id"), "customer_id", order_month())
     )
     _record_new(out, f"{name}_orders", orders, ["order_entry_id"])
 
@@ -110,8 +105,7 @@ def refresh_customer_lifetime_value(
     shop, out = open_shop(spark, source), Store(spark, out_dir)
 
     def recompute() -> DataFrame:
-        spend = customer_spend(shop).join(shop.ids(CUSTOMERS), "customer_id")
-        return spend.withColumnRenamed("spend", "lifetime_value")
+        return spend_per_customer(shop).drop("customer_name")
 
     refreshed = _refresh(shop, out, "lifetime_values", "customer_id", "lifetime_value", recompute)
     return refreshed.select(

@@ -5,27 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartmill.operators.frames import cached, union_all
+from cartmill.operators.frames import materialize, temporary_tables, union_all
 from cartmill.plans.reports import standard
-from cartmill.plans.sales import order_sales
+from cartmill.plans.sales import order_month, order_sales
 from cartmill.session import for_each
-from cartmill.sources.shop import Source, open_shop
+from cartmill.sources.shop import Shop, Source, open_shop
 from cartmill.sources.store import Store
 
 # Each report with the column whose sum serves as its control total.
 MEASURES = {
-    standard.monthly_revenue: "total_revenue",
-    standard.top_customers_by_spend: "total_spent",
-    standard.avg_items_per_order: "avg_items_per_order",
-    standard.revenue_by_category: "category_revenue",
-    standard.best_selling_products: "total_units_sold",
-    standard.avg_order_value: "avg_order_value",
-    standard.repeat_customers: "orders_count",
-    standard.product_ratings: "review_count",
-    standard.customer_lifetime_value: "lifetime_value",
+    "monthly_revenue": "total_revenue",
+    "top_customers_by_spend": "total_spent",
+    "avg_items_per_order": "avg_items_per_order",
+    "revenue_by_category": "category_revenue",
+    "best_selling_products": "total_units_sold",
+    "avg_order_value": "avg_order_value",
+    "repeat_customers": "orders_count",
+    "product_ratings": "review_count",
+    "customer_lifetime_value": "lifetime_value",
 }
 
 
+def _reports(shop: Shop) -> dict[str, DataFrame]:
+    """Four of the reports share one pass over the lines, which yields the total of each order."""
+    orders = order_sales(shop).select("customer_id", order_month(), "amount")
+    orders = materialize(orders, "order-totals")
+    spend = standard.spend_per_customer(shop, orders)
+    return {
+        "monthly_revenue": standard.revenue_per_month(orders),
+        "top_customers_by_spend": standard.top_spenders(spend),
+        "avg_items_per_order": standard.avg_items_per_order(shop.spark, shop),
+        "revenue_by_category": standard.revenue_by_category(shop.spark, shop),
+        "best_selling_products": standard.best_selling_products(shop.spark, shop),
+        "avg_order_value": standard.mean_total(orders),
+        "repeat_customers": standard.repeat_customers(shop.spark, shop),
+        "product_ratings": standard.product_ratings(shop.spark, shop),
+        "customer_lifetime_value": spend.orderBy(F.desc("lifetime_value")),
+    }
+
+
 def run_analytics_reports(
     spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
@@ -33,16 +51,16 @@ def run_analytics_reports(
 
     Each becomes a table named after it. Returns every table's row count and control total.
     """
-    shop, out = open_shop(spark, source), Store(spark, out_dir)
-    # Four reports start from the order totals. Spark finds the cached rows in their plans.
-    with cached(order_sales(shop)):
-        tables = for_each(spark, lambda job: out.replace(job.__name__, job(spark, shop)), MEASURES)
+    out = Store(spark, out_dir)
+    with temporary_tables(spark):
+        reports = _reports(open_shop(spark, source))
+        tables = for_each(spark, lambda name: out.replace(name, reports[name]), reports)
     out.commit()
     return union_all(
         table.agg(
-            F.lit(report.__name__).alias("report_name"),
+            F.lit(name).alias("report_name"),
             F.count("*").alias("row_count"),
-            F.sum(MEASURES[report]).cast("double").alias("measure_total"),
+            F.sum(MEASURES[name]).cast("double").alias("measure_total"),
         )
-        for report, table in tables.items()
+        for name, table in tables.items()
     )

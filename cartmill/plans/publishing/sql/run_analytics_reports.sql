@@ -1,5 +1,6 @@
 WITH spend AS (
-    SELECT sum(amount) AS value FROM sales JOIN shop_customers USING (customer_id) GROUP BY customer_id
+    SELECT sum(amount) AS value
+    FROM sales JOIN shop_customers USING (customer_id) GROUP BY customer_id
 ), units AS (
     SELECT sum(quantity) AS value
     FROM shop_order_items JOIN shop_products USING (product_id) GROUP BY product_id

@@ -17,7 +17,8 @@ from cartmill.sources.shop import Shop, Source, distinct_entries, open_shop
 
 def _rows(shop: Shop, table: Table) -> DataFrame:
     """A store table's rows or a feed's distinct entries, labelled with ``table_name``."""
-    rows = distinct_entries(shop.read(table)) if table in FEEDS else shop.read(table)
+    rows = shop.read_if_sent(table)
+    rows = distinct_entries(rows) if table in FEEDS else rows
     return rows.withColumn("table_name", F.lit(table.name))
 
 
@@ -25,7 +26,7 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Single-column keys that are null or repeated, in the store and the feeds. Copies count."""
     shop = open_shop(spark, source)
     keys = union_all(
-        shop.read(table).select(
+        shop.read_if_sent(table).select(
             F.lit(table.name).alias("table_name"), F.col(table.id_column).alias("key_value")
         )
         for table in STORE_TABLES + FEEDS
@@ -94,7 +95,7 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
             .groupBy("table_name", "column_name", "missing_id")
             .agg(F.count("*").alias("row_count"))
         )
-        ids = shop.read(parent).select(F.col(parent.id_column).alias("parent_id"))
+        ids = shop.read_if_sent(parent).select(F.col(parent.id_column).alias("parent_id"))
         ids = ids.distinct() if parent in FEEDS else ids
         return counts.join(ids, F.col("missing_id") == F.col("parent_id"), "left_anti")
 

@@ -12,7 +12,7 @@ from cartmill.functions.money import stored_price
 from cartmill.functions.rules import out_of_range, overflows, stored_value
 from cartmill.operators.frames import union_all
 from cartmill.schema import FEEDS, INCOMING_PRODUCTS, TEXT, TIME, Table
-from cartmill.sources.shop import Source, distinct_entries, insertions, open_shop
+from cartmill.sources.shop import Source, insertions, open_shop
 
 
 def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
@@ -25,7 +25,7 @@ def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     def null_counts(feed: Table) -> DataFrame:
         required = [field.name for field in feed.payload if field.required]
         return (
-            insertions(shop.read(feed), feed)
+            insertions(shop.read_if_sent(feed), feed)
             .agg(
                 F.lit(feed.name).alias("table_name"),
                 F.count("*").alias("entry_count"),
@@ -42,7 +42,7 @@ def check_value_ranges(spark: SparkSession, source: Source) -> DataFrame:
     """Entries whose quantity is not positive or whose rating is outside 1 to 5."""
     shop = open_shop(spark, source)
     return union_all(
-        shop.read(feed)
+        shop.read_if_sent(feed)
         .where(out_of_range(field))
         .select(
             F.lit(feed.name).alias("table_name"),
@@ -71,7 +71,7 @@ def check_varchar_lengths(spark: SparkSession, source: Source) -> DataFrame:
             if field.max_length
         ]
         table_name = F.lit(feed.name).alias("table_name")
-        return shop.read(feed).select(table_name, "entry_id", F.inline(F.array(*measured)))
+        return shop.read_if_sent(feed).select(table_name, "entry_id", F.inline(F.array(*measured)))
 
     limited = [feed for feed in FEEDS if any(field.max_length for field in feed.fields)]
     texts = union_all(lengths(feed) for feed in limited)
@@ -84,7 +84,7 @@ def check_decimal_fit(spark: SparkSession, source: Source) -> DataFrame:
     problem = F.when(overflows(price), "overflow").when(
         stored_price(price).cast("double") != price, "rounded"
     )
-    prices = open_shop(spark, source).read(INCOMING_PRODUCTS)
+    prices = open_shop(spark, source).read_if_sent(INCOMING_PRODUCTS)
     checked = prices.select(
         "entry_id", "price", problem.alias("problem"), stored_price(price).alias("stored_price")
     )
@@ -102,7 +102,7 @@ def fill_defaults(spark: SparkSession, source: Source) -> DataFrame:
     def filled(feed: Table) -> DataFrame:
         fields = [field for field in feed.fields if field.has_default]
         values = {field.type: stored_value(field) for field in fields}
-        return insertions(shop.read(feed), feed).select(
+        return insertions(shop.read_if_sent(feed), feed).select(
             F.lit(feed.name).alias("table_name"),
             "entry_id",
             values.get(TIME, F.lit(None).cast(TIME)).alias("row_time"),

@@ -28,8 +28,8 @@ def products_bought_together(
 ) -> DataFrame:
     """Pairs of products that share baskets, with how strongly each predicts the other.
 
-    ``confidence_a`` is the share of product a's baskets that also hold b. ``lift`` is how many times
-    more often the two meet than they would by chance.
+    ``confidence_a`` is the share of product a's baskets that also hold b. ``lift`` is how many
+    times more often the two meet than they would by chance.
     """
     baskets = Baskets(open_shop(spark, source).order_items)
     pairs = materialize(baskets.pairs(min_shared), "pairs")

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartmill.functions.dates import days_between, epoch_micros, month_number, month_of
-from cartmill.functions.money import MONEY, amount, money_or_zero
+from cartmill.functions.money import MONEY, money_or_zero
 from cartmill.functions.text import email_key
 from cartmill.operators.frames import materialize
-from cartmill.operators.joins import join_parent
+from cartmill.operators.joins import HotKeys, join_parent
 from cartmill.operators.ordering import exact_quantiles, running
-from cartmill.plans.sales import buyer_profiles, dated, priced_lines
+from cartmill.plans.sales import buyer_profiles, dated, line_sales
 from cartmill.sources.shop import Source, open_shop
 
 SCORE_LEVELS = 5
@@ -32,9 +32,9 @@ def customer_summary(spark: SparkSession, source: Source) -> DataFrame:
     )
     preference = F.when(F.col("category").isNotNull(), F.struct(-F.col("spent"), "category"))
     spend = (
-        priced_lines(shop, ["customer_id"], ["category"])
+        line_sales(shop, ["customer_id"], ["category"])
         .groupBy("customer_id", "category")
-        .agg(F.sum(amount()).alias("spent"))
+        .agg(F.sum("amount").alias("spent"))
         .groupBy("customer_id")
         .agg(
             F.sum("spent").alias("total_spent"),
@@ -75,14 +75,31 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def reorder_intervals(spark: SparkSession, source: Source) -> DataFrame:
-    """Each dated order's position in its customer's history and the days since the order before."""
-    history = running(
-        dated(open_shop(spark, source).orders).select("order_id", "customer_id", "order_date"),
-        group_by=["customer_id"],
-        order_by=["order_date", "order_id"],
-        sums={"order_number": F.lit(1)},
-        previous={"previous_order_id": F.col("order_id"), "previous_date": F.col("order_date")},
+    """Each dated order's position in its customer's history and the days since the order before.
+
+    An ordinary history fits a plain window. One like the guest account's is shared among tasks.
+    """
+    orders = dated(open_shop(spark, source).orders).select("order_id", "customer_id", "order_date")
+    in_time = ["order_date", "order_id"]
+    previous = {"previous_order_id": F.col("order_id"), "previous_date": F.col("order_date")}
+    customers = HotKeys.of(orders, ["customer_id"])
+
+    own = Window.partitionBy("customer_id").orderBy(*in_time)
+    history = orders.where(~customers.is_hot).withColumns(
+        {
+            "order_number": F.row_number().over(own).cast("long"),
+            **{name: F.lag(value).over(own) for name, value in previous.items()},
+        }
     )
+    if customers.hashes:
+        long_histories = running(
+            orders.where(customers.is_hot),
+            group_by=["customer_id"],
+            order_by=in_time,
+            sums={"order_number": F.lit(1)},
+            previous=previous,
+        )
+        history = history.unionByName(long_histories)
     gap = days_between(F.col("previous_date"), F.col("order_date"))
     return history.select(
         "order_id", "customer_id", "order_number", "previous_order_id", gap.alias("gap_days")

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartmill.functions.dates import month_of
 from cartmill.functions.money import MONEY
 from cartmill.operators.frames import materialize
 from cartmill.operators.joins import join_null_safe
 from cartmill.operators.ordering import exact_quantiles
-from cartmill.plans.sales import order_sales, priced_lines
+from cartmill.plans.sales import line_sales, order_month, order_sales
 from cartmill.sources.shop import Source, open_shop
 from cartmill.sources.store import Store
 
@@ -22,7 +22,7 @@ BUYER_SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 
-# The quantile sketch holds doubles, which lose cents from about here. Larger results are recomputed.
+# The sketch holds doubles, which lose cents from about here. Beyond it, totals are sorted.
 MAX_SKETCHED_AMOUNT = 10**13
 
 # A frequent-items sketch of this capacity miscounts by at most 3.5 / 16384 of the rows it has seen.
@@ -49,9 +49,8 @@ def approx_monthly_buyers(
     The sketches are published as the table ``buyer_sketches``. ``hll_union_agg`` over any of its
     rows, passed to :func:`buyer_estimate`, answers for longer periods without the orders.
     """
-    month = month_of("order_date").alias("month")
     sketches = (
-        priced_lines(open_shop(spark, source), ["customer_id", month], ["category"])
+        line_sales(open_shop(spark, source), ["customer_id", order_month()], ["category"])
         .where(F.col("month").isNotNull())
         .groupBy("category", "month")
         .agg(
@@ -78,14 +77,14 @@ def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFra
     Each estimate is the total of a real order whose rank is within 0.05% of the exact one.
     """
     shares = {"p50": Fraction(1, 2), "p90": Fraction(9, 10), "p99": Fraction(99, 100)}
-    totals = order_sales(open_shop(spark, source)).withColumn("month", month_of("order_date"))
-    sketch = F.percentile_approx("order_total", [*map(float, shares.values())], QUANTILE_ACCURACY)
+    totals = order_sales(open_shop(spark, source)).select(order_month(), "amount")
+    sketch = F.percentile_approx("amount", [*map(float, shares.values())], QUANTILE_ACCURACY)
     months = totals.groupBy("month").agg(
         F.count("*").alias("order_count"), *(sketch[i].alias(name) for i, name in enumerate(shares))
     )
     months = materialize(months, "quantiles")
     if not months.where(F.greatest(*map(F.abs, shares)) >= MAX_SKETCHED_AMOUNT).isEmpty():
-        exact = exact_quantiles(totals, ["month"], "order_total", shares)
+        exact = exact_quantiles(totals, ["month"], "amount", shares)
         months = join_null_safe(months.drop(*shares), exact, ["month"], "inner")
     return months.withColumns({name: F.col(name).cast(MONEY) for name in shares})
 
@@ -113,8 +112,12 @@ def approx_frequent_products(
         .agg(F.sum("count").alias("estimated_lines"))
     )
     total = F.max(F.when(F.col("product_id").isNull(), F.col("estimated_lines")))
+    # Fewer products than this can reach the share, even if all their estimates are too high.
+    contenders = math.ceil(2 / min_share)
     return (
-        estimates.withColumn("total_lines", total.over(Window.partitionBy()))
+        estimates.orderBy(F.desc("estimated_lines"))
+        .limit(contenders)
+        .withColumn("total_lines", total.over(Window.partitionBy()))
         .where(F.col("product_id").isNotNull())
         .where(F.col("estimated_lines") >= min_share * F.col("total_lines"))
     )

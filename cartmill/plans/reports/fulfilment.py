@@ -80,17 +80,19 @@ def fulfilment_exceptions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def shipments_in_transit_daily(spark: SparkSession, source: Source) -> DataFrame:
-    """The parcels that each carrier had on the road at the end of each day, up to the last shipping.
+    """The parcels that each carrier had on the road at the end of each day.
 
-    A parcel without a delivery date stays on the road. Parcels are not expanded into their days:
-    each adds one on the day it leaves and takes one off on the day it arrives, and only the sums
-    per carrier and day go through a window.
+    A parcel without a delivery date stays on the road, and the days end with the last shipping.
+    Parcels are not expanded into their days: each adds one on the day it leaves and takes one off
+    on the day it arrives, and only the sums per carrier and day go through a window.
     """
     parcels = (
         open_shop(spark, source)
         .shipments.where(F.col("shipped_date").isNotNull())
         .select(
-            carrier(), day_of("shipped_date").alias("left"), day_of("delivery_date").alias("arrived")
+            carrier(),
+            day_of("shipped_date").alias("left"),
+            day_of("delivery_date").alias("arrived"),
         )
     )
     last_day = parcels.agg(F.max("left")).scalar()

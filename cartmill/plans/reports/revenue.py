@@ -5,11 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartmill.functions.dates import day_of, month_number, month_of
+from cartmill.functions.dates import day_of, month_number
 from cartmill.functions.money import MONEY, amount, money_or_zero, money_sum, ratio
 from cartmill.operators.screening import screen
 from cartmill.plans.loading.merge import corrections_in, latest_corrections
-from cartmill.plans.sales import dated, order_sales, order_totals, product_sales, with_products
+from cartmill.plans.sales import (
+    dated,
+    line_sales,
+    order_month,
+    order_sales,
+    order_totals,
+    product_sales,
+    with_products,
+)
 from cartmill.schema import PRODUCT_CORRECTIONS
 from cartmill.sources.shop import Source, open_shop
 
@@ -22,11 +30,11 @@ def monthly_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """
     buyer_months = (
         dated(order_sales(open_shop(spark, source)))
-        .groupBy("customer_id", month_of("order_date").alias("month"))
+        .groupBy("customer_id", order_month())
         .agg(
             F.count("*").alias("order_count"),
             F.sum("units").alias("units"),
-            money_sum("order_total").alias("revenue"),
+            money_sum("amount").alias("revenue"),
         )
         .withColumn("first_month", F.min("month").over(Window.partitionBy("customer_id")))
     )
@@ -59,15 +67,16 @@ def category_month_rollup(spark: SparkSession, source: Source) -> DataFrame:
     lines are summed per order and category, and one such row of each order stands for the order.
     """
     shop = open_shop(spark, source)
+    within_order = Window.partitionBy("order_id").orderBy("category")
     order_categories = (
         with_products(shop.order_items, shop.products, "category", "price")
         .groupBy("order_id", "category")
         .agg(F.sum(amount()).alias("revenue"), F.sum("quantity").alias("units"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("order_id").orderBy("category")))
+        .withColumn("place", F.row_number().over(within_order))
     )
     cells = (
         order_categories.join(shop.orders, "order_id")
-        .groupBy(month_of("order_date").alias("month"), "category")
+        .groupBy(order_month(), "category")
         .agg(
             money_sum("revenue").alias("revenue"),
             F.sum("units").alias("units"),
@@ -107,21 +116,22 @@ def revenue_by_order_status(spark: SparkSession, source: Source) -> DataFrame:
     month_total = F.sum("revenue").over(Window.partitionBy("month"))
     return (
         shop.orders.join(order_totals(shop), "order_id", "left")
-        .groupBy(month_of("order_date").alias("month"), F.lower("status").alias("status"))
+        .groupBy(order_month(), F.lower("status").alias("status"))
         .agg(
             F.count("*").alias("order_count"),
-            money_or_zero(F.sum("order_total")).alias("revenue"),
+            money_or_zero(F.sum("amount")).alias("revenue"),
         )
         .withColumn("revenue_share", ratio(F.col("revenue"), month_total))
     )
 
 
 def daily_revenue_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """Revenue of every day from the first sale to the last, its 7-day mean and its running total."""
+    """Revenue of every day from the first sale to the last, with 7-day mean and running total."""
     sales_days = (
-        dated(order_sales(open_shop(spark, source)))
-        .groupBy(day_of("order_date").alias("sales_day"))
-        .agg(money_sum("order_total").alias("revenue"))
+        line_sales(open_shop(spark, source), [day_of("order_date").alias("sales_day")])
+        .where(F.col("sales_day").isNotNull())
+        .groupBy("sales_day")
+        .agg(money_sum("amount").alias("revenue"))
     )
     # Each day with sales also yields the empty days that follow it.
     gap_end = F.date_sub(F.lead("sales_day").over(Window.orderBy("sales_day")), 1)
@@ -152,7 +162,7 @@ def price_change_impact(spark: SparkSession, source: Source) -> DataFrame:
     pending = screen(corrections_in(shop.read(PRODUCT_CORRECTIONS)), PRODUCT_CORRECTIONS, {})
     new_prices = latest_corrections(pending).select("product_id", "new_price")
     return (
-        product_sales(shop, month_of("order_date").alias("month"))
+        product_sales(shop, order_month())
         .join(new_prices, "product_id", "left")
         .withColumn("new_price", F.coalesce("new_price", "price"))
         .groupBy("month")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartmill.functions.dates import month_of
 from cartmill.functions.money import money_sum, ratio
 from cartmill.functions.text import customer_name
-from cartmill.plans.sales import customer_spend, order_sales, product_sales
+from cartmill.plans.sales import line_sales, order_month, order_sales, product_sales
 from cartmill.sources.shop import Shop, Source, open_shop
 
+TOP = 10
+
 
 def _with_names(shop: Shop, per_customer: DataFrame) -> DataFrame:
     """Names are joined last, so no text travels through the aggregations."""
@@ -19,25 +20,39 @@ def _with_names(shop: Shop, per_customer: DataFrame) -> DataFrame:
     return named.select("customer_id", customer_name(), *measures)
 
 
+def revenue_per_month(sales: DataFrame) -> DataFrame:
+    months = sales.groupBy("month").agg(money_sum("amount").alias("total_revenue"))
+    return months.orderBy(F.asc_nulls_last("month"))
+
+
+def spend_per_customer(shop: Shop, sales: DataFrame | None = None) -> DataFrame:
+    """Stored customers with their name and ``lifetime_value``, by default from all sales."""
+    sales = line_sales(shop, ["customer_id"]) if sales is None else sales
+    spend = sales.groupBy("customer_id").agg(money_sum("amount").alias("lifetime_value"))
+    return _with_names(shop, spend)
+
+
+def top_spenders(spend: DataFrame, count: int = TOP) -> DataFrame:
+    leaders = spend.orderBy(F.desc("lifetime_value"), "customer_id").limit(count)
+    return leaders.withColumnRenamed("lifetime_value", "total_spent")
+
+
+def mean_total(orders: DataFrame) -> DataFrame:
+    return orders.agg(ratio(F.sum("amount"), F.count("*")).alias("avg_order_value"))
+
+
 def monthly_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per calendar month of the order date, oldest first. Undated orders come last."""
-    return (
-        product_sales(open_shop(spark, source), month_of("order_date").alias("month"))
-        .groupBy("month")
-        .agg(money_sum("amount").alias("total_revenue"))
-        .orderBy(F.asc_nulls_last("month"))
-    )
+    return revenue_per_month(line_sales(open_shop(spark, source), [order_month()]))
 
 
-def top_customers_by_spend(spark: SparkSession, source: Source, *, count: int = 10) -> DataFrame:
+def top_customers_by_spend(spark: SparkSession, source: Source, *, count: int = TOP) -> DataFrame:
     """The customers who spent most. Ties go to the smaller id."""
-    shop = open_shop(spark, source)
-    spend = customer_spend(shop).withColumnRenamed("spend", "total_spent")
-    return _with_names(shop, spend).orderBy(F.desc("total_spent"), "customer_id").limit(count)
+    return top_spenders(spend_per_customer(open_shop(spark, source)), count)
 
 
 def avg_items_per_order(spark: SparkSession, source: Source) -> DataFrame:
-    """The mean number of units in an order that has lines, whether or not its products are known."""
+    """The mean number of units in an order that has lines, be their products stored or not."""
     shop = open_shop(spark, source)
     return (
         shop.order_items.groupBy("order_id")
@@ -57,7 +72,7 @@ def revenue_by_category(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def best_selling_products(spark: SparkSession, source: Source, *, count: int = 10) -> DataFrame:
+def best_selling_products(spark: SparkSession, source: Source, *, count: int = TOP) -> DataFrame:
     """The products with the most units over all lines. Ties go to the smaller id."""
     shop = open_shop(spark, source)
     return (
@@ -72,8 +87,7 @@ def best_selling_products(spark: SparkSession, source: Source, *, count: int = 1
 
 def avg_order_value(spark: SparkSession, source: Source) -> DataFrame:
     """The mean total of the orders that have sales."""
-    mean = ratio(F.sum("order_total"), F.count("*"))
-    return order_sales(open_shop(spark, source)).agg(mean.alias("avg_order_value"))
+    return mean_total(order_sales(open_shop(spark, source)))
 
 
 def repeat_customers(spark: SparkSession, source: Source) -> DataFrame:
@@ -101,6 +115,4 @@ def product_ratings(spark: SparkSession, source: Source) -> DataFrame:
 
 def customer_lifetime_value(spark: SparkSession, source: Source) -> DataFrame:
     """The total spend of every customer who bought something, largest first."""
-    shop = open_shop(spark, source)
-    spend = customer_spend(shop).withColumnRenamed("spend", "lifetime_value")
-    return _with_names(shop, spend).orderBy(F.desc("lifetime_value"))
+    return spend_per_customer(open_shop(spark, source)).orderBy(F.desc("lifetime_value"))

@@ -1,10 +1,11 @@
 """What counts as a sale, shared by every job that reports money.
 
-A sale is an order line whose order and product are both stored. Its amount is the quantity times
-the product's current price, the only price that the store knows. Every order status counts.
+A sale is an order line whose order and product are both stored. Its ``amount`` is the quantity
+times the product's current price, the only price that the store knows. Every order status counts.
 
-Order lines are by far the largest table, so each function here sums them as early as its result
-allows: per product before they meet the prices, or per order before they meet the orders.
+Sales come per line, per product or per order. Lines are by far the largest table, and none of the
+three shuffles them more than once for each table that is too large to broadcast. Summing per
+product or per order rides on the shuffle that the join needs anyway.
 """
 
 from __future__ import annotations
@@ -14,11 +15,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartmill.functions.dates import month_of
 from cartmill.functions.money import amount, money_sum
 from cartmill.operators.joins import join_parent
+from cartmill.schema import CUSTOMERS
 from cartmill.sources.shop import Shop
 
 
+def order_month() -> Column:
+    return month_of("order_date").alias("month")
+
+
+def dated(orders: DataFrame) -> DataFrame:
+    return orders.where(F.col("order_date").isNotNull())
+
+
 def with_orders(lines: DataFrame, orders: DataFrame, *columns: Column | str) -> DataFrame:
     """The lines of known orders, with the given columns of their order."""
     chosen = orders.select("order_id", *columns)
@@ -31,31 +42,32 @@ def with_products(lines: DataFrame, products: DataFrame, *columns: Column | str)
     return join_parent(lines, chosen, "product_id", spread_by="order_id")
 
 
-def priced_lines(
-    shop: Shop, order_columns: Sequence[Column | str], product_columns: Sequence[str]
+def line_sales(
+    shop: Shop,
+    order_columns: Sequence[Column | str],
+    product_columns: Sequence[str] = (),
+    lines: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per sale, with its ``price`` and the given columns of its order and product."""
-    lines = with_orders(shop.order_items, shop.orders, *order_columns)
-    products = shop.products.select("product_id", "price", *product_columns)
-    return join_parent(
-        lines, products, "product_id", spread_by="order_id", keys_like=shop.order_items
-    )
-
+    """Each sale with its ``price``, its ``amount`` and the given columns of its order and product.
 
-def dated(orders: DataFrame) -> DataFrame:
-    return orders.where(F.col("order_date").isNotNull())
+    ``lines`` takes the place of the stored lines.
+    """
+    lines = shop.order_items if lines is None else lines
+    ordered = with_orders(lines, shop.orders, *order_columns)
+    products = shop.products.select("product_id", "price", *product_columns)
+    priced = join_parent(ordered, products, "product_id", spread_by="order_id", keys_like=lines)
+    return priced.withColumn("amount", amount())
 
 
-def product_sales(shop: Shop, *order_keys: Column, lines: DataFrame | None = None) -> DataFrame:
+def product_sales(shop: Shop, *order_keys: Column) -> DataFrame:
     """``line_count``, ``units`` and ``amount`` per product and per named key of the order.
 
     The rows also carry the product's ``category`` and ``price``. The keys must have few values,
     such as months: a best seller then has only that many rows when it is joined to its price.
     """
-    lines = shop.order_items if lines is None else lines
     keys = shop.orders.select(*order_keys).columns
     return (
-        with_orders(lines, shop.orders, *order_keys)
+        with_orders(shop.order_items, shop.orders, *order_keys)
         .groupBy("product_id", *keys)
         .agg(F.count("*").alias("line_count"), F.sum("quantity").alias("units"))
         .join(shop.products.select("product_id", "category", "price"), "product_id")
@@ -64,24 +76,19 @@ def product_sales(shop: Shop, *order_keys: Column, lines: DataFrame | None = Non
 
 
 def order_totals(shop: Shop) -> DataFrame:
-    """``units`` and ``order_total`` per order id with priced lines, be the order stored or not."""
+    """``units`` and ``amount`` per order id with priced lines, be the order stored or not."""
     return (
         with_products(shop.order_items, shop.products, "price")
         .groupBy("order_id")
-        .agg(F.sum("quantity").alias("units"), F.sum(amount()).alias("order_total"))
+        .agg(F.sum("quantity").alias("units"), F.sum(amount()).alias("amount"))
     )
 
 
 def order_sales(shop: Shop) -> DataFrame:
-    """The orders that have sales, with their ``units`` and ``order_total``."""
+    """The orders that have sales, with their ``units`` and ``amount``."""
     return order_totals(shop).join(shop.orders, "order_id")
 
 
-def customer_spend(shop: Shop) -> DataFrame:
-    """``spend`` per customer id with sales, be the customer stored or not."""
-    return order_sales(shop).groupBy("customer_id").agg(money_sum("order_total").alias("spend"))
-
-
 def buyer_profiles(shop: Shop) -> DataFrame:
     """``last_order_at``, ``order_count`` and ``total_spent`` of stored customers' dated sales."""
     return (
@@ -90,7 +97,7 @@ def buyer_profiles(shop: Shop) -> DataFrame:
         .agg(
             F.max("order_date").alias("last_order_at"),
             F.count("*").alias("order_count"),
-            money_sum("order_total").alias("total_spent"),
+            money_sum("amount").alias("total_spent"),
         )
-        .join(shop.customers.select("customer_id"), "customer_id")
+        .join(shop.ids(CUSTOMERS), "customer_id")
     )

@@ -67,7 +67,8 @@ class SampleLoad:
         if only_missing:
             covered = self.shop.shipments.select("order_id").distinct()
             orders = orders.join(covered, "order_id", "left_anti")
-        numbered = number_rows(orders, ["order_id"], "shipment_id", first=self.shop.next_id(SHIPMENTS))
+        first = self.shop.next_id(SHIPMENTS)
+        numbered = number_rows(orders, ["order_id"], "shipment_id", first=first)
         ids = self._claim(SHIPMENTS, min(numbered.size, limit or numbered.size))
         # A filter on the new id, unlike limit(), does not gather the chosen rows in one task.
         parcels = self.sampler.shipments(numbered.rows.where(F.col("shipment_id") < ids.stop))
@@ -169,7 +170,7 @@ def synth_reviews(
     seed: int = DEFAULT_SEED,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Append made-up reviews for stored customers and products, by default as many as are stored."""
+    """Append made-up reviews for stored customers and products, by default doubling them."""
     shop = working_copy(spark, source, store_dir)
     with temporary_tables(spark), SampleLoad(shop, seed, as_of) as load:
         return load.add_reviews(count)
@@ -265,7 +266,8 @@ def populate_store(
             {REVIEWS: load.add_reviews, SHIPMENTS: load.add_shipments},
         )
         for stage in stages:
-            together(spark, *(partial(add, requested[t]) for t, add in stage.items() if requested[t]))
+            wanted = [table for table in stage if requested[table]]
+            together(spark, *(partial(stage[table], requested[table]) for table in wanted))
 
     report = load_report(shop, rows_before=before, rows_requested={**requested, ORDER_ITEMS: None})
     added = (F.col("rows_after") - F.col("rows_before")).alias("rows_added")

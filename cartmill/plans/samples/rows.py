@@ -72,7 +72,7 @@ class Sampler:
         return rows, Draws(self.seed, table.id_column)
 
     def customers(self, ids: range, first_mailbox: int = 1) -> DataFrame:
-        """Customers whose addresses are made unique by a number that starts at ``first_mailbox``."""
+        """Customers whose addresses are made unique by numbers from ``first_mailbox`` on."""
         rows, draws = self._blank(schema.CUSTOMERS, ids)
         mailbox = (F.col("customer_id") - ids.start + first_mailbox).cast("string")
         person = F.lower(F.concat_ws(".", "first_name", "last_name"))
@@ -122,12 +122,9 @@ class Sampler:
         """One to four lines for each order, all with different products."""
         draws = Draws(self.seed, "order_id")
         most = min(MAX_LINES, products.size)
-        lines = [
-            F.struct(
-                slot.alias("slot"), draws.between(f"quantity/{i}", 1, MAX_QUANTITY).alias("quantity")
-            )
-            for i, slot in enumerate(draws.distinct_below("product", products.size, most))
-        ]
+        slots = draws.distinct_below("product", products.size, most)
+        units = [draws.between(f"quantity/{i}", 1, MAX_QUANTITY) for i in range(most)]
+        lines = [F.struct(slots[i].alias("slot"), units[i].alias("quantity")) for i in range(most)]
         basket = F.slice(F.array(*lines), 1, draws.between("lines", 1, most))
         drawn = orders.select("order_id", F.inline(basket))
         return products.draw(drawn, F.col("slot")).select(*schema.ORDER_ITEMS.columns)

@@ -34,10 +34,8 @@ def sample_store(
     store = sample.store
 
     def take_along(table: Table) -> None:
-        owner = OWNERS[table]
-        rows = join_parent(
-            full.read(table), sample.ids(owner), owner.id_column, "left_semi", spread_by=table.key[-1]
-        )
+        owners, key = sample.ids(OWNERS[table]), OWNERS[table].id_column
+        rows = join_parent(full.read(table), owners, key, "left_semi", spread_by=table.key[-1])
         store.replace(table.name, rows.select(*table.columns))
 
     chosen = Draws(seed, "customer_id").chance("sample", share)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Mapping
 
@@ -10,23 +11,29 @@ from pyspark.sql import functions as F
 
 from cartmill import schema
 from cartmill.errors import EmptyTable, SchemaMismatch, StoreExists
+from cartmill.functions.literals import no_rows
 from cartmill.schema import Table
 from cartmill.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 class Shop:
     """The tables in a folder, read with their declared schemas.
 
     The folder is either a :class:`~cartmill.sources.store.Store`, whose state at the time of
     opening is kept, or holds exports: a Parquet file or folder ``<table>.parquet`` per table.
+    Incoming feeds are always exports. They lie in the same folder, or in ``batch_dir``.
     """
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, batch_dir: str | None = None):
         self.store = store
         self.spark = store.spark
+        self.batch_dir = store.files.absolute(batch_dir) if batch_dir else store.root
 
     def export_path(self, table: Table) -> str:
-        return f"{self.store.root}/{table.name}.parquet"
+        folder = self.store.root if table in schema.STORE_TABLES else self.batch_dir
+        return f"{folder}/{table.name}.parquet"
 
     def has(self, table: Table) -> bool:
         return table.name in self.store or self.store.files.exists(self.export_path(table))
@@ -36,13 +43,23 @@ class Shop:
             return self.store.read(table.name)
         return self.spark.read.schema(table.schema).parquet(self.export_path(table))
 
-    def read_checked(self, table: Table) -> DataFrame:
-        """Like :meth:`read`, but fail on a missing column, which Spark would fill with nulls."""
+    def read_if_sent(self, table: Table) -> DataFrame:
+        """Like :meth:`read`, but a feed that the batch does not include has no rows."""
+        if table in schema.STORE_TABLES or self.has(table):
+            return self.read(table)
+        log.warning("there is no %s", self.export_path(table))
+        return no_rows(self.spark, table.schema)
+
+    def check_columns(self, table: Table) -> None:
+        """Fail if an export lacks a declared column, which Spark would fill with nulls."""
         if table.name not in self.store:
             found = self.spark.read.parquet(self.export_path(table)).columns
             missing = sorted(set(table.columns) - {column.lower() for column in found})
             if missing:
                 raise SchemaMismatch(f"{self.export_path(table)} lacks the columns {missing}")
+
+    def read_checked(self, table: Table) -> DataFrame:
+        self.check_columns(table)
         return self.read(table)
 
     def require_rows(self, *tables: Table) -> None:
@@ -59,7 +76,7 @@ class Shop:
         return {parent: self.ids(parent) for parent in parents if parent in schema.STORE_TABLES}
 
     def next_id(self, table: Table) -> int:
-        """One more than the largest id, or 1. Only the first load into a store has to scan for it."""
+        """One more than the largest id, or 1. Only a store's first load has to scan for it."""
         last_ids = self.store.progress.setdefault("last_ids", {})
         if table.name not in last_ids:
             last_ids[table.name] = self.read(table).agg(F.max(table.id_column)).first()[0] or 0
@@ -100,8 +117,9 @@ class Shop:
 Source = str | os.PathLike | Shop
 
 
-def open_shop(spark: SparkSession, source: Source) -> Shop:
-    return source if isinstance(source, Shop) else Shop(Store(spark, os.fspath(source)))
+def open_shop(spark: SparkSession, source: Source, batch_dir: str | None = None) -> Shop:
+    shop = source if isinstance(source, Shop) else Shop(Store(spark, os.fspath(source)))
+    return Shop(shop.store, batch_dir) if batch_dir else shop
 
 
 def new_shop(spark: SparkSession, store_dir: str | None = None) -> Shop:
@@ -120,15 +138,14 @@ def working_copy(spark: SparkSession, source: Source, store_dir: str | None = No
     """
     origin = open_shop(spark, source)
     store = Store(spark, store_dir)
+    if not store.version:
+        for name in origin.store.table_names:
+            store.adopt(name, origin.store.listing(name))
+        store.progress["last_ids"] = dict(origin.store.progress.get("last_ids", {}))
     for table in schema.STORE_TABLES:
-        if table.name in store:
-            continue
-        if table.name in origin.store:
-            store.adopt(table.name, origin.store.listing(table.name))
-        elif origin.has(table):
-            store.attach(table.name, table.schema, origin.export_path(table))
-        else:
-            store.attach(table.name, table.schema)
+        if table.name not in store:
+            path = origin.export_path(table)
+            store.attach(table.name, table.schema, *([path] if store.files.exists(path) else []))
     return Shop(store)
 
 

@@ -14,6 +14,7 @@ or deleted.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections import defaultdict
@@ -25,13 +26,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartmill.errors import CommitConflict
-from cartmill.functions.literals import small_table
+from cartmill.functions.literals import no_rows
 from cartmill.operators.frames import union_all
 from cartmill.operators.joins import join_null_safe
 from cartmill.operators.ordering import top_per_group
 from cartmill.session import scratch_folder
 from cartmill.sources.files import Files
 
+log = logging.getLogger(__name__)
+
 # A table is rewritten once it has gathered this many upserts, which keeps reading it cheap.
 MAX_PENDING_UPSERTS = 8
 
@@ -89,12 +92,12 @@ class Store:
     def read(self, name: str) -> DataFrame:
         """The table's rows, including changes made through this object but not yet committed."""
         entry = self.listing(name)
+        schema = T.StructType.fromDDL(entry.schema)
         if entry.folders:
-            schema = T.StructType.fromDDL(entry.schema)
             # Spark lists the columns that a table is partitioned by last, declared or not.
             rows = self.spark.read.schema(schema).parquet(*entry.folders).select(*schema.names)
         else:
-            rows = small_table(self.spark, [], entry.schema).limit(0)
+            rows = no_rows(self.spark, schema)
         if not entry.upserts:
             return rows
         reader = self.spark.read.schema(f"{entry.schema}, {_DELETED} boolean")
@@ -191,6 +194,7 @@ class Store:
         if not self.files.create_text(self._commit_file(self.version + 1), state):
             raise CommitConflict(f"{self.root} has changed since version {self.version}")
         self.version += 1
+        log.info("committed version %d of %s", self.version, self.root)
 
     def _resolve(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self.root}/{folder}"

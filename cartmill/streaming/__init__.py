@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep tables current while rows arrive.
 
 Each job takes in the files that have arrived, in several batches, and then returns its table. Run
-it again with the same ``out_dir`` to go on from there, or pass ``every`` to keep it running. Results
-do not depend on the order of arrival, on batch boundaries or on restarts. No row is ever dropped
-for being late, which is why there are no watermarks.
+it again with the same ``out_dir`` to go on from there, or pass ``every`` to keep it running.
+Results do not depend on the order of arrival, on batch boundaries or on restarts. No row is ever
+dropped for being late, which is why there are no watermarks.
 """

@@ -13,6 +13,12 @@ from cartmill.sources.shop import Source, working_copy
 from cartmill.sources.store import Store
 from cartmill.streaming.runner import StreamJob
 
+# The columns that hold the id and the date of a customer's first and second order.
+FIRST_TWO_ORDERS = {
+    1: ("first_order_id", "first_order_date"),
+    2: ("second_order_id", "repeat_since"),
+}
+
 
 def stream_order_intake(
     spark: SparkSession, source: Source, store_dir: str | None = None, *, every: str | None = None
@@ -24,11 +30,21 @@ def stream_order_intake(
     """
     shop = working_copy(spark, source, store_dir)
     intake = Intake(shop, ORDERS)
-    job = StreamJob(spark, "order_intake", source, shop.store)
-    job.run(job.read(INCOMING_ORDERS), intake.admit, every)
+    job = StreamJob(spark, "order_intake", source, shop.store, every)
+    job.run(job.read(INCOMING_ORDERS), intake.admit)
     return intake.accepted.drop("received_at")
 
 
+def _first_two(orders: DataFrame) -> DataFrame:
+    in_time = [F.asc_nulls_last("order_date"), "order_id"]
+    columns = (
+        F.max(F.when(F.col("place") == place, F.col(column))).alias(name)
+        for place, names in FIRST_TWO_ORDERS.items()
+        for column, name in zip(("order_id", "order_date"), names, strict=True)
+    )
+    return top_per_group(orders, ["customer_id"], in_time, 2).groupBy("customer_id").agg(*columns)
+
+
 def stream_repeat_customers(
     spark: SparkSession, source: Source, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
@@ -44,34 +60,23 @@ def stream_repeat_customers(
         "customer_id bigint, orders_count bigint, first_order_id bigint, second_order_id bigint,"
         " first_order_date timestamp_ntz, repeat_since timestamp_ntz",
     )
-    job = StreamJob(spark, table, source, out)
-
-    def of_order(place: int, column: str):
-        return F.max(F.when(F.col("place") == place, F.col(column)))
+    job = StreamJob(spark, table, source, out, every)
 
     def merge(orders: DataFrame) -> None:
-        arrivals = orders.groupBy("customer_id").count().join(job.shop.ids(CUSTOMERS), "customer_id")
-        known = arrivals.join(out.read(table), "customer_id", "left")
-        remembered = (
-            known.select("customer_id", order_id, order_date).toDF(*orders.columns).dropna(subset="order_id")
-            for order_id, order_date in (
-                ("first_order_id", "first_order_date"),
-                ("second_order_id", "repeat_since"),
-            )
+        touched = (
+            orders.groupBy("customer_id")
+            .agg(F.count("*").alias("arrived"))
+            .join(job.shop.ids(CUSTOMERS), "customer_id")
+            .join(out.read(table), "customer_id", "left")
         )
-        in_time = [F.asc_nulls_last("order_date"), "order_id"]
-        earliest = (
-            top_per_group(union_all([orders, *remembered]), ["customer_id"], in_time, 2)
-            .groupBy("customer_id")
-            .agg(
-                of_order(1, "order_id").alias("first_order_id"),
-                of_order(2, "order_id").alias("second_order_id"),
-                of_order(1, "order_date").alias("first_order_date"),
-                of_order(2, "order_date").alias("repeat_since"),
-            )
+        remembered = union_all(
+            touched.select("customer_id", *columns).toDF(*orders.columns)
+            for columns in FIRST_TWO_ORDERS.values()
         )
-        count = (F.zeroifnull("orders_count") + F.col("count")).alias("orders_count")
-        out.upsert(table, known.select("customer_id", count).join(earliest, "customer_id"), ["customer_id"])
+        earliest = _first_two(orders.unionByName(remembered.dropna(subset="order_id")))
+        count = (F.zeroifnull("orders_count") + F.col("arrived")).alias("orders_count")
+        changes = touched.select("customer_id", count).join(earliest, "customer_id")
+        out.upsert(table, changes, ["customer_id"])
 
-    job.run(job.read(ORDERS).select("customer_id", "order_id", "order_date"), merge, every)
+    job.run(job.read(ORDERS).select("customer_id", "order_id", "order_date"), merge)
     return out.read(table).where(F.col("orders_count") > 1).drop("first_order_date")

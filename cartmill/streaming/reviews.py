@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartmill.operators.screening import is_sound, screen
 from cartmill.schema import INCOMING_REVIEWS, PRODUCTS
 from cartmill.session import together
-from cartmill.sources.shop import Source, distinct_entries
+from cartmill.sources.shop import Source
 from cartmill.sources.store import Store
 from cartmill.streaming.runner import StreamJob
 
@@ -35,7 +35,7 @@ def stream_product_ratings(
     Entries that break a rule go once to the table ``rejected_review_entries``.
     """
     out, table = Store(spark, out_dir), "live_product_ratings"
-    job = StreamJob(spark, table, source, out)
+    job = StreamJob(spark, table, source, out, every)
     if table not in out:
         stored = _per_product(_as_sums(job.shop.reviews, new=False))
         out.replace(table, stored.join(job.shop.ids(PRODUCTS), "product_id"))
@@ -45,11 +45,12 @@ def stream_product_ratings(
         screened = screen(entries, INCOMING_REVIEWS, job.shop.parent_ids(INCOMING_REVIEWS))
         added = _per_product(_as_sums(screened.where(is_sound()), new=True))
         touched = out.read(table).join(added, "product_id", "left_semi")
+        rejected = screened.where(~is_sound()).hint("rebalance")
         together(
             spark,
             lambda: out.upsert(table, _per_product(touched.unionByName(added)), ["product_id"]),
-            lambda: out.append("rejected_review_entries", screened.where(~is_sound())),
+            lambda: out.append("rejected_review_entries", rejected),
         )
 
-    job.run(distinct_entries(job.read(INCOMING_REVIEWS)), add, every)
+    job.run(job.read_entries(INCOMING_REVIEWS), add)
     return out.read(table).select("product_id", "review_count", "new_reviews", "avg_rating")

@@ -6,9 +6,12 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartmill.errors import CannotResume
 from cartmill.operators.frames import estimated_bytes, materialize, temporary_tables
 from cartmill.schema import Table
+from cartmill.session import default_settings, shuffle_partitions
 from cartmill.sources.shop import Source, open_shop
 from cartmill.sources.store import Store
 
@@ -18,15 +21,35 @@ BATCH_BYTES = 256 << 30
 
 REPLAY_FILE_BYTES = 128 << 20
 
+# Spark forgets files of a certain age, and then ignores new ones that look as old.
+NEVER_TOO_OLD = "36500d"
+
+# State is never expired, so it belongs on disk, and only its changes in the checkpoint.
+_STATE = "spark.sql.streaming.stateStore"
+STATE_ON_DISK = {
+    f"{_STATE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob:
-    """A named stream from the tables in ``source`` into the store ``out``."""
+    """A named stream from the tables in ``source`` into the store ``out``.
+
+    It stops once it has caught up, unless ``every`` gives an interval, such as ``"5 minutes"``, at
+    which to take in whatever has arrived.
+    """
 
-    def __init__(self, spark: SparkSession, name: str, source: Source, out: Store):
+    def __init__(
+        self, spark: SparkSession, name: str, source: Source, out: Store, every: str | None = None
+    ):
         self.spark = spark
         self.name = name
         self.shop = open_shop(spark, source)
         self.out = out
+        self.every = every
 
     def read(self, table: Table) -> DataFrame:
         """The table as a stream with its declared schema.
@@ -34,50 +57,78 @@ class StreamJob:
         A folder of Parquet files is watched in place, so files added to it later are picked up.
         Anything else is a finished table, which is replayed from a copy cut into batches.
         """
-        rows = self.shop.read_checked(table)
-        size = estimated_bytes(rows)
-        batches = max(MIN_BATCHES, math.ceil(size / BATCH_BYTES))
-        folder = self.shop.export_path(table)
+        rows, folder = self.shop.read(table), self.shop.export_path(table)
+        if rows.inputFiles():
+            self.shop.check_columns(table)
+        batches = max(MIN_BATCHES, math.ceil(estimated_bytes(rows) / BATCH_BYTES))
+        reader = self.spark.readStream.schema(table.schema).option("maxFileAge", NEVER_TOO_OLD)
         if table.name in self.shop.store or not self.out.files.is_folder(folder):
-            copy = f"replay_of_{table.name}"
-            if copy not in self.out:
-                files_per_batch = max(1, size // (batches * REPLAY_FILE_BYTES))
-                self.out.replace(copy, rows.repartition(batches * files_per_batch))
-                self.out.commit()
-            rows, (folder,) = self.out.read(copy), self.out.listing(copy).folders
-        files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
-        reader = self.spark.readStream.schema(table.schema)
+            rows, folder = self._cut(table, batches)
+        elif self.every:
+            return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(folder)
+        files_per_batch = max(1, len(rows.inputFiles()) // batches)
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
-    def run(
-        self, stream: DataFrame, apply: Callable[[DataFrame], object], every: str | None = None
-    ) -> None:
+    def read_entries(self, feed: Table) -> DataFrame:
+        """A feed as a stream with one row per entry, however far apart its copies arrive.
+
+        In a stream, Spark shuffles all copies before it drops any. Merging them in random lots
+        first keeps an entry that was resent without end from flooding one task.
+        """
+        position = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        return (
+            self.read(feed)
+            .withColumn("lot", F.pmod(position, F.lit(shuffle_partitions(self.spark))))
+            .dropDuplicates(["entry_id", "lot"])
+            .drop("lot")
+            .dropDuplicates(["entry_id"])
+        )
+
+    def _cut(self, table: Table, batches: int) -> tuple[DataFrame, str]:
+        """The table as a folder of equal files. A restart finds the same files again."""
+        rows, copy = self.shop.read(table), f"{self.name}_replay_of_{table.name}"
+        size = estimated_bytes(rows)
+        origin = {"table": self.shop.export_path(table), "bytes": size}
+        if copy not in self.out:
+            files_per_batch = max(1, size // (batches * REPLAY_FILE_BYTES))
+            self.out.replace(copy, rows.repartition(batches * files_per_batch))
+            self.out.progress[copy] = origin
+            self.out.commit()
+        if self.out.progress[copy] != origin:
+            raise CannotResume(
+                f"{self.name} has replayed {self.out.progress[copy]} and cannot go on with"
+                f" {origin}; a table that grows must be a folder to which files are added"
+            )
+        return self.out.read(copy), self.out.listing(copy).folders[0]
+
+    def run(self, stream: DataFrame, apply: Callable[[DataFrame], object]) -> None:
         """Call ``apply`` with the new or changed rows of each batch, and commit what it did.
 
         The batch's number is part of that commit. After a stop, Spark delivers the last batch again
         if its own checkpoint lacks it, and the number tells whether the store already has it.
-
-        Args:
-            every: an interval such as ``"5 minutes"`` at which to look for more rows, forever.
         """
-        progress_key = f"{self.name}_batch"
+        progress_key, checkpoint = f"{self.name}_batch", f"{self.out.root}/_checkpoints/{self.name}"
+        if progress_key in self.out.progress and not self.out.files.exists(checkpoint):
+            raise CannotResume(f"{self.name} has committed batches, but {checkpoint} is gone")
 
         def on_batch(rows: DataFrame, number: int) -> None:
             with temporary_tables(self.spark):
-                # This runs the stream's stateful steps exactly once, however often the rows are used.
+                # The stateful steps must run exactly once per batch, even for one that is skipped.
                 batch = materialize(rows, "batch", self.spark)
                 if number > self.out.progress.get(progress_key, -1):
                     apply(batch)
                     self.out.progress[progress_key] = number
                     self.out.commit()
 
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = (
             stream.writeStream.outputMode("update")
             .foreachBatch(on_batch)
-            .option("checkpointLocation", f"{self.out.root}/_checkpoints/{self.name}")
-            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .option("checkpointLocation", checkpoint)
+            .trigger(**trigger)
         )
-        query = writer.start()
+        with default_settings(self.spark, STATE_ON_DISK):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:

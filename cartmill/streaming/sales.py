@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartmill.functions.dates import day_of, month_of
+from cartmill.functions.dates import day_of
 from cartmill.functions.money import MONEY, money_sum
 from cartmill.operators.ordering import top_per_group
-from cartmill.plans.sales import product_sales
+from cartmill.plans.sales import line_sales, order_month
 from cartmill.schema import INCOMING_ORDER_ITEMS, ORDER_ITEMS
-from cartmill.sources.shop import Source, distinct_entries
+from cartmill.sources.shop import Source
 from cartmill.sources.store import Store
 from cartmill.streaming.runner import StreamJob
 
@@ -21,12 +21,12 @@ def stream_monthly_revenue(
     """Keep revenue and line counts per month current while the lines of stored orders arrive."""
     out, table = Store(spark, out_dir), "live_monthly_revenue"
     out.declare(table, f"month timestamp_ntz, total_revenue {MONEY}, line_count bigint")
-    job = StreamJob(spark, table, source, out)
+    job = StreamJob(spark, table, source, out, every)
 
     def add(lines: DataFrame) -> None:
-        sales = product_sales(job.shop, month_of("order_date").alias("month"), lines=lines)
         totals = (
-            sales.select("month", F.col("amount").alias("total_revenue"), "line_count")
+            line_sales(job.shop, [order_month()], lines=lines)
+            .select("month", F.col("amount").alias("total_revenue"), F.lit(1).alias("line_count"))
             .unionByName(out.read(table))
             .groupBy("month")
             .agg(
@@ -36,7 +36,7 @@ def stream_monthly_revenue(
         )
         out.replace(table, totals)
 
-    job.run(job.read(ORDER_ITEMS), add, every)
+    job.run(job.read(ORDER_ITEMS), add)
     return out.read(table)
 
 
@@ -55,9 +55,10 @@ def stream_best_sellers(
     """
     out, table = Store(spark, out_dir), "daily_best_sellers"
     out.declare(table, "sales_day date, place int, product_id bigint, name string, units bigint")
-    job = StreamJob(spark, table, source, out)
+    job = StreamJob(spark, table, source, out, every)
     units = (
-        distinct_entries(job.read(INCOMING_ORDER_ITEMS).where(F.col("quantity") > 0))
+        job.read_entries(INCOMING_ORDER_ITEMS)
+        .where(F.col("quantity") > 0)
         .groupBy(day_of("received_at").alias("sales_day"), "product_id")
         .agg(F.sum("quantity").alias("units"))
     )
@@ -73,5 +74,5 @@ def stream_best_sellers(
         best = top_per_group(contenders, ["sales_day"], [F.desc("units"), "product_id"], count)
         out.replace(table, best.select(*leaders.columns))
 
-    job.run(units, rerank, every)
+    job.run(units, rerank)
     return out.read(table)

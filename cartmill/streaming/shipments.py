@@ -13,7 +13,7 @@ from cartmill.functions.text import status_is
 from cartmill.operators.screening import is_sound, screen
 from cartmill.schema import INCOMING_SHIPMENTS, ORDERS, SHIPMENTS
 from cartmill.session import together
-from cartmill.sources.shop import Source, distinct_entries
+from cartmill.sources.shop import Source
 from cartmill.sources.store import Store
 from cartmill.streaming.runner import StreamJob
 
@@ -33,7 +33,7 @@ def stream_shipment_status(
         "order_id bigint, notice_count bigint, entry_id bigint, shipped_date timestamp_ntz,"
         " delivery_date timestamp_ntz, shipping_method string, status string",
     )
-    job, feed = StreamJob(spark, table, source, out), INCOMING_SHIPMENTS
+    job, feed = StreamJob(spark, table, source, out, every), INCOMING_SHIPMENTS
 
     def track(entries: DataFrame) -> None:
         tracked = out.read(table)
@@ -46,16 +46,20 @@ def stream_shipment_status(
             tracked.join(entries.select("order_id").distinct(), "order_id", "left_semi")
             .unionByName(notices.select(*tracked.columns))
             .groupBy("order_id")
-            .agg(F.sum("notice_count").alias("notice_count"), F.max_by(details, "entry_id").alias("latest"))
+            .agg(
+                F.sum("notice_count").alias("notice_count"),
+                F.max_by(details, "entry_id").alias("latest"),
+            )
             .select("order_id", "notice_count", "latest.*")
         )
+        rejected = screened.where(~is_sound()).hint("rebalance")
         together(
             spark,
             lambda: out.upsert(table, changes, ["order_id"]),
-            lambda: out.append("rejected_shipment_notices", screened.where(~is_sound())),
+            lambda: out.append("rejected_shipment_notices", rejected),
         )
 
-    job.run(distinct_entries(job.read(feed)), track, every)
+    job.run(job.read_entries(feed), track)
     return out.read(table)
 
 
@@ -82,9 +86,10 @@ def stream_unshipped_orders(
     """
     out, table = Store(spark, out_dir), "unshipped_orders"
     out.declare(
-        table, "order_id bigint, customer_id bigint, order_date timestamp_ntz, deadline timestamp_ntz"
+        table,
+        "order_id bigint, customer_id bigint, order_date timestamp_ntz, deadline timestamp_ntz",
     )
-    job = StreamJob(spark, table, source, out)
+    job = StreamJob(spark, table, source, out, every)
     both_periods = F.explode(F.array(_period("order_date"), _period("order_date") + 1))
     orders = (
         job.read(ORDERS)
@@ -110,16 +115,15 @@ def stream_unshipped_orders(
     )
 
     def flag(changed: DataFrame) -> None:
-        earliest, latest = (
-            F.col(name).between(F.col("order_date"), F.col("deadline")) for name in ("earliest", "latest")
-        )
+        allowed = F.col("order_date"), F.col("deadline")
+        timely = F.col("earliest").between(*allowed) | F.col("latest").between(*allowed)
         # Both periods change when the order arrives. News of only one can clear it but not flag it.
         verdicts = (
             changed.groupBy(*out.read(table).columns)
-            .agg((F.count_if(earliest | latest) > 0).alias("on_time"), F.count("*").alias("periods"))
+            .agg((F.count_if(timely) > 0).alias("on_time"), F.count("*").alias("periods"))
             .where(F.col("on_time") | (F.col("periods") == 2))
         )
         out.upsert(table, verdicts, ["order_id"], deleted=F.col("on_time"))
 
-    job.run(periods, flag, every)
+    job.run(periods, flag)
     return out.read(table).where(F.col("deadline") <= instant(as_of))

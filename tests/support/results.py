@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cartmill.definitions import plain_sql
+from cartmill.sources.store import Store
 from tests.support.tables import TABLES
 
 # Makes small tables take the paths of huge ones: nothing is broadcast or merged into one partition.
@@ -54,6 +55,11 @@ def values_of(frame: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(frame, column)]
 
 
+def contents_of(spark: SparkSession, store_dir: str) -> dict[str, list[tuple]]:
+    store = Store(spark, store_dir)
+    return {name: rows_of(store.read(name)) for name in store.table_names}
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """In any order. Floating-point values may differ in their last digits; nothing else may."""
     loosened = [

@@ -42,3 +42,9 @@ def test_a_store_is_filled_from_nothing(spark, out):
 def test_a_refusal_is_one_line_and_an_exit_code(small, capsys):
     assert cli.main(["create_store", small, "--store-dir", small]) == 1
     assert capsys.readouterr().err.endswith("already holds a store\n")
+
+
+def test_feeds_may_lie_apart_from_the_store(small, make_shop, capsys):
+    batch = make_shop(incoming_orders=[(1, "2026-01-05", 4711)])
+    assert cli.main(["check_foreign_keys", small, "--batch", batch]) == 0
+    assert "4711" in capsys.readouterr().out

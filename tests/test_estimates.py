@@ -1,4 +1,5 @@
 from bisect import bisect_left, bisect_right
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,7 +25,10 @@ def test_buyers_are_within_five_percent(spark, shop, out):
         SELECT category, month, count(*), count(DISTINCT customer_id),
                sum(count(DISTINCT customer_id) FILTER (month = first_month))
                    OVER (PARTITION BY category ORDER BY month)
-        FROM (SELECT *, min(month) OVER (PARTITION BY category, customer_id) first_month FROM {SALES})
+        FROM (
+            SELECT *, min(month) OVER (PARTITION BY category, customer_id) AS first_month
+            FROM {SALES}
+        )
         WHERE month IS NOT NULL
         GROUP BY category, month
     """)
@@ -34,6 +38,18 @@ def test_buyers_are_within_five_percent(spark, shop, out):
         assert row[3:] == pytest.approx(truth[3:], rel=0.05, abs=2)
 
 
+def test_further_purchases_by_the_same_buyers_change_no_estimate(spark, make_shop):
+    def buyers(purchases):
+        shop = make_shop(
+            orders=[(i, buyer, datetime(2025, m, 1)) for i, (m, buyer) in enumerate(purchases)],
+            order_items=[(i, 10, 1) for i in range(len(purchases))],
+        )
+        return rows_of(estimates.approx_monthly_buyers(spark, shop).drop("line_count"))
+
+    once = [(month, month * i) for month, n in enumerate((5, 900, 9000), 1) for i in range(n)]
+    assert buyers(once) == buyers(once[::-1] + once[::3])
+
+
 def test_published_sketches_combine_into_longer_periods(spark, supplied, out):
     estimates.approx_monthly_buyers(spark, supplied, out)
     everyone = estimates.buyer_estimate(F.hll_union_agg("sketch"))

@@ -55,7 +55,8 @@ def test_sentiment_separates_reviews_and_reads_comments_to_their_end(spark, supp
     # Comments made up for the test, from the least to the most favourable.
     padding = "hm " * 20_000
     endings = ["the lid is useless and flimsy", "", "the lid is superb and lovely"]
-    comments = small_table(spark, list(enumerate(padding + e for e in endings)), "n int, comment string")
+    texts = list(enumerate(padding + ending for ending in endings))
+    comments = small_table(spark, texts, "n int, comment string")
     chances = [row[-1] for row in rows_of(sentiment.score_comments(comments, Store(spark, out)))]
     assert chances[0] < chances[1] < chances[2]
 
@@ -101,7 +102,8 @@ def test_segments_are_tight_and_their_centres_are_published(spark, supplied, out
 
 def test_equal_buyers_share_a_segment(spark, make_shop):
     shop = make_shop(
-        orders=[(i, i, "2025-01-01") for i in (1, 2, 3)], order_items=[(i, 10, 1) for i in (1, 2, 3)]
+        orders=[(i, i, "2025-01-01") for i in (1, 2, 3)],
+        order_items=[(i, 10, 1) for i in (1, 2, 3)],
     )
     assert values_of(segments.customer_segments(spark, shop), "segment") == [0, 0, 0]
 
@@ -109,8 +111,8 @@ def test_equal_buyers_share_a_segment(spark, make_shop):
 def test_the_forecast_beats_repeating_the_last_week(spark, supplied, out):
     sold = duck(supplied).execute("""
         SELECT category, CAST(order_date AS DATE), sum(quantity * price)
-        FROM shop_order_items JOIN shop_orders USING (order_id) JOIN shop_products USING (product_id)
-        GROUP BY ALL
+        FROM shop_order_items JOIN shop_orders USING (order_id)
+        JOIN shop_products USING (product_id) GROUP BY ALL
     """)
     revenue = Counter({(category, day): total for category, day, total in sold.fetchall()})
     rows = rows_of(forecast.forecast_category_revenue(spark, supplied, out))
@@ -171,7 +173,12 @@ PREDICTIONS = [
     (repeat_purchase.predict_repeat_purchase, ["customer_id", "probability"], 0, 1),
     (delivery.predict_delivery_days, ["shipment_id", "predicted_days"], 0, math.inf),
     (recommendations.recommend_products, ["customer_id", "product_id", "score"], 0, 1),
-    (forecast.forecast_category_revenue, ["category", "forecast_day", "forecast_revenue"], 0, math.inf),
+    (
+        forecast.forecast_category_revenue,
+        ["category", "forecast_day", "forecast_revenue"],
+        0,
+        math.inf,
+    ),
 ]
 
 

@@ -15,7 +15,7 @@ from cartmill.schema import STORE_TABLES
 from cartmill.sources.shop import open_shop
 from cartmill.sources.store import Store
 from tests.support.failures import crash_at_commit
-from tests.support.results import assert_matches_definition, rows_of, values_of
+from tests.support.results import assert_matches_definition, contents_of, rows_of, values_of
 from tests.support.tables import SMALL_SHOP
 
 DAY_1, DAY_2, DAY_3 = (datetime(2026, 1, day, 8) for day in (1, 2, 3))
@@ -62,11 +62,6 @@ def reasons(spark, store_dir, table, key="entry_id"):
     return rows_of(Store(spark, store_dir).read(table), key, "reason")
 
 
-def contents(spark, store_dir):
-    store = Store(spark, store_dir)
-    return {name: rows_of(store.read(name)) for name in store.table_names}
-
-
 def drop_column(folder, table, column):
     file = Path(folder) / f"{table}.parquet"
     pq.write_table(pq.read_table(file).drop_columns(column), file)
@@ -167,7 +162,7 @@ class TestLoadBatch:
         append.load_batch(spark, batch, out)
         again = append.load_batch(spark, batch, out)
         assert set(rows_of(again, "rows_added", "rows_rejected")) == {(0, 0)}
-        assert contents(spark, out) == contents(spark, loaded)
+        assert contents_of(spark, out) == contents_of(spark, loaded)
 
     def test_strict_mode_changes_nothing(self, spark, small, batch, out):
         create_store(spark, small, out)
@@ -191,7 +186,7 @@ class TestAppend:
         with pytest.raises(SchemaMismatch, match="rating"):
             append.append_reviews(spark, shop)
 
-    def test_an_overlapping_batch_hands_back_old_ids_and_goes_on(self, spark, make_shop, batch, out):
+    def test_an_overlapping_batch_keeps_old_ids_and_goes_on(self, spark, make_shop, batch, out):
         append.append_orders(spark, batch, out)
         later = make_shop(incoming_orders=[(8, DAY_1, 2, None, ""), (7, DAY_3, 3)])
         handed_back = append.append_orders(spark, later, out)
@@ -243,10 +238,10 @@ class TestMerge:
     )
     def test_merging_again_changes_nothing(self, spark, batch, out, job, quarantine, rejected):
         job(spark, batch, out)
-        once = contents(spark, out)
+        once = contents_of(spark, out)
         outcomes = {row[-1] for row in rows_of(job(spark, batch, out))}
         assert outcomes in ({"unchanged"}, {False})
-        assert contents(spark, out) == once
+        assert contents_of(spark, out) == once
         assert [row[0] for row in once[quarantine]] == rejected
 
     def test_each_field_takes_its_latest_sound_value(self, spark, batch):

@@ -64,9 +64,9 @@ class TestOrdering:
 
     @pytest.mark.parametrize("group_by", [["key"], []])
     def test_running_equals_a_window(self, skewed, group_by):
-        value, order = F.col("value"), ["value", "id"]
+        key, value, order = F.col("key"), F.col("value"), ["value", "id"]
         result = running(
-            skewed, group_by, order, sums={"s": value}, totals={"t": value}, previous={"p": F.col("key")}
+            skewed, group_by, order, sums={"s": value}, totals={"t": value}, previous={"p": key}
         )
         group = Window.partitionBy(*group_by)
         expected = skewed.select(
@@ -89,7 +89,8 @@ class TestOrdering:
 class TestFrames:
     def test_counting_up_spreads_long_runs(self, spark):
         lasts = [1, frames.RUN_LENGTH, frames.RUN_LENGTH + 1, 60_000]
-        counted = frames.count_up_to(small_table(spark, [[n] for n in lasts], "n bigint"), F.col("n"), "i")
+        rows = small_table(spark, [[n] for n in lasts], "n bigint")
+        counted = frames.count_up_to(rows, F.col("n"), "i")
         assert rows_of(counted) == [(n, i) for n in lasts for i in range(1, n + 1)]
         assert largest_task_share(counted) < 0.3
 
@@ -158,7 +159,7 @@ class TestGraphs:
         with patch.object(graphs, "materialize", wraps=frames.materialize) as writes:
             found = graphs.connected_components(small_table(spark, edges, "a bigint, b bigint"))
         groups = (range(-2, 0), chain, star)
-        assert rows_of(found) == [(node, group[0], len(group)) for group in groups for node in group]
+        assert rows_of(found) == [(n, group[0], len(group)) for group in groups for n in group]
         assert writes.call_count < 40
 
     def test_rank_flows_along_weights(self, spark):

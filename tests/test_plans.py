@@ -22,13 +22,15 @@ def test_reports_stay_in_the_jvm_and_join_on_keys(spark, small, name):
     assert not re.search("Python|ExistingRDD|CartesianProduct|NestedLoop", plan)
 
 
-@pytest.mark.parametrize("report", [standard.top_customers_by_spend, standard.best_selling_products])
+@pytest.mark.parametrize(
+    "report", [standard.top_customers_by_spend, standard.best_selling_products]
+)
 def test_top_tens_do_not_sort_everything(spark, small, report):
     assert "TakeOrderedAndProject" in plan_of(report(spark, small))
 
 
 def test_leaders_per_category_are_cut_before_the_shuffle(spark, small):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of(products.top_products_per_category(spark, small)))
+    assert "row_number(), 10, Partial" in plan_of(products.top_products_per_category(spark, small))
 
 
 def test_reports_read_only_the_columns_that_they_need(spark, small):

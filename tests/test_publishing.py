@@ -22,8 +22,9 @@ ARRIVAL = "2026-01-05"
 
 def test_reports_are_replaced_together_or_not_at_all(spark, small, awkward, out):
     def assert_published_from(shop):
-        for report in reports.MEASURES:
-            assert rows_of(Store(spark, out).read(report.__name__)) == rows_of(report(spark, shop))
+        for name in reports.MEASURES:
+            alone = getattr(standard, name)(spark, shop)
+            assert rows_of(Store(spark, out).read(name)) == rows_of(alone)
 
     reports.run_analytics_reports(spark, small, out)
     with crash_at_commit():

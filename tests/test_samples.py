@@ -144,7 +144,8 @@ class TestShipments:
     def test_a_limit_keeps_the_first_rows_of_the_whole(self, spark, awkward, as_if_huge):
         whole = rows_of(populate.derive_shipments(spark, awkward))
         for limit, expected in ((7, whole[:7]), (0, whole), (None, whole[:150])):
-            assert rows_of(populate.derive_shipments_limited(spark, awkward, limit=limit)) == expected
+            limited = populate.derive_shipments_limited(spark, awkward, limit=limit)
+            assert rows_of(limited) == expected
 
     def test_a_second_backfill_adds_nothing(self, spark, small, out):
         first = populate.backfill_missing_shipments(spark, small, out)
@@ -176,7 +177,12 @@ def test_jobs_fail_without_their_parents_and_change_nothing(spark, make_shop, ou
 
 @pytest.mark.parametrize(
     "job",
-    [populate.synth_customers, populate.synth_products, populate.synth_orders, populate.synth_reviews],
+    [
+        populate.synth_customers,
+        populate.synth_products,
+        populate.synth_orders,
+        populate.synth_reviews,
+    ],
 )
 def test_a_count_of_zero_writes_nothing(spark, small, out, job):
     assert job(spark, small, out, count=0).isEmpty()

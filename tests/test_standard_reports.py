@@ -61,7 +61,8 @@ def test_best_sellers_are_ranked_by_units(spark, small):
 
 def test_orders_without_lines_make_repeat_customers(spark, make_shop):
     shop = make_shop(orders=[(1, 1), (2, 1), (3, 2), (4, 2), (5, 2), (6, 3), (7, 9), (8, 9)])
-    assert in_order(standard.repeat_customers(spark, shop)) == [(2, "Bob Ray", 3), (1, "Ann Lee", 2)]
+    expected = [(2, "Bob Ray", 3), (1, "Ann Lee", 2)]
+    assert in_order(standard.repeat_customers(spark, shop)) == expected
 
 
 def test_unrated_reviews_are_counted_but_not_averaged(spark, small):

@@ -1,8 +1,11 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
+from cartmill.errors import CannotResume
 from cartmill.plans.loading.append import append_orders
 from cartmill.sources.shop import open_shop
 from cartmill.sources.store import Store
@@ -24,7 +27,9 @@ class LiveShop:
 
     def add(self, name: str, *rows: tuple) -> None:
         folder = self.folder / f"{TABLES[name].name}.parquet"
-        write_table(folder / f"{len(list(folder.glob('*')))}.parquet", TABLES[name], rows)
+        # A stream must never see a half-written file, and Spark ignores hidden ones.
+        write_table(folder / ".draft", TABLES[name], rows)
+        (folder / ".draft").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize(
@@ -100,3 +105,43 @@ def test_a_timely_shipment_clears_an_order_whenever_it_arrives(spark, tmp_path,
     assert flagged_after("orders", (1, 1, NOON), (2, 1, NOON), (3, 1, NOON)) == [2, 3]
     late = [(3, 1, deadline + tick), (4, 2, deadline + tick), (5, 3, deadline)]
     assert flagged_after("shipments", *late) == [2]
+
+
+def test_a_stream_does_not_go_on_with_another_table(spark, small, awkward, out):
+    sales.stream_monthly_revenue(spark, small, out)
+    with pytest.raises(CannotResume, match="has replayed"):
+        sales.stream_monthly_revenue(spark, awkward, out)
+
+
+def test_a_stream_does_not_start_over_without_its_checkpoint(spark, small, out):
+    store = Store(spark, out)
+    store.progress["live_monthly_revenue_batch"] = 4
+    store.commit()
+    with pytest.raises(CannotResume, match="is gone"):
+        sales.stream_monthly_revenue(spark, small, out)
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, out):
+    shop = LiveShop(tmp_path / "shop", "order_items")
+    job, table = sales.stream_monthly_revenue, "live_monthly_revenue"
+
+    def wait_for_lines(count):
+        give_up = time.monotonic() + 120
+        while time.monotonic() < give_up:
+            store = Store(spark, out)
+            if table in store and values_of(store.read(table), "line_count") == count:
+                return
+            time.sleep(0.2)
+        pytest.fail(f"the table never showed {count} lines")
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job, spark, shop.folder, out, every="1 second")
+        try:
+            wait_for_lines([])
+            shop.add("order_items", (100, 10, 1), (100, 11, 1))
+            wait_for_lines([2])
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert values_of(running.result(), "line_count") == [2]

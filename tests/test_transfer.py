@@ -1,7 +1,6 @@
 """Transfers through CSV files and a database. Garbled texts and the login are made up."""
 
 import os
-import uuid
 from datetime import datetime
 from itertools import product
 from unittest.mock import patch
@@ -19,16 +18,17 @@ from cartmill.sources import database
 from cartmill.sources.csv_files import read_csv, write_csv
 from cartmill.sources.shop import open_shop
 from cartmill.sources.store import Store
-from tests.support.results import rows_of
+from tests.support.results import contents_of, rows_of
 
 TRICKY = ['"', ",", "\\", "\n", "\r", " ", "\t", "\0", "#", "N", "﻿"]
 
 
 def assert_csv_keeps(spark, make_shop, texts):
     """Each text is tried in the middle of a record and at its end."""
+    earliest = "0001-01-01 00:00:00.000001"
     folder = make_shop(
         orders=[(i, 1, None, text) for i, text in enumerate(texts)],
-        reviews=[(i, 1, 1, None, text, "0001-01-01 00:00:00.000001") for i, text in enumerate(texts)],
+        reviews=[(i, 1, 1, None, text, earliest) for i, text in enumerate(texts)],
     )
     for table in (ORDERS, REVIEWS):
         rows = open_shop(spark, folder).read(table)
@@ -73,7 +73,8 @@ class TestCsv:
         (csv_dir / "shop_orders.csv").write_text("\r\n".join(records))
         report = transfer.import_csv(spark, str(csv_dir), out)
         assert ("shop_orders", 4, 1) in rows_of(report)
-        assert rows_of(open_shop(spark, out).orders) == [(1, 1, datetime(2024, 1, 2, 3, 4, 5), "new")]
+        parsed = rows_of(open_shop(spark, out).orders)
+        assert parsed == [(1, 1, datetime(2024, 1, 2, 3, 4, 5), "new")]
         unparsed = rows_of(Store(spark, out).read("unparsed_shop_orders"))
         assert sorted(record.strip() for (record,) in unparsed) == broken
 
@@ -113,17 +114,25 @@ class TestDatabase:
             assert rows_of(db.read(ORDERS)) == rows_of(orders)
 
     def test_settings_come_from_the_environment(self, spark, small):
-        variables = {
-            database.URL_VARIABLE: f"jdbc:derby:memory:{uuid.uuid4().hex};create=true",
-            database.USER_VARIABLE: "tester",
-            database.PASSWORD_VARIABLE: "made-up-password",
-        }
-        with patch.dict(os.environ, variables):
+        login = {database.USER_VARIABLE: "tester", database.PASSWORD_VARIABLE: "made-up-password"}
+        with (
+            database.connect(spark) as existing,
+            patch.dict(os.environ, {database.URL_VARIABLE: existing.url, **login}),
+        ):
             transfer.database_transfer(spark, small)
             with database.connect(spark) as db:
                 assert db.number("SELECT COUNT(*) FROM tester.shop_orders") == 4
                 assert "made-up-password" not in repr(db)
 
+    def test_a_whole_database_becomes_a_store(self, spark, small, out):
+        shop = open_shop(spark, small)
+        with database.connect(spark, prefix="") as db:
+            for table in STORE_TABLES:
+                db.create(table)
+                db.insert(table, shop.read(table))
+            transfer.import_database(spark, db.url, out)
+        assert contents_of(spark, out) == {t.name: rows_of(shop.read(t)) for t in STORE_TABLES}
+
     def test_a_cluster_needs_a_database_that_it_can_reach(self, spark, small):
         with patch.object(database, "is_one_process", return_value=False):
             with pytest.raises(MissingSetting, match=database.URL_VARIABLE):
