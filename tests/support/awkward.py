@@ -17,7 +17,7 @@ TEXTS = [
     "Ann",
     " ann ",
     "ANN",
-    "Zoë",
+    "Zoe\u0308",
     "Zoë",
     "Жанна",
     "NULL",
@@ -26,7 +26,7 @@ TEXTS = [
     "two\r\nlines\n",
     "a/b=50%:c",
     "\U0001f600" * 50,
-    "￿",
+    "\uffff",
     "x" * 51,
     "y" * 101,
 ]
@@ -34,7 +34,7 @@ ORDER_STATUSES = ["pending", "Processing", "SHIPPED", "delivered", "Cancelled",
 ODD_STATUSES = ["shipped ", "", None, "z" * 20, "z" * 21]
 PARCEL_STATUSES = ["delivered", "DELIVERED", "in_transit", "lost"] * 2
 CARRIERS = ["UPS", "ups", " UPS", "DHL", "DHL", "", None, "c" * 51]
-CATEGORIES = ["Home", "Home", "Home", "home", "Toys", "", None, "\U0001f600", "￿", "k" * 51]
+CATEGORIES = ["Home", "Home", "Home", "home", "Toys", "", None, "\U0001f600", "\uffff", "k" * 51]
 PRICES = ["0.00", "-4.10", "0.01", "5.00", "5.00", "19.99", "250.75", "99999999.99"]
 RAW_PRICES = [1.005, 2.675, -0.005, 0.004, 1e-30, 0.1 + 0.2, 5.0, 99999999.994, 99999999.995, 1e300]
 EDGE_TIMES = [

@@ -20,7 +20,7 @@ from cartmill.sources.shop import open_shop
 from cartmill.sources.store import Store
 from tests.support.results import contents_of, rows_of
 
-TRICKY = ['"', ",", "\\", "\n", "\r", " ", "\t", "\0", "#", "N", "﻿"]
+TRICKY = ['"', ",", "\\", "\n", "\r", " ", "\t", "\0", "#", "N", "\ufeff"]
 
 
 def assert_csv_keeps(spark, make_shop, texts):
