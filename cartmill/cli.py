@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from fractions import Fraction
 
+from pyspark.errors import AnalysisException
+
 from cartmill.catalog import Job, jobs
 from cartmill.errors import CartmillError
 from cartmill.schema import STORE_TABLES, Table
@@ -84,7 +86,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if batch_dir := options.pop("batch", None):
             options["source"] = open_shop(spark, options["source"], batch_dir)
         result = job(spark, **options)
-    except (CartmillError, ValueError) as refusal:
+    except (CartmillError, AnalysisException, ValueError) as refusal:
         print(f"{job.__name__}: {refusal}", file=sys.stderr)
         return 1
     if save:

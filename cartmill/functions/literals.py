@@ -25,5 +25,4 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-    return spark.range(0).select(*nulls).limit(0)
+    return small_table(spark, [], schema.simpleString()).limit(0)

@@ -29,6 +29,9 @@ from cartmill.sources.store import Store
 # The number of purchases from the whole range that each customer is credited with.
 PRIOR_PURCHASES = 10
 
+# The front of a shelf: as many ranks as fit into the bits of one number.
+FRONT_RANKS = 62
+
 WHOLE_RANGE = "*"
 
 PURCHASE = ["customer_id", "product_id"]
@@ -78,42 +81,54 @@ def _rankings(products: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
-def candidates(products: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
-    """Unbought products with a ``score``, among them every customer's best ``count``.
-
-    ``overall_rank`` is filled for at least their ``count`` most popular unbought products.
-    """
-    tastes = (
-        purchases.select("customer_id", _shelves())
-        .groupBy("customer_id", "shelf")
-        .agg(F.count("*").alias("bought"))
+def _tastes(purchases: DataFrame, fronts: DataFrame) -> DataFrame:
+    """Per customer and shelf, the number ``bought`` and, as bits, the front ranks ``owned``."""
+    shelved = purchases.select(*PURCHASE, _shelves())
+    ranked = join_parent(shelved, fronts, ["shelf", "product_id"], "left", spread_by="customer_id")
+    owned = F.zeroifnull(F.bit_or(F.expr("shiftleft(1L, int(rank))")))
+    return (
+        ranked.groupBy("customer_id", "shelf")
+        .agg(F.count("*").alias("bought"), owned.alias("owned"))
         .withColumn("all_bought", F.max("bought").over(Window.partitionBy("customer_id")))
     )
-    whole_range = F.col("shelf") == WHOLE_RANGE
-    by_taste = F.when(whole_range, 0).otherwise(F.col("bought") * F.col("shelf_share"))
-    by_popularity = PRIOR_PURCHASES * F.col("overall_share")
-    offers = join_parent(
-        count_up_to(tastes, F.col("bought") + count, "rank"),
-        materialize(_rankings(products, purchases), "rankings"),
-        ["shelf", "rank"],
-        spread_by="customer_id",
-    ).select(
-        *PURCHASE,
-        ((by_taste + by_popularity) / (F.col("all_bought") + PRIOR_PURCHASES)).alias("score"),
-        F.when(whole_range, F.col("rank")).alias("overall_rank"),
-    )
-    # A purchase enters as a row without a score, which rules the product out.
-    return (
-        offers.unionByName(purchases.select(*PURCHASE), allowMissingColumns=True)
-        .groupBy(*PURCHASE)
-        .agg(
-            F.max("score").alias("score"),
-            F.max("overall_rank").alias("overall_rank"),
-            F.bool_or(F.isnull("score")).alias("bought"),
-        )
-        .where(~F.col("bought"))
-        .drop("bought")
+
+
+def offers(products: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
+    """At least the first ``count`` unbought products on each of a customer's shelves, with scores.
+
+    For nearly everyone these are at the front of the shelf, where a bit mask tells what is bought.
+    Only those who own most of the front, like the guest account, are walked further down.
+    """
+    rankings = materialize(_rankings(products, purchases), "rankings")
+    fronts = materialize(rankings.where(F.col("rank") <= FRONT_RANKS), "fronts")
+    tastes = materialize(_tastes(purchases, fronts), "tastes")
+    spot = ["shelf", "rank"]
+
+    depth = F.bit_count("owned") + count
+    near = (
+        tastes.where(depth <= FRONT_RANKS)
+        .withColumn("rank", F.explode(F.sequence(F.lit(1), depth.cast("long"))))
+        .where(F.bit_get("owned", F.col("rank").cast("int")) == 0)
     )
+    near = join_parent(near, fronts, spot, spread_by="customer_id")
+
+    far = count_up_to(tastes.where(depth > FRONT_RANKS), F.col("bought") + count, "rank")
+    far = join_parent(far, rankings, spot, spread_by="customer_id")
+    far = far.join(purchases, PURCHASE, "left_anti")
+
+    by_taste = F.when(F.col("shelf") != WHOLE_RANGE, F.col("bought") * F.col("shelf_share"))
+    picks = F.zeroifnull(by_taste) + PRIOR_PURCHASES * F.col("overall_share")
+    score = (picks / (F.col("all_bought") + PRIOR_PURCHASES)).alias("score")
+    return near.unionByName(far).select(*PURCHASE, *spot, score)
+
+
+def _best(offered: DataFrame, count: int) -> DataFrame:
+    """A product may be offered from both its shelves. That of its category has the full score."""
+    by_score = [F.desc("score"), "product_id"]
+    shortlist = top_per_group(offered, ["customer_id"], by_score, 2 * count)
+    distinct = shortlist.groupBy(*PURCHASE).agg(F.max("score").alias("score"))
+    best = top_per_group(distinct, ["customer_id"], by_score, count)
+    return best.select("customer_id", "place", "product_id", "score")
 
 
 def recommend_products(
@@ -131,12 +146,11 @@ def recommend_products(
     shop, out = open_shop(spark, source), Store(spark, out_dir)
     with temporary_tables(spark):
         purchases = materialize(first_purchases(shop, cutoff), "purchases")
-        offers = materialize(candidates(shop.products, purchases.where("earlier"), count), "offers")
-        best = top_per_group(offers, ["customer_id"], [F.desc("score"), "product_id"], count)
-        best = best.select("customer_id", "place", "product_id", "score")
-        best = out.replace("recommendations", best)
+        offered = offers(shop.products, purchases.where("earlier"), count)
+        best = out.replace("recommendations", _best(offered, count))
 
-        popular = top_per_group(offers.dropna(), ["customer_id"], ["overall_rank"], count)
+        from_whole_range = offered.where(F.col("shelf") == WHOLE_RANGE)
+        popular = top_per_group(from_whole_range, ["customer_id"], ["rank"], count)
         lists = {"hits": best, "hits_of_best_sellers": popular}
         named = (rows.select(*PURCHASE, F.lit(name).alias("list")) for name, rows in lists.items())
         quality = (

@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartmill.operators.frames import cached
 from cartmill.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -36,7 +37,8 @@ def fit_classifier(
     """
     prior = blank.select("features", F.explode(F.lit([False, True])).alias("label"))
     rows = examples.select(*prior.columns).unionByName(prior)
-    model = LogisticRegression(**settings).fit(rows.withColumn("label", F.col("label").cast("int")))
+    with cached(rows.withColumn("label", F.col("label").cast("int"))) as training:
+        model = LogisticRegression(**settings).fit(training)
     folder = f"{name}_model/{uuid.uuid4().hex}"
     model.save(f"{out.root}/{folder}")
     out.progress[f"{name}_model"] = folder

@@ -22,6 +22,9 @@ FAVOURABLE_RATING = 4
 # Words and word pairs are hashed into this many features, so no vocabulary has to be gathered.
 FEATURES = 1 << 16
 
+# Features are left unscaled, so that the penalty keeps the weights of rare words small.
+TRAINING = {"regParam": 0.001, "standardization": False, "maxIter": 15}
+
 
 def with_features(rows: DataFrame) -> DataFrame:
     """Add the whole ``comment`` as words and pairs of neighbouring words, which catch negations."""
@@ -57,9 +60,7 @@ def review_sentiment(
     examples = reviews.where(known).select("review_id", favourable.alias("label"), "comment")
     examples = with_features(spread_out(examples, by="review_id"))
     blank = with_features(small_table(spark, [("",)], "comment string"))
-    model = registry.fit_classifier(
-        out, NAME, examples, blank, regParam=0.001, standardization=False, maxIter=30
-    )
+    model = registry.fit_classifier(out, NAME, examples, blank, **TRAINING)
 
     others = reviews.where(~known).select("review_id", favourable.alias("favourable"), "comment")
     scored = registry.with_probability(with_features(spread_out(others, by="review_id")), model)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartmill import schema
 from cartmill.operators.frames import union_all
-from cartmill.schema import FEEDS, STORE_TABLES, Table
+from cartmill.schema import FEEDS, STORE_TABLES, Field, Table
 from cartmill.sources.shop import Shop, Source, distinct_entries, open_shop
 
 
@@ -72,31 +72,24 @@ def check_unique_email(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Values of the required foreign keys that point to no row, in the store and the feeds.
-
-    All keys into one parent table are checked together, so each parent is read once.
-    """
+    """Values of the required foreign keys that point to no row, in the store and the feeds."""
     shop = open_shop(spark, source)
-    pointers: dict[Table, list[DataFrame]] = {}
-    for table in STORE_TABLES + FEEDS:
-        for field in table.foreign_keys:
-            if field.required:
-                values = _rows(shop, table).select(
-                    "table_name",
-                    F.lit(field.name).alias("column_name"),
-                    F.col(field.name).alias("missing_id"),
-                )
-                pointers.setdefault(field.parent, []).append(values)
-
-    def dangling(parent: Table) -> DataFrame:
-        counts = (
-            union_all(pointers[parent])
-            .where(F.col("missing_id").isNotNull())
-            .groupBy("table_name", "column_name", "missing_id")
-            .agg(F.count("*").alias("row_count"))
+
+    def dangling(table: Table, field: Field) -> DataFrame:
+        ids = _rows(shop, field.parent).select(field.parent.id_column).toDF(field.name)
+        return (
+            _rows(shop, table)
+            .dropna(subset=field.name)
+            .groupBy(field.name)
+            .count()
+            .join(ids, field.name, "left_anti")
+            .select(F.lit(table.name), F.lit(field.name), field.name, "count")
+            .toDF("table_name", "column_name", "missing_id", "row_count")
         )
-        ids = shop.read_if_sent(parent).select(F.col(parent.id_column).alias("parent_id"))
-        ids = ids.distinct() if parent in FEEDS else ids
-        return counts.join(ids, F.col("missing_id") == F.col("parent_id"), "left_anti")
 
-    return union_all(dangling(parent) for parent in pointers)
+    return union_all(
+        dangling(table, field)
+        for table in STORE_TABLES + FEEDS
+        for field in table.foreign_keys
+        if field.required
+    )

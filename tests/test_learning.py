@@ -134,7 +134,11 @@ def test_recommendations_beat_the_best_sellers(spark, supplied, out):
     assert hits > hits_of_best_sellers > 0
 
 
-def test_recommendations_equal_scoring_every_product_for_everyone(spark, awkward, as_if_huge, out):
+@pytest.mark.parametrize("front_ranks", [12, recommendations.FRONT_RANKS])
+def test_recommendations_equal_scoring_every_product_for_everyone(
+    spark, awkward, as_if_huge, out, monkeypatch, front_ranks
+):
+    monkeypatch.setattr(recommendations, "FRONT_RANKS", front_ranks)
     shop = duck(awkward)
     category = dict(shop.execute("SELECT product_id, category FROM shop_products").fetchall())
     purchases = shop.execute("""
