@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from cartmill.errors import MissingSetting
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Every job gives the same results without these; they only make it cheaper to run.
 RECOMMENDED_SETTINGS = {
@@ -65,7 +66,7 @@ def is_one_machine(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def shared_folder(spark: SparkSession) -> str:

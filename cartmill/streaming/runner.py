@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from cartmill.errors import CannotResume
 from cartmill.operators.frames import estimated_bytes, materialize, temporary_tables
 from cartmill.schema import Table
-from cartmill.session import default_settings, shuffle_partitions
+from cartmill.session import (
+    SHUFFLE_PARTITIONS,
+    default_settings,
+    is_one_machine,
+    shuffle_partitions,
+)
 from cartmill.sources.shop import Source, open_shop
 from cartmill.sources.store import Store
 
@@ -127,9 +132,14 @@ class StreamJob:
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
         )
-        with default_settings(self.spark, STATE_ON_DISK):
+        with default_settings(self.spark, self._state_settings()):
             query = writer.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def _state_settings(self) -> dict[str, str]:
+        """Each partition of state is a database of its own: 200 are too many for one machine."""
+        cores = {SHUFFLE_PARTITIONS: str(self.spark.sparkContext.defaultParallelism)}
+        return STATE_ON_DISK | cores if is_one_machine(self.spark) else STATE_ON_DISK
