@@ -100,15 +100,16 @@ def join_parent(
 ) -> DataFrame:
     """Join ``rows`` with a table that has one row per key, or a bounded number of them.
 
-    A parent within the session's broadcast limit is broadcast. Beyond it, hot keys are measured
-    and only they are salted, so the parent grows by a few rows and not by a factor.
+    A parent within the session's broadcast limit is broadcast. If instead the rows' keys are, they
+    filter the parent as it is scanned, so a small batch never shuffles a large table. Otherwise hot
+    keys are measured and only they are salted, so the parent grows by a few rows, not by a factor.
 
     Args:
         on: key columns, with the same names and types on both sides.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         spread_by: a column that differs between the rows of one key. Salts derive from it, so a
             retried task sends each row where the lost one did.
-        keys_like: a table with about the same distribution of keys that is cheaper to sample,
+        keys_like: a table that has all of the rows' keys, about as often, but is cheaper to read,
             such as the scan that ``rows`` was joined from.
     """
     columns = [on] if isinstance(on, str) else list(on)
@@ -118,7 +119,7 @@ def join_parent(
         raise TypeError(f"the join columns {columns} must have the same types on both sides")
     keys = (rows if keys_like is None else keys_like).select(*columns)
     if fits_broadcast(keys):
-        return rows.join(parent, columns, how)
+        return rows.join(parent.join(keys.distinct(), columns, "left_semi"), columns, how)
     hot = HotKeys.of(keys, columns)
     return hot.spread(rows, spread_by).join(hot.replicate(parent), hot.join_columns, how).drop(SALT)
 

@@ -51,17 +51,21 @@ def screen(
     return checked.select(*rows.columns, *handed_down, F.nullif(reasons, F.lit("")).alias(REASON))
 
 
-def reject_repeats(entries: DataFrame, unique: Sequence[str], taken: DataFrame | None) -> DataFrame:
+def not_taken(entries: DataFrame, taken: DataFrame, unique: Sequence[str]) -> DataFrame:
+    """The entries whose ``unique`` values no row of ``taken`` has."""
+    values = taken.select(*unique).distinct()
+    return join_parent(entries, values, unique, "left_anti", spread_by="entry_id")
+
+
+def reject_repeats(entries: DataFrame, unique: Sequence[str], taken: DataFrame) -> DataFrame:
     """Of the sound entries that share their ``unique`` values, keep only the first.
 
     Not even the first is kept if ``taken`` holds these values. The winners are found by
     aggregation and joined back on ``entry_id``, so a placeholder value that very many entries
     share never gathers them in one task.
     """
-    winners = entries.where(is_sound()).groupBy(*unique).agg(F.min("entry_id").alias("entry_id"))
-    if taken is not None:
-        winners = winners.join(taken.select(*unique).distinct(), list(unique), "left_anti")
-    winners = winners.select("entry_id", F.lit(True).alias("_first"))
+    firsts = entries.where(is_sound()).groupBy(*unique).agg(F.min("entry_id").alias("entry_id"))
+    winners = not_taken(firsts, taken, unique).select("entry_id", F.lit(True).alias("_first"))
     repeated = F.when(F.col("_first").isNull(), f"{' and '.join(unique)} already taken")
     return (
         entries.join(winners, "entry_id", "left")

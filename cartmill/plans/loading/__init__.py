@@ -1,6 +1,6 @@
 """Jobs that create and change the store.
 
 A job reads its batch from ``source`` and changes the store in ``store_dir``. If that folder holds
-no store yet, or is left out, the job works on a new copy of the shop tables in ``source``. Each job
-commits once, so readers see all of its changes or none.
+no shop yet, or is left out, the job works on a new copy of the shop tables in ``source``. Each job
+commits once, or the daily load once per day, so readers see all of a batch or none of it.
 """

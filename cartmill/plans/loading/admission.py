@@ -35,10 +35,18 @@ def tally_columns() -> list[Column]:
 
 
 def quarantine(store: Store, name: str, entries: DataFrame) -> None:
-    """Add entries, with their reasons, to a quarantine table unless they are in it already."""
+    """Put entries, with their reasons, into a quarantine table that holds each of them once."""
+    entries = entries.hint("rebalance")
     if name in store:
-        entries = entries.join(store.read(name), "entry_id", "left_anti")
-    store.append(name, entries.hint("rebalance"))
+        store.upsert(name, entries, ["entry_id"])
+    else:
+        store.append(name, entries)
+
+
+def _within_range_of(record: DataFrame, entries: DataFrame, column: str) -> DataFrame:
+    """Entry ids rise over time, so this filter lets a scan skip most of a long record."""
+    low, high = entries.agg(F.min(column), F.max(column)).first()
+    return record.where(F.col(column).between(F.lit(low), F.lit(high)))
 
 
 class Intake:
@@ -107,15 +115,14 @@ class Intake:
     ) -> DataFrame:
         """The batch's new entries, each with a ``reason`` or, if it is sound, a ``new_id``."""
         parents = {**self.shop.parent_ids(self.feed), **(parents or {})}
-        taken = self.shop.read(self.table)
         if self.table == ORDER_ITEMS:
             orders = Intake(self.shop, ORDERS).accepted
             parents[INCOMING_ORDERS] = orders.select("entry_id", "order_id")
-            taken = self.accepted
 
         entries = screen(self._unseen(batch), self.feed, parents, keys_like=batch)
         if self.feed.unique:
-            entries = reject_repeats(materialize(entries, "screened"), self.feed.unique, taken)
+            entries = materialize(entries, "screened")
+            entries = reject_repeats(entries, self.feed.unique, self._rivals(entries))
         if not self.table.has_id:
             return materialize(entries, "entries")
         # Sound entries sort first, so their numbers have no gaps.
@@ -143,8 +150,13 @@ class Intake:
         entries = insertions(batch, self.feed)
         if self.is_new:
             return entries
-        # Entry ids rise over time, so this range lets the scan skip most of the record.
-        low, high = batch.agg(F.min("entry_id"), F.max("entry_id")).first()
         seen = union_all(rows.select("entry_id") for rows in (self.accepted, self.rejected))
-        seen = seen.where(F.col("entry_id").between(F.lit(low), F.lit(high)))
-        return entries.join(seen, "entry_id", "left_anti")
+        return entries.join(_within_range_of(seen, batch, "entry_id"), "entry_id", "left_anti")
+
+    def _rivals(self, entries: DataFrame) -> DataFrame:
+        """The rows in the store whose unique values these entries might repeat."""
+        if self.table != ORDER_ITEMS:
+            return self.shop.read(self.table)
+        if self.is_new:
+            return self.accepted
+        return _within_range_of(self.accepted, entries.where(is_sound()), "order_entry_id")

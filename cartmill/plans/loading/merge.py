@@ -1,8 +1,9 @@
 """Updating stored rows from the feeds.
 
 Each merge first reduces its feed to one row per key, so a key with very many entries costs no more
-than any other. Only the rows that change are written. Merging a batch again changes no value.
-Every job returns the whole table as merged, with what happened to each row.
+than any other. Only the rows that change are written. Batches are to be merged in their order, and
+merging the last one again changes no value. Every job returns the whole table as merged, with what
+happened to each row.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from cartmill.functions.text import status_is
 from cartmill.operators.frames import materialize, temporary_tables
 from cartmill.operators.joins import join_parent
 from cartmill.operators.ordering import number_rows, top_per_group
-from cartmill.operators.screening import REASON, is_sound, screen
+from cartmill.operators.screening import REASON, is_sound, not_taken, screen
 from cartmill.plans.loading.admission import quarantine
 from cartmill.schema import CUSTOMERS, ORDERS, PRODUCT_CORRECTIONS, PRODUCTS, Table
 from cartmill.session import together
@@ -63,7 +64,7 @@ def merge_customers_by_email(
             .where(names != F.col("new"))
             .select("customer_id", "new.*", "email", "created_at")
         )
-        newcomers = winners.join(shop.customers.select("email").distinct(), "email", "left_anti")
+        newcomers = not_taken(winners, shop.customers, ["email"])
         first = shop.next_id(CUSTOMERS)
         inserted = number_rows(newcomers, ["entry_id"], "customer_id", first=first)
         shop.claim_ids(CUSTOMERS, inserted.size)

@@ -133,20 +133,22 @@ def new_shop(spark: SparkSession, store_dir: str | None = None) -> Shop:
 def working_copy(spark: SparkSession, source: Source, store_dir: str | None = None) -> Shop:
     """The store that a writing job changes: the one in ``store_dir``, or a new scratch store.
 
-    Tables that it lacks start out as those of ``source``, or empty. No data is copied for that;
-    the new store lists the source's files, which are never changed and must stay where they are.
+    A new store starts out with the exports in its folder or, if there are none, with the tables of
+    ``source``. No data is copied for that: the store lists those files, which are never changed and
+    must stay where they are. A table that is found nowhere starts out empty.
     """
-    origin = open_shop(spark, source)
-    store = Store(spark, store_dir)
-    if not store.version:
+    shop = Shop(Store(spark, store_dir))
+    store, origin = shop.store, shop
+    if not any(shop.has(table) for table in schema.STORE_TABLES):
+        origin = open_shop(spark, source)
         for name in origin.store.table_names:
             store.adopt(name, origin.store.listing(name))
         store.progress["last_ids"] = dict(origin.store.progress.get("last_ids", {}))
     for table in schema.STORE_TABLES:
         if table.name not in store:
-            path = origin.export_path(table)
-            store.attach(table.name, table.schema, *([path] if store.files.exists(path) else []))
-    return Shop(store)
+            exports = [origin.export_path(table)] if origin.has(table) else []
+            store.attach(table.name, table.schema, *exports)
+    return shop
 
 
 def distinct_entries(feed: DataFrame) -> DataFrame:

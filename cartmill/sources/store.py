@@ -121,7 +121,7 @@ class Store:
     ) -> defaultdict[str, list[str]]:
         """Stage rows for several tables or commits in one pass.
 
-        Returns the folders for each value of ``part``, which must be a plain word or a date.
+        Returns the folders for each value of ``part``, which must be a plain word or a number.
         """
         folder = self.stage(name, rows.withColumn("part", part), ["part", *partition_by])
         parts = defaultdict(list)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartmill.operators.screening import is_sound, screen
+from cartmill.plans.loading.admission import quarantine
 from cartmill.schema import INCOMING_REVIEWS, PRODUCTS
 from cartmill.session import together
 from cartmill.sources.shop import Source
@@ -45,11 +46,10 @@ def stream_product_ratings(
         screened = screen(entries, INCOMING_REVIEWS, job.shop.parent_ids(INCOMING_REVIEWS))
         added = _per_product(_as_sums(screened.where(is_sound()), new=True))
         touched = out.read(table).join(added, "product_id", "left_semi")
-        rejected = screened.where(~is_sound()).hint("rebalance")
         together(
             spark,
             lambda: out.upsert(table, _per_product(touched.unionByName(added)), ["product_id"]),
-            lambda: out.append("rejected_review_entries", rejected),
+            lambda: quarantine(out, "rejected_review_entries", screened.where(~is_sound())),
         )
 
     job.run(job.read_entries(INCOMING_REVIEWS), add)

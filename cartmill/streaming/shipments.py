@@ -11,6 +11,7 @@ from cartmill.functions.dates import day_of, instant, plus_days
 from cartmill.functions.rules import stored_value
 from cartmill.functions.text import status_is
 from cartmill.operators.screening import is_sound, screen
+from cartmill.plans.loading.admission import quarantine
 from cartmill.schema import INCOMING_SHIPMENTS, ORDERS, SHIPMENTS
 from cartmill.session import together
 from cartmill.sources.shop import Source
@@ -52,11 +53,10 @@ def stream_shipment_status(
             )
             .select("order_id", "notice_count", "latest.*")
         )
-        rejected = screened.where(~is_sound()).hint("rebalance")
         together(
             spark,
             lambda: out.upsert(table, changes, ["order_id"]),
-            lambda: out.append("rejected_shipment_notices", rejected),
+            lambda: quarantine(out, "rejected_shipment_notices", screened.where(~is_sound())),
         )
 
     job.run(job.read_entries(feed), track)

@@ -1,29 +1,44 @@
 """Every job that has a definition in plain SQL returns exactly what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cartmill.catalog import jobs
 from cartmill.definitions import plain_sql
-from tests.support.results import assert_matches_definition, settings
+from cartmill.errors import EmptyTable
+from tests.support.results import AS_IF_HUGE, assert_matches_definition, settings
+
+# The shops to compare on, each with the settings to run under.
+SHOPS = {
+    "supplied": {},
+    "awkward": {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/New_York"},
+    "empty": {},
+}
+
 
-DEFINED = [name for name, job in jobs().items() if plain_sql(job)]
-REFUSE_EMPTY_TABLES = {"collect_entity_ids"}
+@pytest.fixture(scope="module", params=SHOPS)
+def shop(request):
+    return request.param
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_the_supplied_shop(spark, supplied, name):
-    job = jobs()[name]
-    assert_matches_definition(job(spark, supplied), job, supplied)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, shop):
+    """The outcome for each selected job. Small jobs mostly wait, so they run side by side."""
+    folder = request.getfixturevalue(shop)
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    selected = [jobs()[case["name"]] for case in cases if case["shop"] == shop]
 
+    def compare(job):
+        assert_matches_definition(job(spark, folder), job, folder)
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows_with_hot_keys_in_another_time_zone(spark, awkward, as_if_huge, name):
-    job = jobs()[name]
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_definition(job(spark, awkward), job, awkward)
+    with settings(spark, SHOPS[shop]), ThreadPoolExecutor(max_workers=4) as pool:
+        return {job.__name__: pool.submit(compare, job) for job in selected}
 
 
-@pytest.mark.parametrize("name", [name for name in DEFINED if name not in REFUSE_EMPTY_TABLES])
-def test_on_empty_tables(spark, empty, name):
-    job = jobs()[name]
-    assert_matches_definition(job(spark, empty), job, empty)
+@pytest.mark.parametrize("name", [name for name, job in jobs().items() if plain_sql(job)])
+def test_job_matches_its_definition(comparisons, shop, name):
+    if (shop, name) == ("empty", "collect_entity_ids"):
+        assert isinstance(comparisons[name].exception(), EmptyTable)
+    else:
+        comparisons[name].result()

@@ -198,6 +198,12 @@ class TestAppend:
         later = make_shop(incoming_order_items=[(8, DAY_3, 5, 10, 1), (9, DAY_3, 5, 11, 1)])
         assert rows_of(append.append_order_items(spark, later, out)) == [(9, 104, 11, 1)]
 
+    def test_a_folder_of_exports_can_serve_as_the_store(self, spark, make_shop, batch):
+        exports = make_shop(orders=[(500, 1)])
+        append.append_orders(spark, batch, exports)
+        assert values_of(open_shop(spark, exports).orders, "order_id") == [500, 501, 502]
+        assert pq.read_table(f"{exports}/shop_orders.parquet").num_rows == 1
+
     def test_ids_start_at_one_in_an_empty_table(self, spark, make_shop):
         shop = make_shop(customers=[], incoming_customers=BATCH["incoming_customers"])
         assert values_of(append.append_customers(spark, shop), "customer_id") == [1, 2, 3]

@@ -20,7 +20,8 @@ from cartmill.operators.baskets import Baskets
 from cartmill.operators.itemsets import frequent_sets
 from cartmill.operators.joins import join_parent
 from cartmill.operators.ordering import exact_quantiles, number_rows, running
-from tests.support.results import rows_of, values_of
+from tests.support.plans import plan_of
+from tests.support.results import rows_of, settings, values_of
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -52,6 +53,14 @@ class TestJoinParent:
         assert largest_task_share(skewed.join(parent, "key", "left")) > 0.5
         assert largest_task_share(join_parent(skewed, parent, "key", "left", spread_by="id")) < 0.25
 
+    @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+    def test_a_small_batch_filters_a_large_parent_before_any_shuffle(self, spark, skewed, how):
+        parent = spark.range(0, 3_000_000, 3).toDF("key")
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+            joined = join_parent(skewed, parent, "key", how, spread_by="id")
+            assert "BroadcastHashJoin LeftSemi" in plan_of(joined)
+            assert rows_of(joined) == rows_of(skewed.join(parent, "key", how))
+
 
 class TestOrdering:
     def test_numbers_are_gapless_and_in_order(self, skewed):
