@@ -52,9 +52,10 @@ def order_line_facts(spark: SparkSession, source: Source, out_dir: str | None =
         amount().cast(MONEY).alias("line_amount"),
         reason.alias(REASON),
     )
-    # Rebalancing spreads a large month over many tasks, yet no task writes a file for every month.
+    # Ranges spread a large month over many tasks, yet no task writes a file for every month.
+    arranged = facts.repartitionByRange("month", *ORDER_ITEMS.key)
     verdict = F.when(is_sound(), "matched").otherwise("unmatched")
-    parts = out.stage_parts(FACTS, facts.hint("rebalance", "month"), verdict, ["month"])
+    parts = out.stage_parts(FACTS, arranged, verdict, ["month"])
     out.drop(FACTS)
     out.drop(SET_ASIDE)
     out.attach(FACTS, facts.drop(REASON).schema, *parts["matched"])

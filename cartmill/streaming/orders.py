@@ -51,15 +51,16 @@ def stream_repeat_customers(
     """Track each stored customer's first two orders, and so since when they are a repeat customer.
 
     Orders follow their date, undated ones last, so one that arrives late can change the answer.
-    The table ``customer_first_orders`` has one small row per customer, however many orders they
-    have. The repeat customers are its rows with more than one order.
+    The table ``live_repeat_customers`` holds the answer. Behind it, ``customer_first_orders`` has
+    one small row for every customer, however many orders they have.
     """
-    out, table = Store(spark, out_dir), "customer_first_orders"
-    out.declare(
-        table,
+    out, table, histories = Store(spark, out_dir), "live_repeat_customers", "customer_first_orders"
+    columns = (
         "customer_id bigint, orders_count bigint, first_order_id bigint, second_order_id bigint,"
-        " first_order_date timestamp_ntz, repeat_since timestamp_ntz",
+        " repeat_since timestamp_ntz"
     )
+    out.declare(table, columns)
+    out.declare(histories, f"{columns}, first_order_date timestamp_ntz")
     job = StreamJob(spark, table, source, out, every)
 
     def merge(orders: DataFrame) -> None:
@@ -67,7 +68,7 @@ def stream_repeat_customers(
             orders.groupBy("customer_id")
             .agg(F.count("*").alias("arrived"))
             .join(job.shop.ids(CUSTOMERS), "customer_id")
-            .join(out.read(table), "customer_id", "left")
+            .join(out.read(histories), "customer_id", "left")
         )
         remembered = union_all(
             touched.select("customer_id", *columns).toDF(*orders.columns)
@@ -76,7 +77,8 @@ def stream_repeat_customers(
         earliest = _first_two(orders.unionByName(remembered.dropna(subset="order_id")))
         count = (F.zeroifnull("orders_count") + F.col("arrived")).alias("orders_count")
         changes = touched.select("customer_id", count).join(earliest, "customer_id")
-        out.upsert(table, changes, ["customer_id"])
+        written = out.upsert(histories, changes, ["customer_id"])
+        out.upsert(table, written.where(F.col("orders_count") > 1), ["customer_id"])
 
     job.run(job.read(ORDERS).select("customer_id", "order_id", "order_date"), merge)
-    return out.read(table).where(F.col("orders_count") > 1).drop("first_order_date")
+    return out.read(table)
