@@ -4,30 +4,30 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
 class Files:
+    """Hadoop's file system API with the session's own configuration and credentials."""
+
     def __init__(self, spark: SparkSession):
-        self._jvm = spark._jvm
-        self._gateway = spark.sparkContext._gateway
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path_class = self._hadoop("Path")
-
-    def _hadoop(self, name: str):
-        return getattr(self._jvm, f"org.apache.hadoop.fs.{name}")
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
 
     def _locate(self, path: str):
-        location = self._path_class(path)
+        location = self._path(path)
         return location.getFileSystem(self._conf), location
 
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def is_folder(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.getFileStatus(location).isDirectory()
+
     def absolute(self, path: str) -> str:
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
@@ -36,9 +36,22 @@ class Files:
         system, location = self._locate(folder)
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
-    def is_folder(self, path: str) -> bool:
+    def read_text(self, path: str) -> str:
         system, location = self._locate(path)
-        return system.getFileStatus(location).isDirectory()
+        with closing(system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def create_text(self, path: str, text: str) -> bool:
+        """Make a file appear whole or not at all. Returns false if the name is already taken.
+
+        HDFS refuses atomically to rename onto an existing file. Elsewhere only the check just
+        before the rename keeps two writers apart.
+        """
+        system, target = self._locate(path)
+        draft = self._path(target.getParent(), f".{uuid.uuid4().hex}.draft")
+        with closing(system.create(draft, False)) as stream:
+            stream.write(bytearray(text.encode()))
+        return not system.exists(target) and system.rename(draft, target)
 
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
@@ -50,31 +63,3 @@ class Files:
             yield folder
         finally:
             system.delete(location, True)
-
-    def read_text(self, path: str) -> str:
-        system, location = self._locate(path)
-        stream = system.open(location)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create_text(self, path: str, text: str) -> bool:
-        """Make a file appear whole or not at all. Returns false if the name is already taken."""
-        system, target = self._locate(path)
-        draft = self._path_class(target.getParent(), f".{uuid.uuid4().hex}.draft")
-        stream = system.create(draft, False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
-        # FileContext, unlike FileSystem, refuses to rename onto an existing file everywhere.
-        context = self._hadoop("FileContext").getFileContext(system.getUri(), self._conf)
-        no_options = self._gateway.new_array(self._hadoop("Options$Rename"), 0)
-        try:
-            context.rename(draft, target, no_options)
-        except Py4JJavaError:
-            if system.exists(target):
-                return False
-            raise
-        return True
