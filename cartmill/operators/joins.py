@@ -129,3 +129,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     renamed = {column: f"_right_{column}" for column in on}
     equal = [F.col(column).eqNullSafe(F.col(other)) for column, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def within_range_of(record: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The part of a long record that can match a batch. If ids rise over time, that is little."""
+    low, high = batch.agg(F.min(column), F.max(column)).first()
+    return record.where(F.col(column).between(F.lit(low), F.lit(high)))

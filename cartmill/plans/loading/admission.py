@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from cartmill.functions.rules import stored_value
 from cartmill.operators.frames import materialize, temporary_tables, union_all
+from cartmill.operators.joins import within_range_of
 from cartmill.operators.ordering import number_rows
 from cartmill.operators.screening import REASON, is_sound, reject_repeats, screen
 from cartmill.schema import FEED_OF, ID, INCOMING_ORDERS, ORDER_ITEMS, ORDERS, TEXT, Table
@@ -43,12 +44,6 @@ def quarantine(store: Store, name: str, entries: DataFrame) -> None:
         store.append(name, entries)
 
 
-def _within_range_of(record: DataFrame, entries: DataFrame, column: str) -> DataFrame:
-    """Entry ids rise over time, so this filter lets a scan skip most of a long record."""
-    low, high = entries.agg(F.min(column), F.max(column)).first()
-    return record.where(F.col(column).between(F.lit(low), F.lit(high)))
-
-
 class Intake:
     """The way from one feed into its table of the store."""
 
@@ -151,7 +146,7 @@ class Intake:
         if self.is_new:
             return entries
         seen = union_all(rows.select("entry_id") for rows in (self.accepted, self.rejected))
-        return entries.join(_within_range_of(seen, batch, "entry_id"), "entry_id", "left_anti")
+        return entries.join(within_range_of(seen, batch, "entry_id"), "entry_id", "left_anti")
 
     def _rivals(self, entries: DataFrame) -> DataFrame:
         """The rows in the store whose unique values these entries might repeat."""
@@ -159,4 +154,4 @@ class Intake:
             return self.shop.read(self.table)
         if self.is_new:
             return self.accepted
-        return _within_range_of(self.accepted, entries.where(is_sound()), "order_entry_id")
+        return within_range_of(self.accepted, entries.where(is_sound()), "order_entry_id")

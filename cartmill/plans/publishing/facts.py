@@ -9,12 +9,11 @@ from cartmill.functions.money import MONEY, amount
 from cartmill.functions.text import customer_name
 from cartmill.operators.joins import join_parent
 from cartmill.operators.screening import REASON, is_sound
-from cartmill.plans.sales import order_month
+from cartmill.plans.sales import FACTS, order_month, sales_state
 from cartmill.schema import ORDER_ITEMS, TEXT
 from cartmill.sources.shop import Source, open_shop
 from cartmill.sources.store import Store
 
-FACTS = "order_line_facts"
 SET_ASIDE = "unmatched_order_lines"
 
 
@@ -23,6 +22,9 @@ def order_line_facts(spark: SparkSession, source: Source, out_dir: str | None =
 
     Lines whose order or product is unknown go to the table ``unmatched_order_lines`` in the same
     pass. An unknown customer only leaves the name empty. A rerun replaces both tables.
+
+    Published into the store itself, the table spares the revenue reports their joins until the
+    store's lines, orders or products next change.
     """
     shop, out = open_shop(spark, source), Store(spark, out_dir)
     lines = shop.order_items
@@ -60,5 +62,6 @@ def order_line_facts(spark: SparkSession, source: Source, out_dir: str | None =
     out.drop(SET_ASIDE)
     out.attach(FACTS, facts.drop(REASON).schema, *parts["matched"])
     out.attach(SET_ASIDE, ORDER_ITEMS.schema.add(REASON, TEXT), *parts["unmatched"])
+    out.progress[FACTS] = sales_state(shop)
     out.commit()
     return out.read(FACTS)

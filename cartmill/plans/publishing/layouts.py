@@ -17,7 +17,7 @@ from cartmill.schema import ORDER_ITEMS, ORDERS, PRODUCTS, Table
 from cartmill.sources.shop import Source, open_shop
 from cartmill.sources.store import Store
 
-FILE_BYTES = 128 << 20
+FILE_BYTES = 512 << 20
 
 _FOLDER = "folder"
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartmill.functions.money import amount, money_or_zero, money_sum
 from cartmill.functions.rules import stored_value
-from cartmill.operators.joins import join_null_safe, join_parent
+from cartmill.operators.joins import join_null_safe, join_parent, within_range_of
 from cartmill.operators.screening import is_sound, screen
 from cartmill.plans.reports.standard import monthly_revenue, spend_per_customer
 from cartmill.plans.sales import order_month
@@ -24,10 +24,13 @@ from cartmill.sources.shop import Shop, Source, distinct_entries, open_shop
 from cartmill.sources.store import Store
 
 
-def _record_new(out: Store, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
-    """Append the rows whose key the table does not hold yet, and return those."""
+def _record_new(
+    out: Store, name: str, rows: DataFrame, key: list[str], batch: DataFrame
+) -> DataFrame:
+    """Append those of the rows, made from ``batch``, whose key is new, and return them."""
     if name in out:
-        rows = rows.join(out.read(name), key, "left_anti").select(*rows.columns)
+        known = within_range_of(out.read(name), batch, key[0])
+        rows = rows.join(known, key, "left_anti").select(*rows.columns)
     return out.append(name, rows)
 
 
@@ -38,9 +41,10 @@ def _new_sales(shop: Shop, out: Store, name: str) -> DataFrame:
         screen(distinct_entries(rows), INCOMING_ORDERS, parents, keys_like=rows)
         .where(is_sound())
         .withColumn("order_date", stored_value(INCOMING_ORDERS["order_date"]))
-        .select(F.col("entry_id").alias("order_entry_id"), "customer_id", order_month())
+        .select("entry_id", "customer_id", order_month())
     )
-    _record_new(out, f"{name}_orders", orders, ["order_entry_id"])
+    _record_new(out, f"{name}_orders", orders, ["entry_id"], rows)
+    all_orders = out.read(f"{name}_orders").withColumnRenamed("entry_id", "order_entry_id")
 
     feed = shop.read_checked(INCOMING_ORDER_ITEMS)
     line_key = list(INCOMING_ORDER_ITEMS.unique)
@@ -54,9 +58,9 @@ def _new_sales(shop: Shop, out: Store, name: str) -> DataFrame:
     prices = shop.products.select("product_id", "price")
     priced = join_parent(lines, prices, "product_id", spread_by="order_entry_id", keys_like=feed)
     sales = join_parent(
-        priced, out.read(f"{name}_orders"), "order_entry_id", spread_by="product_id", keys_like=feed
+        priced, all_orders, "order_entry_id", spread_by="product_id", keys_like=feed
     ).select(*line_key, "customer_id", "month", amount().alias("amount"))
-    return _record_new(out, f"{name}_lines", sales, line_key)
+    return _record_new(out, f"{name}_lines", sales, line_key, feed)
 
 
 def _refresh(

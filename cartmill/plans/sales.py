@@ -6,6 +6,9 @@ times the product's current price, the only price that the store knows. Every or
 Sales come per line, per product or per order. Lines are by far the largest table, and none of the
 three shuffles them more than once for each table that is too large to broadcast. Summing per
 product or per order rides on the shuffle that the join needs anyway.
+
+If the store holds the fact table of :mod:`cartmill.plans.publishing.facts`, and has not changed
+since that was made, sales are read from there without any join.
 """
 
 from __future__ import annotations
@@ -18,9 +21,24 @@ from pyspark.sql import functions as F
 from cartmill.functions.dates import month_of
 from cartmill.functions.money import amount, money_sum
 from cartmill.operators.joins import join_parent
-from cartmill.schema import CUSTOMERS
+from cartmill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from cartmill.sources.shop import Shop
 
+FACTS = "order_line_facts"
+
+
+def sales_state(shop: Shop) -> str | None:
+    """A token that changes whenever the sales may have. Plain exports have none."""
+    names = [table.name for table in (ORDER_ITEMS, ORDERS, PRODUCTS)]
+    return shop.store.state_of(names) if all(name in shop.store for name in names) else None
+
+
+def _current_facts(shop: Shop) -> DataFrame | None:
+    state = sales_state(shop)
+    if state is None or shop.store.progress.get(FACTS) != state:
+        return None
+    return shop.store.read(FACTS).withColumn("amount", amount())
+
 
 def order_month() -> Column:
     return month_of("order_date").alias("month")
@@ -52,7 +70,11 @@ def line_sales(
 
     ``lines`` takes the place of the stored lines.
     """
-    lines = shop.order_items if lines is None else lines
+    if lines is None:
+        if (facts := _current_facts(shop)) is not None:
+            wanted = (*ORDER_ITEMS.columns, *order_columns, *product_columns)
+            return facts.select(*wanted, "price", "amount")
+        lines = shop.order_items
     ordered = with_orders(lines, shop.orders, *order_columns)
     products = shop.products.select("product_id", "price", *product_columns)
     priced = join_parent(ordered, products, "product_id", spread_by="order_id", keys_like=lines)
@@ -65,14 +87,18 @@ def product_sales(shop: Shop, *order_keys: Column) -> DataFrame:
     The rows also carry the product's ``category`` and ``price``. The keys must have few values,
     such as months: a best seller then has only that many rows when it is joined to its price.
     """
-    keys = shop.orders.select(*order_keys).columns
-    return (
-        with_orders(shop.order_items, shop.orders, *order_keys)
-        .groupBy("product_id", *keys)
-        .agg(F.count("*").alias("line_count"), F.sum("quantity").alias("units"))
-        .join(shop.products.select("product_id", "category", "price"), "product_id")
-        .withColumn("amount", amount("units"))
-    )
+    sums = F.count("*").alias("line_count"), F.sum("quantity").alias("units")
+    products = shop.products.select("product_id", "category", "price")
+    if (facts := _current_facts(shop)) is not None:
+        sold = facts.groupBy(*products.columns, *order_keys).agg(*sums)
+    else:
+        sold = (
+            with_orders(shop.order_items, shop.orders, *order_keys)
+            .groupBy("product_id", *shop.orders.select(*order_keys).columns)
+            .agg(*sums)
+            .join(products, "product_id")
+        )
+    return sold.withColumn("amount", amount("units"))
 
 
 def order_totals(shop: Shop) -> DataFrame:
@@ -86,6 +112,9 @@ def order_totals(shop: Shop) -> DataFrame:
 
 def order_sales(shop: Shop) -> DataFrame:
     """The orders that have sales, with their ``units`` and ``amount``."""
+    if (facts := _current_facts(shop)) is not None:
+        sums = F.sum("quantity").alias("units"), F.sum("amount").alias("amount")
+        return facts.groupBy(*ORDERS.columns).agg(*sums)
     return order_totals(shop).join(shop.orders, "order_id")
 
 

@@ -13,6 +13,7 @@ or deleted.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import uuid
@@ -89,6 +90,11 @@ class Store:
             upserts=[self._resolve(folder) for folder in entry.upserts],
         )
 
+    def state_of(self, names: Sequence[str]) -> str:
+        """A token that stays the same for as long as these tables consist of the same folders."""
+        listings = json.dumps([asdict(self.listing(name)) for name in names])
+        return hashlib.sha256(listings.encode()).hexdigest()
+
     def read(self, name: str) -> DataFrame:
         """The table's rows, including changes made through this object but not yet committed."""
         entry = self.listing(name)

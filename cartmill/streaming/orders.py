@@ -64,12 +64,10 @@ def stream_repeat_customers(
     job = StreamJob(spark, table, source, out, every)
 
     def merge(orders: DataFrame) -> None:
-        touched = (
-            orders.groupBy("customer_id")
-            .agg(F.count("*").alias("arrived"))
-            .join(job.shop.ids(CUSTOMERS), "customer_id")
-            .join(out.read(histories), "customer_id", "left")
-        )
+        arrivals = orders.groupBy("customer_id").agg(F.count("*").alias("arrived"))
+        known = out.read(histories).join(arrivals, "customer_id", "left_semi")
+        stored = arrivals.join(job.shop.ids(CUSTOMERS), "customer_id")
+        touched = stored.join(known, "customer_id", "left")
         remembered = union_all(
             touched.select("customer_id", *columns).toDF(*orders.columns)
             for columns in FIRST_TWO_ORDERS.values()

@@ -8,14 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartmill.plans.loading.append import append_order_items
+from cartmill.plans.loading.merge import merge_product_corrections
 from cartmill.plans.publishing import facts, layouts, refresh, reports
-from cartmill.plans.reports import standard
-from cartmill.sources.shop import open_shop
+from cartmill.plans.reports import revenue, standard
+from cartmill.plans.reports.customers import customer_summary
+from cartmill.sources.shop import open_shop, working_copy
 from cartmill.sources.store import Store
 from tests.support.awkward import TEXTS
 from tests.support.failures import crash_at_commit
 from tests.support.plans import plan_of
-from tests.support.results import rows_of, values_of
+from tests.support.results import assert_matches_definition, rows_of, values_of
 
 ARRIVAL = "2026-01-05"
 
@@ -54,6 +56,28 @@ def test_facts_are_split_by_month_and_replaced_on_a_rerun(spark, small, make_sho
     ]
 
 
+def test_reports_read_the_facts_in_a_store_for_as_long_as_they_are_current(spark, awkward, out):
+    working_copy(spark, awkward, out).store.commit()
+    facts.order_line_facts(spark, out, out)
+    without_joins = (
+        standard.monthly_revenue,
+        standard.revenue_by_category,
+        standard.avg_order_value,
+        revenue.monthly_kpis,
+        revenue.daily_revenue_trend,
+    )
+    others = (standard.customer_lifetime_value, revenue.price_change_impact, customer_summary)
+    for report in without_joins + others:
+        result = report(spark, open_shop(spark, out, batch_dir=awkward))
+        assert facts.FACTS in plan_of(result)
+        assert ("Join" in plan_of(result)) == (report in others)
+        assert_matches_definition(result, report, awkward)
+
+    merge_product_corrections(spark, awkward, out)
+    restated = rows_of(revenue.price_change_impact(spark, awkward), "month", "revenue_restated")
+    assert rows_of(standard.monthly_revenue(spark, out)) == restated
+
+
 class TestLayouts:
     @pytest.mark.parametrize(
         ("job", "layout"),
