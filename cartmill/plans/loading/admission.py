@@ -31,6 +31,10 @@ class Tally(NamedTuple):
     rejected: int = 0
 
 
+def accepted_table(feed: Table) -> str:
+    return f"accepted_{feed.name}"
+
+
 def tally_columns() -> list[Column]:
     return [F.count_if(is_sound()).alias("added"), F.count_if(~is_sound()).alias("rejected")]
 
@@ -52,7 +56,7 @@ class Intake:
         self.store = shop.store
         self.table = table
         self.feed = FEED_OF[table]
-        self.accepted_name = f"accepted_{self.feed.name}"
+        self.accepted_name = accepted_table(self.feed)
         self.rejected_name = f"rejected_{self.feed.name}"
         origin = ["entry_id", "order_entry_id"] if table == ORDER_ITEMS else ["entry_id"]
         self.accepted_schema = T.StructType(

@@ -16,85 +16,98 @@ from cartmill.functions.money import amount, money_or_zero, money_sum
 from cartmill.functions.rules import stored_value
 from cartmill.operators.joins import join_null_safe, join_parent, within_range_of
 from cartmill.operators.screening import is_sound, screen
+from cartmill.plans.loading.admission import accepted_table
 from cartmill.plans.reports.standard import monthly_revenue, spend_per_customer
 from cartmill.plans.sales import order_month
-from cartmill.schema import INCOMING_ORDER_ITEMS, INCOMING_ORDERS
+from cartmill.schema import INCOMING_ORDER_ITEMS, INCOMING_ORDERS, Table
 from cartmill.session import together
 from cartmill.sources.shop import Shop, Source, distinct_entries, open_shop
 from cartmill.sources.store import Store
 
 
-def _record_new(
-    out: Store, name: str, rows: DataFrame, key: list[str], batch: DataFrame
-) -> DataFrame:
-    """Append those of the rows, made from ``batch``, whose key is new, and return them."""
-    if name in out:
-        known = within_range_of(out.read(name), batch, key[0])
-        rows = rows.join(known, key, "left_anti").select(*rows.columns)
-    return out.append(name, rows)
-
-
-def _new_sales(shop: Shop, out: Store, name: str) -> DataFrame:
-    """The batch's sound, uncounted lines with their ``customer_id``, ``month`` and ``amount``."""
-    rows, parents = shop.read_checked(INCOMING_ORDERS), shop.parent_ids(INCOMING_ORDERS)
-    orders = (
-        screen(distinct_entries(rows), INCOMING_ORDERS, parents, keys_like=rows)
-        .where(is_sound())
-        .withColumn("order_date", stored_value(INCOMING_ORDERS["order_date"]))
-        .select("entry_id", "customer_id", order_month())
-    )
-    _record_new(out, f"{name}_orders", orders, ["entry_id"], rows)
-    all_orders = out.read(f"{name}_orders").withColumnRenamed("entry_id", "order_entry_id")
-
-    feed = shop.read_checked(INCOMING_ORDER_ITEMS)
-    line_key = list(INCOMING_ORDER_ITEMS.unique)
-    # One aggregation merges resent rows and keeps the first entry per order and product.
-    lines = (
-        screen(feed, INCOMING_ORDER_ITEMS, {})
-        .where(is_sound())
-        .groupBy(*line_key)
-        .agg(F.min_by("quantity", "entry_id").alias("quantity"))
-    )
-    prices = shop.products.select("product_id", "price")
-    priced = join_parent(lines, prices, "product_id", spread_by="order_entry_id", keys_like=feed)
-    sales = join_parent(
-        priced, all_orders, "order_entry_id", spread_by="product_id", keys_like=feed
-    ).select(*line_key, "customer_id", "month", amount().alias("amount"))
-    return _record_new(out, f"{name}_lines", sales, line_key, feed)
-
-
-def _refresh(
-    shop: Shop, out: Store, name: str, key: str, total: str, recompute: Callable[[], DataFrame]
-) -> DataFrame:
-    """Add the batch to the ``total`` per ``key``, writing only the keys that it touches.
-
-    Returns the refreshed table with ``before``, which is null for a new key, and ``added``.
-    """
-    published, sales = together(
-        shop.spark,
-        lambda: out.read(name) if name in out else out.replace(name, recompute()),
-        lambda: _new_sales(shop, out, name),
-    )
-    additions = sales.groupBy(key).agg(money_sum("amount").alias("added"))
-    changes = join_null_safe(additions, published.withColumnRenamed(total, "before"), [key], "left")
-    changes = changes.withColumn(total, money_or_zero("before") + F.col("added"))
-    written = out.upsert(name, changes, [key])
-    out.commit()
-
-    refreshed = join_null_safe(out.read(name), written.drop(total), [key], "left")
-    before = F.when(F.isnull("added"), F.col(total)).otherwise(F.col("before"))
-    return refreshed.withColumns({"before": before, "added": money_or_zero("added")})
+class Totals:
+    """The table ``name`` in ``out``, which holds a ``total`` of sales for each ``key``."""
+
+    def __init__(self, shop: Shop, out: Store, name: str, key: str, total: str):
+        self.shop = shop
+        self.out = out
+        self.name = name
+        self.key = key
+        self.total = total
+
+    def refresh(self, from_store: Callable[[], DataFrame]) -> DataFrame:
+        """Add the batch, writing only the keys that it touches. ``from_store`` starts the table.
+
+        Returns the refreshed table with ``before``, which is null for a new key, and ``added``.
+        """
+        out, name, key, total = self.out, self.name, [self.key], self.total
+        published, sales = together(
+            self.shop.spark,
+            lambda: out.read(name) if name in out else out.replace(name, from_store()),
+            self._new_sales,
+        )
+        added = sales.groupBy(*key).agg(money_sum("amount").alias("added"))
+        changes = join_null_safe(added, published.withColumnRenamed(total, "before"), key, "left")
+        changes = changes.withColumn(total, money_or_zero("before") + F.col("added"))
+        written = out.upsert(name, changes, key)
+        out.commit()
+
+        refreshed = join_null_safe(out.read(name), written.drop(total), key, "left")
+        before = F.when(F.isnull("added"), F.col(total)).otherwise(F.col("before"))
+        return refreshed.withColumns({"before": before, "added": money_or_zero("added")})
+
+    def _orders(self) -> DataFrame:
+        """The sound orders of this batch and of all before it."""
+        feed = INCOMING_ORDERS
+        batch = self.shop.read_checked(feed)
+        orders = (
+            screen(distinct_entries(batch), feed, self.shop.parent_ids(feed), keys_like=batch)
+            .where(is_sound())
+            .select("entry_id", "customer_id", stored_value(feed["order_date"]).alias("order_date"))
+        )
+        self._record(feed, orders, ["entry_id"])
+        known = self.out.read(self._record_name(feed))
+        return known.select(F.col("entry_id").alias("order_entry_id"), "customer_id", order_month())
+
+    def _new_sales(self) -> DataFrame:
+        """The batch's sound, uncounted lines with ``customer_id``, ``month`` and ``amount``."""
+        feed = INCOMING_ORDER_ITEMS
+        batch, key = self.shop.read_checked(feed), list(feed.unique)
+        # One aggregation merges resent rows and keeps the first entry per order and product.
+        lines = (
+            screen(batch, feed, {})
+            .where(is_sound())
+            .groupBy(*key)
+            .agg(F.min_by("quantity", "entry_id").alias("quantity"))
+        )
+        prices = self.shop.products.select("product_id", "price")
+        for parent, (on, other) in ((self._orders(), key), (prices, reversed(key))):
+            lines = join_parent(lines, parent, on, spread_by=other, keys_like=batch)
+        sales = lines.select(*key, "customer_id", "month", amount().alias("amount"))
+        return self._record(feed, sales, key)
+
+    def _record(self, feed: Table, rows: DataFrame, key: list[str]) -> DataFrame:
+        """Put on record those of the rows whose key is not on it yet, and return them."""
+        record, loaded = self._record_name(feed), accepted_table(feed)
+        # What the store had loaded when the totals were started from it is counted already.
+        if record not in self.out and loaded in self.shop.store:
+            self.out.attach(record, rows.schema, *self.shop.store.listing(loaded).folders)
+        if record in self.out:
+            known = within_range_of(self.out.read(record), self.shop.read(feed), key[0])
+            rows = rows.join(known, key, "left_anti").select(*rows.columns)
+        return self.out.append(record, rows)
+
+    def _record_name(self, feed: Table) -> str:
+        return f"{self.name}_counted_{feed.short_name}"
 
 
 def refresh_monthly_revenue(
     spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
-    """Add incoming orders to the table ``monthly_revenue``. Late orders change earlier months."""
-    shop, out = open_shop(spark, source), Store(spark, out_dir)
-    refreshed = _refresh(
-        shop, out, "monthly_revenue", "month", "total_revenue", lambda: monthly_revenue(spark, shop)
-    )
-    return refreshed.select(
+    """Add incoming orders to the table ``revenue_by_month``. Late orders change earlier months."""
+    shop = open_shop(spark, source)
+    totals = Totals(shop, Store(spark, out_dir), "revenue_by_month", "month", "total_revenue")
+    return totals.refresh(lambda: monthly_revenue(spark, shop)).select(
         "month",
         money_or_zero("before").alias("revenue_before"),
         F.col("added").alias("revenue_added"),
@@ -106,13 +119,9 @@ def refresh_customer_lifetime_value(
     spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Add incoming orders to the table ``lifetime_values``, inserting first-time buyers."""
-    shop, out = open_shop(spark, source), Store(spark, out_dir)
-
-    def recompute() -> DataFrame:
-        return spend_per_customer(shop).drop("customer_name")
-
-    refreshed = _refresh(shop, out, "lifetime_values", "customer_id", "lifetime_value", recompute)
-    return refreshed.select(
+    shop = open_shop(spark, source)
+    totals = Totals(shop, Store(spark, out_dir), "lifetime_values", "customer_id", "lifetime_value")
+    return totals.refresh(lambda: spend_per_customer(shop).drop("customer_name")).select(
         "customer_id",
         F.col("before").alias("value_before"),
         F.col("added").alias("value_added"),

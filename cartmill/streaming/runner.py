@@ -24,7 +24,9 @@ from cartmill.sources.store import Store
 MIN_BATCHES = 3
 BATCH_BYTES = 256 << 30
 
-REPLAY_FILE_BYTES = 128 << 20
+# A replayed batch has a file for each core, unless the files would be smaller or larger than this.
+MIN_FILE_BYTES = 256 << 10
+MAX_FILE_BYTES = 128 << 20
 
 # Spark forgets files of a certain age, and then ignores new ones that look as old.
 NEVER_TOO_OLD = "36500d"
@@ -95,7 +97,8 @@ class StreamJob:
         size = estimated_bytes(rows)
         origin = {"table": self.shop.export_path(table), "bytes": size}
         if copy not in self.out:
-            files_per_batch = max(1, size // (batches * REPLAY_FILE_BYTES))
+            share, cores = size // batches, self.spark.sparkContext.defaultParallelism
+            files_per_batch = max(1, min(cores, share // MIN_FILE_BYTES), share // MAX_FILE_BYTES)
             self.out.replace(copy, rows.repartition(batches * files_per_batch))
             self.out.progress[copy] = origin
             self.out.commit()

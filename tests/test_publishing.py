@@ -5,7 +5,6 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from cartmill.plans.loading.append import append_order_items
 from cartmill.plans.loading.merge import merge_product_corrections
@@ -151,8 +150,15 @@ class TestRefresh:
         expected = report(spark, store_dir).drop("customer_name")
         assert rows_of(job(spark, batches[-1], out), *expected.columns) == rows_of(expected)
 
+    def test_lines_that_the_store_already_holds_are_not_added_again(self, spark, batches, out):
+        append_order_items(spark, batches[0], out)
+        refreshed = refresh.refresh_monthly_revenue(spark, open_shop(spark, out, batches[1]))
+        append_order_items(spark, batches[1], out)
+        expected = standard.monthly_revenue(spark, out)
+        assert rows_of(refreshed, *expected.columns) == rows_of(expected)
+
     def test_untouched_months_are_not_written_again(self, spark, batches, out):
         refresh.refresh_monthly_revenue(spark, batches[0], out)
-        (changes,) = Store(spark, out).listing("monthly_revenue").upserts
-        written = spark.read.parquet(changes).select("month", F.col("total_revenue"))
+        (changes,) = Store(spark, out).listing("revenue_by_month").upserts
+        written = spark.read.parquet(changes).select("month", "total_revenue")
         assert rows_of(written) == [(datetime(2024, 1, 1), Decimal("51.50"))]
