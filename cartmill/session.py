@@ -20,13 +20,15 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Every job gives the same results without these; they only make it cheaper to run.
-RECOMMENDED_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+TUNING = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+}
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -35,23 +37,30 @@ Result = TypeVar("Result")
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings. Leave ``master`` out under ``spark-submit``."""
+    """A session, tuned where the user has not. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("cartmill")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_where_unset(spark, TUNING)
+    return spark
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, give values to those of the settings that the user has left unset."""
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
+    return unset
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, give values to those of the settings that the user has left unset."""
+    changed = _set_where_unset(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        for name in changed:
             spark.conf.unset(name)
 
 
