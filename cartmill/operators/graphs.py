@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.operators.frames import cached, materialize, temporary_tables
+from cartmill.operators.frames import cached, materialize
 from cartmill.operators.joins import HotKeys, join_parent
 from cartmill.session import shuffle_partitions
 
@@ -25,7 +25,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with its ``leader``: of itself and its neighbours, the one with the low lot."""
+    """Each ``node`` with its ``leader``: of itself and its neighbours, whichever draws lowest."""
     lots = (
         F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("id"))
         for end in ("node", "neighbour")
@@ -59,14 +59,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of itself and its neighbours draws the smallest number. The graph shrinks by a constant factor
     each time, so even one long chain takes only logarithmically many steps.
     """
-    with temporary_tables(edges.sparkSession) as keep:
-        edges = materialize(edges.select("a", "b"), "edges")
-        steps: list[DataFrame] = []
-        while not steps or not edges.isEmpty():
-            steps.append(materialize(_leaders(edges, seed=len(steps)), "leaders"))
-            edges = materialize(_contract(edges, steps[-1]), "edges")
-        # Going from the last step back to the first joins the small tables first.
-        roots = keep(reduce(_follow, reversed(steps)), "roots")
+    edges = materialize(edges.select("a", "b"), "edges")
+    steps: list[DataFrame] = []
+    while not steps or not edges.isEmpty():
+        steps.append(materialize(_leaders(edges, seed=len(steps)), "leaders"))
+        edges = materialize(_contract(edges, steps[-1]), "edges")
+    # Going from the last step back to the first joins the small tables first.
+    roots = materialize(reduce(_follow, reversed(steps)), "roots")
     components = roots.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )

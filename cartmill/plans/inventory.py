@@ -1,4 +1,4 @@
-"""What the store holds: row counts, the ids that new rows may point to, and orders by id."""
+"""What the store holds: row counts, ids, orders by id, and any question put in SQL."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from cartmill.functions.literals import small_table
 from cartmill.operators.frames import union_all
 from cartmill.schema import CUSTOMERS, INCOMING_SHIPMENTS, ORDERS, PRODUCTS, STORE_TABLES, Table
 from cartmill.session import for_each
-from cartmill.sources.shop import Shop, Source, open_shop
+from cartmill.sources.shop import Shop, Source, open_shop, register_views
 
 log = logging.getLogger(__name__)
 
@@ -85,3 +85,9 @@ def orders_info_by_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Date and status of the orders named in incoming shipment notices, or of all if none is."""
     shop = open_shop(spark, source)
     return orders_info(spark, shop, order_ids=shop.read(INCOMING_SHIPMENTS))
+
+
+def run_sql(spark: SparkSession, source: Source, *, query: str) -> DataFrame:
+    """Answer a query in Spark SQL over the views ``customers``, ``order_items`` and so on."""
+    register_views(spark, source)
+    return spark.sql(query)

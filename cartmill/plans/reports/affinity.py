@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartmill.operators.baskets import PAIR, Baskets, with_both_products
-from cartmill.operators.frames import materialize
+from cartmill.operators.frames import materialize, temporary_tables
 from cartmill.operators.graphs import connected_components, page_rank
 from cartmill.operators.itemsets import frequent_sets
 from cartmill.schema import PRODUCTS
@@ -31,16 +31,18 @@ def products_bought_together(
     ``confidence_a`` is the share of product a's baskets that also hold b. ``lift`` is how many
     times more often the two meet than they would by chance.
     """
-    baskets = Baskets(open_shop(spark, source).order_items)
-    pairs = materialize(baskets.pairs(min_shared), "pairs")
     confidence_a = F.col("shared_orders") / F.col("baskets_a")
-    return with_both_products(pairs, baskets.products).select(
-        *PAIR,
-        "shared_orders",
-        confidence_a.alias("confidence_a"),
-        (F.col("shared_orders") / F.col("baskets_b")).alias("confidence_b"),
-        (confidence_a * baskets.count / F.col("baskets_b")).alias("lift"),
-    )
+    with temporary_tables(spark) as keep:
+        baskets = Baskets(open_shop(spark, source).order_items)
+        pairs = materialize(baskets.pairs(min_shared), "pairs")
+        measured = with_both_products(pairs, baskets.products).select(
+            *PAIR,
+            "shared_orders",
+            confidence_a.alias("confidence_a"),
+            (F.col("shared_orders") / F.col("baskets_b")).alias("confidence_b"),
+            (confidence_a * baskets.count / F.col("baskets_b")).alias("lift"),
+        )
+        return keep(measured, "bought-together")
 
 
 def frequent_product_sets(
@@ -54,8 +56,11 @@ def frequent_product_sets(
 
     A set must be in at least ``min_orders`` baskets and in the share ``min_support`` of them all.
     """
-    baskets = Baskets(open_shop(spark, source).order_items)
-    return frequent_sets(baskets, max(min_orders, math.ceil(baskets.count * min_support))).select(
+    with temporary_tables(spark) as keep:
+        baskets = Baskets(open_shop(spark, source).order_items)
+        min_count = max(min_orders, math.ceil(baskets.count * min_support))
+        sets = keep(frequent_sets(baskets, min_count), "sets")
+    return sets.select(
         F.array_join(F.col("members").cast("array<string>"), ",").alias("product_set"),
         F.size("members").alias("set_size"),
         "order_count",
@@ -76,14 +81,15 @@ def product_groups(
     either. A group is named after its smallest id, and a product without links is a group of one.
     """
     shop = open_shop(spark, source)
-    baskets = Baskets(shop.order_items)
-    stored = baskets.products.join(shop.ids(PRODUCTS), "product_id", "left_semi")
     shared = F.col("shared_orders")
     either = F.col("baskets_a") + F.col("baskets_b") - shared
-    links = with_both_products(materialize(baskets.pairs(min_shared), "pairs"), stored).where(
-        shared * min_overlap.denominator >= either * min_overlap.numerator
-    )
-    groups = connected_components(links.select(*PAIR).toDF("a", "b"))
+    linked = shared * min_overlap.denominator >= either * min_overlap.numerator
+    with temporary_tables(spark) as keep:
+        baskets = Baskets(shop.order_items)
+        stored = baskets.products.join(shop.ids(PRODUCTS), "product_id", "left_semi")
+        pairs = with_both_products(materialize(baskets.pairs(min_shared), "pairs"), stored)
+        edges = pairs.where(linked).select(*PAIR).toDF("a", "b")
+        groups = keep(connected_components(edges), "groups")
     return shop.products.join(groups, F.col("product_id") == F.col("node"), "left").select(
         "product_id",
         F.coalesce("component", "product_id").alias("group_id"),
@@ -103,6 +109,8 @@ def product_rank(
 
     A link weighs as much as the number of baskets that its products share. Scores add up to 1.
     """
-    pairs = Baskets(open_shop(spark, source).order_items).pairs(min_shared)
-    edges = pairs.select(*PAIR, "shared_orders").toDF("a", "b", "weight")
-    return page_rank(edges, iterations, damping).withColumnRenamed("node", "product_id")
+    with temporary_tables(spark) as keep:
+        pairs = Baskets(open_shop(spark, source).order_items).pairs(min_shared)
+        edges = pairs.select(*PAIR, "shared_orders").toDF("a", "b", "weight")
+        ranks = page_rank(edges, iterations, damping)
+        return keep(ranks.withColumnRenamed("node", "product_id"), "ranks")

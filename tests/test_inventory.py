@@ -5,7 +5,6 @@ import pytest
 from cartmill.errors import EmptyTable
 from cartmill.plans import inventory
 from cartmill.schema import CUSTOMERS, SHIPMENTS
-from cartmill.sources.shop import register_views
 from tests.support.results import rows_of, values_of
 from tests.support.tables import SMALL_SHOP, write_table
 
@@ -50,6 +49,5 @@ def test_orders_by_a_list_of_ids(spark, small, wanted, found):
 
 
 def test_the_store_can_be_queried_in_sql(spark, small):
-    register_views(spark, small)
-    units = spark.sql("SELECT sum(quantity) FROM Orders JOIN Order_Items USING (order_id)")
-    assert units.first()[0] == 10
+    units = "SELECT sum(quantity) FROM Orders JOIN Order_Items USING (order_id)"
+    assert inventory.run_sql(spark, small, query=units).first()[0] == 10
