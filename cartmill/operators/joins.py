@@ -7,7 +7,8 @@ joins do not rely on it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,12 @@ MIN_SAMPLE_SHARE = 0.001
 # Fewer sightings in the sample are chance.
 MIN_SIGHTINGS = 10
 
+# A hot key is split into pieces so small that this many of them make an average partition.
+PIECES_PER_PARTITION = 16
+
+# Filtering a parent by the keys of a small batch pays once the parent is this many times as large.
+MIN_FILTER_GAIN = 8
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes, negative if broadcasting is off."""
@@ -42,12 +49,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 class HotKeys:
     """The keys that would overfill a shuffle partition, and the means to spread them out.
 
-    Keys are held as hashes, which covers null and composite keys alike.
+    ``salts`` says, for each hot key, into how many pieces it is split. Keys are held as hashes,
+    which covers null and composite keys alike.
     """
 
-    columns: tuple[str, ...]
-    hashes: tuple[int, ...]
-    salts: int
+    columns: Sequence[str]
+    salts: Mapping[int, int]
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
@@ -57,36 +64,42 @@ class HotKeys:
         share = max(MIN_SAMPLE_SHARE, partitions * SAMPLE_BYTES / max(estimated_bytes(keys), 1))
         counts = keys.sample(min(share, 1.0), seed=0).rollup("key").count()
         leaders = counts.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(MAX_HOT_KEYS + 1)
-        sightings = {row["key"]: row["count"] for row in leaders}
-        enough = max(MIN_SIGHTINGS, sightings.pop(None, 0) / (2 * partitions))
-        hashes = tuple(key for key, count in sightings.items() if count >= enough)
-        return cls(tuple(columns), hashes, salts=4 * partitions)
+        sightings = dict(leaders)
+        per_partition = sightings.pop(None, 0) / partitions
+        salts = {
+            key: math.ceil(PIECES_PER_PARTITION * count / per_partition)
+            for key, count in sightings.items()
+            if count >= max(MIN_SIGHTINGS, per_partition / 2)
+        }
+        return cls(columns, salts)
 
     @property
     def is_hot(self) -> Column:
-        if not self.hashes:
+        if not self.salts:
             return F.lit(False)
-        hashes = ", ".join(f"{value}L" for value in self.hashes)
+        hashes = ", ".join(f"{key}L" for key in self.salts)
         return F.expr(f"xxhash64({', '.join(self.columns)}) IN ({hashes})")
 
     @property
     def join_columns(self) -> list[str]:
-        return [*self.columns, SALT] if self.hashes else list(self.columns)
+        return [*self.columns, SALT] if self.salts else list(self.columns)
 
     def spread(self, rows: DataFrame, by: str) -> DataFrame:
-        """Give each row of a hot key one of the salts, chosen by its value of ``by``."""
-        if not self.hashes:
+        """Give each row of a hot key one of its salts, chosen by the row's value of ``by``."""
+        if not self.salts:
             return rows
         return rows.withColumn(SALT, F.pmod(F.xxhash64(by), self._salt_count()).cast("int"))
 
     def replicate(self, parent: DataFrame) -> DataFrame:
-        """Repeat the row of each hot key once for every salt."""
-        if not self.hashes:
+        """Repeat the row of each hot key once for each of its salts."""
+        if not self.salts:
             return parent
         return parent.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
 
     def _salt_count(self) -> Column:
-        return F.when(self.is_hot, self.salts).otherwise(1)
+        entries = ", ".join(f"{key}L, {count}" for key, count in self.salts.items())
+        counts = F.expr(f"map({entries})")
+        return F.when(self.is_hot, counts[F.xxhash64(*self.columns)]).otherwise(1)
 
 
 def join_parent(
@@ -119,7 +132,9 @@ def join_parent(
         raise TypeError(f"the join columns {columns} must have the same types on both sides")
     keys = (rows if keys_like is None else keys_like).select(*columns)
     if fits_broadcast(keys):
-        return rows.join(parent.join(keys.distinct(), columns, "left_semi"), columns, how)
+        if estimated_bytes(parent) > MIN_FILTER_GAIN * estimated_bytes(keys):
+            parent = parent.join(keys.distinct(), columns, "left_semi")
+        return rows.join(parent, columns, how)
     hot = HotKeys.of(keys, columns)
     return hot.spread(rows, spread_by).join(hot.replicate(parent), hot.join_columns, how).drop(SALT)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -37,24 +36,19 @@ def stage_days(intake: Intake, batch: DataFrame) -> list[StagedDay]:
     after its day has been finished is loaded with the next ids rather than lost.
     """
     spark, store, day = intake.shop.spark, intake.store, day_of("received_at")
-
-    def stage(name: str, rows: DataFrame) -> Mapping[str, list[str]]:
-        return store.stage_parts(name, rows, F.unix_date(day))
-
     with temporary_tables(spark):
         entries = intake.decide(batch, order_by=[day, "entry_id"])
-        per_day = entries.groupBy(day, F.unix_date(day).cast("string")).agg(*tally_columns())
-        days = sorted(per_day.collect())
-        if not days:
+        tallies = sorted(entries.groupBy(day).agg(*tally_columns()).collect())
+        if not tallies:
             return []
         accepted, rejected = together(
             spark,
-            lambda: stage(ORDERS.name, intake.as_stored(entries)),
-            lambda: stage(intake.rejected_name, intake.as_rejected(entries)),
+            lambda: store.stage_parts(ORDERS.name, intake.as_stored(entries), day),
+            lambda: store.stage_parts(intake.rejected_name, intake.as_rejected(entries), day),
         )
     return [
-        StagedDay(load_day, Tally(*counts), accepted[part], rejected[part])
-        for load_day, part, *counts in days
+        StagedDay(load_day, Tally(*counts), accepted[str(load_day)], rejected[str(load_day)])
+        for load_day, *counts in tallies
     ]
 
 

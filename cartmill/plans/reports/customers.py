@@ -91,7 +91,7 @@ def reorder_intervals(spark: SparkSession, source: Source) -> DataFrame:
             **{name: F.lag(value).over(own) for name, value in previous.items()},
         }
     )
-    if customers.hashes:
+    if customers.salts:
         long_histories = running(
             orders.where(customers.is_hot),
             group_by=["customer_id"],

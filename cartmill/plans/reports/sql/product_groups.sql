@@ -4,9 +4,12 @@ WITH RECURSIVE links AS (
     WHERE 20 * shared_orders >= baskets_a + baskets_b - shared_orders
       AND product_a IN (SELECT product_id FROM shop_products)
       AND product_b IN (SELECT product_id FROM shop_products)
-), reachable AS (
-    SELECT product_id, product_id AS member FROM shop_products
+), reached AS (
+    -- Every id spreads to the larger ones that it is linked to. A group's smallest reaches all.
+    SELECT product_id, product_id AS origin FROM shop_products
     UNION
-    SELECT reachable.product_id, other FROM reachable JOIN links ON links.product_id = member
+    SELECT other, origin FROM reached JOIN links USING (product_id) WHERE other > origin
 )
-SELECT product_id, min(member) AS group_id, count(*) AS group_size FROM reachable GROUP BY ALL
+SELECT product_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
+FROM reached
+GROUP BY product_id

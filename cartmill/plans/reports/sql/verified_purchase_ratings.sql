@@ -1,10 +1,9 @@
 WITH checked AS (
-    SELECT product_id, rating, EXISTS (
+    SELECT product_id, rating, coalesce(review_date >= (
+        SELECT min(order_date)
         FROM sales
-        WHERE sales.customer_id = review.customer_id
-          AND sales.product_id = review.product_id
-          AND sales.order_date <= review.review_date
-    ) AS verified
+        WHERE sales.customer_id = review.customer_id AND sales.product_id = review.product_id
+    ), false) AS verified
     FROM shop_reviews review
     WHERE product_id IN (SELECT product_id FROM shop_products)
 )

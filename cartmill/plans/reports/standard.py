@@ -21,6 +21,7 @@ def _with_names(shop: Shop, per_customer: DataFrame) -> DataFrame:
 
 
 def revenue_per_month(sales: DataFrame) -> DataFrame:
+    """Sum sales, per line or per order, by their ``month``."""
     months = sales.groupBy("month").agg(money_sum("amount").alias("total_revenue"))
     return months.orderBy(F.asc_nulls_last("month"))
 

@@ -18,7 +18,7 @@ from cartmill.functions.literals import small_table
 from cartmill.operators import frames, graphs
 from cartmill.operators.baskets import Baskets
 from cartmill.operators.itemsets import frequent_sets
-from cartmill.operators.joins import join_parent
+from cartmill.operators.joins import HotKeys, join_parent
 from cartmill.operators.ordering import exact_quantiles, number_rows, running
 from tests.support.plans import plan_of
 from tests.support.results import rows_of, settings, values_of
@@ -53,6 +53,10 @@ class TestJoinParent:
         assert largest_task_share(skewed.join(parent, "key", "left")) > 0.5
         assert largest_task_share(join_parent(skewed, parent, "key", "left", spread_by="id")) < 0.25
 
+    def test_only_hot_keys_are_split_and_each_by_its_weight(self, skewed):
+        tenth, half = sorted(HotKeys.of(skewed, ["key"]).salts.values())
+        assert half / tenth == pytest.approx(5, rel=0.2)
+
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
     def test_a_small_batch_filters_a_large_parent_before_any_shuffle(self, spark, skewed, how):
         parent = spark.range(0, 3_000_000, 3).toDF("key")
