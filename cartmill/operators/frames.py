@@ -46,16 +46,19 @@ def count_up_to(rows: DataFrame, last: Column, name: str) -> DataFrame:
     )
 
 
-def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, spark: SparkSession | None = None, *, rows_per_file: int = 0
+) -> DataFrame:
     """Compute the rows once into a Parquet table in the shared folder.
 
     The table survives the loss of any executor. Unlike a checkpoint, it lets later steps prune
     columns and tells them its true size, which decides whether it may be broadcast. It is read in
-    the rows' own session, unless another is given.
+    the rows' own session, unless another is given. ``rows_per_file`` bounds the memory that
+    writers and readers need when single rows are large.
     """
     spark = spark or rows.sparkSession
     folder = f"{_temporary_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -6,6 +6,7 @@ outlive any executor. Hubs, nodes with a large share of the edges, are salted in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -52,6 +53,19 @@ def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return joined.select("node", F.coalesce("root", "leader").alias("leader"))
 
 
+def name_components(steps: Sequence[DataFrame]) -> DataFrame:
+    """Each ``node`` with its ``component`` and that one's ``size``, from the steps of a contraction.
+
+    A step maps each ``node`` to a ``leader``, and the leaders are the nodes of the next step.
+    """
+    # Going from the last step back to the first joins the small tables first.
+    roots = materialize(reduce(_follow, reversed(steps)), "roots")
+    components = roots.groupBy("leader").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    return join_parent(roots, components, "leader", spread_by="node").drop("leader")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, named by the smallest id in it, and that ``size``.
 
@@ -64,12 +78,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not steps or not edges.isEmpty():
         steps.append(materialize(_leaders(edges, seed=len(steps)), "leaders"))
         edges = materialize(_contract(edges, steps[-1]), "edges")
-    # Going from the last step back to the first joins the small tables first.
-    roots = materialize(reduce(_follow, reversed(steps)), "roots")
-    components = roots.groupBy("leader").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return join_parent(roots, components, "leader", spread_by="node").drop("leader")
+    return name_components(steps)
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
