@@ -7,8 +7,8 @@ on its own by first-fit decreasing. The text is shuffled once, and the much larg
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Iterator, Sequence
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -85,10 +85,19 @@ def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
     )
 
 
+def _spaces_after_words(data: np.ndarray) -> np.ndarray:
+    # Neither printable ASCII nor a two-byte letter can be white space.
+    ends_word = (data > 0x20) & (data < 0x7F)
+    ends_word[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    return (data == ord(" ")) & np.roll(ends_word, 1)
+
+
 class Encoder:
     """Gives the ids that a tokenizer gives. Where it can, it asks only once for each word."""
 
     def __init__(self, definition: str):
+        # A task has one core, and each further thread would hold memory of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -99,31 +108,30 @@ class Encoder:
             self._widths[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the offsets that divide them."""
+        """The ids of all texts, which are valid UTF-8, and the offsets that divide them."""
         data, offsets = bytes_of(texts)
         if self._widths is None:
-            rows = [self._ids([text.as_py().decode(errors="replace")], False) for text in texts]
-            return np.concatenate(rows), offsets_of([len(row) for row in rows])
-        # Neither printable ASCII nor a two-byte letter can be white space.
-        ends_word = (data > 0x20) & (data < 0x7F)
-        ends_word[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-        words = cut_at(data, offsets, (data == ord(" ")) & np.roll(ends_word, 1))
+            return self._encode_each(data, offsets)
+        words = cut_at(data, offsets, _spaces_after_words(data))
         ids, bounds = values_of(self._encode_words(words.distinct).take(words.codes))
         return ids, bounds[words.offsets]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        found, widths = [np.zeros(0, ID)], []
-        for rows in slices(bytes_of(words)[1], TOKENIZER_BYTES):
-            part = [word.decode(errors="replace") for word in words[rows].to_pylist()]
-            widths += [len(word.encode()) for word in part]
-            calls = [part[at : at + WORDS_PER_CALL] for at in range(0, len(part), WORDS_PER_CALL)]
-            found.append(self._ids(calls, True))
-        ids = np.concatenate(found)
-        return list_column(ids, np.searchsorted(offsets_of(self._widths[ids]), offsets_of(widths)))
-
-    def _ids(self, inputs: list, as_words: bool) -> np.ndarray:
-        encoded = self._tokenizer.encode_batch_fast(inputs, as_words, add_special_tokens=False)
-        return np.fromiter(chain.from_iterable(encoding.ids for encoding in encoded), ID)
+        """Words go to the tokenizer joined wherever it is sure to split them again."""
+        data, offsets = bytes_of(words)
+        joined = np.append(_spaces_after_words(data), False)[offsets]
+        joined[::WORDS_PER_CALL] = False
+        ids, _ = self._encode_each(data, offsets[~joined])
+        return list_column(ids, np.searchsorted(offsets_of(self._widths[ids]), offsets))
+
+    def _encode_each(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        texts, rows = binary_column(data, offsets).cast(pa.string()), []
+        for part in slices(offsets, TOKENIZER_BYTES):
+            encoded = self._tokenizer.encode_batch_fast(
+                texts[part].to_pylist(), add_special_tokens=False
+            )
+            rows += [np.array(encoding.ids, ID) for encoding in encoded]
+        return np.concatenate([np.zeros(0, ID), *rows]), offsets_of([len(row) for row in rows])
 
 
 def pack_documents(
@@ -154,7 +162,7 @@ def pack_documents(
     if length < 1:
         raise ValueError("a sequence must hold at least one id")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    texts = texts_of(docs)
+    texts = texts_of(docs.select("doc_id", F.make_valid_utf8("text").alias("text")))
     groups = max(math.ceil(total_bytes(texts, ROW_BYTES) / group_bytes), 1)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
