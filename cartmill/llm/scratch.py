@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from cartmill.operators.frames import temporary_tables
 from cartmill.session import default_settings
 
-# Every step ends in a written table, so no later step needs the shuffle files behind it.
-PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+SPARING_SETTINGS = {
+    # Every step ends in a written table, so no later step needs the shuffle files behind it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
 
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Like :func:`temporary_tables`, and Spark drops each step's shuffle files as the step ends."""
-    with temporary_tables(spark) as keep, default_settings(spark, PROMPT_CLEANUP):
+    with temporary_tables(spark) as keep, default_settings(spark, SPARING_SETTINGS):
         yield keep

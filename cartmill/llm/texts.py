@@ -22,7 +22,8 @@ SLICE_BYTES = 2 << 20
 
 def as_bytes(text: Column | str) -> Column:
     """The text as UTF-8, null being empty."""
-    return F.coalesce(text, F.lit("")).cast("binary")
+    column = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(column.cast("binary"), F.lit(b""))
 
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
