@@ -7,15 +7,27 @@ operator returns texts or ids, its query reports a checksum of them, so runs are
 from __future__ import annotations
 
 import os
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartmill.errors import MissingSetting
 from cartmill.llm.embedding_dedup import embedding_duplicates
+from cartmill.llm.jaccard_join import near_duplicates
+from cartmill.llm.lm_scoring import context_tree_scores, unigram_scores
 from cartmill.llm.neighbours import nearest_neighbours
 from cartmill.llm.packing import pack_documents
+from cartmill.llm.piece_model import PieceModel
+from cartmill.llm.pii import find_personal_data, train_detector
+from cartmill.llm.repeats import remove_repeats
+from cartmill.llm.sentence_pieces import encode_documents
 from cartmill.llm.sharding import assign_shards
+from cartmill.llm.toxicity import score_toxicity, train_toxicity
+from cartmill.llm.window_model import WindowModel
+
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,15 +41,45 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> WindowModel | None:
+    """The model of the folder's labels, of which a fifth is held out."""
+    labels = read_table(spark, folder, "labels").where(~_in_fold(0, of=5))
+    return train_toxicity(read_table(spark, folder, "documents"), labels)
+
+
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies among sequences of 1024 tokens."""
     docs = read_table(spark, folder, "documents")
-    pieces = pack_documents(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), length=1024)
+    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), length=1024)
     checksum = F.crc32("ids").alias("ids_crc32")
     place = ["sequence_id", "offset"]
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, and whether its label was held out from training."""
+    scored = score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scored.select("doc_id", _in_fold(0, of=5).alias("held_out"), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a context tree and under word counts, a seventh held out."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(2, of=7)
+    both = unigram_scores(docs, held_out).join(context_tree_scores(docs, held_out), "doc_id")
+    baseline = ["n_tokens", "n_known", "train_tokens", "base_score"]
+    return both.select("doc_id", held_out.alias("held_out"), *baseline, "score", "bits_per_byte")
+
+
+def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of documents that share 85% or more of their four-word shingles."""
+    docs = read_table(spark, folder, "documents")
+    return near_duplicates(docs, words=4, threshold=Fraction(85, 100))
+
+
 def five_nearest(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest of all vectors to each one whose id is divisible by 50."""
     embeddings = read_table(spark, folder, "embeddings")
@@ -57,6 +99,47 @@ def even_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses to strings of 50 bytes that an earlier one holds."""
+    nothing = F.lit(0).cast("long")
+    removed = F.aggregate("spans", nothing, lambda total, span: total + span["end"] - span["start"])
+    return remove_repeats(read_table(spark, folder, "documents"), 50).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of vectors that cosines of 0.95 or more link."""
     return embedding_duplicates(read_table(spark, folder, "embeddings"), 0.95)
+
+
+def sentence_piece_ids(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    encoded = encode_documents(read_table(spark, folder, "documents"), model)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "lossless")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, and the counts and a digest of the base ones."""
+    docs, base = read_table(spark, folder, "documents"), F.filter("spans", lambda s: s["base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    return find_personal_data(docs, train_detector(docs)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
