@@ -44,6 +44,9 @@ FOLDS = 8
 TEXTS_PER_STEP = 24
 NETWORK_RATE, VECTOR_RATE = 0.03, 0.5
 
+# In training, this share of the words is shown as unknown, so that their characters must tell.
+WORD_DROPOUT = 0.15
+
 # For some words, the features of one channel and the offsets that divide them among the words.
 Features = tuple[np.ndarray, np.ndarray]
 
@@ -184,6 +187,8 @@ def fit_windows(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> W
         codes, offsets = _of_words((sample.codes, sample.offsets), chosen)
         words, codes = np.unique(codes, return_inverse=True)
         present = [_of_words(channel, words) for channel in features]
+        word_rows, _ = present[0]
+        word_rows[rng.random(len(words)) < WORD_DROPOUT] = 0
         inputs = model._inputs(present)
         windows, bounds = _windows(codes, offsets)
         ranked = np.lexsort((-model._logits(inputs, windows), row_of_each(np.diff(bounds))))
