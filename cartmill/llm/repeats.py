@@ -10,7 +10,8 @@ and only once. Neither shortcut can change the result:
 - Each window has an anchor, the smallest hash of any of its shorter substrings of one length. Equal
   windows have equal anchors, so a window whose anchor no other document has is no repeat.
 - The other windows are cut into passages, at places that their content decides. Of equal passages,
-  those of the earliest document are sorted, as the others hold no first window.
+  only those of the earliest document can hold a first window. They are sorted, unless by now
+  they have no anchor in common with any other.
 """
 
 from __future__ import annotations
@@ -96,13 +97,16 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> Anchors:
 
 
 def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
+    """For rows of an id and a text, the ids with the ``keys`` of anchors that others have too."""
+
     def sightings(batch: pa.RecordBatch) -> Iterator[Sightings]:
         for part in in_slices([batch], _SENT_BYTES):
             anchors = _anchors(*bytes_of(part["text"]), length)
             yield part["id"].to_numpy(), anchors.key, anchors.row
 
     expected = int(2 * total_bytes(texts) / (length * (1 - ANCHOR_SHARE) + 2))
-    return shared_keys(texts.toDF("id", "text"), sightings, expected).toDF("doc_id", "keys")
+    shared = shared_keys(texts.toDF("id", "text"), sightings, expected)
+    return materialize(shared.toDF(texts.columns[0], "keys"), "anchors")
 
 
 def _passages(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
@@ -138,8 +142,20 @@ def _passages(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
     return one_per_id(texts).join(shared, "doc_id").mapInArrow(cut, schema)
 
 
+def _earliest(passages: DataFrame) -> DataFrame:
+    """One row for each passage that no earlier document has, numbered by ``passage``."""
+    # Spark applies a limit on the rank in every task before the shuffle, so copies cannot crowd one.
+    return (
+        passages.select("doc_id", F.inline(F.arrays_zip("starts", "passages")))
+        .toDF("doc_id", "start", "text")
+        .withColumn("rank", F.rank().over(Window.partitionBy("text").orderBy("doc_id")))
+        .where(F.col("rank") == 1)
+        .select(F.monotonically_increasing_id().alias("passage"), "text", "doc_id", "start")
+    )
+
+
 def _blocks(passages: DataFrame) -> DataFrame:
-    """The earliest of equal passages, in blocks that also name their ``owners`` and ``starts``."""
+    """The passages in blocks, which also name their ``owners`` and ``starts``."""
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, BLOCK_BYTES):
@@ -152,19 +168,11 @@ def _blocks(passages: DataFrame) -> DataFrame:
             })
 
     schema = "symbols binary, lengths array<long>, owners array<long>, starts array<long>"
-    # Spark applies a limit on the rank in every task before the shuffle, so copies cannot crowd one.
-    return (
-        passages.select("doc_id", F.inline(F.arrays_zip("starts", "passages")))
-        .toDF("doc_id", "start", "text")
-        .withColumn("rank", F.rank().over(Window.partitionBy("text").orderBy("doc_id")))
-        .where(F.col("rank") == 1)
-        .mapInArrow(bundle, schema)
-        .withColumn("block", F.monotonically_increasing_id())
-    )
+    return passages.mapInArrow(bundle, schema).withColumn("block", F.monotonically_increasing_id())
 
 
 def _first_windows(blocks: DataFrame, length: int) -> DataFrame:
-    """Per ``doc_id``, the starts and ends of its runs of windows that no earlier document has."""
+    """The ``doc_id``, ``start`` and ``end`` of the runs of windows that no earlier document has."""
     ends = (F.min(F.array_min("owners")), F.max(F.array_max("owners")))
     lowest, highest = (end or 0 for end in blocks.agg(*ends).first())
 
@@ -188,9 +196,7 @@ def _first_windows(blocks: DataFrame, length: int) -> DataFrame:
 
     labels = Labels(owners, width_for(highest - lowest + 1))
     answers = sort_suffixes(blocks.drop("starts"), length, labels)
-    found = answers.deliver(blocks.drop("symbols"), runs, "doc_id long, start long, end long")
-    bounds = F.flatten(F.collect_list(F.array("start", "end")))
-    return found.groupBy("doc_id").agg(bounds.alias("first"))
+    return answers.deliver(blocks.drop("symbols"), runs, "doc_id long, start long, end long")
 
 
 def _covered(bounds: Column, length: int) -> Column:
@@ -225,13 +231,21 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     spark, texts = docs.sparkSession, texts_of(docs)
     with scratch_space(spark) as keep_result:
         with scratch_space(spark) as keep:
-            shared = materialize(_shared_anchors(texts, length), "anchors")
-            passages = materialize(_passages(texts, shared, length), "passages")
+            passages = _passages(texts, _shared_anchors(texts, length), length)
+            passages = materialize(passages, "passages")
             suspect = keep(passages.drop("passages"), "suspect")
-            blocks = keep(_blocks(passages), "blocks", rows_per_file=BLOCKS_PER_FILE)
+            earliest = materialize(_earliest(passages), "earliest")
+            shared = _shared_anchors(earliest.select("passage", "text"), length)
+            end = (F.col("start") + F.octet_length("text") - length + 1).alias("end")
+            alone = earliest.select("passage", "doc_id", "start", end)
+            alone = keep(alone.join(shared, "passage", "left_anti").drop("passage"), "alone")
+            blocks = _blocks(earliest.join(shared, "passage", "left_semi"))
+            blocks = keep(blocks, "blocks", rows_per_file=BLOCKS_PER_FILE)
+        runs = F.flatten(F.collect_list(F.array("start", "end"))).alias("first")
+        first = _first_windows(blocks, length).union(alone).groupBy("doc_id").agg(runs)
         # First windows are suspect ones too, so the repeats are those that lie in exactly one run.
         bounds = F.concat("starts", "ends", F.coalesce("first", F.array()))
-        judged = suspect.join(_first_windows(blocks, length), "doc_id", "left")
+        judged = suspect.join(first, "doc_id", "left")
         return keep_result(judged.select("doc_id", _covered(bounds, length).alias("spans")), "spans")
 
 
