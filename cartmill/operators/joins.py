@@ -8,20 +8,17 @@ joins do not rely on it.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartmill.operators.frames import estimated_bytes
+from cartmill.operators.frames import cached, estimated_bytes
 from cartmill.session import shuffle_partitions
 
 SALT = "_salt"
 
-# Any key beyond this many holds under 0.1% of the rows. It is joined in the ordinary way.
-MAX_HOT_KEYS = 1000
-
 # Keys are counted in a sample of this size per shuffle partition, and of at least this share.
 SAMPLE_BYTES = 4 << 10
 MIN_SAMPLE_SHARE = 0.001
@@ -59,19 +56,24 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
         """Find, in a sample, the keys that alone fill half of an average partition."""
+        return cls.of_each(rows, [columns])[0]
+
+    @classmethod
+    def of_each(cls, rows: DataFrame, choices: Sequence[Sequence[str]]) -> list[HotKeys]:
+        """The hot keys for several choices of key columns, from one pass over the rows."""
         partitions = shuffle_partitions(rows.sparkSession)
-        keys = rows.select(F.xxhash64(*columns).alias("key"))
-        share = max(MIN_SAMPLE_SHARE, partitions * SAMPLE_BYTES / max(estimated_bytes(keys), 1))
-        counts = keys.sample(min(share, 1.0), seed=0).rollup("key").count()
-        leaders = counts.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(MAX_HOT_KEYS + 1)
-        sightings = dict(leaders)
-        per_partition = sightings.pop(None, 0) / partitions
-        salts = {
-            key: math.ceil(PIECES_PER_PARTITION * count / per_partition)
-            for key, count in sightings.items()
-            if count >= max(MIN_SIGHTINGS, per_partition / 2)
-        }
-        return cls(columns, salts)
+        keys = rows.select(*(F.xxhash64(*columns) for columns in choices))
+        wanted = len(choices) * partitions * SAMPLE_BYTES
+        share = min(max(MIN_SAMPLE_SHARE, wanted / max(estimated_bytes(keys), 1)), 1.0)
+        sample = keys.sample(share, seed=0).select(F.posexplode(F.array("*")).alias("choice", "key"))
+        with cached(sample.groupBy("choice", "key").count()) as counts:
+            per_partition = (counts.agg(F.sum("count")).first()[0] or 0) / len(choices) / partitions
+            # Each choice can have only twice as many of these as there are partitions.
+            hot = counts.where(F.col("count") >= max(MIN_SIGHTINGS, per_partition / 2)).collect()
+        salts: list[dict[int, int]] = [{} for _ in choices]
+        for choice, key, count in hot:
+            salts[choice][key] = math.ceil(PIECES_PER_PARTITION * count / per_partition)
+        return [cls(*found) for found in zip(choices, salts, strict=True)]
 
     @property
     def is_hot(self) -> Column:
@@ -110,6 +112,7 @@ def join_parent(
     *,
     spread_by: str,
     keys_like: DataFrame | None = None,
+    hot_keys: Callable[[], HotKeys] | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a table that has one row per key, or a bounded number of them.
 
@@ -124,6 +127,7 @@ def join_parent(
             retried task sends each row where the lost one did.
         keys_like: a table that has all of the rows' keys, about as often, but is cheaper to read,
             such as the scan that ``rows`` was joined from.
+        hot_keys: gives the hot keys if they are needed, for joins that share one search for them.
     """
     columns = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(parent):
@@ -135,7 +139,7 @@ def join_parent(
         if estimated_bytes(parent) > MIN_FILTER_GAIN * estimated_bytes(keys):
             parent = parent.join(keys.distinct(), columns, "left_semi")
         return rows.join(parent, columns, how)
-    hot = HotKeys.of(keys, columns)
+    hot = hot_keys() if hot_keys else HotKeys.of(keys, columns)
     return hot.spread(rows, spread_by).join(hot.replicate(parent), hot.join_columns, how).drop(SALT)
 
 

@@ -57,7 +57,8 @@ def running(
     group_by: Sequence[str],
     order_by: Sequence[Column | str],
     *,
-    sums: Mapping[str, Column],
+    sums: Mapping[str, Column] | None = None,
+    maxima: Mapping[str, Column] | None = None,
     totals: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
 ) -> DataFrame:
@@ -67,15 +68,17 @@ def running(
         group_by: grouping columns; none makes the whole table one group.
         order_by: the order within a group, which must leave no ties.
         sums: new columns with the sum of a non-null value up to and including the row.
+        maxima: new columns with the largest value up to and including the row.
         totals: new columns with the sum of a non-null value over the whole group.
         previous: new columns with a value of the row before, null for a group's first row.
     """
-    totals, previous = totals or {}, previous or {}
+    sums, maxima, totals, previous = (wanted or {} for wanted in (sums, maxima, totals, previous))
     slices = _sorted_slices(rows, [*group_by, *order_by])
     piece = [_SLICE, *group_by]
 
     summaries = slices.groupBy(*piece).agg(
         *(F.sum(value).alias(name) for name, value in {**sums, **totals}.items()),
+        *(F.max(value).alias(name) for name, value in maxima.items()),
         *(F.max_by(value, _POSITION).alias(name) for name, value in previous.items()),
     )
     pieces = Window.partitionBy(*group_by).orderBy(_SLICE)
@@ -83,6 +86,7 @@ def running(
     all_pieces = pieces.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carry = F.struct(
         *(F.sum(name).over(earlier_pieces).alias(name) for name in sums),
+        *(F.max(name).over(earlier_pieces).alias(name) for name in maxima),
         *(F.sum(name).over(all_pieces).alias(name) for name in totals),
         *(F.lag(name).over(pieces).alias(name) for name in previous),
     )
@@ -100,6 +104,8 @@ def running(
     results = {}
     for name, value in sums.items():
         results[name] = F.sum(value).over(so_far) + F.coalesce(carried[name], F.lit(0))
+    for name, value in maxima.items():
+        results[name] = F.greatest(F.max(value).over(so_far), carried[name])
     for name, value in totals.items():
         results[name] = F.coalesce(carried[name], F.sum(value).over(whole))
     for name, value in previous.items():
@@ -113,12 +119,17 @@ def running(
 
 
 def exact_quantiles(
-    rows: DataFrame, group_by: Sequence[str], value: str, shares: Mapping[str, Fraction]
+    rows: DataFrame,
+    group_by: Sequence[str],
+    value: str,
+    shares: Mapping[str, Fraction],
+    count_as: str | None = None,
 ) -> DataFrame:
     """Per group and share, the smallest value that at least that share of the rows do not exceed.
 
     Spark's ``percentile`` gathers all values of a group in one buffer; this does not. Equal values
-    are counted before they are sorted, and nulls are left out.
+    are counted before they are sorted, and nulls are left out. ``count_as`` names a further column
+    for the number of values.
     """
     counts = rows.where(F.col(value).isNotNull()).groupBy(*group_by, value).count()
     ranked = running(
@@ -129,7 +140,9 @@ def exact_quantiles(
         reached = F.col("up_to") * share.denominator >= F.col("size") * share.numerator
         return F.min(F.when(reached, F.col(value)))
 
-    return ranked.groupBy(*group_by).agg(*(quantile(s).alias(name) for name, s in shares.items()))
+    counted = [F.max("size").alias(count_as)] if count_as else []
+    quantiles = (quantile(share).alias(name) for name, share in shares.items())
+    return ranked.groupBy(*group_by).agg(*counted, *quantiles)
 
 
 def top_per_group(

@@ -1,16 +1,13 @@
-"""Reports that trade a small, bounded error for summaries of fixed size."""
+"""Reports that may be slightly off. Only distinct buyers gain enough from that to use a sketch."""
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartmill.functions.money import MONEY
-from cartmill.operators.frames import materialize
-from cartmill.operators.joins import join_null_safe
 from cartmill.operators.ordering import exact_quantiles
 from cartmill.plans.sales import line_sales, order_month, order_sales
 from cartmill.sources.shop import Source, open_shop
@@ -19,18 +16,6 @@ from cartmill.sources.store import Store
 # HyperLogLog with 2^14 registers: 16 KB per sketch and a standard error of 0.8%.
 BUYER_SKETCH_BITS = 14
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
-
-# The sketch holds doubles, which lose cents from about here. Beyond it, totals are sorted.
-MAX_SKETCHED_AMOUNT = 10**13
-
-# A frequent-items sketch of this capacity miscounts by at most 3.5 / 16384 of the rows it has seen.
-TRACKED_PRODUCTS = 12_000
-
-# The sketches of all tasks are merged by this many tasks side by side.
-SKETCH_MERGERS = 256
-
 
 def buyer_estimate(sketch: Column) -> Column:
     """The number of buyers in a sketch.
@@ -74,50 +59,26 @@ def approx_monthly_buyers(
 def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The median, 90th and 99th percentile of order totals per month, which the mean hides.
 
-    Each estimate is the total of a real order whose rank is within 0.05% of the exact one.
+    They are exact. Spark's sketch works in doubles, which lose the cents of large totals, and
+    equal totals are counted before they are sorted, so the sort is small beside the joins.
     """
     shares = {"p50": Fraction(1, 2), "p90": Fraction(9, 10), "p99": Fraction(99, 100)}
-    totals = order_sales(open_shop(spark, source)).select(order_month(), "amount")
-    sketch = F.percentile_approx("amount", [*map(float, shares.values())], QUANTILE_ACCURACY)
-    months = totals.groupBy("month").agg(
-        F.count("*").alias("order_count"), *(sketch[i].alias(name) for i, name in enumerate(shares))
-    )
-    months = materialize(months, "quantiles")
-    if not months.where(F.greatest(*map(F.abs, shares)) >= MAX_SKETCHED_AMOUNT).isEmpty():
-        exact = exact_quantiles(totals, ["month"], "amount", shares)
-        months = join_null_safe(months.drop(*shares), exact, ["month"], "inner")
-    return months.withColumns({name: F.col(name).cast(MONEY) for name in shares})
+    amount = F.col("amount").cast(MONEY)
+    totals = order_sales(open_shop(spark, source)).select(order_month(), amount)
+    return exact_quantiles(totals, ["month"], "amount", shares, count_as="order_count")
 
 
 def approx_frequent_products(
     spark: SparkSession, source: Source, *, min_share: float = 0.0015
 ) -> DataFrame:
-    """The products whose estimated share of all order lines is at least ``min_share``.
+    """The products whose share of all order lines is at least ``min_share``, however small that is.
 
-    Estimates are off by less than 0.05% of all lines. So the default finds every product with
-    0.2% of the lines and none with under 0.1%. The lines are read once, and each task sends on one
-    sketch of fixed size however many products it has seen.
+    The counts are exact. One column is read, and each task sends on one row per product.
     """
-    leaders = F.expr(f"approx_top_k(product_id, {TRACKED_PRODUCTS}, {TRACKED_PRODUCTS})")
-    sketches = (
-        open_shop(spark, source)
-        .order_items.groupBy(F.spark_partition_id() % SKETCH_MERGERS)
-        .agg(F.count("*").alias("lines"), leaders.alias("leaders"))
-    )
-    # The exact number of lines rides along under a null product, which no line can have.
-    all_lines = F.struct(F.lit(None).cast("long").alias("item"), F.col("lines").alias("count"))
-    estimates = (
-        sketches.select(F.inline(F.concat("leaders", F.array(all_lines))))
-        .groupBy(F.col("item").alias("product_id"))
-        .agg(F.sum("count").alias("estimated_lines"))
-    )
-    total = F.max(F.when(F.col("product_id").isNull(), F.col("estimated_lines")))
-    # Fewer products than this can reach the share, even if all their estimates are too high.
-    contenders = math.ceil(2 / min_share)
+    lines = open_shop(spark, source).order_items
     return (
-        estimates.orderBy(F.desc("estimated_lines"))
-        .limit(contenders)
-        .withColumn("total_lines", total.over(Window.partitionBy()))
-        .where(F.col("product_id").isNotNull())
+        lines.groupBy("product_id")
+        .agg(F.count("*").alias("estimated_lines"))
+        .withColumn("total_lines", lines.agg(F.count("*")).scalar())
         .where(F.col("estimated_lines") >= min_share * F.col("total_lines"))
     )

@@ -14,13 +14,14 @@ since that was made, sales are read from there without any join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartmill.functions.dates import month_of
 from cartmill.functions.money import amount, money_sum
-from cartmill.operators.joins import join_parent
+from cartmill.operators.joins import HotKeys, join_parent
 from cartmill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from cartmill.sources.shop import Shop
 
@@ -75,9 +76,12 @@ def line_sales(
             wanted = (*ORDER_ITEMS.columns, *order_columns, *product_columns)
             return facts.select(*wanted, "price", "amount")
         lines = shop.order_items
-    ordered = with_orders(lines, shop.orders, *order_columns)
+    hot = cache(lambda: HotKeys.of_each(lines, [["order_id"], ["product_id"]]))
+    join = partial(join_parent, keys_like=lines)
+    orders = shop.orders.select("order_id", *order_columns)
     products = shop.products.select("product_id", "price", *product_columns)
-    priced = join_parent(ordered, products, "product_id", spread_by="order_id", keys_like=lines)
+    ordered = join(lines, orders, "order_id", spread_by="product_id", hot_keys=lambda: hot()[0])
+    priced = join(ordered, products, "product_id", spread_by="order_id", hot_keys=lambda: hot()[1])
     return priced.withColumn("amount", amount())
 
 

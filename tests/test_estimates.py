@@ -92,6 +92,25 @@ def test_frequent_products_are_found(spark, shop):
     assert_frequent_products_found(spark, shop)
 
 
-def test_frequent_products_are_found_among_more_than_a_sketch_holds(spark, make_shop):
+def test_frequent_products_are_found_among_very_many_rare_ones(spark, make_shop):
     lines = [(i, i % 49 if i % 10 == 0 else 100 + i, 1) for i in range(150_000)]
     assert_frequent_products_found(spark, make_shop(order_items=lines))
+
+
+def test_a_small_share_reports_every_product_that_reaches_it(spark, make_shop):
+    shop = make_shop(order_items=[(1, product, 1) for product in range(20_000)])
+    assert estimates.approx_frequent_products(spark, shop, min_share=0.00004).count() == 20_000
+
+
+def test_a_huge_order_changes_no_other_month(spark, make_shop):
+    orders = [(n, 1, datetime(2025, 1 if n else 5, 1)) for n in range(9000)]
+    products = [(1, "Pin", None, "0.01"), (2, "Yacht", None, "99999999.99")]
+
+    def quantiles(yachts):
+        lines = [(0, 2, yachts), *((n, 1, n) for n in range(1, 9000))]
+        shop = make_shop(orders=orders, products=products, order_items=lines)
+        return rows_of(estimates.approx_order_value_quantiles(spark, shop))
+
+    january, may = quantiles(2**31 - 1)
+    assert january == quantiles(1)[0]
+    assert may[2] * 100 == 9999999999 * (2**31 - 1)

@@ -57,6 +57,12 @@ class TestJoinParent:
         tenth, half = sorted(HotKeys.of(skewed, ["key"]).salts.values())
         assert half / tenth == pytest.approx(5, rel=0.2)
 
+    def test_any_number_of_hot_keys_is_split_in_each_column(self, spark):
+        rows = spark.range(150_000).selectExpr("id", "id % 1500 AS key", "id % 3 AS other")
+        with settings(spark, {"spark.sql.shuffle.partitions": "800"}):
+            found = HotKeys.of_each(rows.coalesce(1), [["key"], ["id"], ["other"]])
+        assert [len(hot.salts) for hot in found] == [1500, 0, 3]
+
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
     def test_a_small_batch_filters_a_large_parent_before_any_shuffle(self, spark, skewed, how):
         parent = spark.range(0, 3_000_000, 3).toDF("key")
@@ -78,13 +84,13 @@ class TestOrdering:
     @pytest.mark.parametrize("group_by", [["key"], []])
     def test_running_equals_a_window(self, skewed, group_by):
         key, value, order = F.col("key"), F.col("value"), ["value", "id"]
-        result = running(
-            skewed, group_by, order, sums={"s": value}, totals={"t": value}, previous={"p": key}
-        )
+        wanted = {"sums": {"s": value}, "maxima": {"m": F.col("id")}, "totals": {"t": value}}
+        result = running(skewed, group_by, order, **wanted, previous={"p": key})
         group = Window.partitionBy(*group_by)
         expected = skewed.select(
             "*",
             F.sum(value).over(group.orderBy(*order)),
+            F.max("id").over(group.orderBy(*order)),
             F.sum(value).over(group),
             F.lag("key").over(group.orderBy(*order)),
         )
