@@ -11,6 +11,8 @@ that were found elsewhere, which costs one lookup each.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -123,6 +125,55 @@ class Baskets:
         )
 
 
+class Twins(NamedTuple):
+    """Products that are in exactly the same baskets, each set under the smallest of its ids.
+
+    The same bulk order placed three times makes every two of its products a pair. As twins they
+    are a single product, so those pairs are never formed.
+
+    Attributes:
+        members: each ``member`` with the ``product_id`` that stands for it.
+        sets: each such ``product_id`` with its numbers of ``twins`` and of ``baskets``.
+        lines: the lines of those products.
+    """
+
+    members: DataFrame
+    sets: DataFrame
+    lines: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame, min_baskets: int, among: DataFrame | None = None) -> Twins:
+        """Of the products in so many baskets. Their baskets are compared by 128 bits of hash."""
+        halves = (F.bit_xor(F.xxhash64(F.lit(half), "order_id")) for half in range(2))
+        products = lines.groupBy("product_id").agg(
+            F.count("*").alias("baskets"), F.array(*halves).alias("digest")
+        )
+        if among is not None:
+            products = products.join(among, "product_id", "left_semi")
+        products = materialize(products.where(F.col("baskets") >= min_baskets), "products")
+        sets = products.groupBy("baskets", "digest").agg(
+            F.min("product_id").alias("product_id"), F.count("*").alias("twins")
+        )
+        sets, members = materialize(sets, "twins"), products.withColumnRenamed("product_id", "member")
+        members = join_parent(members, sets, ["baskets", "digest"], spread_by="member")
+        kept = join_parent(lines, sets.select("product_id"), "product_id", spread_by="order_id")
+        return cls(
+            materialize(members.select("member", "product_id"), "members"),
+            sets.drop("digest"),
+            materialize(kept.select("order_id", "product_id"), "lines"),
+        )
+
+    def pairs(self, min_shared: int) -> DataFrame:
+        """As :meth:`Baskets.pairs`, between different sets, with the columns of both sets."""
+        pairs = materialize(Baskets(self.lines).pairs(min_shared), "pairs")
+        return with_both_products(pairs, self.sets)
+
+    def unfold(self, results: DataFrame) -> DataFrame:
+        """Give every member the row of the ``product_id`` that stands for it."""
+        joined = join_parent(self.members, results, "product_id", spread_by="member")
+        return joined.drop("product_id").withColumnRenamed("member", "product_id")
+
+
 def _ordinary_meetings(lines: DataFrame) -> DataFrame:
     """One row for each pair in each basket. The baskets must be of bounded size."""
     later = F.slice("basket", F.col("position") + 2, F.size("basket"))

@@ -18,6 +18,8 @@ from cartmill.session import shuffle_partitions
 
 ITERATIONS_PER_WRITE = 5
 
+_LINK = ("node", "neighbour", "twins")
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     """Each edge as two links from a ``node`` to its ``neighbour``, with its other columns."""
@@ -84,10 +86,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each ``node`` with its number of ``neighbours`` and its ``score``. Edges have a ``weight``.
 
+    A node may stand for several twins with the same links, whose numbers are ``twins_a`` and
+    ``twins_b``. An edge from such a node to itself links its twins with each other, and the result
+    holds for each of them.
+
     The links are partitioned once and cached, so each iteration moves only the scores.
     """
-    spark = edges.sparkSession
-    links = _both_ways(materialize(edges.select("a", "b", "weight"), "edges"))
+    spark, is_loop = edges.sparkSession, F.col("a") == F.col("b")
+    single = {name: F.lit(1) for name in ("twins_a", "twins_b") if name not in edges.columns}
+    ways = [
+        F.struct(*(F.col(c).alias(name) for c, name in zip(way, _LINK, strict=True)))
+        for way in (("a", "b", "twins_a"), ("b", "a", "twins_b"))
+    ]
+    edges = edges.withColumns(single).select("a", "b", "weight", "twins_a", "twins_b")
+    links = (
+        materialize(edges, "edges")
+        .select(F.inline(F.when(is_loop, F.array(ways[0])).otherwise(F.array(*ways))), "weight")
+        .withColumn("senders", F.col("twins") - (F.col("node") == F.col("neighbour")).cast("long"))
+    )
     hubs = HotKeys.of(links, ["node"])
     arranged = (
         hubs.spread(links, by="neighbour")
@@ -95,12 +111,14 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         .sortWithinPartitions(*hubs.join_columns)
     )
     # Links are symmetric, so those that end in a node also tell what leaves it.
-    degrees = [F.count("*").alias("neighbours"), F.sum("weight").alias("strength")]
+    weight = F.col("senders") * F.col("weight")
+    degrees = [F.sum("senders").alias("neighbours"), F.sum(weight).alias("strength")]
     with cached(arranged):
-        nodes = arranged.groupBy("node").agg(*degrees)
-        even_share = 1 / max(nodes.count(), 1)
+        members = arranged.select("node", "twins").distinct().agg(F.sum("twins")).first()[0]
+        even_share = 1 / (members or 1)
+        nodes = arranged.groupBy(F.col("neighbour").alias("node")).agg(*degrees)
         scores = nodes.withColumn("score", F.lit(even_share))
-        inflow = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
+        inflow = F.sum(F.col("score") * weight / F.col("strength"))
         score = ((1 - damping) * even_share + damping * inflow).alias("score")
         for done in range(1, iterations + 1):
             scores = (

@@ -12,10 +12,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartmill.operators.baskets import PAIR, Baskets, with_both_products
+from cartmill.operators.baskets import PAIR, Baskets, Twins, with_both_products
 from cartmill.operators.frames import materialize, temporary_tables
 from cartmill.operators.graphs import connected_components, page_rank
 from cartmill.operators.itemsets import frequent_sets
+from cartmill.operators.joins import join_parent
 from cartmill.schema import PRODUCTS
 from cartmill.sources.shop import Source, open_shop
 
@@ -80,17 +81,23 @@ def product_groups(
     Two products are linked if the baskets with both make up at least ``min_overlap`` of those with
     either. A group is named after its smallest id, and a product without links is a group of one.
     """
+    if min_overlap > 1:
+        raise ValueError("no two products can overlap by more than 1")
     shop = open_shop(spark, source)
     shared = F.col("shared_orders")
     either = F.col("baskets_a") + F.col("baskets_b") - shared
     linked = shared * min_overlap.denominator >= either * min_overlap.numerator
     with temporary_tables(spark) as keep:
-        baskets = Baskets(shop.order_items)
-        stored = baskets.products.join(shop.ids(PRODUCTS), "product_id", "left_semi")
-        pairs = with_both_products(materialize(baskets.pairs(min_shared), "pairs"), stored)
-        edges = pairs.where(linked).select(*PAIR).toDF("a", "b")
-        groups = keep(connected_components(edges), "groups")
-    return shop.products.join(groups, F.col("product_id") == F.col("node"), "left").select(
+        twins = Twins.of(shop.order_items, min_shared, among=shop.ids(PRODUCTS))
+        edges = twins.pairs(min_shared).where(linked).select(*PAIR).toDF("a", "b")
+        found = connected_components(edges).withColumnRenamed("node", "product_id")
+        component = F.coalesce("component", "product_id").alias("component")
+        sets = twins.sets.join(found, "product_id", "left").select("product_id", "twins", component)
+        sets = materialize(sets, "sets")
+        sizes = sets.groupBy("component").agg(F.sum("twins").alias("size"))
+        sized = join_parent(sets, sizes, "component", spread_by="product_id")
+        groups = keep(twins.unfold(sized), "groups")
+    return shop.products.join(groups, "product_id", "left").select(
         "product_id",
         F.coalesce("component", "product_id").alias("group_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),
@@ -110,7 +117,10 @@ def product_rank(
     A link weighs as much as the number of baskets that its products share. Scores add up to 1.
     """
     with temporary_tables(spark) as keep:
-        pairs = Baskets(open_shop(spark, source).order_items).pairs(min_shared)
-        edges = pairs.select(*PAIR, "shared_orders").toDF("a", "b", "weight")
+        twins = Twins.of(open_shop(spark, source).order_items, min_shared)
+        between = twins.pairs(min_shared).select(*PAIR, "shared_orders", "twins_a", "twins_b")
+        several = twins.sets.where(F.col("twins") > 1)
+        within = several.select("product_id", "product_id", "baskets", "twins", "twins")
+        edges = between.union(within).toDF("a", "b", "weight", "twins_a", "twins_b")
         ranks = page_rank(edges, iterations, damping)
-        return keep(ranks.withColumnRenamed("node", "product_id"), "ranks")
+        return keep(twins.unfold(ranks.withColumnRenamed("node", "product_id")), "ranks")
