@@ -41,6 +41,7 @@ OPTION_TYPES = {
     datetime: {"type": datetime.fromisoformat},
     Table: {"type": table},
     Sequence[int]: {"type": int, "nargs": "+"},
+    Sequence[str]: {"type": str, "nargs": "+"},
     Sequence[Table]: {"type": table, "nargs": "+"},
 }
 

@@ -18,13 +18,16 @@ from pyspark.sql import types as T
 from cartmill.functions.rules import stored_value
 from cartmill.operators.frames import materialize, temporary_tables, union_all
 from cartmill.operators.joins import within_range_of
-from cartmill.operators.ordering import number_rows
+from cartmill.operators.ordering import Numbered, number_rows
 from cartmill.operators.screening import REASON, is_sound, reject_repeats, screen
-from cartmill.schema import FEED_OF, ID, INCOMING_ORDERS, ORDER_ITEMS, ORDERS, TEXT, Table
+from cartmill.schema import FEED_OF, ID, INCOMING_ORDERS, ORDER_ITEMS, ORDERS, PRODUCTS, TEXT, Table
 from cartmill.session import together
-from cartmill.sources.shop import Shop, insertions
+from cartmill.sources.shop import Shop, distinct_entries
 from cartmill.sources.store import Store
 
+# The entries of the product feed that loads have left to the merge of corrections.
+PASSED_OVER = "passed_over_incoming_products"
+
 
 class Tally(NamedTuple):
     added: int = 0
@@ -35,17 +38,38 @@ def accepted_table(feed: Table) -> str:
     return f"accepted_{feed.name}"
 
 
-def tally_columns() -> list[Column]:
-    return [F.count_if(is_sound()).alias("added"), F.count_if(~is_sound()).alias("rejected")]
+def rejected_table(feed: Table) -> str:
+    return f"rejected_{feed.name}"
+
+
+def not_on_record(store: Store, names: Sequence[str], entries: DataFrame) -> DataFrame:
+    """The distinct entries whose ``entry_id`` is in none of those of the tables that exist."""
+    distinct = distinct_entries(entries)
+    names = [name for name in names if name in store and store.listing(name).paths]
+    if not names:
+        return distinct
+    seen = union_all(store.read(name).select("entry_id") for name in names)
+    return distinct.join(within_range_of(seen, entries, "entry_id"), "entry_id", "left_anti")
+
+
+def first_sightings(store: Store, name: str, entries: DataFrame) -> DataFrame:
+    """The distinct entries that the record ``name`` lacks. Their ids are added to it."""
+    new = materialize(not_on_record(store, [name], entries), "entries")
+    store.append_any(name, new.select("entry_id"))
+    return new
 
 
 def quarantine(store: Store, name: str, entries: DataFrame) -> None:
     """Put entries, with their reasons, into a quarantine table that holds each of them once."""
-    entries = entries.hint("rebalance")
-    if name in store:
-        store.upsert(name, entries, ["entry_id"])
-    else:
-        store.append(name, entries)
+    store.append_any(name, not_on_record(store, [name], entries).hint("rebalance"))
+
+
+class Decision(NamedTuple):
+    """New entries in the form in which they are stored, and in which they are quarantined."""
+
+    tally: Tally
+    accepted: DataFrame
+    rejected: DataFrame
 
 
 class Intake:
@@ -57,7 +81,7 @@ class Intake:
         self.table = table
         self.feed = FEED_OF[table]
         self.accepted_name = accepted_table(self.feed)
-        self.rejected_name = f"rejected_{self.feed.name}"
+        self.rejected_name = rejected_table(self.feed)
         origin = ["entry_id", "order_entry_id"] if table == ORDER_ITEMS else ["entry_id"]
         self.accepted_schema = T.StructType(
             [
@@ -83,7 +107,7 @@ class Intake:
     @property
     def is_new(self) -> bool:
         names = (self.accepted_name, self.rejected_name)
-        return not any(self.store.listing(name).folders for name in names)
+        return not any(self.store.listing(name).paths for name in names)
 
     def admit(self, batch: DataFrame, parents: Mapping[Table, DataFrame] | None = None) -> Tally:
         """Append the batch's sound entries and quarantine the others. The caller commits.
@@ -91,51 +115,62 @@ class Intake:
         ``parents`` replaces the ids that entries may point to, by default those now in the store.
         """
         with temporary_tables(self.shop.spark):
-            entries = self.decide(batch, parents=parents)
-            tally = Tally(*entries.agg(*tally_columns()).first())
-
-            def stage(name: str, rows: DataFrame, count: int) -> list[str]:
-                return [self.store.stage(name, rows)] if count else []
-
-            faulty = self.as_rejected(entries).hint("rebalance")
-            accepted, rejected = together(
-                self.shop.spark,
-                lambda: stage(self.table.name, self.as_stored(entries), tally.added),
-                lambda: stage(self.rejected_name, faulty, tally.rejected),
-            )
-        self.attach(tally, accepted, rejected)
-        return tally
+            if self.table == PRODUCTS:
+                first_sightings(self.store, PASSED_OVER, batch.where(F.isnotnull("product_id")))
+                batch = batch.where(F.isnull("product_id"))
+            decision = self.decide(batch, parents=parents)
+            self.attach(decision.tally, *self.stage(decision))
+        return decision.tally
 
     def decide(
         self,
         batch: DataFrame,
         order_by: Sequence[Column | str] = ("entry_id",),
         parents: Mapping[Table, DataFrame] | None = None,
-    ) -> DataFrame:
-        """The batch's new entries, each with a ``reason`` or, if it is sound, a ``new_id``."""
+    ) -> Decision:
+        """Judge the batch's new entries, and number the sound ones in the given order."""
         parents = {**self.shop.parent_ids(self.feed), **(parents or {})}
         if self.table == ORDER_ITEMS:
             orders = Intake(self.shop, ORDERS).accepted
             parents[INCOMING_ORDERS] = orders.select("entry_id", "order_id")
 
-        entries = screen(self._unseen(batch), self.feed, parents, keys_like=batch)
+        records = [self.accepted_name, self.rejected_name]
+        records += [PASSED_OVER] if self.table == PRODUCTS else []
+        entries = self.shop.to_open_accounts(not_on_record(self.store, records, batch))
+        entries = screen(entries, self.feed, parents, keys_like=batch)
         if self.feed.unique:
             entries = materialize(entries, "screened")
             entries = reject_repeats(entries, self.feed.unique, self._rivals(entries))
-        if not self.table.has_id:
-            return materialize(entries, "entries")
-        # Sound entries sort first, so their numbers have no gaps.
-        first = self.shop.next_id(self.table)
-        return number_rows(entries, [~is_sound(), *order_by], "new_id", first=first).rows
+        entries = materialize(entries, "entries")
 
-    def as_stored(self, entries: DataFrame) -> DataFrame:
         values = {field.name: stored_value(field) for field in self.feed.payload}
-        if self.table.has_id:
-            values[self.table.id_column] = F.col("new_id")
-        return entries.where(is_sound()).withColumns(values).select(*self.accepted_schema.names)
+        sound, faulty = entries.where(is_sound()).withColumns(values), entries.where(~is_sound())
+
+        def numbered() -> Numbered:
+            if not self.table.has_id:
+                return Numbered(sound, sound.count())
+            first = self.shop.next_id(self.table)
+            return number_rows(sound, order_by, self.table.id_column, first=first)
+
+        (stored, added), rejected = together(self.shop.spark, numbered, faulty.count)
+        return Decision(
+            Tally(added, rejected),
+            stored.select(*self.accepted_schema.names),
+            faulty.select(*self.rejected_schema.names),
+        )
+
+    def stage(self, decision: Decision) -> list[list[str]]:
+        """Write the accepted and the rejected entries, and return the folders of each."""
 
-    def as_rejected(self, entries: DataFrame) -> DataFrame:
-        return entries.where(~is_sound()).select(*self.rejected_schema.names)
+        def stage(name: str, rows: DataFrame, count: int) -> list[str]:
+            return [self.store.stage(name, rows)] if count else []
+
+        tally, accepted, rejected = decision
+        return together(
+            self.shop.spark,
+            lambda: stage(self.table.name, accepted, tally.added),
+            lambda: stage(self.rejected_name, rejected.hint("rebalance"), tally.rejected),
+        )
 
     def attach(self, tally: Tally, accepted: Sequence[str], rejected: Sequence[str]) -> None:
         """Make staged folders of accepted and of rejected entries part of the store."""
@@ -145,13 +180,6 @@ class Intake:
         self.store.attach(self.accepted_name, self.accepted_schema, *accepted)
         self.store.attach(self.rejected_name, self.rejected_schema, *rejected)
 
-    def _unseen(self, batch: DataFrame) -> DataFrame:
-        entries = insertions(batch, self.feed)
-        if self.is_new:
-            return entries
-        seen = union_all(rows.select("entry_id") for rows in (self.accepted, self.rejected))
-        return entries.join(within_range_of(seen, batch, "entry_id"), "entry_id", "left_anti")
-
     def _rivals(self, entries: DataFrame) -> DataFrame:
         """The rows in the store whose unique values these entries might repeat."""
         if self.table != ORDER_ITEMS:

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartmill import schema
-from cartmill.errors import EmptyTable, IntegrityError
+from cartmill.errors import IntegrityError
 from cartmill.plans.inventory import load_report, row_counts
 from cartmill.plans.loading.admission import Intake, Tally
 from cartmill.schema import FEED_OF, ORDER_ITEMS, STORE_TABLES, Table
 from cartmill.session import for_each
-from cartmill.sources.shop import Source, open_shop, working_copy
+from cartmill.sources.shop import Shop, Source, open_shop, working_copy
 
 
 def _append(
@@ -76,30 +76,33 @@ def append_shipments(
     return _append(spark, source, store_dir, schema.SHIPMENTS)
 
 
-def load_batch(
-    spark: SparkSession, source: Source, store_dir: str | None = None, *, strict: bool = False
-) -> DataFrame:
-    """Append all feeds of a batch in one commit and report what happened to each table.
-
-    Entries may point only to rows that were stored before the batch, except that lines point to
-    the batch's orders. With ``strict``, a single rejected entry fails the load.
-    """
-    feeds = open_shop(spark, source)
-    shop = working_copy(spark, feeds, store_dir)
+def admit_batch(shop: Shop, feeds: Shop) -> dict[Table, Tally]:
+    """Take in all feeds that the batch includes. The caller commits."""
     tables = [table for table in STORE_TABLES if feeds.has(FEED_OF[table])]
-    if not tables:
-        raise EmptyTable(f"{feeds.batch_dir} holds no incoming feed")
-    rows_before = row_counts(shop)
     parents = {table: shop.parent_ids(FEED_OF[table]) for table in tables}
 
     def load(table: Table) -> Tally:
         return Intake(shop, table).admit(feeds.read_checked(FEED_OF[table]), parents[table])
 
     tallies = dict.fromkeys(STORE_TABLES, Tally())
-    tallies |= for_each(spark, load, [table for table in tables if table != ORDER_ITEMS])
+    tallies |= for_each(shop.spark, load, [table for table in tables if table != ORDER_ITEMS])
     if ORDER_ITEMS in tables:
         tallies[ORDER_ITEMS] = load(ORDER_ITEMS)
+    return tallies
 
+
+def load_batch(
+    spark: SparkSession, source: Source, store_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Append all feeds of a batch in one commit and report what happened to each table.
+
+    Entries may point only to rows that were stored before the batch, except that lines point to
+    the batch's orders. With ``strict``, a single rejected entry fails the load.
+    """
+    feeds = open_shop(spark, source).require_feeds()
+    shop = working_copy(spark, feeds, store_dir)
+    rows_before = row_counts(shop)
+    tallies = admit_batch(shop, feeds)
     rejected = {FEED_OF[table].name: n.rejected for table, n in tallies.items() if n.rejected}
     if strict and rejected:
         raise IntegrityError(f"nothing was loaded, because entries were rejected: {rejected}")

@@ -2,62 +2,56 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartmill.functions.dates import day_of
+from cartmill.functions.dates import day_of, plus_days
 from cartmill.operators.frames import temporary_tables
-from cartmill.plans.loading.admission import Intake, Tally, tally_columns
-from cartmill.schema import ID, INCOMING_ORDERS, ORDERS
-from cartmill.session import together
+from cartmill.plans.loading.admission import Decision, Intake, Tally
+from cartmill.schema import ID, INCOMING_ORDERS, ORDERS, TIME
+from cartmill.session import in_order
 from cartmill.sources.shop import Source, open_shop, working_copy
 
-# The key, in the store's progress, of the latest day that has been committed.
-LAST_FINISHED_DAY = "orders_loaded_through"
+# The key, in the store's progress, of the committed days, each with a digest of its rows in the feed.
+FINISHED_DAYS = "finished_order_days"
 
+DAYS_AT_ONCE = 6
 
-@dataclass(frozen=True)
-class StagedDay:
-    """One day's orders, written to the store's folder but not yet part of any table."""
 
-    day: date
-    tally: Tally
-    accepted: list[str]
-    rejected: list[str]
+def _load_days(intake: Intake, batch: DataFrame, share: float = 1.0) -> None:
+    """Commit the unfinished days from the earliest on, each as soon as it is written.
 
-
-def stage_days(intake: Intake, batch: DataFrame) -> list[StagedDay]:
-    """Check, number and write all unfinished days in one pass, and list them from the earliest.
-
-    Entries of finished days are on the store's record and are skipped. One that turns up only
-    after its day has been finished is loaded with the next ids rather than lost.
+    A finished day is dropped in the scan, unless the feed now has other rows for it. Those that are
+    new are then loaded with the next ids rather than lost. The load breaks off after committing the
+    given share of the days, while the next are being written.
     """
-    spark, store, day = intake.shop.spark, intake.store, day_of("received_at")
-    with temporary_tables(spark):
-        entries = intake.decide(batch, order_by=[day, "entry_id"])
-        tallies = sorted(entries.groupBy(day).agg(*tally_columns()).collect())
-        if not tallies:
-            return []
-        accepted, rejected = together(
-            spark,
-            lambda: store.stage_parts(ORDERS.name, intake.as_stored(entries), day),
-            lambda: store.stage_parts(intake.rejected_name, intake.as_rejected(entries), day),
-        )
-    return [
-        StagedDay(load_day, Tally(*counts), accepted[str(load_day)], rejected[str(load_day)])
-        for load_day, *counts in tallies
-    ]
-
-
-def finish_day(intake: Intake, staged: StagedDay) -> None:
-    """Publish a day's orders, its rejected entries and the note that it is done, all at once."""
-    intake.attach(staged.tally, staged.accepted, staged.rejected)
-    progress = intake.store.progress
-    progress[LAST_FINISHED_DAY] = max(progress.get(LAST_FINISHED_DAY, ""), staged.day.isoformat())
-    intake.store.commit()
+    store, day = intake.store, day_of("received_at")
+    finished = store.progress.setdefault(FINISHED_DAYS, {})
+    digest = F.sum(F.xxhash64("entry_id").cast("decimal(20,0)")).cast("string")
+    digests = dict(batch.groupBy(day).agg(digest).collect())
+    open_days = [each for each in digests if finished.get(str(each)) != digests[each]]
+    if not open_days:
+        return
+
+    with temporary_tables(store.spark):
+        _, *sides = intake.decide(batch.where(day.isin(open_days)), order_by=[day, "entry_id"])
+        counts = [dict(side.groupBy(day).count().collect()) for side in sides]
+
+        def write(load_day: date) -> tuple:
+            start, arrival = F.lit(load_day).cast(TIME), F.col("received_at")
+            own = (side.where((arrival >= start) & (arrival < plus_days(start, 1))) for side in sides)
+            tally = Tally(*(count.get(load_day, 0) for count in counts))
+            return tally, *intake.stage(Decision(tally, *own))
+
+        days = sorted(counts[0] | counts[1])
+        with in_order(store.spark, [partial(write, each) for each in days], DAYS_AT_ONCE) as written:
+            for load_day, staged in zip(days[: int(len(days) * share)], written, strict=False):
+                intake.attach(*staged)
+                finished[str(load_day)] = digests[load_day]
+                store.commit()
 
 
 def load_orders_daily(
@@ -70,8 +64,7 @@ def load_orders_daily(
     """
     feeds = open_shop(spark, source)
     intake = Intake(working_copy(spark, feeds, store_dir), ORDERS)
-    for staged in stage_days(intake, feeds.read_checked(INCOMING_ORDERS)):
-        finish_day(intake, staged)
+    _load_days(intake, feeds.read_checked(INCOMING_ORDERS))
 
     rejected = intake.rejected.select("received_at", F.lit(None).cast(ID).alias("order_id"))
     return (
@@ -98,7 +91,5 @@ def resume_daily_load(
     """
     feeds = open_shop(spark, source)
     intake = Intake(working_copy(spark, feeds, store_dir), ORDERS)
-    days = stage_days(intake, feeds.read_checked(INCOMING_ORDERS))
-    for staged in days[: int(len(days) * stop_at)]:
-        finish_day(intake, staged)
+    _load_days(intake, feeds.read_checked(INCOMING_ORDERS), stop_at)
     return load_orders_daily(spark, feeds, intake.store.root)

@@ -1,13 +1,15 @@
 """Updating stored rows from the feeds.
 
 Each merge first reduces its feed to one row per key, so a key with very many entries costs no more
-than any other. Only the rows that change are written. Batches are to be merged in their order, and
-merging the last one again changes no value. Every job returns the whole table as merged, with what
-happened to each row.
+than any other. Only the files that hold changed rows are rewritten. The store remembers which entries
+have been applied, so one that is sent again, or comes late, never undoes a newer one. Every job
+returns the whole table as merged, with what happened to each row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,28 +20,77 @@ from cartmill.operators.frames import materialize, temporary_tables
 from cartmill.operators.joins import join_parent
 from cartmill.operators.ordering import number_rows, top_per_group
 from cartmill.operators.screening import REASON, is_sound, not_taken, screen
-from cartmill.plans.loading.admission import quarantine
+from cartmill.plans.loading.admission import (
+    accepted_table,
+    not_on_record,
+    quarantine,
+    rejected_table,
+)
 from cartmill.schema import CUSTOMERS, ORDERS, PRODUCT_CORRECTIONS, PRODUCTS, Table
 from cartmill.session import together
 from cartmill.sources.shop import Shop, Source, distinct_entries, open_shop, working_copy
 
 CORRECTABLE = ("name", "category", "price")
 
+APPLIED_FORMS = "applied_customer_forms"
+ACCEPTED_CORRECTIONS = "accepted_product_corrections"
+REJECTED_CORRECTIONS = "rejected_product_corrections"
+
 
-def _commit_merge(
-    shop: Shop, table: Table, changes: DataFrame, quarantine_name: str, rejected: DataFrame
+def _merge(
+    spark: SparkSession,
+    source: Source,
+    store_dir: str | None,
+    table: Table,
+    apply: Callable[[Shop, DataFrame], DataFrame],
+    feed: Table,
 ) -> DataFrame:
-    """Publish the changes and return the table with their extra columns, null on other rows."""
-    written, _ = together(
-        shop.spark,
-        lambda: shop.store.upsert(table.name, changes, table.key),
-        lambda: quarantine(shop.store, quarantine_name, rejected),
-    )
+    """Commit what ``apply`` changes, and return the table with its notes, null on other rows."""
+    feeds = open_shop(spark, source)
+    shop = working_copy(spark, feeds, store_dir)
+    with temporary_tables(spark):
+        written = apply(shop, feeds.read_checked(feed))
     shop.store.commit()
     notes = written.drop(*(field.name for field in table.payload))
     return shop.read(table).join(notes, table.id_column, "left")
 
 
+def apply_forms(shop: Shop, batch: DataFrame) -> DataFrame:
+    """The work of :func:`merge_customers_by_email`, uncommitted. Returns the changed rows."""
+    store, feed = shop.store, schema.INCOMING_CUSTOMERS
+    store.declare(APPLIED_FORMS, "email string, applied_entry_id bigint")
+    forms = screen(distinct_entries(batch), feed, {})
+    latest = top_per_group(forms.where(is_sound()), ["email"], [F.desc("entry_id")], 1)
+    applied = store.read(APPLIED_FORMS)
+    outdated = [latest["email"] == applied["email"], F.col("entry_id") <= F.col("applied_entry_id")]
+    values = (stored_value(field).alias(field.name) for field in feed.payload)
+    winners = latest.join(applied, outdated, "left_anti").select("entry_id", *values)
+    winners = materialize(winners, "winners")
+
+    names = F.struct("first_name", "last_name")
+    new_names = winners.select("email", names.alias("new"))
+    updated = (
+        join_parent(shop.customers, new_names, "email", spread_by="customer_id")
+        .where(names != F.col("new"))
+        .select("customer_id", "new.*", "email", "created_at")
+    )
+    newcomers = not_taken(winners, shop.customers, ["email"])
+    inserted = number_rows(newcomers, ["entry_id"], "customer_id", first=shop.next_id(CUSTOMERS))
+    shop.claim_ids(CUSTOMERS, inserted.size)
+
+    changes = updated.withColumn("outcome", F.lit("updated")).unionByName(
+        inserted.rows.drop("entry_id").withColumn("outcome", F.lit("inserted"))
+    )
+    record = winners.select("email", F.col("entry_id").alias("applied_entry_id"))
+    written, *_ = together(
+        shop.spark,
+        lambda: store.upsert(CUSTOMERS.name, changes, CUSTOMERS.key),
+        lambda: store.append_any(APPLIED_FORMS, record),
+        lambda: quarantine(store, "rejected_customer_forms", forms.where(~is_sound())),
+    )
+    return written
+
+
 def merge_customers_by_email(
     spark: SparkSession, source: Source, store_dir: str | None = None
 ) -> DataFrame:
@@ -48,32 +99,7 @@ def merge_customers_by_email(
     A stored customer takes the entry's names. Any other address becomes a new customer.
     ``outcome`` is ``inserted``, ``updated`` or ``unchanged``.
     """
-    feeds = open_shop(spark, source)
-    shop = working_copy(spark, feeds, store_dir)
-    feed = schema.INCOMING_CUSTOMERS
-    forms = screen(distinct_entries(feeds.read_checked(feed)), feed, {})
-    with temporary_tables(spark):
-        latest = top_per_group(forms.where(is_sound()), ["email"], [F.desc("entry_id")], 1)
-        values = (stored_value(field).alias(field.name) for field in feed.payload)
-        winners = materialize(latest.select("entry_id", *values), "winners")
-
-        names = F.struct("first_name", "last_name")
-        new_names = winners.select("email", names.alias("new"))
-        updated = (
-            join_parent(shop.customers, new_names, "email", spread_by="customer_id")
-            .where(names != F.col("new"))
-            .select("customer_id", "new.*", "email", "created_at")
-        )
-        newcomers = not_taken(winners, shop.customers, ["email"])
-        first = shop.next_id(CUSTOMERS)
-        inserted = number_rows(newcomers, ["entry_id"], "customer_id", first=first)
-        shop.claim_ids(CUSTOMERS, inserted.size)
-
-        changes = updated.withColumn("outcome", F.lit("updated")).unionByName(
-            inserted.rows.drop("entry_id").withColumn("outcome", F.lit("inserted"))
-        )
-        invalid = forms.where(~is_sound())
-        merged = _commit_merge(shop, CUSTOMERS, changes, "rejected_customer_forms", invalid)
+    merged = _merge(spark, source, store_dir, CUSTOMERS, apply_forms, schema.INCOMING_CUSTOMERS)
     return merged.fillna({"outcome": "unchanged"})
 
 
@@ -92,42 +118,45 @@ def latest_corrections(screened: DataFrame) -> DataFrame:
     return screened.where(is_sound()).groupBy("product_id").agg(*latest)
 
 
-def merge_product_corrections(
-    spark: SparkSession, source: Source, store_dir: str | None = None
-) -> DataFrame:
-    """Apply catalog corrections field by field, the latest value of each field winning.
-
-    A correction that breaks any rule is rejected whole. ``changed`` marks products that differ.
-    """
-    feeds = open_shop(spark, source)
-    shop = working_copy(spark, feeds, store_dir)
-    rows = corrections_in(feeds.read_checked(PRODUCT_CORRECTIONS))
-    parents = shop.parent_ids(PRODUCT_CORRECTIONS)
-    screened = screen(distinct_entries(rows), PRODUCT_CORRECTIONS, parents, keys_like=rows)
+def apply_corrections(shop: Shop, batch: DataFrame) -> DataFrame:
+    """The work of :func:`merge_product_corrections`, uncommitted. Returns the changed rows."""
+    store, feed, rows = shop.store, PRODUCT_CORRECTIONS, corrections_in(batch)
+    records = [ACCEPTED_CORRECTIONS, REJECTED_CORRECTIONS, accepted_table(feed), rejected_table(feed)]
+    new = not_on_record(store, records, rows)
+    new = materialize(screen(new, feed, shop.parent_ids(feed), keys_like=rows), "corrections")
+    together(
+        shop.spark,
+        lambda: store.append_any(ACCEPTED_CORRECTIONS, new.where(is_sound())),
+        lambda: store.append_any(REJECTED_CORRECTIONS, new.where(~is_sound())),
+    )
+    touched = new.where(is_sound()).select("product_id").distinct()
+    history = join_parent(
+        store.read(ACCEPTED_CORRECTIONS), touched, "product_id", "left_semi", spread_by="entry_id"
+    )
     corrected = F.struct(*(F.coalesce(f"new_{name}", name).alias(name) for name in CORRECTABLE))
     changes = (
-        shop.products.join(latest_corrections(screened), "product_id")
+        shop.products.join(latest_corrections(history), "product_id")
         .withColumn("corrected", corrected)
         .where(F.col("corrected") != F.struct(*CORRECTABLE))
         .select("product_id", "corrected.*", "created_at", F.lit(True).alias("changed"))
     )
-    rejected = screened.where(~is_sound())
-    merged = _commit_merge(shop, PRODUCTS, changes, "rejected_product_corrections", rejected)
-    return merged.fillna({"changed": False})
+    return store.upsert(PRODUCTS.name, changes, PRODUCTS.key)
 
 
-def merge_order_status(
+def merge_product_corrections(
     spark: SparkSession, source: Source, store_dir: str | None = None
 ) -> DataFrame:
-    """Move orders forward to ``shipped`` or ``delivered`` from the carriers' notices.
+    """Apply catalog corrections field by field, the latest value of each field winning.
 
-    An order never moves back, and one that is cancelled, returned or in an unknown state stays as
-    it is, so the order and repetition of notices do not matter.
+    A correction that breaks any rule is rejected whole. ``changed`` marks products that differ.
     """
-    feeds = open_shop(spark, source)
-    shop = working_copy(spark, feeds, store_dir)
+    merged = _merge(spark, source, store_dir, PRODUCTS, apply_corrections, PRODUCT_CORRECTIONS)
+    return merged.fillna({"changed": False})
+
+
+def apply_notices(shop: Shop, notices: DataFrame) -> DataFrame:
+    """The work of :func:`merge_order_status`, uncommitted. Returns the changed rows."""
     feed = schema.INCOMING_SHIPMENTS
-    notices = feeds.read_checked(feed)
     reported = stored_value(feed["status"])
     news = notices.groupBy("order_id").agg(
         F.bool_or(status_is("delivered", status=reported)).alias("arrived"),
@@ -152,5 +181,21 @@ def merge_order_status(
         spread_by="entry_id",
         keys_like=notices,
     ).select(*feed.columns, reason.alias(REASON))
-    merged = _commit_merge(shop, ORDERS, changes, "unmatched_shipment_notices", unmatched)
+    written, _ = together(
+        shop.spark,
+        lambda: shop.store.upsert(ORDERS.name, changes, ORDERS.key),
+        lambda: quarantine(shop.store, "unmatched_shipment_notices", unmatched),
+    )
+    return written
+
+
+def merge_order_status(
+    spark: SparkSession, source: Source, store_dir: str | None = None
+) -> DataFrame:
+    """Move orders forward to ``shipped`` or ``delivered`` from the carriers' notices.
+
+    An order never moves back, and one that is cancelled, returned or in an unknown state stays as
+    it is, so the order and repetition of notices do not matter.
+    """
+    merged = _merge(spark, source, store_dir, ORDERS, apply_notices, schema.INCOMING_SHIPMENTS)
     return merged.fillna({"changed": False})

@@ -2,16 +2,37 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartmill.functions.literals import small_table
+from cartmill.operators.frames import materialize, temporary_tables, union_all
 from cartmill.operators.joins import join_parent
-from cartmill.plans.loading.admission import Intake
+from cartmill.operators.screening import REASON
+from cartmill.plans.inventory import load_report, row_counts
+from cartmill.plans.loading.admission import accepted_table, rejected_table
 from cartmill.plans.reports.customers import duplicate_accounts
-from cartmill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, REVIEWS, Table
+from cartmill.plans.sales import FACTS
+from cartmill.plans.transfer import require_same_rows
+from cartmill.schema import (
+    CUSTOMERS,
+    FEEDS,
+    INCOMING_CUSTOMERS,
+    INCOMING_ORDERS,
+    ORDERS,
+    REVIEWS,
+    STORE_TABLES,
+    Table,
+)
 from cartmill.session import for_each
-from cartmill.sources.shop import Source, open_shop, working_copy
+from cartmill.sources.shop import MERGED_ACCOUNTS, Shop, Source, new_shop, open_shop, working_copy
+from cartmill.sources.store import Store, files_of
+
+# The files, outside a store that customers were erased from, in which their rows still lie.
+SUPERSEDED_FILES = "superseded_files"
 
 
 def merge_duplicate_accounts(
@@ -20,12 +41,13 @@ def merge_duplicate_accounts(
     """Fold accounts whose addresses differ only in case or outer spaces into the oldest of them.
 
     Their orders and reviews move over and they are removed, all in one commit. The table
-    ``merged_accounts`` keeps them as they were. Returns each with the numbers of rows that moved.
+    ``merged_accounts`` keeps them as they were, and sends later entries that name them to the main
+    account. Returns each with the numbers of rows that moved.
     """
     shop = working_copy(spark, source, store_dir)
     twins = duplicate_accounts(spark, shop).select("customer_id", "main_customer_id")
     extra = twins.where(F.col("customer_id") != F.col("main_customer_id"))
-    closed = shop.store.append("merged_accounts", shop.customers.join(extra, "customer_id"))
+    closed = shop.store.append(MERGED_ACCOUNTS, shop.customers.join(extra, "customer_id"))
     moves = closed.select(*twins.columns)
 
     def move(table: Table) -> DataFrame:
@@ -38,41 +60,111 @@ def merge_duplicate_accounts(
             .agg(F.count("*").alias(f"{table.short_name}_moved"))
         )
 
-    orders, reviews = for_each(spark, move, [ORDERS, REVIEWS]).values()
+    with temporary_tables(spark):
+        orders, reviews = for_each(spark, move, [ORDERS, REVIEWS]).values()
     # Noting the largest id first keeps that of a removed account from being given out again.
     shop.next_id(CUSTOMERS)
-    shop.store.upsert(CUSTOMERS.name, closed, CUSTOMERS.key, deleted=True)
+    shop.store.delete(CUSTOMERS.name, closed.select("customer_id"))
     shop.store.commit()
     return moves.join(orders, "customer_id", "left").join(reviews, "customer_id", "left").fillna(0)
 
 
-def retry_rejected(spark: SparkSession, source: Source, *, table: Table = ORDER_ITEMS) -> DataFrame:
-    """Check a table's quarantined entries again, in the store ``source``, and admit the sound ones.
+def _is_partitioned(rows: DataFrame) -> bool:
+    return any(f"/{name}=" in file for file in rows.inputFiles()[:1] for name in rows.columns)
 
-    This is for lines that came in an earlier batch than their order. Returns those still rejected.
-    """
-    shop = open_shop(spark, source)
-    waiting = Intake(shop, table)
-    entries = waiting.rejected.select(*waiting.feed.columns)
-    shop.store.drop(waiting.rejected_name)
-    intake = Intake(shop, table)
-    intake.admit(entries)
-    shop.store.commit()
-    return intake.rejected
 
+def _compact(store: Store, name: str, target_bytes: int) -> tuple[str, int, int, int]:
+    """Merged files compress better, so merging goes on until a pass would gain nothing."""
+    files = before = files_of(store.read(name))
+    while not _is_partitioned(store.read(name)):
+        sizes = {file: store.files.size(file) for file in files}
+        small = [file for file in files if sizes[file] < target_bytes / 2]
+        needed = math.ceil(sum(map(sizes.get, small)) / target_bytes)
+        if needed >= len(small):
+            break
+        rows = store.read(name, small)
+        require_same_rows(name, rows, store.rewrite(name, small, rows.coalesce(needed)))
+        files = files_of(store.read(name))
+    return name, store.read(name).count(), len(before), len(files)
 
-def compact_store(spark: SparkSession, source: Source, *, max_folders: int = 32) -> DataFrame:
-    """Rewrite the tables of the store ``source`` that many small loads or any merge have split up.
 
-    No row changes. Returns the rewritten tables with the number of folders that they had.
+def compact_store(
+    spark: SparkSession, source: Source, *, target_bytes: int = 256 << 20
+) -> DataFrame:
+    """Merge the small files that loads and merges have left in the store ``source``.
+
+    Files of half the target size or more stay as they are, and so do partitioned tables. Nothing is
+    shuffled, and the job fails without a change if any row differs afterwards. Returns each table's
+    rows and its files before and after.
     """
     store = open_shop(spark, source).store
-    rewritten = []
-    for name in store.table_names:
-        listing = store.listing(name)
-        if listing.upserts or len(listing.folders) > max_folders:
-            store.compact(name)
-            rewritten.append((name, len(listing.folders) + len(listing.upserts)))
-    if rewritten:
+    report = for_each(spark, lambda name: _compact(store, name, target_bytes), store.table_names)
+    if any(before != after for *_, before, after in report.values()):
         store.commit()
-    return small_table(spark, rewritten, "table_name string, folders_before int")
+    columns = "table_name string, row_count bigint, files_before int, files_after int"
+    return small_table(spark, list(report.values()), columns)
+
+
+def _personal_keys(shop: Shop, emails: DataFrame) -> list[DataFrame]:
+    """One-column tables of all values by which rows can belong to these people."""
+    store = shop.store
+    emails = materialize(emails.select("email").dropna().distinct(), "emails")
+    customers = shop.customers.join(emails, "email", "left_semi").select("customer_id")
+    customers = materialize(customers, "customers")
+    orders = join_parent(shop.orders, customers, "customer_id", "left_semi", spread_by="order_id")
+    orders = materialize(orders.select("order_id"), "orders")
+    keys = [emails, customers, customers.toDF("main_customer_id"), orders]
+    if accepted_table(INCOMING_ORDERS) in store:
+        entries = store.read(accepted_table(INCOMING_ORDERS)).join(orders, "order_id", "left_semi")
+        keys.append(materialize(entries.select("entry_id").toDF("order_entry_id"), "entries"))
+    return keys
+
+
+def erase_customers(
+    spark: SparkSession,
+    source: Source,
+    store_dir: str | None = None,
+    *,
+    emails: Sequence[str] | DataFrame | None = None,
+) -> DataFrame:
+    """Make a new store without the listed customers and their orders, lines, reviews and shipments.
+
+    Addresses compare as exact text, and default to those of the batch's customer feed. Records and
+    quarantines lose these people's rows too. Only the numbers of their entries stay, so that an old
+    batch cannot bring them back, and their ids are never given out again.
+
+    Only files that hold such rows are rewritten. The new store lists the others where they lie, and
+    its table ``superseded_files`` names those that are to be destroyed with the old one.
+    """
+    origin = open_shop(spark, source)
+    if emails is None:
+        emails = origin.read_checked(INCOMING_CUSTOMERS)
+    elif not isinstance(emails, DataFrame):
+        emails = small_table(spark, [(email,) for email in emails], "email string")
+    shop = working_copy(spark, origin, new_shop(spark, store_dir).store.root)
+    store, rows_before = shop.store, row_counts(shop)
+    for_each(spark, shop.next_id, [table for table in STORE_TABLES if table.has_id])
+    store.drop(FACTS)
+
+    def entries_of(feed: Table) -> DataFrame:
+        names = (accepted_table(feed), rejected_table(feed))
+        return union_all(store.read(name).select("entry_id", "received_at") for name in names)
+
+    def erase(name: str) -> dict[str, int]:
+        columns = store.read(name, []).columns
+        return store.delete(name, *(key for key in keys if key.columns[0] in columns))
+
+    with temporary_tables(spark):
+        seen = {feed: entries_of(feed) for feed in FEEDS if accepted_table(feed) in store}
+        keys = _personal_keys(shop, emails)
+        erased = for_each(spark, erase, store.table_names)
+        for feed, before in seen.items():
+            gone = before.join(entries_of(feed), "entry_id", "left_anti")
+            blank = store.read(rejected_table(feed), [])
+            marks = blank.unionByName(gone.withColumn(REASON, F.lit("erased")), True)
+            store.append_any(rejected_table(feed), marks)
+    files = sorted({(file,) for touched in erased.values() for file in touched})
+    store.replace(SUPERSEDED_FILES, small_table(spark, files, "file string"))
+    store.commit()
+    deleted = {table: sum(erased[table.name].values()) for table in STORE_TABLES}
+    return load_report(shop, rows_before=rows_before, rows_deleted=deleted)

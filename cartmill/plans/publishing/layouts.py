@@ -12,10 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartmill.functions.literals import small_table
 from cartmill.operators.frames import estimated_bytes
 from cartmill.schema import ORDER_ITEMS, ORDERS, PRODUCTS, Table
-from cartmill.sources.shop import Source, open_shop
-from cartmill.sources.store import Store
+from cartmill.session import for_each
+from cartmill.sources.shop import Shop, Source, open_shop
+from cartmill.sources.store import Store, files_of
 
 FILE_BYTES = 512 << 20
 
@@ -43,16 +45,37 @@ class Layout:
         """Write the copy unless a complete one exists, and return all its rows."""
         out = Store(spark, out_dir)
         if self.name not in out:
-            rows = open_shop(spark, source).read(self.table)
-            files = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // FILE_BYTES)
-            order = list(dict.fromkeys([_FOLDER if self.split else self.column, *self.table.key]))
-            if self.split:
-                rows = rows.withColumn(_FOLDER, _folder_name(F.col(self.column)))
-            arranged = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
-            out.replace(self.name, arranged, [_FOLDER] if self.split else [])
+            self.refresh(open_shop(spark, source), out)
             out.commit()
         return out.read(self.name).drop(_FOLDER)
 
+    def refresh(self, shop: Shop, out: Store) -> str:
+        """Make the copy hold exactly the table's rows, and say how. The caller commits.
+
+        If the table has only gained files, a sorted copy gains their rows as further sorted files,
+        of which a lookup again reads only its own range. Otherwise the copy is written anew.
+        """
+        rows, made_from = shop.read(self.table), f"{self.name}_made_from"
+        files = {file: out.files.stamp(file) for file in files_of(rows)}
+        before = out.progress.get(made_from) if self.name in out else None
+        if files == before:
+            return "current"
+        out.progress[made_from] = files
+        if before and before.items() <= files.items() and not self.split:
+            gained = shop.spark.read.schema(rows.schema).parquet(*(files.keys() - before.keys()))
+            out.append(self.name, self._arranged(gained))
+            return "extended"
+        out.replace(self.name, self._arranged(rows), [_FOLDER] if self.split else [])
+        return "written"
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        files = max(cores, estimated_bytes(rows) // FILE_BYTES)
+        order = list(dict.fromkeys([_FOLDER if self.split else self.column, *self.table.key]))
+        if self.split:
+            rows = rows.withColumn(_FOLDER, _folder_name(F.col(self.column)))
+        return rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
+
     def lookup(self, spark: SparkSession, out_dir: str, value: int | str | None) -> DataFrame:
         """The rows with one value, read from the published copy."""
         wanted = F.lit(value).cast(self.table[self.column].type)
@@ -66,6 +89,7 @@ ORDERS_BY_CUSTOMER = Layout(ORDERS, "customer_id")
 ITEMS_BY_ORDER = Layout(ORDER_ITEMS, "order_id")
 ITEMS_BY_PRODUCT = Layout(ORDER_ITEMS, "product_id")
 PRODUCTS_BY_CATEGORY = Layout(PRODUCTS, "category", split=True)
+LAYOUTS = (ORDERS_BY_CUSTOMER, ITEMS_BY_ORDER, ITEMS_BY_PRODUCT, PRODUCTS_BY_CATEGORY)
 
 
 def layout_orders_by_customer(
@@ -95,3 +119,17 @@ def layout_products_by_category(
 ) -> DataFrame:
     """Publish the products with a folder for each category, as exact text."""
     return PRODUCTS_BY_CATEGORY.publish(spark, source, out_dir)
+
+
+def refresh_layouts(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Bring the four lookup copies up to date in one commit, as a database does its indexes.
+
+    Returns each ``copy`` with its ``outcome``: ``current`` if nothing had to be written,
+    ``extended`` if only new rows were added to it, and else ``written``.
+    """
+    shop, out = open_shop(spark, source), Store(spark, out_dir)
+    outcomes = for_each(spark, lambda layout: layout.refresh(shop, out), LAYOUTS)
+    if set(outcomes.values()) != {"current"}:
+        out.commit()
+    report = [(layout.name, outcome) for layout, outcome in outcomes.items()]
+    return small_table(spark, report, "copy string, outcome string")

@@ -1,27 +1,28 @@
 """Keeping published totals up to date from incoming batches.
 
 The stored lines are read only once, when a table is first published. Beside the totals lies a
-record of the orders and lines already counted. It is committed with them, so no batch is counted
-twice, and a line may come in a later batch than its order.
+record of the entries seen, of those counted, and of the lines that still wait for their order or
+product. It is committed with the totals, which thus do not depend on where one batch ends.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartmill.functions.money import amount, money_or_zero, money_sum
 from cartmill.functions.rules import stored_value
+from cartmill.operators.frames import materialize, temporary_tables
 from cartmill.operators.joins import join_null_safe, join_parent, within_range_of
 from cartmill.operators.screening import is_sound, screen
-from cartmill.plans.loading.admission import accepted_table
+from cartmill.plans.loading.admission import accepted_table, first_sightings, not_on_record
 from cartmill.plans.reports.standard import monthly_revenue, spend_per_customer
 from cartmill.plans.sales import order_month
 from cartmill.schema import INCOMING_ORDER_ITEMS, INCOMING_ORDERS, Table
 from cartmill.session import together
-from cartmill.sources.shop import Shop, Source, distinct_entries, open_shop
+from cartmill.sources.shop import Shop, Source, open_shop
 from cartmill.sources.store import Store
 
 
@@ -41,15 +42,17 @@ class Totals:
         Returns the refreshed table with ``before``, which is null for a new key, and ``added``.
         """
         out, name, key, total = self.out, self.name, [self.key], self.total
-        published, sales = together(
-            self.shop.spark,
-            lambda: out.read(name) if name in out else out.replace(name, from_store()),
-            self._new_sales,
-        )
-        added = sales.groupBy(*key).agg(money_sum("amount").alias("added"))
-        changes = join_null_safe(added, published.withColumnRenamed(total, "before"), key, "left")
-        changes = changes.withColumn(total, money_or_zero("before") + F.col("added"))
-        written = out.upsert(name, changes, key)
+        with temporary_tables(self.shop.spark):
+            published, sales = together(
+                self.shop.spark,
+                lambda: out.read(name) if name in out else out.replace(name, from_store()),
+                self._new_sales,
+            )
+            added = sales.groupBy(*key).agg(money_sum("amount").alias("added"))
+            before = published.withColumnRenamed(total, "before")
+            changes = join_null_safe(added, before, key, "left")
+            changes = changes.withColumn(total, money_or_zero("before") + F.col("added"))
+            written = out.upsert(name, changes, key)
         out.commit()
 
         refreshed = join_null_safe(out.read(name), written.drop(total), key, "left")
@@ -59,46 +62,65 @@ class Totals:
     def _orders(self) -> DataFrame:
         """The sound orders of this batch and of all before it."""
         feed = INCOMING_ORDERS
-        batch = self.shop.read_checked(feed)
-        orders = (
-            screen(distinct_entries(batch), feed, self.shop.parent_ids(feed), keys_like=batch)
-            .where(is_sound())
-            .select("entry_id", "customer_id", stored_value(feed["order_date"]).alias("order_date"))
-        )
-        self._record(feed, orders, ["entry_id"])
-        known = self.out.read(self._record_name(feed))
+        date = stored_value(feed["order_date"]).alias("order_date")
+        orders = self._new_entries(feed, self.shop.parent_ids(feed))
+        orders = orders.select("entry_id", "customer_id", date)
+        record = self._record(feed, orders)
+        self.out.append_any(record, not_on_record(self.out, [record], orders))
+        known = self.out.read(record)
         return known.select(F.col("entry_id").alias("order_entry_id"), "customer_id", order_month())
 
+    def _matched_lines(self) -> DataFrame:
+        """New and waiting lines that now have an order and a price. The others go on waiting."""
+        feed, waiting = INCOMING_ORDER_ITEMS, f"{self.name}_waiting_order_items"
+        key, columns = list(feed.unique), [*feed.unique, "entry_id", "quantity"]
+        orders, lines = together(self.shop.spark, self._orders, lambda: self._new_entries(feed, {}))
+        lines = lines.select(*columns)
+        self.out.attach(waiting, lines.schema)
+        lines = lines.union(self.out.read(waiting))
+        firsts = lines.groupBy(*key).agg(F.min("entry_id"), F.min_by("quantity", "entry_id"))
+        joined, prices = firsts.toDF(*columns), self.shop.products.select("product_id", "price")
+        for parent, (on, other) in ((orders, key), (prices, reversed(key))):
+            joined = join_parent(joined, parent, on, "left", spread_by=other, keys_like=lines)
+        joined = materialize(joined, "lines")
+        matched = F.isnotnull("customer_id") & F.isnotnull("price")
+        self.out.drop(waiting)
+        self.out.append_any(waiting, joined.where(~matched).select(*columns))
+        return joined.where(matched).withColumn("amount", amount())
+
     def _new_sales(self) -> DataFrame:
-        """The batch's sound, uncounted lines with ``customer_id``, ``month`` and ``amount``."""
-        feed = INCOMING_ORDER_ITEMS
-        batch, key = self.shop.read_checked(feed), list(feed.unique)
-        # One aggregation merges resent rows and keeps the first entry per order and product.
-        lines = (
-            screen(batch, feed, {})
-            .where(is_sound())
+        """What the batch adds to each ``customer_id`` and ``month``, as an ``amount`` per line.
+
+        Of the lines for one order and product, the first entry counts. If that comes late, it takes
+        back what the other had added, unless the store itself had loaded the other.
+        """
+        feed, key = INCOMING_ORDER_ITEMS, list(INCOMING_ORDER_ITEMS.unique)
+        lines = self._matched_lines()
+        as_record = [*key, F.struct("entry_id", "amount").alias("counted")]
+        record = self._record(feed, lines.select(*as_record))
+        counted = (
+            within_range_of(self.out.read(record), lines, key[0])
             .groupBy(*key)
-            .agg(F.min_by("quantity", "entry_id").alias("quantity"))
+            .agg(F.min("counted").alias("rival"), F.lit(True).alias("taken"))
         )
-        prices = self.shop.products.select("product_id", "price")
-        for parent, (on, other) in ((self._orders(), key), (prices, reversed(key))):
-            lines = join_parent(lines, parent, on, spread_by=other, keys_like=batch)
-        sales = lines.select(*key, "customer_id", "month", amount().alias("amount"))
-        return self._record(feed, sales, key)
-
-    def _record(self, feed: Table, rows: DataFrame, key: list[str]) -> DataFrame:
-        """Put on record those of the rows whose key is not on it yet, and return them."""
-        record, loaded = self._record_name(feed), accepted_table(feed)
-        # What the store had loaded when the totals were started from it is counted already.
-        if record not in self.out and loaded in self.shop.store:
-            self.out.attach(record, rows.schema, *self.shop.store.listing(loaded).folders)
-        if record in self.out:
-            known = within_range_of(self.out.read(record), self.shop.read(feed), key[0])
-            rows = rows.join(known, key, "left_anti").select(*rows.columns)
-        return self.out.append(record, rows)
-
-    def _record_name(self, feed: Table) -> str:
-        return f"{self.name}_counted_{feed.short_name}"
+        wins = F.isnull("taken") | (F.col("entry_id") < F.col("rival.entry_id"))
+        sales = materialize(lines.join(counted, key, "left").where(wins), "sales")
+        self.out.append_any(record, sales.select(*as_record))
+        return sales.withColumn("amount", F.col("amount") - F.zeroifnull("rival.amount"))
+
+    def _new_entries(self, feed: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
+        seen = f"{self.name}_seen_{feed.short_name}"
+        entries = first_sightings(self.out, seen, self.shop.read_checked(feed))
+        return screen(self.shop.to_open_accounts(entries), feed, parents).where(is_sound())
+
+    def _record(self, feed: Table, rows: DataFrame) -> str:
+        """The name of the record of counted entries, which has the columns of the rows."""
+        record, loaded = f"{self.name}_counted_{feed.short_name}", accepted_table(feed)
+        if record not in self.out:
+            # What the store had loaded when the totals were started from it is counted already.
+            paths = self.shop.store.listing(loaded).paths if loaded in self.shop.store else []
+            self.out.attach(record, rows.schema, *paths)
+        return record
 
 
 def refresh_monthly_revenue(

@@ -44,6 +44,13 @@ def _reports(shop: Shop) -> dict[str, DataFrame]:
     }
 
 
+def stage_reports(shop: Shop, out: Store) -> dict[str, DataFrame]:
+    """Replace the nine reports in ``out`` and return them as written. The caller commits."""
+    with temporary_tables(shop.spark):
+        reports = _reports(shop)
+        return for_each(shop.spark, lambda name: out.replace(name, reports[name]), reports)
+
+
 def run_analytics_reports(
     spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
@@ -52,9 +59,7 @@ def run_analytics_reports(
     Each becomes a table named after it. Returns every table's row count and control total.
     """
     out = Store(spark, out_dir)
-    with temporary_tables(spark):
-        reports = _reports(open_shop(spark, source))
-        tables = for_each(spark, lambda name: out.replace(name, reports[name]), reports)
+    tables = stage_reports(open_shop(spark, source), out)
     out.commit()
     return union_all(
         table.agg(

@@ -100,12 +100,27 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
 
     Tables differ widely in size, so handling them one by one would leave most executors idle.
     """
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with in_order(spark, steps, at_once=max(len(steps), 1)) as results:
+        return list(results)
+
+
+@contextmanager
+def in_order(
+    spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int
+) -> Iterator[Iterator[Result]]:
+    """Run a few steps at a time, and offer each result as soon as all before it are there.
+
+    Steps that have not begun when the block ends are never run.
+    """
+    pool = ThreadPoolExecutor(max_workers=at_once)
+    try:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
             for step in steps
         ]
-        return [future.result() for future in futures]
+        yield (future.result() for future in futures)
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def for_each(

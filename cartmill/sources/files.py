@@ -5,10 +5,17 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
 
+def path_of(uri: str) -> str:
+    """A file as Spark reports it, in the form that Hadoop and Spark's readers take."""
+    scheme, host, path, *_ = urlsplit(uri)
+    return f"{scheme}:{host and '//'}{host}{unquote(path)}"
+
+
 class Files:
     """Hadoop's file system API with the session's own configuration and credentials."""
 
@@ -24,9 +31,15 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
-    def is_folder(self, path: str) -> bool:
+    def size(self, path: str) -> int:
+        system, location = self._locate(path)
+        return system.getFileStatus(location).getLen()
+
+    def stamp(self, path: str) -> str:
+        """A token that changes when a file is written anew."""
         system, location = self._locate(path)
-        return system.getFileStatus(location).isDirectory()
+        status = system.getFileStatus(location)
+        return f"{status.getLen()}@{status.getModificationTime()}"
 
     def absolute(self, path: str) -> str:
         system, location = self._locate(path)

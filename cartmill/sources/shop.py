@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,28 +12,47 @@ from pyspark.sql import functions as F
 from cartmill import schema
 from cartmill.errors import EmptyTable, SchemaMismatch, StoreExists
 from cartmill.functions.literals import no_rows
+from cartmill.operators.joins import join_parent
 from cartmill.schema import Table
-from cartmill.sources.store import Store
+from cartmill.sources.store import Store, files_of
 
 log = logging.getLogger(__name__)
 
+MERGED_ACCOUNTS = "merged_accounts"
+
+# The batches that jobs over several of them look for by default, in this order.
+BATCH_NAMES = ("incoming", "later")
+
 
 class Shop:
     """The tables in a folder, read with their declared schemas.
 
     The folder is either a :class:`~cartmill.sources.store.Store`, whose state at the time of
     opening is kept, or holds exports: a Parquet file or folder ``<table>.parquet`` per table.
-    Incoming feeds are always exports. They lie in the same folder, or in ``batch_dir``.
+    Incoming feeds are always exports. They lie in the same folder, or in ``batch_dir``, and a batch
+    with another ``batch_name`` than "incoming" has that at the start of their names.
     """
 
-    def __init__(self, store: Store, batch_dir: str | None = None):
+    def __init__(self, store: Store, batch_dir: str | None = None, batch_name: str = "incoming"):
         self.store = store
         self.spark = store.spark
         self.batch_dir = store.files.absolute(batch_dir) if batch_dir else store.root
+        self.batch_name = batch_name
+
+    def with_batch(self, name: str) -> Shop:
+        return Shop(self.store, self.batch_dir, name)
+
+    def batches(self, names: Sequence[str]) -> list[Shop]:
+        """The shop with each of the named batches that has any feed."""
+        return [shop for shop in map(self.with_batch, names) if any(map(shop.has, schema.FEEDS))]
+
+    def reopened(self, version: int | None = None) -> Shop:
+        return Shop(Store(self.spark, self.store.root, version), self.batch_dir, self.batch_name)
 
     def export_path(self, table: Table) -> str:
-        folder = self.store.root if table in schema.STORE_TABLES else self.batch_dir
-        return f"{folder}/{table.name}.parquet"
+        if table in schema.STORE_TABLES:
+            return f"{self.store.root}/{table.name}.parquet"
+        return f"{self.batch_dir}/{self.batch_name}_{table.short_name}.parquet"
 
     def has(self, table: Table) -> bool:
         return table.name in self.store or self.store.files.exists(self.export_path(table))
@@ -47,9 +66,17 @@ class Shop:
         """Like :meth:`read`, but a feed that the batch does not include has no rows."""
         if table in schema.STORE_TABLES or self.has(table):
             return self.read(table)
+        if self.batch_dir != self.store.root:
+            self.require_feeds()
         log.warning("there is no %s", self.export_path(table))
         return no_rows(self.spark, table.schema)
 
+    def require_feeds(self) -> Shop:
+        """Fail if the batch includes no feed at all, which is most likely a mistyped path."""
+        if not any(self.has(feed) for feed in schema.FEEDS):
+            raise EmptyTable(f"{self.batch_dir} holds no {self.batch_name} feed")
+        return self
+
     def check_columns(self, table: Table) -> None:
         """Fail if an export lacks a declared column, which Spark would fill with nulls."""
         if table.name not in self.store:
@@ -75,6 +102,17 @@ class Shop:
         parents = (field.parent for field in table.foreign_keys)
         return {parent: self.ids(parent) for parent in parents if parent in schema.STORE_TABLES}
 
+    def to_open_accounts(self, entries: DataFrame) -> DataFrame:
+        """Point entries that name a merged account to the account that it was merged into."""
+        if MERGED_ACCOUNTS not in self.store or "customer_id" not in entries.columns:
+            return entries
+        moves = self.store.read(MERGED_ACCOUNTS).select("customer_id", "main_customer_id")
+        return (
+            join_parent(entries, moves, "customer_id", "left", spread_by="entry_id")
+            .withColumn("customer_id", F.coalesce("main_customer_id", "customer_id"))
+            .select(*entries.columns)
+        )
+
     def next_id(self, table: Table) -> int:
         """One more than the largest id, or 1. Only a store's first load has to scan for it."""
         last_ids = self.store.progress.setdefault("last_ids", {})
@@ -135,7 +173,8 @@ def working_copy(spark: SparkSession, source: Source, store_dir: str | None = No
 
     A new store starts out with the exports in its folder or, if there are none, with the tables of
     ``source``. No data is copied for that: the store lists those files, which are never changed and
-    must stay where they are. A table that is found nowhere starts out empty.
+    must stay where they are. Files added to an export later are no part of the store. A table that
+    is found nowhere starts out empty.
     """
     shop = Shop(Store(spark, store_dir))
     store, origin = shop.store, shop
@@ -146,7 +185,7 @@ def working_copy(spark: SparkSession, source: Source, store_dir: str | None = No
         store.progress["last_ids"] = dict(origin.store.progress.get("last_ids", {}))
     for table in schema.STORE_TABLES:
         if table.name not in store:
-            exports = [origin.export_path(table)] if origin.has(table) else []
+            exports = files_of(origin.read(table)) if origin.has(table) else []
             store.attach(table.name, table.schema, *exports)
     return shop
 

@@ -1,7 +1,7 @@
 """A folder of Parquet tables that change together or not at all.
 
 Spark writes every change into a new subfolder. A commit is one small JSON file that lists the
-subfolders of each table::
+subfolders, or single files, of each table::
 
     <root>/_commits/00000002.json
     <root>/shop_orders/<write id>/part-*.parquet
@@ -19,7 +19,7 @@ import logging
 import uuid
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,28 +28,24 @@ from pyspark.sql import types as T
 
 from cartmill.errors import CommitConflict
 from cartmill.functions.literals import no_rows
-from cartmill.operators.frames import union_all
-from cartmill.operators.joins import join_null_safe
-from cartmill.operators.ordering import top_per_group
+from cartmill.operators.frames import materialize
+from cartmill.operators.joins import join_parent
 from cartmill.session import scratch_folder
-from cartmill.sources.files import Files
+from cartmill.sources.files import Files, path_of
 
 log = logging.getLogger(__name__)
 
-# A table is rewritten once it has gathered this many upserts, which keeps reading it cheap.
-MAX_PENDING_UPSERTS = 8
-
-_DELETED = "_deleted"
-
 
 @dataclass(frozen=True)
 class Listing:
-    """The folders of one table. Rows in ``upserts`` replace earlier rows with the same ``key``."""
+    """The columns of one table, and the files or folders, never to change, that hold its rows."""
 
     schema: str
-    folders: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
+    paths: list[str] = field(default_factory=list)
+
+
+def files_of(rows: DataFrame) -> list[str]:
+    return sorted(map(path_of, rows.inputFiles()))
 
 
 class Store:
@@ -59,16 +55,17 @@ class Store:
     tables, which is what makes reruns exact.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        """Open the store in ``root``, or start one in a new scratch folder."""
+    def __init__(self, spark: SparkSession, root: str | None = None, version: int | None = None):
+        """Open the store in ``root``, by default as it is now, or start one in a scratch folder."""
         self.spark = spark
         self.files = Files(spark)
         self.root = self.files.absolute(str(root or scratch_folder(spark, "store")))
-        self.version = self._newest_version()
+        self.version = self._newest_version() if version is None else version
         self.progress: dict = {}
         self._listings: dict[str, Listing] = {}
+        self._added: defaultdict[str, list[str]] = defaultdict(list)
         if self.version:
-            state = json.loads(self.files.read_text(self._commit_file(self.version)))
+            state = self._state(self.version)
             self.progress = state["progress"]
             self._listings = {name: Listing(**entry) for name, entry in state["tables"].items()}
 
@@ -80,41 +77,31 @@ class Store:
         return sorted(self._listings)
 
     def listing(self, name: str) -> Listing:
-        """The table's folders with their full paths."""
+        """The table's files and folders with their full paths."""
         if name not in self:
             raise KeyError(f"the store in {self.root} has no table {name}")
         entry = self._listings[name]
-        return replace(
-            entry,
-            folders=[self._resolve(folder) for folder in entry.folders],
-            upserts=[self._resolve(folder) for folder in entry.upserts],
-        )
+        return replace(entry, paths=[self._resolve(path) for path in entry.paths])
 
     def state_of(self, names: Sequence[str]) -> str:
-        """A token that stays the same for as long as these tables consist of the same folders."""
+        """A token that stays the same for as long as these tables consist of the same files."""
         listings = json.dumps([asdict(self.listing(name)) for name in names])
         return hashlib.sha256(listings.encode()).hexdigest()
 
-    def read(self, name: str) -> DataFrame:
-        """The table's rows, including changes made through this object but not yet committed."""
+    def read(self, name: str, paths: Sequence[str] | None = None) -> DataFrame:
+        """The table's rows, or those in some of its files, with changes not yet committed."""
         entry = self.listing(name)
-        schema = T.StructType.fromDDL(entry.schema)
-        if entry.folders:
-            # Spark lists the columns that a table is partitioned by last, declared or not.
-            rows = self.spark.read.schema(schema).parquet(*entry.folders).select(*schema.names)
-        else:
-            rows = no_rows(self.spark, schema)
-        if not entry.upserts:
-            return rows
-        reader = self.spark.read.schema(f"{entry.schema}, {_DELETED} boolean")
-        changes = union_all(
-            reader.parquet(folder).withColumn("_age", F.lit(age))
-            for age, folder in enumerate(reversed(entry.upserts))
-        )
-        untouched = join_null_safe(rows, changes.select(*entry.key), entry.key, "left_anti")
-        if len(entry.upserts) > 1:
-            changes = top_per_group(changes, entry.key, ["_age"], 1)
-        return untouched.unionByName(changes.where(~F.col(_DELETED)).select(*rows.columns))
+        schema, paths = T.StructType.fromDDL(entry.schema), entry.paths if paths is None else paths
+        if not paths:
+            return no_rows(self.spark, schema)
+        # Spark lists the columns that a table is partitioned by last, declared or not.
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+
+    def added_since(self, version: int, name: str) -> DataFrame:
+        """The rows that later commits appended to a table, as they were then."""
+        states = map(self._state, range(version + 1, self.version + 1))
+        added = (path for state in states for path in state["added"].get(name, []))
+        return self.read(name, [self._resolve(path) for path in added])
 
     def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows into a new folder that belongs to no table yet, and return its path."""
@@ -144,22 +131,18 @@ class Store:
         """Take a table out of the store. Its files stay for those who are still reading them."""
         self._listings.pop(name, None)
 
-    def attach(self, name: str, schema: T.StructType, *folders: str) -> None:
+    def attach(self, name: str, schema: T.StructType, *paths: str) -> None:
         """Add existing Parquet files to a table, which is created if need be, without copying."""
         columns = ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in schema)
         entry = self._listings.get(name, Listing(columns))
         if entry.schema != columns:
             raise ValueError(f"{name} has the columns ({entry.schema}), not ({columns})")
-        self.adopt(name, replace(entry, folders=[*entry.folders, *folders]))
+        self._list(name, replace(entry, paths=[*entry.paths, *paths]))
+        self._added[name] += map(self._relative, paths)
 
     def adopt(self, name: str, entry: Listing) -> None:
-        """Make a table consist of the listed folders, which may lie in another store."""
-        inside = f"{self.root}/"
-        self._listings[name] = replace(
-            entry,
-            folders=[folder.removeprefix(inside) for folder in entry.folders],
-            upserts=[folder.removeprefix(inside) for folder in entry.upserts],
-        )
+        """Add the rows of a table of another store, without copying."""
+        self.attach(name, T.StructType.fromDDL(entry.schema), *entry.paths)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as written."""
@@ -174,36 +157,84 @@ class Store:
         self.attach(name, rows.schema, folder)
         return self.read(name)
 
-    def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], deleted: Column | bool = False
-    ) -> DataFrame:
-        """Insert or replace one row per key, or remove the key where ``deleted`` holds.
+    def append_any(self, name: str, rows: DataFrame) -> None:
+        """Like :meth:`append`, for rows that may well be none. Then it writes nothing."""
+        rows = materialize(rows, "rows")
+        self.attach(name, rows.schema, *([] if rows.isEmpty() else [self.stage(name, rows)]))
+
+    def rewrite(self, name: str, files: Collection[str], rows: DataFrame) -> DataFrame:
+        """Put rows in the place of some files of an unpartitioned table, and return them."""
+        folder, gone = self.stage(name, rows), set(files)
+        broken_up = {file.rpartition("/")[0] for file in gone}
+        entry, paths = self.listing(name), []
+        for path in entry.paths:
+            paths += files_of(self.read(name, [path])) if path in broken_up else [path]
+        self._list(name, replace(entry, paths=[*(p for p in paths if p not in gone), folder]))
+        return self.read(name, [folder])
+
+    def delete(self, name: str, *keys: DataFrame) -> dict[str, int]:
+        """Remove the rows that agree, in all its columns, with a row of one of some written tables.
+
+        Only the files that hold such rows are rewritten. Returns them with their numbers of those.
+        """
 
-        Only these rows are written; :meth:`read` lays them over the others. They are returned as
-        written, including any columns that the table does not have.
+        def marked(rows: DataFrame) -> DataFrame:
+            joined = rows.select("*", "_metadata.file_path", "_metadata.row_index")
+            joined = joined.withColumn("_doomed", F.lit(False))
+            for doomed in keys:
+                key = F.struct(*doomed.columns).alias("_key")
+                parent = doomed.select(key, F.lit(True).alias("_hit")).distinct()
+                options = {"spread_by": "row_index", "keys_like": rows.select(key)}
+                joined = (
+                    join_parent(joined.select("*", key), parent, "_key", "left", **options)
+                    .withColumn("_doomed", F.col("_doomed") | F.isnotnull("_hit"))
+                    .drop("_key", "_hit")
+                )
+            return joined
+
+        if not keys or not self.listing(name).paths:
+            return {}
+        hits = marked(self.read(name)).where("_doomed").groupBy("file_path").count()
+        touched = {path_of(file): count for file, count in hits.collect()}
+        if touched:
+            rows = self.read(name, list(touched))
+            self.rewrite(name, touched, marked(rows).where("NOT _doomed").select(*rows.columns))
+        return touched
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Put rows in the place of those with the same keys, null being a key like any other.
+
+        They are returned as written, including any columns that the table does not have.
         """
-        entry = self._listings[name]
-        folder = self.stage(name, rows.withColumn(_DELETED, F.lit(deleted)))
-        self.adopt(name, replace(entry, key=list(key), upserts=[*entry.upserts, folder]))
-        if len(entry.upserts) + 1 >= MAX_PENDING_UPSERTS:
-            self.compact(name)
+        rows = materialize(rows, "changes")
+        if rows.isEmpty():
+            return no_rows(self.spark, rows.schema)
+        self.delete(name, rows.select(*key))
+        entry, folder = self.listing(name), self.stage(name, rows)
+        self._list(name, replace(entry, paths=[*entry.paths, folder]))
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table as one folder of evenly sized files."""
-        self.replace(name, self.read(name).hint("rebalance"))
-
     def commit(self) -> None:
         """Publish all changes at once, unless someone else has committed in the meantime."""
         tables = {name: asdict(self._listings[name]) for name in self.table_names}
-        state = json.dumps({"tables": tables, "progress": self.progress}, indent=1)
-        if not self.files.create_text(self._commit_file(self.version + 1), state):
+        state = {"tables": tables, "added": self._added, "progress": self.progress}
+        if not self.files.create_text(self._commit_file(self.version + 1), json.dumps(state)):
             raise CommitConflict(f"{self.root} has changed since version {self.version}")
         self.version += 1
+        self._added.clear()
         log.info("committed version %d of %s", self.version, self.root)
 
-    def _resolve(self, folder: str) -> str:
-        return folder if ":/" in folder else f"{self.root}/{folder}"
+    def _list(self, name: str, entry: Listing) -> None:
+        self._listings[name] = replace(entry, paths=[*map(self._relative, entry.paths)])
+
+    def _relative(self, path: str) -> str:
+        return path.removeprefix(f"{self.root}/")
+
+    def _resolve(self, path: str) -> str:
+        return path if ":/" in path else f"{self.root}/{path}"
+
+    def _state(self, version: int) -> dict:
+        return json.loads(self.files.read_text(self._commit_file(version)))
 
     def _commit_file(self, version: int) -> str:
         return f"{self.root}/_commits/{version:08d}.json"

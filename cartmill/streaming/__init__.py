@@ -4,5 +4,5 @@ Each job takes in the files that have arrived, in several batches, and then retu
 it again with the same ``out_dir`` to go on from there, or pass ``every`` to keep it running.
 Results do not depend on the order of arrival, on batch boundaries or on restarts. No row is ever
 dropped for being late, which is why there are no watermarks. Tables that are only looked up, such
-as the products, are taken to stand still during a run.
+as the products, are read as they stand when a batch begins.
 """

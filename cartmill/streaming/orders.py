@@ -25,13 +25,13 @@ def stream_order_intake(
 ) -> DataFrame:
     """Validate, number and append arriving orders, each exactly once. Returns all accepted ones.
 
-    Resent rows are recognised by the store's own record of entries and not by Spark's state. An
-    entry that a batch load has already taken in is therefore not taken in again, nor the reverse.
+    Resent rows are recognised by the store's own record of entries. An entry that a batch load has
+    already taken in is therefore not taken in again, nor the reverse.
     """
     shop = working_copy(spark, source, store_dir)
     intake = Intake(shop, ORDERS)
     job = StreamJob(spark, "order_intake", source, shop.store, every)
-    job.run(job.read(INCOMING_ORDERS), intake.admit)
+    job.run([INCOMING_ORDERS], intake.admit)
     return intake.accepted.drop("received_at")
 
 
@@ -63,7 +63,8 @@ def stream_repeat_customers(
     out.declare(histories, f"{columns}, first_order_date timestamp_ntz")
     job = StreamJob(spark, table, source, out, every)
 
-    def merge(orders: DataFrame) -> None:
+    def merge(batch: DataFrame) -> None:
+        orders = batch.select("customer_id", "order_id", "order_date")
         arrivals = orders.groupBy("customer_id").agg(F.count("*").alias("arrived"))
         known = out.read(histories).join(arrivals, "customer_id", "left_semi")
         stored = arrivals.join(job.shop.ids(CUSTOMERS), "customer_id")
@@ -78,5 +79,5 @@ def stream_repeat_customers(
         written = out.upsert(histories, changes, ["customer_id"])
         out.upsert(table, written.where(F.col("orders_count") > 1), ["customer_id"])
 
-    job.run(job.read(ORDERS).select("customer_id", "order_id", "order_date"), merge)
+    job.run([ORDERS], merge)
     return out.read(table)

@@ -42,7 +42,8 @@ def stream_product_ratings(
         out.replace(table, stored.join(job.shop.ids(PRODUCTS), "product_id"))
         out.commit()
 
-    def add(entries: DataFrame) -> None:
+    def add(batch: DataFrame) -> None:
+        entries = job.shop.to_open_accounts(job.new_entries(batch))
         screened = screen(entries, INCOMING_REVIEWS, job.shop.parent_ids(INCOMING_REVIEWS))
         added = _per_product(_as_sums(screened.where(is_sound()), new=True))
         touched = out.read(table).join(added, "product_id", "left_semi")
@@ -52,5 +53,5 @@ def stream_product_ratings(
             lambda: quarantine(out, "rejected_review_entries", screened.where(~is_sound())),
         )
 
-    job.run(job.read_entries(INCOMING_REVIEWS), add)
+    job.run([INCOMING_REVIEWS], add)
     return out.read(table).select("product_id", "review_count", "new_reviews", "avg_rating")

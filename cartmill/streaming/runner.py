@@ -1,52 +1,76 @@
-"""Reading tables as streams, and applying each batch to a store exactly once."""
+"""Reading tables as streams, and applying each batch to a store exactly once.
+
+Spark's file source watches one folder and never divides a file, but a store's files lie in many
+folders, and an export may be a single file. So what Spark watches is a folder of small notes. Each
+names a share of the files that have arrived, and makes one batch, which reads them where they lie.
+"""
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Callable
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartmill.errors import CannotResume
-from cartmill.operators.frames import estimated_bytes, materialize, temporary_tables
+from cartmill.functions.literals import no_rows
+from cartmill.operators.frames import temporary_tables, union_all
+from cartmill.plans.loading.admission import first_sightings
 from cartmill.schema import Table
-from cartmill.session import (
-    SHUFFLE_PARTITIONS,
-    default_settings,
-    is_one_machine,
-    shuffle_partitions,
-)
 from cartmill.sources.shop import Source, open_shop
-from cartmill.sources.store import Store
+from cartmill.sources.store import Store, files_of
 
-# A backlog is worked off in at least this many batches, each of at most about this size.
+# Whatever has arrived is worked off in at least this many batches, of at most about this size.
 MIN_BATCHES = 3
 BATCH_BYTES = 256 << 30
 
-# A replayed batch has a file for each core, unless the files would be smaller or larger than this.
-MIN_FILE_BYTES = 256 << 10
-MAX_FILE_BYTES = 128 << 20
+# A file's rows are dealt into this many shares, so that batches can divide it. Consecutive rows go
+# to shares this far apart, which divides even a short file evenly.
+SHARES = 60
+_STRIDE = 23
+
+POLL_SECONDS = 2
 
 # Spark forgets files of a certain age, and then ignores new ones that look as old.
 NEVER_TOO_OLD = "36500d"
 
-# State is never expired, so it belongs on disk, and only its changes in the checkpoint.
-_STATE = "spark.sql.streaming.stateStore"
-STATE_ON_DISK = {
-    f"{_STATE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
-}
+_NOTE = "table string, file string, first int, beyond int"
+
+
+class Part(NamedTuple):
+    """The shares of a table's file from ``first`` to before ``beyond``."""
+
+    table: str
+    file: str
+    first: int
+    beyond: int
+
+
+def cut_into_batches(sizes: Mapping[Part, int]) -> list[list[Part]]:
+    """Divide parts, given with the bytes of their files, into batches of equal size."""
+    total = sum(size * (part.beyond - part.first) for part, size in sizes.items())
+    count = max(MIN_BATCHES, math.ceil(total / SHARES / BATCH_BYTES))
+    batches, done = defaultdict(list), 0
+    for part, size in sizes.items():
+        for share in range(part.first, part.beyond):
+            batch = batches[done * count // total]
+            first = batch.pop().first if batch and share > part.first else share
+            batch.append(part._replace(first=first, beyond=share + 1))
+            done += size
+    return list(batches.values())
 
 
 class StreamJob:
     """A named stream from the tables in ``source`` into the store ``out``.
 
     It stops once it has caught up, unless ``every`` gives an interval, such as ``"5 minutes"``, at
-    which to take in whatever has arrived.
+    which to take in a batch. Of a store, it reads the rows that were there when it first started
+    and all that are appended later. Updates, deletions and compaction are no arrivals.
     """
 
     def __init__(
@@ -57,92 +81,92 @@ class StreamJob:
         self.shop = open_shop(spark, source)
         self.out = out
         self.every = every
+        self._checkpoint = f"{out.root}/_checkpoints/{name}"
+        self._notes = f"{self._checkpoint}/notes"
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as a stream with its declared schema.
+    def new_entries(self, batch: DataFrame) -> DataFrame:
+        """One row for each entry of a feed that this job has not seen, however long ago."""
+        return first_sightings(self.out, f"{self.name}_seen_entries", batch)
 
-        A folder of Parquet files is watched in place, so files added to it later are picked up.
-        Anything else is a finished table, which is replayed from a copy cut into batches.
-        """
-        rows, folder = self.shop.read(table), self.shop.export_path(table)
-        if rows.inputFiles():
-            self.shop.check_columns(table)
-        batches = max(MIN_BATCHES, math.ceil(estimated_bytes(rows) / BATCH_BYTES))
-        reader = self.spark.readStream.schema(table.schema).option("maxFileAge", NEVER_TOO_OLD)
-        if table.name in self.shop.store or not self.out.files.is_folder(folder):
-            rows, folder = self._cut(table, batches)
-        elif self.every:
-            return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(folder)
-        files_per_batch = max(1, len(rows.inputFiles()) // batches)
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-
-    def read_entries(self, feed: Table) -> DataFrame:
-        """A feed as a stream with one row per entry, however far apart its copies arrive.
-
-        In a stream, Spark shuffles all copies before it drops any. Merging them in random lots
-        first keeps an entry that was resent without end from flooding one task.
-        """
-        position = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        return (
-            self.read(feed)
-            .withColumn("lot", F.pmod(position, F.lit(shuffle_partitions(self.spark))))
-            .dropDuplicates(["entry_id", "lot"])
-            .drop("lot")
-            .dropDuplicates(["entry_id"])
-        )
-
-    def _cut(self, table: Table, batches: int) -> tuple[DataFrame, str]:
-        """The table as a folder of equal files. A restart finds the same files again."""
-        rows, copy = self.shop.read(table), f"{self.name}_replay_of_{table.name}"
-        size = estimated_bytes(rows)
-        origin = {"table": self.shop.export_path(table), "bytes": size}
-        if copy not in self.out:
-            share, cores = size // batches, self.spark.sparkContext.defaultParallelism
-            files_per_batch = max(1, min(cores, share // MIN_FILE_BYTES), share // MAX_FILE_BYTES)
-            self.out.replace(copy, rows.repartition(batches * files_per_batch))
-            self.out.progress[copy] = origin
-            self.out.commit()
-        if self.out.progress[copy] != origin:
-            raise CannotResume(
-                f"{self.name} has replayed {self.out.progress[copy]} and cannot go on with"
-                f" {origin}; a table that grows must be a folder to which files are added"
-            )
-        return self.out.read(copy), self.out.listing(copy).folders[0]
-
-    def run(self, stream: DataFrame, apply: Callable[[DataFrame], object]) -> None:
-        """Call ``apply`` with the new or changed rows of each batch, and commit what it did.
+    def run(self, tables: Sequence[Table], apply: Callable[..., object]) -> None:
+        """Call ``apply`` with each batch's rows of each table, and commit what it did.
 
         The batch's number is part of that commit. After a stop, Spark delivers the last batch again
         if its own checkpoint lacks it, and the number tells whether the store already has it.
         """
-        progress_key, checkpoint = f"{self.name}_batch", f"{self.out.root}/_checkpoints/{self.name}"
-        if progress_key in self.out.progress and not self.out.files.exists(checkpoint):
-            raise CannotResume(f"{self.name} has committed batches, but {checkpoint} is gone")
-
-        def on_batch(rows: DataFrame, number: int) -> None:
-            with temporary_tables(self.spark):
-                # The stateful steps must run exactly once per batch, even for one that is skipped.
-                batch = materialize(rows, "batch", self.spark)
-                if number > self.out.progress.get(progress_key, -1):
-                    apply(batch)
-                    self.out.progress[progress_key] = number
-                    self.out.commit()
-
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = (
-            stream.writeStream.outputMode("update")
-            .foreachBatch(on_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trigger)
+        progress_key = f"{self.name}_batch"
+        if progress_key in self.out.progress and not self.out.files.exists(self._checkpoint):
+            raise CannotResume(f"{self.name} has committed batches, but {self._checkpoint} is gone")
+
+        def on_batch(note: DataFrame, number: int) -> None:
+            if number > self.out.progress.get(progress_key, -1):
+                # Rows may point to others that were committed with them.
+                self.shop, parts = self.shop.reopened(), [Part(*row) for row in note.collect()]
+                with temporary_tables(self.spark):
+                    apply(*(self._rows(table, parts) for table in tables))
+                self.out.progress[progress_key] = number
+                self.out.commit()
+
+        announcements = self._announce(tables)
+        next(announcements)
+        query = (
+            self.spark.readStream.options(maxFilesPerTrigger=1, maxFileAge=NEVER_TOO_OLD)
+            .json(self._notes, _NOTE)
+            .writeStream.foreachBatch(on_batch)
+            .option("checkpointLocation", self._checkpoint)
+            .trigger(**{"processingTime": self.every} if self.every else {"availableNow": True})
+            .start()
         )
-        with default_settings(self.spark, self._state_settings()):
-            query = writer.start()
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(POLL_SECONDS):
+                if self.every:
+                    next(announcements)
         finally:
             query.stop()
 
-    def _state_settings(self) -> dict[str, str]:
-        """Each partition of state is a database of its own: 200 are too many for one machine."""
-        cores = {SHUFFLE_PARTITIONS: str(self.spark.sparkContext.defaultParallelism)}
-        return STATE_ON_DISK | cores if is_one_machine(self.spark) else STATE_ON_DISK
+    def _first_version(self, tables: Sequence[Table]) -> int:
+        """The version of the source at which the stream started, 0 for plain exports."""
+        key, paths = f"{self.name}_source", [self.shop.export_path(table) for table in tables]
+        if key not in self.out.progress:
+            self.out.progress[key] = {"paths": paths, "version": self.shop.store.version}
+            self.out.commit()
+        if (before := self.out.progress[key]["paths"]) != paths:
+            raise CannotResume(f"{self.name} has read {before} and cannot go on with {paths}")
+        return self.out.progress[key]["version"]
+
+    def _announce(self, tables: Sequence[Table]) -> Iterator[None]:
+        """At each step, write the notes for everything that has arrived and has none yet."""
+        for table in tables:
+            if self.shop.read(table).inputFiles():
+                self.shop.check_columns(table)
+        files, shop = self.out.files, self.shop.reopened(self._first_version(tables))
+        files.create_text(f"{self._notes}/_started", "")
+        notes = self.spark.read.json(self._notes, _NOTE).groupBy("table", "file").max("beyond")
+        noted = {(table, file): beyond for table, file, beyond in notes.collect()}
+        arrived = [(table, shop.read(table)) for table in tables if table.name in shop.store]
+        while True:
+            version, shop = shop.store.version, shop.reopened()
+            for table in tables:
+                if table.name in shop.store:
+                    arrived.append((table, shop.store.added_since(version, table.name)))
+                else:
+                    arrived.append((table, shop.read(table)))
+            found = {(table.name, file) for table, rows in arrived for file in files_of(rows)}
+            found = sorted(key for key in found if noted.get(key) != SHARES)
+            parts = [Part(*key, noted.get(key, 0), SHARES) for key in found]
+            for batch in cut_into_batches({part: files.size(part.file) + 1 for part in parts}):
+                lines = "\n".join(json.dumps(part._asdict()) for part in batch)
+                files.create_text(f"{self._notes}/{uuid.uuid4().hex}.json", lines)
+            noted |= dict.fromkeys(found, SHARES)
+            arrived = []
+            yield
+
+    def _rows(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+        alike = defaultdict(list)
+        for part in parts:
+            if part.table == table.name:
+                alike[part.first, part.beyond - 1].append(part.file)
+        share = F.col("_metadata.row_index") * _STRIDE % SHARES
+        reader = self.spark.read.schema(table.schema)
+        pieces = (reader.parquet(*files).where(share.between(*span)) for span, files in alike.items())
+        return union_all([no_rows(self.spark, table.schema), *pieces])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartmill.functions.dates import day_of
 from cartmill.functions.money import MONEY, money_sum
+from cartmill.operators.joins import within_range_of
 from cartmill.operators.ordering import top_per_group
 from cartmill.plans.sales import line_sales, order_month
 from cartmill.schema import INCOMING_ORDER_ITEMS, ORDER_ITEMS
@@ -36,7 +37,7 @@ def stream_monthly_revenue(
         )
         out.replace(table, totals)
 
-    job.run(job.read(ORDER_ITEMS), add)
+    job.run([ORDER_ITEMS], add)
     return out.read(table)
 
 
@@ -50,29 +51,29 @@ def stream_best_sellers(
 ) -> DataFrame:
     """Keep each day's most ordered stored products current from the raw feed of lines.
 
-    Spark's state holds the units per day of arrival and product. They only ever grow, so the new
-    leaders are among the old ones and the products that the batch changed.
+    Each batch appends its units per day of arrival and product to ``daily_product_units``. Only the
+    days that it spans are ranked again.
     """
-    out, table = Store(spark, out_dir), "daily_best_sellers"
+    out, table, sums = Store(spark, out_dir), "daily_best_sellers", "daily_product_units"
     out.declare(table, "sales_day date, place int, product_id bigint, name string, units bigint")
     job = StreamJob(spark, table, source, out, every)
-    units = (
-        job.read_entries(INCOMING_ORDER_ITEMS)
-        .where(F.col("quantity") > 0)
-        .groupBy(day_of("received_at").alias("sales_day"), "product_id")
-        .agg(F.sum("quantity").alias("units"))
-    )
 
-    def rerank(changed: DataFrame) -> None:
-        leaders = out.read(table)
+    def rerank(batch: DataFrame) -> None:
+        added = (
+            job.new_entries(batch)
+            .where(F.col("quantity") > 0)
+            .groupBy(day_of("received_at").alias("sales_day"), "product_id")
+            .agg(F.sum("quantity").alias("units"))
+        )
+        added = out.append(sums, added)
         contenders = (
-            changed.join(job.shop.products.select("product_id", "name"), "product_id")
-            .unionByName(leaders.drop("place"))
+            within_range_of(out.read(sums), added, "sales_day")
             .groupBy("sales_day", "product_id")
-            .agg(F.max_by("name", "units").alias("name"), F.max("units").alias("units"))
+            .agg(F.sum("units").alias("units"))
+            .join(job.shop.products.select("product_id", "name"), "product_id")
         )
         best = top_per_group(contenders, ["sales_day"], [F.desc("units"), "product_id"], count)
-        out.replace(table, best.select(*leaders.columns))
+        out.upsert(table, best, ["sales_day"])
 
-    job.run(units, rerank)
+    job.run([INCOMING_ORDER_ITEMS], rerank)
     return out.read(table)

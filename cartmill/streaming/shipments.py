@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartmill.functions.dates import day_of, instant, plus_days
+from cartmill.functions.dates import instant, plus_days
 from cartmill.functions.rules import stored_value
 from cartmill.functions.text import status_is
+from cartmill.operators.frames import materialize, temporary_tables
+from cartmill.operators.joins import join_parent, within_range_of
 from cartmill.operators.screening import is_sound, screen
 from cartmill.plans.loading.admission import quarantine
 from cartmill.schema import INCOMING_SHIPMENTS, ORDERS, SHIPMENTS
@@ -36,8 +38,8 @@ def stream_shipment_status(
     )
     job, feed = StreamJob(spark, table, source, out, every), INCOMING_SHIPMENTS
 
-    def track(entries: DataFrame) -> None:
-        tracked = out.read(table)
+    def track(batch: DataFrame) -> None:
+        tracked, entries = out.read(table), job.new_entries(batch)
         screened = screen(entries, feed, job.shop.parent_ids(feed))
         notices = screened.where(is_sound()).withColumns(
             {"notice_count": F.lit(1), "status": stored_value(feed["status"])}
@@ -59,12 +61,15 @@ def stream_shipment_status(
             lambda: quarantine(out, "rejected_shipment_notices", screened.where(~is_sound())),
         )
 
-    job.run(job.read_entries(feed), track)
+    job.run([feed], track)
     return out.read(table)
 
 
-def _period(column: str) -> Column:
-    return F.floor(F.unix_date(day_of(column)) / DAYS_TO_SHIP)
+def _on_time(orders: DataFrame, parcels: DataFrame) -> DataFrame:
+    """The ids of the orders that one of the parcels left for between their date and deadline."""
+    paired = join_parent(parcels, orders, "order_id", spread_by="shipment_id")
+    timely = paired.where(F.col("shipped_date").between(F.col("order_date"), F.col("deadline")))
+    return timely.select("order_id").distinct()
 
 
 def stream_unshipped_orders(
@@ -77,53 +82,39 @@ def stream_unshipped_orders(
 ) -> DataFrame:
     """Flag dated, uncancelled orders that no parcel left for within three days, up to ``as_of``.
 
-    Either side may arrive first, by any length of time. A join of the two streams would keep every
-    shipment in its state, and all those of one order in one task. Instead, time is cut into periods
-    of three days. An order's three days are the end of one period and the start of the next, so the
-    earliest and latest shipping per order and period decide. That is an ordinary aggregation.
-
-    The table ``unshipped_orders`` also holds orders whose deadline is still to come.
+    Either side may arrive first, by any length of time. New orders are held against the record of
+    all parcels so far, and new parcels against the orders that have none yet. Those whose deadline
+    is still to come wait in ``orders_not_yet_due``, until a run with a later ``as_of`` flags them.
     """
-    out, table = Store(spark, out_dir), "unshipped_orders"
-    out.declare(
-        table,
-        "order_id bigint, customer_id bigint, order_date timestamp_ntz, deadline timestamp_ntz",
-    )
-    job = StreamJob(spark, table, source, out, every)
-    both_periods = F.explode(F.array(_period("order_date"), _period("order_date") + 1))
-    orders = (
-        job.read(ORDERS)
-        .where(F.isnotnull("order_date") & ~status_is("cancelled").eqNullSafe(True))
-        .select("order_id", both_periods.alias("period"), "customer_id", "order_date")
-    )
-    shipments = (
-        job.read(SHIPMENTS)
-        .where(F.isnotnull("shipped_date"))
-        .select("order_id", _period("shipped_date").alias("period"), "shipped_date")
-    )
-    periods = (
-        orders.unionByName(shipments, allowMissingColumns=True)
-        .groupBy("order_id", "period")
-        .agg(
-            F.max("customer_id").alias("customer_id"),
-            F.max("order_date").alias("order_date"),
-            F.min("shipped_date").alias("earliest"),
-            F.max("shipped_date").alias("latest"),
-        )
-        .where(F.isnotnull("order_date"))
-        .withColumn("deadline", plus_days(F.col("order_date"), DAYS_TO_SHIP))
-    )
-
-    def flag(changed: DataFrame) -> None:
-        allowed = F.col("order_date"), F.col("deadline")
-        timely = F.col("earliest").between(*allowed) | F.col("latest").between(*allowed)
-        # Both periods change when the order arrives. News of only one can clear it but not flag it.
-        verdicts = (
-            changed.groupBy(*out.read(table).columns)
-            .agg((F.count_if(timely) > 0).alias("on_time"), F.count("*").alias("periods"))
-            .where(F.col("on_time") | (F.col("periods") == 2))
-        )
-        out.upsert(table, verdicts, ["order_id"], deleted=F.col("on_time"))
-
-    job.run(periods, flag)
-    return out.read(table).where(F.col("deadline") <= instant(as_of))
+    out, flagged, waiting = Store(spark, out_dir), "unshipped_orders", "orders_not_yet_due"
+    columns = "order_id bigint, customer_id bigint, order_date timestamp_ntz, deadline timestamp_ntz"
+    out.declare(flagged, columns)
+    out.declare(waiting, columns)
+    job, record = StreamJob(spark, flagged, source, out, every), f"{flagged}_parcels"
+    is_due = F.col("deadline") <= instant(as_of)
+
+    def file_away(orders: DataFrame) -> None:
+        out.append_any(flagged, orders.where(is_due))
+        out.append_any(waiting, orders.where(~is_due))
+
+    def flag(orders: DataFrame, shipments: DataFrame) -> None:
+        parcels = shipments.select("order_id", "shipment_id", "shipped_date").dropna()
+        parcels = out.append(record, parcels)
+        for name in (flagged, waiting):
+            out.delete(name, materialize(_on_time(out.read(name), parcels), "cleared"))
+        deadline = plus_days(F.col("order_date"), DAYS_TO_SHIP).alias("deadline")
+        orders = orders.where(F.isnotnull("order_date") & ~status_is("cancelled").eqNullSafe(True))
+        orders = orders.select("order_id", "customer_id", "order_date", deadline)
+        cleared = _on_time(orders, within_range_of(out.read(record), orders, "order_id"))
+        file_away(materialize(orders.join(cleared, "order_id", "left_anti"), "open"))
+
+    if out.progress.setdefault(f"{flagged}_as_of", str(as_of)) != str(as_of):
+        still_open = out.read(flagged).union(out.read(waiting))
+        out.drop(flagged)
+        out.drop(waiting)
+        with temporary_tables(spark):
+            file_away(still_open)
+        out.progress[f"{flagged}_as_of"] = str(as_of)
+        out.commit()
+    job.run([ORDERS, SHIPMENTS], flag)
+    return out.read(flagged)

@@ -82,9 +82,16 @@ def awkward_shop(seed: int = 1) -> dict[str, list[tuple]]:
         ends = pointer(customers, **kind), pointer(products, **kind)
         return *ends, rating, pick([None, *TEXTS]), moment()
 
-    def feed(count: int, payload: Callable[[], tuple]) -> list[tuple]:
+    def product() -> tuple:
+        corrected, name = pick([None, pointer(products)]), pick([None, *TEXTS])
+        return corrected, name, pick(CATEGORIES), pick(raw_prices), moment()
+
+    def maybe_ahead(known: list[int]) -> int | None:
+        return pick([pointer(known), max(known) + rng.randrange(45)])
+
+    def feed(count: int, payload: Callable[[], tuple], step: int = 2) -> list[tuple]:
         rows = []
-        for entry_id in range(1, 2 * count, 2):
+        for entry_id in range(1, step * count, step):
             arrival = datetime(2026, 1, 1) + timedelta(days=4) * rng.random()
             values = [None if rng.random() < 0.06 else value for value in payload()]
             copies = count // 2 if entry_id == 5 else pick([1, 1, 1, 2, 3])
@@ -108,20 +115,15 @@ def awkward_shop(seed: int = 1) -> dict[str, list[tuple]]:
         "reviews": [(i, *review()) for i in ids(200)],
         "shipments": [(i, *parcel(pointer(orders))) for i in ids(400)],
         "incoming_customers": feed(90, person),
-        "incoming_products": feed(
-            120,
-            lambda: (
-                pick([None, pointer(products)]),
-                pick([None, *TEXTS]),
-                pick(CATEGORIES),
-                pick(raw_prices),
-                moment(),
-            ),
-        ),
+        "incoming_products": feed(120, product),
         "incoming_orders": feed(80, lambda: (pointer(customers), moment(), pick(statuses))),
         "incoming_order_items": feed(
             400, lambda: (pointer(order_entries), pointer(products), pick([-1, 0, 1, 1, 2, 3, 9]))
         ),
         "incoming_reviews": feed(80, lambda: review(optional=True)),
         "incoming_shipments": feed(150, lambda: parcel(pointer(orders, optional=True))),
+        # Half of these entries have the number of one in the first batch, but other contents.
+        "later_products": feed(100, product, 3),
+        "later_orders": feed(70, lambda: (maybe_ahead(customers), moment(), pick(statuses)), 3),
+        "later_order_items": feed(300, lambda: (rng.randrange(60), maybe_ahead(products), 2), 3),
     }

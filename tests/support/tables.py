@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -13,7 +14,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from cartmill.schema import FEEDS, PRICE, STORE_TABLES, TIME, Table
 
-TABLES = {table.name.removeprefix("shop_"): table for table in STORE_TABLES + FEEDS}
+LATER_FEEDS = tuple(
+    replace(feed, name=f"later_{feed.short_name}")
+    for feed in FEEDS
+    if feed.short_name in ("products", "orders", "order_items")
+)
+TABLES = {table.name.removeprefix("shop_"): table for table in STORE_TABLES + FEEDS + LATER_FEEDS}
 
 _FROM_TEXT = {TIME: datetime.fromisoformat, PRICE: Decimal}
 
@@ -32,7 +38,7 @@ def write_table(file: Path, table: Table, rows: Iterable[Sequence]) -> None:
 
 
 def write_shop(folder: Path, **rows: Iterable[Sequence]) -> str:
-    """Write all twelve tables, such as ``orders`` and ``incoming_orders``; by default empty."""
+    """Write all tables, such as ``orders`` and ``incoming_orders``; by default empty."""
     assert rows.keys() <= TABLES.keys()
     for name, table in TABLES.items():
         write_table(folder / f"{table.name}.parquet", table, rows.get(name, []))

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from cartmill.errors import EmptyTable, IntegrityError, SchemaMismatch, StoreExists
 from cartmill.plans.inventory import table_counts
 from cartmill.plans.loading import append, daily, merge
+from cartmill.plans.loading.admission import Intake
 from cartmill.plans.loading.create import create_store
 from cartmill.schema import STORE_TABLES
 from cartmill.sources.shop import open_shop
@@ -222,11 +224,37 @@ class TestDailyLoad:
             daily.load_orders_daily(spark, batch, out)
         shop = open_shop(spark, out)
         assert shop.orders.count() == 4 + finished_days
-        assert shop.store.progress[daily.LAST_FINISHED_DAY] == f"2026-01-0{finished_days}"
+        assert max(shop.store.progress[daily.FINISHED_DAYS]) == f"2026-01-0{finished_days}"
 
         assert rows_of(daily.load_orders_daily(spark, batch, out)) == self.EXPECTED
         assert Store(spark, out).version == 3
 
+    def test_a_crash_while_writing_saves_the_days_before_it(self, spark, batch, out):
+        stage, decide, screened = Intake.stage, Intake.decide, []
+
+        def failing_stage(intake, decision):
+            if decision.tally.rejected:
+                raise RuntimeError("crash staged by the test")
+            return stage(intake, decision)
+
+        def watched_decide(intake, rows, **options):
+            screened.extend(values_of(rows, "entry_id"))
+            return decide(intake, rows, **options)
+
+        with patch.object(Intake, "stage", failing_stage), pytest.raises(RuntimeError):
+            daily.load_orders_daily(spark, batch, out)
+        assert Store(spark, out).version == 2
+        written = set(Path(out, "shop_orders").iterdir())
+        with patch.object(Intake, "decide", watched_decide):
+            assert rows_of(daily.load_orders_daily(spark, batch, out)) == self.EXPECTED
+        assert screened == [6] and set(Path(out, "shop_orders").iterdir()) == written
+
+    def test_an_entry_that_turns_up_after_its_day_is_loaded(self, spark, make_shop, batch, out):
+        daily.load_orders_daily(spark, batch, out)
+        late = make_shop(incoming_orders=[*BATCH["incoming_orders"], (9, DAY_1, 1)])
+        first_day = (date(2026, 1, 1), 2, 0, 104, 106)
+        assert rows_of(daily.load_orders_daily(spark, late, out)) == [first_day, *self.EXPECTED[1:]]
+
     @pytest.mark.parametrize("stop_at", [0.0, 0.8, 1.0])
     def test_the_drill_gives_the_same_wherever_it_stops(self, spark, awkward, stop_at):
         result = daily.resume_daily_load(spark, awkward, stop_at=stop_at)
@@ -259,3 +287,7 @@ class TestMerge:
         later = make_shop(incoming_customers=[(9, DAY_2, "Flo", "Ash", "flo@shop.example")])
         append.append_customers(spark, later, out)
         assert values_of(open_shop(spark, out).customers, "customer_id") == [1, 2, 3, 4, 5, 6]
+
+    def test_an_empty_feed_writes_no_table_data(self, spark, small, out):
+        merge.merge_order_status(spark, small, out)
+        assert not list(Path(out).rglob("*.parquet"))

@@ -1,6 +1,8 @@
+import shutil
 from datetime import datetime
 from decimal import Decimal
 from itertools import pairwise
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -8,7 +10,7 @@ import pytest
 
 from cartmill.plans.loading.append import append_order_items
 from cartmill.plans.loading.merge import merge_product_corrections
-from cartmill.plans.publishing import facts, layouts, refresh, reports
+from cartmill.plans.publishing import facts, layouts, prices, refresh, reports
 from cartmill.plans.reports import revenue, standard
 from cartmill.plans.reports.customers import customer_summary
 from cartmill.sources.shop import open_shop, working_copy
@@ -17,6 +19,7 @@ from tests.support.awkward import TEXTS
 from tests.support.failures import crash_at_commit
 from tests.support.plans import plan_of
 from tests.support.results import assert_matches_definition, rows_of, values_of
+from tests.support.tables import TABLES, write_table
 
 ARRIVAL = "2026-01-05"
 
@@ -110,6 +113,24 @@ class TestLayouts:
             assert values_of(found, "product_id") == [product_id]
             assert "PartitionFilters: [isnotnull(folder" in plan_of(found)
 
+    def test_a_refresh_writes_only_what_is_out_of_date(self, spark, awkward, out, tmp_path):
+        store_dir = str(tmp_path / "store")
+
+        def outcomes():
+            found = dict(rows_of(layouts.refresh_layouts(spark, store_dir, out)))
+            for layout in layouts.LAYOUTS:
+                copy = Store(spark, out).read(layout.name).select(*layout.table.columns)
+                assert rows_of(copy) == rows_of(open_shop(spark, store_dir).read(layout.table))
+            return [found[layout.name] for layout in layouts.LAYOUTS]
+
+        layouts.refresh_layouts(spark, awkward, out)
+        append_order_items(spark, awkward, store_dir)
+        assert outcomes() == ["extended", "extended", "extended", "current"]
+        merge_product_corrections(spark, awkward, store_dir)
+        assert outcomes() == ["current", "current", "current", "written"]
+        on_disk = set(Path(out).rglob("*"))
+        assert outcomes() == ["current"] * 4 and set(Path(out).rglob("*")) == on_disk
+
     def test_only_a_complete_copy_is_kept(self, spark, small, awkward, out):
         with crash_at_commit():
             layouts.layout_items_by_order(spark, awkward, out)
@@ -157,8 +178,39 @@ class TestRefresh:
         expected = standard.monthly_revenue(spark, out)
         assert rows_of(refreshed, *expected.columns) == rows_of(expected)
 
-    def test_untouched_months_are_not_written_again(self, spark, batches, out):
+    def test_untouched_months_keep_their_totals_and_their_files(self, spark, batches, out):
         refresh.refresh_monthly_revenue(spark, batches[0], out)
-        (changes,) = Store(spark, out).listing("revenue_by_month").upserts
-        written = spark.read.parquet(changes).select("month", "total_revenue")
-        assert rows_of(written) == [(datetime(2024, 1, 1), Decimal("51.50"))]
+        before = Store(spark, out).read("revenue_by_month")
+        assert values_of(before, "total_revenue") == [Decimal("50.00"), Decimal("51.50")]
+        refresh.refresh_monthly_revenue(spark, batches[1], out)
+        after = Store(spark, out).read("revenue_by_month")
+        assert rows_of(after) == [*rows_of(before), (datetime(2026, 1, 1), Decimal("20.00"))]
+        assert set(before.inputFiles()) < set(after.inputFiles())
+
+
+def test_a_file_added_to_an_export_is_no_part_of_the_store(spark, make_shop, out):
+    exports, table = make_shop(), TABLES["order_items"]
+    lines = Path(out, "exports", f"{table.name}.parquet")
+    shutil.copytree(exports, lines.parent, ignore=shutil.ignore_patterns(lines.name))
+    write_table(lines / "first.parquet", table, [(100, 10, 1)])
+    working_copy(spark, lines.parent, out).store.commit()
+    facts.order_line_facts(spark, out, out)
+    write_table(lines / "second.parquet", table, [(103, 10, 1)])
+    assert open_shop(spark, out).order_items.count() == 1
+    assert values_of(standard.monthly_revenue(spark, out), "total_revenue") == [20]
+
+
+def test_a_late_correction_revises_past_prices_and_a_rerun_nothing(spark, make_shop, out):
+    def correction(entry_id, day, price):
+        return entry_id, datetime(2026, 1, day), 10, None, None, price
+
+    first = [correction(1, 1, 20.0), correction(5, 8, 25.0), correction(7, 9, 25.0)]
+    later = [correction(3, 4, 21.0), correction(4, 20, 99.0), correction(5, 2, 77.0)]
+    shop = make_shop(incoming_products=first, later_products=later)
+    for _ in range(2):
+        assert rows_of(prices.product_price_history(spark, shop, out).where("product_id = 10")) == [
+            (10, 1, 20, None, datetime(2026, 1, 4)),
+            (10, 2, 21, datetime(2026, 1, 4), datetime(2026, 1, 8)),
+            (10, 3, 25, datetime(2026, 1, 8), None),
+        ]
+        assert Store(spark, out).version == 2

@@ -3,11 +3,11 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
 from cartmill.errors import CommitConflict
 from cartmill.functions.literals import small_table
-from cartmill.sources.store import MAX_PENDING_UPSERTS, Store
+from cartmill.sources.store import Store
+from tests.support.plans import plan_of
 from tests.support.results import rows_of, values_of
 
 
@@ -55,16 +55,28 @@ def test_the_newest_commit_is_found_whatever_their_number(spark, out):
         assert Store(spark, out).version == version
 
 
-def test_upserts_equal_a_dictionary_before_and_after_compaction(spark, out):
-    store, expected = Store(spark, out), {None: "start", 1: "start", 50: "start"}
+def test_upserts_and_deletions_equal_a_dictionary(spark, tmp_path):
+    store, expected = Store(spark, tmp_path / "a b%é"), {None: "start", 1: "start", 50: "start"}
     store.append("t", pairs(spark, *expected.items()))
-    for step in range(MAX_PENDING_UPSERTS + 1):
-        changes = {None: f"v{step}", step: f"v{step}", step - 2: "gone"}
-        store.upsert("t", pairs(spark, *changes.items()), ["k"], deleted=F.col("v") == "gone")
-        expected = {k: v for k, v in (expected | changes).items() if v != "gone"}
+    for step in range(5):
+        changes = {None: f"v{step}", step: f"v{step}"}
+        store.upsert("t", pairs(spark, *changes.items()), ["k"])
+        store.delete("t", pairs(spark, (step - 2, None)).select("k"))
+        expected = {k: v for k, v in (expected | changes).items() if k != step - 2}
         rows = rows_of(store.read("t"))
         assert (len(rows), dict(rows)) == (len(expected), expected)
-    assert len(store.listing("t").upserts) < MAX_PENDING_UPSERTS
+    assert "Join" not in plan_of(store.read("t"))
+
+
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, out):
+    store = Store(spark, out)
+    store.append("t", spark.range(0, 40, numPartitions=4).selectExpr("id AS k", "'old' AS v"))
+    before, on_disk = set(store.read("t").inputFiles()), set(Path(out).rglob("*"))
+    store.upsert("t", pairs(spark), ["k"])
+    assert set(Path(out).rglob("*")) == on_disk
+    store.upsert("t", pairs(spark, (7, "new")), ["k"])
+    assert len(before & set(store.read("t").inputFiles())) == 3
+    assert rows_of(store.read("t")) == [(k, "new" if k == 7 else "old") for k in range(40)]
 
 
 def test_rows_of_another_shape_are_refused(spark, out):

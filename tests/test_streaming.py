@@ -1,15 +1,17 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from cartmill.errors import CannotResume
-from cartmill.plans.loading.append import append_orders
-from cartmill.sources.shop import open_shop
+from cartmill.plans.loading.append import append_order_items, append_orders
+from cartmill.plans.loading.upkeep import compact_store
+from cartmill.sources.shop import open_shop, working_copy
 from cartmill.sources.store import Store
-from cartmill.streaming import orders, reviews, sales, shipments
+from cartmill.streaming import orders, reviews, runner, sales, shipments
 from tests.support.failures import crash_at_commit
 from tests.support.results import assert_matches_definition, rows_of, values_of
 from tests.support.tables import SMALL_SHOP, TABLES, write_table
@@ -109,7 +111,7 @@ def test_a_timely_shipment_clears_an_order_whenever_it_arrives(spark, tmp_path,
 
 def test_a_stream_does_not_go_on_with_another_table(spark, small, awkward, out):
     sales.stream_monthly_revenue(spark, small, out)
-    with pytest.raises(CannotResume, match="has replayed"):
+    with pytest.raises(CannotResume, match="has read"):
         sales.stream_monthly_revenue(spark, awkward, out)
 
 
@@ -121,27 +123,76 @@ def test_a_stream_does_not_start_over_without_its_checkpoint(spark, small, out):
         sales.stream_monthly_revenue(spark, small, out)
 
 
-def test_a_running_stream_picks_up_new_files(spark, tmp_path, out):
-    shop = LiveShop(tmp_path / "shop", "order_items")
-    job, table = sales.stream_monthly_revenue, "live_monthly_revenue"
+@contextmanager
+def running_revenue_stream(spark, source, out):
+    """Yields a function that waits until the live table counts so many lines."""
 
     def wait_for_lines(count):
-        give_up = time.monotonic() + 120
+        give_up, table = time.monotonic() + 120, "live_monthly_revenue"
         while time.monotonic() < give_up:
             store = Store(spark, out)
-            if table in store and values_of(store.read(table), "line_count") == count:
+            if table in store and sum(values_of(store.read(table), "line_count")) == count:
                 return
             time.sleep(0.2)
         pytest.fail(f"the table never showed {count} lines")
 
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(job, spark, shop.folder, out, every="1 second")
+        running = pool.submit(sales.stream_monthly_revenue, spark, source, out, every="1 second")
         try:
-            wait_for_lines([])
-            shop.add("order_items", (100, 10, 1), (100, 11, 1))
-            wait_for_lines([2])
+            yield wait_for_lines
             spark.streams.active[0].processAllAvailable()
         finally:
             for query in spark.streams.active:
                 query.stop()
-        assert values_of(running.result(), "line_count") == [2]
+        running.result()
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, out):
+    shop = LiveShop(tmp_path / "shop", "order_items")
+    with running_revenue_stream(spark, shop.folder, out) as wait_for_lines:
+        wait_for_lines(0)
+        shop.add("order_items", (100, 10, 1), (100, 11, 1))
+        wait_for_lines(2)
+
+
+def test_rows_committed_to_a_store_reach_its_streams_without_a_copy(spark, make_shop, tmp_path, out):
+    store_dir = str(tmp_path / "store")
+
+    def load(entry):
+        batch = {"incoming_orders": [(entry, NOON, 1)]}
+        batch["incoming_order_items"] = [(entry, NOON, entry, 10, 1)]
+        append_order_items(spark, make_shop(**batch), store_dir)
+
+    working_copy(spark, make_shop(), store_dir).store.commit()
+    with running_revenue_stream(spark, store_dir, out) as wait_for_lines:
+        wait_for_lines(5)
+        load(1)
+        wait_for_lines(6)
+    load(2)
+    compact_store(spark, store_dir)
+    restarted = sales.stream_monthly_revenue(spark, store_dir, out)
+    assert rows_of(restarted, "line_count", "total_revenue") == [(2, 40), (2, 48.5), (3, 50)]
+    assert Store(spark, out).table_names == ["live_monthly_revenue"]
+
+
+def test_a_folder_with_one_file_gives_several_batches(spark, tmp_path, out):
+    sales.stream_monthly_revenue(spark, LiveShop(tmp_path / "shop").folder, out)
+    states = (Store(spark, out, version).read("live_monthly_revenue") for version in (2, 3, 4))
+    assert [sum(values_of(state, "line_count")) for state in states] == [2, 4, 5]
+
+
+def test_batches_divide_the_bytes_evenly_and_leave_nothing_out():
+    whole, rest = runner.Part("t", "a", 0, 60), runner.Part("t", "b", 30, 60)
+    assert runner.cut_into_batches({whole: 10, rest: 20}) == [
+        [("t", "a", 0, 40)],
+        [("t", "a", 40, 60), ("t", "b", 30, 40)],
+        [("t", "b", 40, 60)],
+    ]
+
+
+def test_an_order_is_flagged_only_once_it_is_due(spark, make_shop, out):
+    shop = make_shop(orders=[(1, 1, NOON), (2, 1, NOON + timedelta(1))], shipments=[])
+    for days, flagged in ((3, [1]), (4, [1, 2])):
+        returned = shipments.stream_unshipped_orders(spark, shop, out, as_of=NOON + timedelta(days))
+        assert values_of(returned, "order_id") == flagged
+        assert rows_of(Store(spark, out).read("unshipped_orders")) == rows_of(returned)

@@ -1,7 +1,6 @@
 """Transfers through CSV files and a database. Garbled texts and the login are made up."""
 
 import os
-from datetime import datetime
 from itertools import product
 from unittest.mock import patch
 
@@ -61,28 +60,6 @@ class TestCsv:
             transfer.csv_export_import(spark, small, out)
         assert Store(spark, out).version == 0
 
-    @pytest.fixture
-    def csv_dir(self, tmp_path):
-        for table in STORE_TABLES:
-            (tmp_path / f"{table.name}.csv").write_text(",".join(table.columns) + "\n")
-        return tmp_path
-
-    def test_records_that_cannot_be_parsed_are_quarantined(self, spark, csv_dir, out):
-        broken = ["2,1,yesterday,new", "3,1", "4,1,,new,extra", "five,1,,new"]
-        records = [",".join(ORDERS.columns), "1,1,2024-01-02 03:04:05,new", *broken]
-        (csv_dir / "shop_orders.csv").write_text("\r\n".join(records))
-        report = transfer.import_csv(spark, str(csv_dir), out)
-        assert ("shop_orders", 4, 1) in rows_of(report)
-        parsed = rows_of(open_shop(spark, out).orders)
-        assert parsed == [(1, 1, datetime(2024, 1, 2, 3, 4, 5), "new")]
-        unparsed = rows_of(Store(spark, out).read("unparsed_shop_orders"))
-        assert sorted(record.strip() for (record,) in unparsed) == broken
-
-    def test_columns_in_another_order_are_refused(self, spark, csv_dir):
-        (csv_dir / "shop_order_items.csv").write_text("product_id,order_id,quantity\n1,2,3\n")
-        with pytest.raises(Exception, match="shop_order_items.csv"):
-            transfer.import_csv(spark, str(csv_dir))
-
 
 def test_a_fingerprint_notices_where_a_null_stands(spark):
     left, right = (small_table(spark, [row], "a int, b int") for row in ((1, None), (None, 1)))

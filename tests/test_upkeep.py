@@ -1,5 +1,13 @@
 """Maintenance of a store. The people and addresses here are made up."""
 
+import re
+from pathlib import Path
+from unittest.mock import patch
+
+import pyarrow.parquet as pq
+import pytest
+
+from cartmill.errors import StoreExists, TransferMismatch
 from cartmill.plans.loading import append, merge, upkeep
 from cartmill.plans.quality.keys import check_foreign_keys
 from cartmill.sources.shop import open_shop
@@ -25,25 +33,64 @@ def test_merged_accounts_hand_over_their_rows_and_retire_their_ids(spark, make_s
     assert values_of(open_shop(spark, out).customers, "customer_id") == [1, 4]
 
 
-def test_a_line_that_came_before_its_order_is_admitted_on_a_retry(spark, make_shop, out):
-    lines = [(1, ARRIVAL, 5, 10, 2), (2, ARRIVAL, 5, 11, 0)]
-    append.append_order_items(spark, make_shop(incoming_order_items=lines), out)
-    append.append_orders(spark, make_shop(incoming_orders=[(5, ARRIVAL, 1)]), out)
-    for _ in range(2):
-        remaining = upkeep.retry_rejected(spark, out)
-        assert rows_of(remaining, "entry_id", "reason") == [(2, "quantity is out of range")]
-        assert rows_of(open_shop(spark, out).order_items)[5:] == [(104, 10, 2)]
+def test_entries_for_a_merged_account_go_to_the_main_one(spark, supplied, out):
+    without_merge = append.append_orders(spark, supplied).count()
+    closed = upkeep.merge_duplicate_accounts(spark, supplied, out)
+    accepted = append.append_orders(spark, supplied, out)
+    assert accepted.count() == without_merge
+    assert accepted.join(closed, "customer_id").isEmpty()
 
 
-def test_compaction_changes_folders_but_no_row(spark, make_shop, out):
-    for entry_id in (1, 2):
-        append.append_reviews(spark, make_shop(incoming_reviews=[(entry_id, ARRIVAL, 1, 10)]), out)
+def test_compaction_changes_files_but_no_row(spark, make_shop, out):
+    batches = [make_shop(incoming_reviews=[(entry_id, ARRIVAL, 1, 10)]) for entry_id in (1, 2)]
+    for batch in batches:
+        append.append_reviews(spark, batch, out)
     merge.merge_order_status(spark, make_shop(incoming_shipments=[(1, ARRIVAL, 103)]), out)
     before = contents_of(spark, out)
-    rewritten = upkeep.compact_store(spark, out, max_folders=2)
-    assert rows_of(rewritten) == [("shop_orders", 2), ("shop_reviews", 3)]
-    assert contents_of(spark, out) == before
-    assert upkeep.compact_store(spark, out, max_folders=2).isEmpty()
+
+    def rewritten(**options):
+        report = upkeep.compact_store(spark, out, **options).where("files_after < files_before")
+        return rows_of(report, "table_name", "row_count", "files_after")
+
+    assert rewritten(target_bytes=100) == []
+    with patch.object(type(spark.range(0)), "coalesce", lambda rows, _: rows.limit(1)):
+        with pytest.raises(TransferMismatch):
+            rewritten()
+    assert Store(spark, out).version == 3
+    merged = [("accepted_incoming_reviews", 2, 1), ("shop_orders", 4, 1), ("shop_reviews", 7, 1)]
+    assert rewritten() == merged
+    assert rewritten() == []
+    append.append_reviews(spark, batches[0], out)
+    assert contents_of(spark, out) == before and Store(spark, out).version == 4
+
+
+def test_an_erased_customer_leaves_no_row_and_never_comes_back(spark, make_shop, out, tmp_path):
+    old, dee = str(tmp_path / "old"), "dee@shop.example"
+    sign_ups = [(1, ARRIVAL, "Dee", "Orr", dee), (2, ARRIVAL, None, "Orr", dee)]
+    purchase = {"incoming_orders": [(1, ARRIVAL, 4)], "incoming_order_items": [(1, ARRIVAL, 1, 10, 1)]}
+    batch = make_shop(incoming_customers=sign_ups, **purchase)
+    append.append_customers(spark, batch, old)
+    append.append_order_items(spark, batch, old)
+
+    emails = [dee, dee, "ann@shop.example", "BOB@shop.example"]
+    assert rows_of(upkeep.erase_customers(spark, old, out, emails=emails)) == [
+        ("shop_customers", 4, 2, 2),
+        ("shop_order_items", 6, 4, 2),
+        ("shop_orders", 5, 3, 2),
+        ("shop_products", 4, 0, 4),
+        ("shop_reviews", 5, 3, 2),
+        ("shop_shipments", 1, 1, 0),
+    ]
+    on_disk = [pq.read_table(file).to_pylist() for file in Path(out).rglob("*.parquet")]
+    assert not re.search("Orr|Lee", repr([on_disk, contents_of(spark, out)]))
+    assert check_foreign_keys(spark, out).isEmpty()
+    assert set(values_of(upkeep.erase_customers(spark, out, emails=emails), "rows_deleted")) == {0}
+    with pytest.raises(StoreExists):
+        upkeep.erase_customers(spark, old, old, emails=emails)
+
+    assert set(values_of(append.load_batch(spark, batch, out), "rows_added")) == {0}
+    new_order = append.append_orders(spark, make_shop(incoming_orders=[(2, ARRIVAL, 2)]), out)
+    assert values_of(new_order, "order_id") == [105]
 
 
 def test_a_trial_run_knows_what_its_store_has_seen_and_leaves_it_alone(spark, make_shop, out):
