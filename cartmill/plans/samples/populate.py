@@ -3,35 +3,63 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartmill.errors import EmptyTable
+from cartmill.functions.literals import no_rows, small_table
 from cartmill.functions.text import status_is
 from cartmill.operators.frames import temporary_tables
 from cartmill.operators.ordering import number_rows
-from cartmill.plans.inventory import load_report, orders_info, row_counts
+from cartmill.plans.inventory import load_report, row_counts
 from cartmill.plans.samples.rows import DEFAULT_AS_OF, DEFAULT_SEED, Pool, Sampler
 from cartmill.plans.samples.vocabulary import MAIL_DOMAINS
-from cartmill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, REVIEWS, SHIPMENTS, Table
+from cartmill.schema import (
+    CUSTOMERS,
+    FEED_OF,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    REVIEWS,
+    SHIPMENTS,
+    Table,
+)
 from cartmill.session import for_each, together
 from cartmill.sources.shop import Shop, Source, open_shop, working_copy
 from cartmill.sources.store import Store
 
 
+# A Python list or, for any length, a DataFrame with the id column.
+Ids = Sequence[int] | DataFrame | None
+
+
 class SampleLoad:
     """Sample rows on their way into a store. They are committed together when the block ends.
 
-    Each ``add_`` method returns the new rows. A count of ``None`` doubles the table.
+    Each ``add_`` method returns the new rows. A count of ``None`` doubles the table. ``chosen``
+    narrows the customers, products or orders that new rows are made for. Null and unknown ids in
+    it are ignored, but a list that names no stored row at all is refused.
     """
 
-    def __init__(self, shop: Shop, seed: int = DEFAULT_SEED, as_of: datetime = DEFAULT_AS_OF):
+    def __init__(
+        self,
+        shop: Shop,
+        seed: int = DEFAULT_SEED,
+        as_of: datetime = DEFAULT_AS_OF,
+        chosen: Mapping[Table, Ids] | None = None,
+    ):
         self.shop = shop
         self.sampler = Sampler(shop.spark, seed, as_of)
+        self._chosen = {table: ids for table, ids in (chosen or {}).items() if ids is not None}
         self._pools: dict[Table, Pool] = {}
         self._changed = False
+        for table in self._chosen:
+            if self._eligible(table).isEmpty():
+                raise EmptyTable(f"none of the listed ids is in {table.name}")
 
     def __enter__(self) -> SampleLoad:
         return self
@@ -51,47 +79,75 @@ class SampleLoad:
     def add_orders(self, count: int | None) -> tuple[DataFrame, DataFrame]:
         """Returns the orders and their lines."""
         ids = self._claim(ORDERS, count)
+        if not ids:
+            return self._nothing(ORDERS), self._nothing(ORDER_ITEMS)
         customers, products = self.pools()
-        orders = self._append(ORDERS, self.sampler.orders(ids, customers), ids)
-        return orders, self._append(ORDER_ITEMS, self.sampler.order_items(orders, products), ids)
+        lines = self.sampler.order_items(self.sampler.blank(ORDERS, ids)[0], products)
+        orders, lines = together(
+            self.shop.spark,
+            lambda: self._append(ORDERS, self.sampler.orders(ids, customers), ids),
+            lambda: self._append(ORDER_ITEMS, lines, ids),
+        )
+        return orders, lines
 
     def add_reviews(self, count: int | None) -> DataFrame:
         ids = self._claim(REVIEWS, count)
+        if not ids:
+            return self._nothing(REVIEWS)
         return self._append(REVIEWS, self.sampler.reviews(ids, *self.pools()), ids)
 
     def add_shipments(self, limit: int = 0, *, only_missing: bool = False) -> DataFrame:
         """Ship the shipped or delivered orders with the smallest ids. A limit of 0 means all."""
         _require_count(SHIPMENTS, limit)
-        self.shop.require_rows(ORDERS)
-        orders = orders_info(self.shop.spark, self.shop).where(status_is("shipped", "delivered"))
+        spark = self.shop.spark
+        first, _ = together(
+            spark, lambda: self.shop.next_id(SHIPMENTS), lambda: self.shop.require_rows(ORDERS)
+        )
+        orders = self._eligible(ORDERS).drop("customer_id").where(status_is("shipped", "delivered"))
         if only_missing:
             covered = self.shop.shipments.select("order_id").distinct()
             orders = orders.join(covered, "order_id", "left_anti")
-        first = self.shop.next_id(SHIPMENTS)
-        numbered = number_rows(orders, ["order_id"], "shipment_id", first=first)
-        ids = self._claim(SHIPMENTS, min(numbered.size, limit or numbered.size))
-        # A filter on the new id, unlike limit(), does not gather the chosen rows in one task.
-        parcels = self.sampler.shipments(numbered.rows.where(F.col("shipment_id") < ids.stop))
-        self._append(SHIPMENTS, parcels, ids)
-        return parcels
+        with temporary_tables(spark):
+            numbered = number_rows(orders, ["order_id"], "shipment_id", first=first)
+            ids = self._claim(SHIPMENTS, min(numbered.size, limit or numbered.size))
+            # A filter on the new id, unlike limit(), does not gather the chosen rows in one task.
+            parcels = self.sampler.shipments(numbered.rows.where(F.col("shipment_id") < ids.stop))
+            return self._append(SHIPMENTS, parcels, ids, parcels.columns)
 
     def pools(self) -> tuple[Pool, Pool]:
         """The customers and the products, old and new, that new rows are drawn for."""
         missing = [table for table in (CUSTOMERS, PRODUCTS) if table not in self._pools]
-        self._pools |= for_each(self.shop.spark, lambda table: Pool.of(self.shop, table), missing)
+        self._pools |= for_each(self.shop.spark, lambda t: Pool.of(self._eligible(t), t), missing)
         return self._pools[CUSTOMERS], self._pools[PRODUCTS]
 
+    def _eligible(self, table: Table) -> DataFrame:
+        rows, ids, key = self.shop.read(table), self._chosen.get(table), table.id_column
+        if ids is None:
+            return rows
+        if not isinstance(ids, DataFrame):
+            ids = small_table(self.shop.spark, [(value,) for value in ids], f"{key} bigint")
+        return rows.join(ids.select(key).distinct(), key, "left_semi")
+
+    def _nothing(self, table: Table) -> DataFrame:
+        self.shop.require_rows(CUSTOMERS, PRODUCTS)
+        return no_rows(self.shop.spark, table.schema)
+
     def _claim(self, table: Table, count: int | None) -> range:
         _require_count(table, count)
         return self.shop.claim_ids(table, self.shop.read(table).count() if count is None else count)
 
-    def _append(self, table: Table, rows: DataFrame, ids: range) -> DataFrame:
-        rows = rows.select(*table.columns)
+    def _append(
+        self, table: Table, rows: DataFrame, ids: range, columns: Sequence[str] = ()
+    ) -> DataFrame:
+        """Returns the rows as written. ``columns`` may name more than the table has."""
+        rows = rows.select(*(columns or table.columns))
         if not ids:
-            return rows.limit(0)
+            return no_rows(self.shop.spark, rows.schema)
         self._changed = True
         self._pools.pop(table, None)
-        return self.shop.store.append(table.name, rows)
+        folder = self.shop.store.stage(table.name, rows)
+        self.shop.store.attach(table.name, table.schema, folder)
+        return self.shop.spark.read.schema(rows.schema).parquet(folder)
 
     def _free_mailbox(self) -> int:
         """A number above those in all stored addresses at the sample domains."""
@@ -106,11 +162,19 @@ def _require_count(table: Table, count: int | None) -> None:
         raise ValueError(f"cannot add {count} rows to {table.name}")
 
 
-def _baskets(lines: DataFrame) -> DataFrame:
-    """Sample lines, of which an order has at most four, as one row per order."""
-    basket = F.sort_array(F.collect_list(F.struct("product_id", "quantity")))
-    return lines.groupBy("order_id").agg(
-        basket["product_id"].alias("product_ids"), basket["quantity"].alias("quantities")
+def _baskets(lines: DataFrame, orders: DataFrame | None = None) -> DataFrame:
+    """Sample lines, of which an order has at most four, as one row per order.
+
+    The orders' own columns ride along in the same aggregation, which spares a join.
+    """
+    details = [] if orders is None else orders.drop("order_id").columns
+    rows = lines if orders is None else lines.unionByName(orders, allowMissingColumns=True)
+    line = F.when(F.isnotnull("product_id"), F.struct("product_id", "quantity"))
+    basket = F.sort_array(F.collect_list(line))
+    return rows.groupBy("order_id").agg(
+        *(F.max(name).alias(name) for name in details),
+        basket["product_id"].alias("product_ids"),
+        basket["quantity"].alias("quantities"),
     )
 
 
@@ -148,6 +212,8 @@ def synth_orders(
     store_dir: str | None = None,
     *,
     count: int | None = None,
+    customer_ids: Ids = None,
+    product_ids: Ids = None,
     seed: int = DEFAULT_SEED,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
@@ -156,9 +222,10 @@ def synth_orders(
     Returns each new order with its ``product_ids``, ascending, and their ``quantities``.
     """
     shop = working_copy(spark, source, store_dir)
-    with temporary_tables(spark), SampleLoad(shop, seed, as_of) as load:
+    chosen = {CUSTOMERS: customer_ids, PRODUCTS: product_ids}
+    with temporary_tables(spark), SampleLoad(shop, seed, as_of, chosen) as load:
         orders, lines = load.add_orders(count)
-    return orders.join(_baskets(lines), "order_id")
+    return _baskets(lines, orders)
 
 
 def synth_reviews(
@@ -167,12 +234,15 @@ def synth_reviews(
     store_dir: str | None = None,
     *,
     count: int | None = None,
+    customer_ids: Ids = None,
+    product_ids: Ids = None,
     seed: int = DEFAULT_SEED,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Append made-up reviews for stored customers and products, by default doubling them."""
     shop = working_copy(spark, source, store_dir)
-    with temporary_tables(spark), SampleLoad(shop, seed, as_of) as load:
+    chosen = {CUSTOMERS: customer_ids, PRODUCTS: product_ids}
+    with temporary_tables(spark), SampleLoad(shop, seed, as_of, chosen) as load:
         return load.add_reviews(count)
 
 
@@ -185,7 +255,7 @@ def expand_order_items(
     """
     shop, out = open_shop(spark, source), Store(spark, out_dir)
     with temporary_tables(spark):
-        drawn = Sampler(spark, seed).order_items(shop.orders, Pool.of(shop, PRODUCTS))
+        drawn = Sampler(spark, seed).order_items(shop.orders, Pool.of(shop.products, PRODUCTS))
         lines = out.replace("sample_order_items", drawn)
     out.commit()
     line_count = F.size("product_ids").alias("line_count")
@@ -193,13 +263,20 @@ def expand_order_items(
 
 
 def derive_shipments(
-    spark: SparkSession, source: Source, store_dir: str | None = None, *, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: Source,
+    store_dir: str | None = None,
+    *,
+    order_ids: Ids = None,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Append a shipment for every shipped or delivered order, whether or not it has one.
 
     A parcel leaves one to three days after the order and arrives one to seven days later.
+    ``order_ids`` narrows the job to those orders.
     """
-    with SampleLoad(working_copy(spark, source, store_dir), seed) as load:
+    shop = working_copy(spark, source, store_dir)
+    with SampleLoad(shop, seed, chosen={ORDERS: order_ids}) as load:
         return load.add_shipments()
 
 
@@ -272,3 +349,48 @@ def populate_store(
     report = load_report(shop, rows_before=before, rows_requested={**requested, ORDER_ITEMS: None})
     added = (F.col("rows_after") - F.col("rows_before")).alias("rows_added")
     return report.select("table_name", "rows_before", "rows_requested", added, "rows_after")
+
+
+def populate_for_ids(
+    spark: SparkSession,
+    source: Source,
+    store_dir: str | None = None,
+    *,
+    customer_ids: Ids = None,
+    product_ids: Ids = None,
+    order_ids: Ids = None,
+    orders: int | None = None,
+    reviews: int | None = None,
+    seed: int = DEFAULT_SEED,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Add sample orders and reviews for chosen customers and products, and ship chosen orders.
+
+    A list that is left out is taken from the batch: the customers of its orders, the products of
+    its lines, and the orders of its shipment notices. A count that is left out doubles the table.
+    All is committed at once. Returns each new order, review and shipment with what it points to.
+    """
+    feeds = open_shop(spark, source)
+    lists = [(CUSTOMERS, customer_ids, ORDERS), (PRODUCTS, product_ids, ORDER_ITEMS)]
+    chosen = {
+        table: feeds.read_checked(FEED_OF[child]) if ids is None else ids
+        for table, ids, child in [*lists, (ORDERS, order_ids, SHIPMENTS)]
+    }
+    shop = working_copy(spark, feeds, store_dir)
+    with temporary_tables(spark), SampleLoad(shop, seed, as_of, chosen) as load:
+        # Shipments come first, or a listed id that is not stored could match a new order.
+        parcels, _ = together(spark, load.add_shipments, load.pools)
+        (new_orders, lines), new_reviews = together(
+            spark, lambda: load.add_orders(orders), lambda: load.add_reviews(reviews)
+        )
+
+    def report(table: Table, rows: DataFrame, *links: Column | str | None) -> DataFrame:
+        values = (F.lit(None) if link is None else link for link in links)
+        return rows.select(F.lit(table.name), table.id_column, *values)
+
+    return (
+        report(ORDERS, _baskets(lines, new_orders), None, "customer_id", "product_ids")
+        .union(report(REVIEWS, new_reviews, None, "customer_id", F.array("product_id")))
+        .union(report(SHIPMENTS, parcels, "order_id", None, None))
+        .toDF("table_name", "new_id", "order_id", "customer_id", "product_ids")
+    )

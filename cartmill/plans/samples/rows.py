@@ -17,7 +17,6 @@ from cartmill.functions.text import status_is
 from cartmill.operators.ordering import number_rows
 from cartmill.plans.samples import vocabulary as words
 from cartmill.schema import PRICE, Table
-from cartmill.sources.shop import Shop
 
 DEFAULT_SEED = 0
 DEFAULT_AS_OF = datetime(2026, 1, 1)
@@ -47,8 +46,8 @@ class Pool:
     size: int
 
     @classmethod
-    def of(cls, shop: Shop, table: Table) -> Pool:
-        pool = cls(*number_rows(shop.ids(table), [table.id_column], "slot", first=0))
+    def of(cls, rows: DataFrame, table: Table) -> Pool:
+        pool = cls(*number_rows(rows.select(table.id_column), [table.id_column], "slot", first=0))
         if not pool.size:
             raise EmptyTable(f"{table.name} has no rows; load or make some first")
         return pool
@@ -66,14 +65,14 @@ class Sampler:
     seed: int = DEFAULT_SEED
     as_of: datetime = DEFAULT_AS_OF
 
-    def _blank(self, table: Table, ids: range) -> tuple[DataFrame, Draws]:
+    def blank(self, table: Table, ids: range) -> tuple[DataFrame, Draws]:
         tasks = max(self.spark.sparkContext.defaultParallelism, len(ids) // ROWS_PER_TASK)
         rows = self.spark.range(ids.start, ids.stop, numPartitions=tasks).toDF(table.id_column)
         return rows, Draws(self.seed, table.id_column)
 
     def customers(self, ids: range, first_mailbox: int = 1) -> DataFrame:
         """Customers whose addresses are made unique by numbers from ``first_mailbox`` on."""
-        rows, draws = self._blank(schema.CUSTOMERS, ids)
+        rows, draws = self.blank(schema.CUSTOMERS, ids)
         mailbox = (F.col("customer_id") - ids.start + first_mailbox).cast("string")
         person = F.lower(F.concat_ws(".", "first_name", "last_name"))
         domain = draws.one_of("domain", words.MAIL_DOMAINS)
@@ -86,7 +85,7 @@ class Sampler:
 
     def products(self, ids: range) -> DataFrame:
         """Products whose price, in whole cents, lies in the range of their category."""
-        rows, draws = self._blank(schema.PRODUCTS, ids)
+        rows, draws = self.blank(schema.PRODUCTS, ids)
         ranges = [
             {"category": category, "low": low * 100, "high": high * 100}
             for category, (low, high) in words.PRICE_RANGES.items()
@@ -110,7 +109,7 @@ class Sampler:
         )
 
     def orders(self, ids: range, customers: Pool) -> DataFrame:
-        rows, draws = self._blank(schema.ORDERS, ids)
+        rows, draws = self.blank(schema.ORDERS, ids)
         return customers.draw(rows, draws.below("customer", customers.size)).withColumns(
             {
                 "order_date": draws.moment("order_date", self.as_of, ACTIVITY_DAYS),
@@ -130,7 +129,7 @@ class Sampler:
         return products.draw(drawn, F.col("slot")).select(*schema.ORDER_ITEMS.columns)
 
     def reviews(self, ids: range, customers: Pool, products: Pool) -> DataFrame:
-        rows, draws = self._blank(schema.REVIEWS, ids)
+        rows, draws = self.blank(schema.REVIEWS, ids)
         rows = customers.draw(rows, draws.below("customer", customers.size))
         rows = products.draw(rows, draws.below("product", products.size))
         first_word, *other_words = (

@@ -11,6 +11,7 @@ from cartmill.plans.loading.create import create_store
 from cartmill.plans.samples import populate, vocabulary
 from cartmill.plans.samples.subset import sample_store
 from cartmill.schema import STORE_TABLES
+from cartmill.session import shared_folder
 from cartmill.sources.shop import open_shop
 from cartmill.sources.store import Store
 from tests.support.results import AS_IF_HUGE, duck, rows_of, settings, values_of
@@ -18,6 +19,20 @@ from tests.support.results import AS_IF_HUGE, duck, rows_of, settings, values_of
 AS_OF = datetime(2026, 1, 1)
 COUNTS = {"customers": 40, "products": 9, "orders": 120, "reviews": 30, "shipments": 15}
 
+# The values that sample rows are promised to have.
+ORDER_STATUSES = "pending processing shipped delivered cancelled returned".split()
+CARRIERS = "UPS FedEx USPS DHL".split()
+ADJECTIVES = "great terrible excellent poor decent fantastic awful amazing".split()
+PRICE_RANGES = {
+    "Electronics": (50, 2000),
+    "Home": (10, 500),
+    "Clothing": (5, 150),
+    "Books": (5, 50),
+    "Toys": (5, 100),
+    "Sports": (10, 300),
+    "Beauty": (5, 100),
+}
+
 
 def assert_even(values, choices):
     """Every choice and nothing else occurs, each within five standard deviations of its share."""
@@ -56,9 +71,9 @@ def test_products(spark, small):
     )
     assert ids == tuple(range(14, 200_014))
     assert all(re.fullmatch(r"\w+ \w+ [A-Z][a-z]+", name) for name in set(names))
-    assert_even(categories, vocabulary.PRICE_RANGES)
+    assert_even(categories, PRICE_RANGES)
     assert_even_over_days(created, 730)
-    for category, (low, high) in vocabulary.PRICE_RANGES.items():
+    for category, (low, high) in PRICE_RANGES.items():
         own = [price for kind, price in zip(categories, prices, strict=True) if kind == category]
         assert low <= min(own) and max(own) <= high
         assert_even((min(9, (price - low) * 10 // (high - low)) for price in own), range(10))
@@ -78,7 +93,7 @@ def test_orders_are_drawn_evenly_from_ids_with_gaps(spark, make_shop, out):
     assert ids == tuple(range(104, 8104))
     assert_even(
         zip(customers, statuses, strict=True),
-        [(c, s) for c in customer_ids for s in vocabulary.ORDER_STATUSES],
+        [(c, s) for c in customer_ids for s in ORDER_STATUSES],
     )
     assert_even_over_days(dates, 365)
     assert_even(map(len, baskets), range(1, 5))
@@ -112,7 +127,7 @@ def test_reviews(spark, small):
     verdicts = [re.fullmatch(shape, comment)[1] for comment in comments]
     assert_even(
         zip(ratings, verdicts, strict=True),
-        [(rating, word) for rating in range(1, 6) for word in vocabulary.ADJECTIVES],
+        [(rating, word) for rating in range(1, 6) for word in ADJECTIVES],
     )
     assert_even_over_days(dates, 365)
 
@@ -137,7 +152,7 @@ class TestShipments:
                 (timedelta(handling), timedelta(transit), carrier)
                 for handling in range(1, 4)
                 for transit in range(1, 8)
-                for carrier in vocabulary.CARRIERS
+                for carrier in CARRIERS
             ],
         )
 
@@ -249,3 +264,37 @@ def test_a_sampled_store_holds_all_that_belongs_to_its_customers(spark, supplied
         for rows in (*owned, "reviews")
     )
     assert counts == full.execute(f"SELECT *, {tallies} FROM chosen ORDER BY 1").fetchall()
+
+
+class TestChosenIds:
+    LISTS = {"customer_ids": [3, 1, 3, 77], "product_ids": [12, 11], "order_ids": [104, 103, 102]}
+
+    def test_only_listed_stored_rows_get_new_ones_in_any_order_of_the_lists(self, spark, small):
+        added = populate.populate_for_ids(spark, small, orders=40, reviews=40, **self.LISTS)
+        assert set(values_of(added, "customer_id")) == {1, 3, None}
+        assert set(values_of(added.selectExpr("explode(product_ids) AS id"), "id")) == {11, 12}
+        assert rows_of(added.dropna(subset="order_id")) == [("shop_shipments", 8, 102, None, None)]
+        reverse = {name: ids[::-1] for name, ids in self.LISTS.items()}
+        again = populate.populate_for_ids(spark, small, orders=40, reviews=40, **reverse)
+        assert len(rows_of(added)) == 81 and rows_of(again) == rows_of(added)
+
+    def test_the_single_jobs_take_lists_too(self, spark, small):
+        ids = {"customer_ids": spark.range(2, 3).toDF("customer_id"), "product_ids": [13]}
+        orders = populate.synth_orders(spark, small, count=3, **ids)
+        assert rows_of(orders, "customer_id", "product_ids") == [(2, [13])] * 3
+        reviews = populate.synth_reviews(spark, small, count=3, **ids)
+        assert rows_of(reviews, "customer_id", "product_id") == [(2, 13)] * 3
+        parcels = populate.derive_shipments(spark, small, order_ids=[100, 101])
+        assert values_of(parcels, "order_id") == [100]
+
+    def test_a_list_without_a_stored_row_is_refused(self, spark, small, out):
+        with pytest.raises(EmptyTable, match="shop_orders"):
+            populate.populate_for_ids(spark, small, out, **self.LISTS | {"order_ids": [104]})
+        assert Store(spark, out).version == 0
+
+
+def test_shipment_jobs_leave_no_scratch_table(spark, small, out):
+    scratch = Path(shared_folder(spark))
+    before = set(scratch.glob("*"))
+    assert populate.derive_shipments(spark, small, out).count() == 2
+    assert set(scratch.glob("*")) == before
