@@ -13,11 +13,11 @@ from cartmill.schema import ORDERS, REVIEWS, SHIPMENTS, Table
 from cartmill.session import for_each
 from cartmill.sources.shop import Source, open_shop
 
-# Rows that agree in these columns, none of them null, record the same event.
+# Rows that agree in these columns, the first being the date, record the same event.
 SAME_EVENT = {
-    ORDERS: ["customer_id", "order_date"],
-    REVIEWS: ["customer_id", "product_id", "review_date"],
-    SHIPMENTS: ["order_id", "shipped_date", "shipping_method"],
+    ORDERS: ["order_date", "customer_id"],
+    REVIEWS: ["review_date", "customer_id", "product_id"],
+    SHIPMENTS: ["shipped_date", "order_id", "shipping_method"],
 }
 
 
@@ -28,19 +28,25 @@ def check_double_entries(
 
     The reports count every id, so these inflate them. Each ``row_id`` that repeats an event comes
     with ``first_id``, the smallest id of that event, and the event's number of ``copies``.
+
+    Null agrees with null. Undated reviews and parcels must agree in every column but the id.
+    Undated orders are left out, as a customer and a status say too little.
     """
     shop = open_shop(spark, source)
 
     def doubles(table: Table) -> DataFrame:
-        event = SAME_EVENT[table]
-        rows = shop.read(table).select(F.col(table.id_column).alias("row_id"), *event).dropna()
+        undated = F.isnull(SAME_EVENT[table][0])
+        details = F.when(undated, F.struct(*(field.name for field in table.payload)))
+        event = F.struct(*SAME_EVENT[table], details.alias("details")).alias("event")
+        rows = shop.read(table).where(~undated | F.lit(table != ORDERS))
+        rows = rows.select(F.col(table.id_column).alias("row_id"), event)
         repeated = (
-            rows.groupBy(*event)
+            rows.groupBy("event")
             .agg(F.min("row_id").alias("first_id"), F.count("*").alias("copies"))
             .where(F.col("copies") > 1)
         )
         return (
-            join_parent(rows, materialize(repeated, "events"), event, spread_by="row_id")
+            join_parent(rows, materialize(repeated, "events"), "event", spread_by="row_id")
             .where(F.col("row_id") != F.col("first_id"))
             .select(F.lit(table.name).alias("table_name"), "row_id", "first_id", "copies")
         )

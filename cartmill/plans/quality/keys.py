@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartmill import schema
+from cartmill.functions.literals import array_literal
 from cartmill.operators.frames import union_all
-from cartmill.schema import FEEDS, STORE_TABLES, Field, Table
+from cartmill.schema import FEEDS, STORE_TABLES, Table
 from cartmill.sources.shop import Shop, Source, distinct_entries, open_shop
 
 
@@ -72,24 +73,35 @@ def check_unique_email(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Values of the required foreign keys that point to no row, in the store and the feeds."""
-    shop = open_shop(spark, source)
-
-    def dangling(table: Table, field: Field) -> DataFrame:
-        ids = _rows(shop, field.parent).select(field.parent.id_column).toDF(field.name)
-        return (
-            _rows(shop, table)
-            .dropna(subset=field.name)
-            .groupBy(field.name)
-            .count()
-            .join(ids, field.name, "left_anti")
-            .select(F.lit(table.name), F.lit(field.name), field.name, "count")
-            .toDF("table_name", "column_name", "missing_id", "row_count")
-        )
-
-    return union_all(
-        dangling(table, field)
-        for table in STORE_TABLES + FEEDS
-        for field in table.foreign_keys
-        if field.required
+    """Values of the required foreign keys that point to no row, in the store and the feeds.
+
+    Every table is read once, for its own ids and all its references. One aggregation then finds the
+    values that are referred to but that no row has, without any join.
+    """
+    shop, tables = open_shop(spark, source), STORE_TABLES + FEEDS
+    references = [(t, field) for t in tables for field in t.foreign_keys if field.required]
+    parents = list(dict.fromkeys(field.parent for _, field in references))
+
+    def mentions(table: Table) -> DataFrame:
+        found = [
+            (parents.index(field.parent), field.name, number)
+            for number, (child, field) in enumerate(references)
+            if child == table
+        ]
+        found += [(parents.index(table), table.id_column, -1)] if table in parents else []
+        stacked = ", ".join(str(part) for mention in found for part in mention)
+        return _rows(shop, table).selectExpr(f"stack({len(found)}, {stacked}) AS (parent, id, role)")
+
+    counts = F.array(*(F.count_if(F.col("role") == number) for number in range(len(references))))
+    names = array_literal([[t.name, field.name] for t, field in references], "array<string>")
+    return (
+        union_all(map(mentions, dict.fromkeys([*parents, *(table for table, _ in references)])))
+        .where(F.col("id").isNotNull())
+        .groupBy("parent", "id")
+        .agg(F.min("role").alias("lowest"), counts.alias("counts"))
+        .where(F.col("lowest") >= 0)
+        .select("id", F.posexplode("counts").alias("role", "rows"))
+        .where(F.col("rows") > 0)
+        .select(names[F.col("role")][0], names[F.col("role")][1], "id", "rows")
+        .toDF("table_name", "column_name", "missing_id", "row_count")
     )

@@ -1,13 +1,18 @@
-WITH events (table_name, row_id, owner_id, product_id, happened_at, carrier) AS (
-    SELECT 'shop_orders', order_id, customer_id, 0, order_date, '' FROM shop_orders
+WITH events (table_name, row_id, happened_at, subject, details) AS (
+    SELECT 'shop_orders', order_id, order_date, [customer_id::TEXT], [] FROM shop_orders
+    WHERE order_date IS NOT NULL
     UNION ALL
-    SELECT 'shop_reviews', review_id, customer_id, product_id, review_date, '' FROM shop_reviews
+    SELECT 'shop_reviews', review_id, review_date, [customer_id::TEXT, product_id::TEXT],
+           [rating::TEXT, comment]
+    FROM shop_reviews
     UNION ALL
-    SELECT 'shop_shipments', shipment_id, order_id, 0, shipped_date, shipping_method
+    SELECT 'shop_shipments', shipment_id, shipped_date, [order_id::TEXT, shipping_method],
+           [delivery_date::TEXT, status]
     FROM shop_shipments
 )
 SELECT table_name, row_id, min(row_id) OVER twins AS first_id, count(*) OVER twins AS copies
 FROM events
-WHERE happened_at IS NOT NULL AND carrier IS NOT NULL
-WINDOW twins AS (PARTITION BY table_name, owner_id, product_id, happened_at, carrier)
+WINDOW twins AS (
+    PARTITION BY table_name, happened_at, subject, CASE WHEN happened_at IS NULL THEN details END
+)
 QUALIFY row_id <> first_id

@@ -20,7 +20,7 @@ def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
 
     Product corrections may leave out any field and are not counted.
     """
-    shop = open_shop(spark, source)
+    shop = open_shop(spark, source).require_feeds()
 
     def null_counts(feed: Table) -> DataFrame:
         required = [field.name for field in feed.payload if field.required]
@@ -40,7 +40,7 @@ def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
 
 def check_value_ranges(spark: SparkSession, source: Source) -> DataFrame:
     """Entries whose quantity is not positive or whose rating is outside 1 to 5."""
-    shop = open_shop(spark, source)
+    shop = open_shop(spark, source).require_feeds()
     return union_all(
         shop.read_if_sent(feed)
         .where(out_of_range(field))
@@ -58,7 +58,7 @@ def check_value_ranges(spark: SparkSession, source: Source) -> DataFrame:
 
 def check_varchar_lengths(spark: SparkSession, source: Source) -> DataFrame:
     """Incoming texts with more Unicode code points than their store column allows."""
-    shop = open_shop(spark, source)
+    shop = open_shop(spark, source).require_feeds()
 
     def lengths(feed: Table) -> DataFrame:
         measured = [
@@ -84,7 +84,7 @@ def check_decimal_fit(spark: SparkSession, source: Source) -> DataFrame:
     problem = F.when(overflows(price), "overflow").when(
         stored_price(price).cast("double") != price, "rounded"
     )
-    prices = open_shop(spark, source).read_if_sent(INCOMING_PRODUCTS)
+    prices = open_shop(spark, source).require_feeds().read_if_sent(INCOMING_PRODUCTS)
     checked = prices.select(
         "entry_id", "price", problem.alias("problem"), stored_price(price).alias("stored_price")
     )
@@ -97,7 +97,7 @@ def fill_defaults(spark: SparkSession, source: Source) -> DataFrame:
     A missing time becomes the time of arrival. A missing status becomes ``pending`` for an order
     and ``in_transit`` for a shipment.
     """
-    shop = open_shop(spark, source)
+    shop = open_shop(spark, source).require_feeds()
 
     def filled(feed: Table) -> DataFrame:
         fields = [field for field in feed.fields if field.has_default]

@@ -1,9 +1,16 @@
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import AnalysisException
+
+from cartmill.catalog import jobs
+from cartmill.errors import EmptyTable
 from cartmill.plans.quality.profile import profile_columns
 from cartmill.plans.quality.values import check_decimal_fit, check_not_null, check_varchar_lengths
-from cartmill.schema import ORDERS
+from cartmill.schema import INCOMING_ORDERS, ORDERS
+from cartmill.sources.shop import open_shop
 from tests.support.results import rows_of
+from tests.support.tables import write_table
 
 ARRIVAL = "2026-01-05"
 
@@ -31,10 +38,22 @@ def test_lengths_count_code_points(spark, make_shop):
 
 
 def test_feeds_that_were_not_sent_count_as_empty_with_a_warning(spark, tmp_path, caplog):
+    write_table(tmp_path / "incoming_orders.parquet", INCOMING_ORDERS, [])
     assert rows_of(check_not_null(spark, tmp_path), "entry_count", "null_count") == [(0, 0)] * 12
     assert "incoming_reviews.parquet" in caplog.text
 
 
+@pytest.mark.parametrize("name", [name for name in jobs() if name.startswith(("check_", "fill_"))])
+def test_an_audit_of_a_mistyped_folder_fails(spark, out, name):
+    with pytest.raises((EmptyTable, AnalysisException)):
+        jobs()[name](spark, out)
+
+
+def test_an_audit_of_a_store_with_a_mistyped_batch_fails(spark, small, out):
+    with pytest.raises(EmptyTable, match="no incoming feed"):
+        jobs()["check_foreign_keys"](spark, open_shop(spark, small, batch_dir=out))
+
+
 def test_the_profile_shows_nulls_padding_and_ranges(spark, make_shop):
     shop = make_shop(orders=[(9, 1, "2024-01-02", " new"), (10, -1, None, ""), (11, 1)])
     assert rows_of(profile_columns(spark, shop, tables=[ORDERS]).drop("table_name")) == [
