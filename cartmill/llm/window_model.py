@@ -133,25 +133,26 @@ class WindowModel(NamedTuple):
             channel.vectors[0] = 0
 
 
-def _texts_with(rows: Features, size: int, sample: Tokens, groups: np.ndarray) -> np.ndarray:
-    """For each fold, label and feature, the number of texts that hold the feature."""
-    counts = np.zeros(2 * FOLDS * size, np.float32)
+def _sightings(rows: Features, size: int, sample: Tokens, groups: np.ndarray) -> np.ndarray:
+    """For each fold, label and feature, how often it is seen. A word counts once per text."""
+    counts, words = np.zeros(2 * FOLDS * size, np.float32), len(sample.distinct)
     for part in slices(sample.offsets, 1 << 18):
         bounds = sample.offsets[part.start : part.stop + 1]
-        held, offsets = _of_words(rows, sample.codes[bounds[0] : bounds[-1]])
-        pairs = np.sort(row_of_each(np.diff(offsets[bounds - bounds[0]])) * size + held)
-        text, row = np.divmod(pairs[run_starts(pairs)], size)
-        np.add.at(counts, groups[part][text] * size + row, np.float32(1))
+        pairs = np.sort(row_of_each(np.diff(bounds)) * words + sample.codes[bounds[0] : bounds[-1]])
+        text, word = np.divmod(pairs[run_starts(pairs)], words)
+        held, offsets = _of_words(rows, word)
+        group = np.repeat(groups[part][text], np.diff(offsets))
+        np.add.at(counts, group * size + held, np.float32(1))
     return counts.reshape(FOLDS, 2, size)
 
 
 def _evidence(counts: np.ndarray) -> np.ndarray:
-    """How far the lower Wilson bound of each feature's share of positive texts exceeds the usual."""
+    """How far the lower Wilson bound of each feature's positive share exceeds the usual share."""
     negative, positive = counts
-    texts = negative + positive
-    usual = positive.sum() / (texts.sum() + 1)
-    bound = (positive + 2 - 2 * np.sqrt(positive * negative / np.maximum(texts, 1) + 1)) / (texts + 4)
-    evidence = 4 * np.maximum(bound - usual, 0) / (1 - usual)
+    seen = negative + positive
+    usual = positive.sum() / (seen.sum() + 1)
+    margin = 2 * np.sqrt(positive * negative / np.maximum(seen, 1) + 1)
+    evidence = 4 * np.maximum((positive + 2 - margin) / (seen + 4) - usual, 0) / (1 - usual)
     evidence[0] = 0
     return evidence
 
@@ -173,7 +174,7 @@ def fit_windows(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> W
         known = distinct.filter(np.bincount(codes, np.repeat(uses, np.diff(offsets))) >= LEAST_COUNT)
         channel = Channel(known, np.zeros((len(known) + 1, VECTOR), np.float32), np.zeros(0))
         features.append(channel.rows_of((keys, offsets)))
-        counts = _texts_with(features[-1], len(known) + 1, sample, 2 * folds + labels)
+        counts = _sightings(features[-1], len(known) + 1, sample, 2 * folds + labels)
         everywhere = counts.sum(axis=0)
         channels.append(channel._replace(evidence=_evidence(everywhere)))
         without_fold.append([channel._replace(evidence=_evidence(everywhere - c)) for c in counts])
