@@ -47,6 +47,9 @@ NETWORK_RATE, VECTOR_RATE = 0.03, 0.5
 # In training, this share of the words is shown as unknown, so that their characters must tell.
 WORD_DROPOUT = 0.15
 
+# Noise on the inputs keeps the boundary clear of the negatives, of which a long text holds many.
+NOISE = 0.4
+
 # For some words, the features of one channel and the offsets that divide them among the words.
 Features = tuple[np.ndarray, np.ndarray]
 
@@ -171,7 +174,8 @@ def fit_windows(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> W
     channels, features, without_fold = [], [], []
     for keys, offsets in _features(sample.distinct):
         distinct, codes, _ = Tokens.of(pa.array(keys), offsets)
-        known = distinct.filter(np.bincount(codes, np.repeat(uses, np.diff(offsets))) >= LEAST_COUNT)
+        occurrences = np.bincount(codes, np.repeat(uses, np.diff(offsets)))
+        known = distinct.filter(occurrences >= LEAST_COUNT)
         channel = Channel(known, np.zeros((len(known) + 1, VECTOR), np.float32), np.zeros(0))
         features.append(channel.rows_of((keys, offsets)))
         counts = _sightings(features[-1], len(known) + 1, sample, 2 * folds + labels)
@@ -191,10 +195,12 @@ def fit_windows(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> W
         word_rows, _ = present[0]
         word_rows[rng.random(len(words)) < WORD_DROPOUT] = 0
         inputs = model._inputs(present)
+        inputs[:-1, :-1] += NOISE * rng.standard_normal(inputs[:-1, :-1].shape, np.float32)
         windows, bounds = _windows(codes, offsets)
         ranked = np.lexsort((-model._logits(inputs, windows), row_of_each(np.diff(bounds))))
         highest = windows[ranked[bounds[:-1]]].T
-        by_weights, by_inputs = network.gradients(inputs[highest], labels[chosen].astype(np.float32))
+        targets = labels[chosen].astype(np.float32)
+        by_weights, by_inputs = network.gradients(inputs[highest], targets)
         remaining = 1 - step / steps
         move(by_weights, NETWORK_RATE * remaining)
         model._learn_vectors(present, highest, VECTOR_RATE * remaining * by_inputs)
