@@ -7,6 +7,7 @@ them. Blocks of queries search every shard, and the best of each are merged.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from cartmill.operators.frames import materialize
 from cartmill.operators.ordering import top_per_group
 from cartmill.session import shuffle_partitions
 
+BEAM = 128
 HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -80,7 +82,14 @@ def build_index(
     )
 
 
-def _search_shard(shard: pa.Table, queries: pa.Table, count: int, width: int) -> pa.Table:
+def _scan(points: np.ndarray, _: np.ndarray, targets: np.ndarray, width: int) -> np.ndarray:
+    """What :func:`beam_search` would find if it met every point."""
+    return np.argsort(-targets @ points.T)[:, :width]
+
+
+def _search_shard(
+    shard: pa.Table, queries: pa.Table, count: int, width: int, find: Callable[..., np.ndarray]
+) -> pa.Table:
     if not len(shard) or not len(queries):
         return HITS.empty_table()
     shard = shard.sort_by("point")
@@ -93,11 +102,11 @@ def _search_shard(shard: pa.Table, queries: pa.Table, count: int, width: int) ->
     hits = []
     for batch in queries.to_batches(BATCH):
         asked = matrix_of(batch["embedding"])
-        found = beam_search(points, graph, directions(asked).astype(np.float32), width)
+        found = find(points, graph, directions(asked).astype(np.float32), width)
         scores = np.column_stack([cosines(asked, vectors[column]) for column in found.T])
         copies = np.where(found == NONE, 0, id_counts[found]).ravel()
         place = row_of_each(copies)
-        query, score = place // width, scores.ravel()[place]
+        query, score = place // found.shape[1], scores.ravel()[place]
         vec_id = ids[ranges(id_offsets[found.ravel()], copies)]
         query_id = batch["vec_id"].to_numpy()[query]
         order = np.lexsort((vec_id, -score, query))
@@ -112,8 +121,9 @@ def search_index(
     queries: DataFrame,
     count: int,
     *,
-    width: int = 128,
+    width: int = BEAM,
     block_size: int = 65_536,
+    exhaustive: bool = False,
 ) -> DataFrame:
     """The ``count`` nearest vectors that beam searches find for each query, but for its own id.
 
@@ -124,6 +134,7 @@ def search_index(
         index: from :func:`build_index`. It is read twice, so it should have been written.
         width: the beam. A wider one misses fewer neighbours and takes longer.
         block_size: about how many queries one task holds.
+        exhaustive: compare with every vector instead of following the links.
 
     Returns:
         ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
@@ -140,7 +151,8 @@ def search_index(
     )
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, count, max(width, count + 1))
+        find = _scan if exhaustive else beam_search
+        return _search_shard(shard, block, count, max(width, count + 1), find)
 
     left, right = (side.repartition(partitions, *task).groupBy(*task) for side in (shards, asked))
     hits = left.cogroup(right).applyInArrow(search, "query_id long, vec_id long, score double")
@@ -148,6 +160,15 @@ def search_index(
     return nearest.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
+def recall(index: DataFrame, queries: DataFrame, count: int, *, width: int = BEAM) -> float:
+    """The share of the true nearest neighbours that a beam of this width finds."""
+    found = search_index(index, queries, count, width=width).select("query_id", "vec_id", "rank")
+    true = search_index(index, queries, count, exhaustive=True).select("query_id", "vec_id")
+    hit = F.isnotnull("rank").cast("int")
+    share = true.join(found, true.columns, "left").agg(F.avg(hit)).first()[0]
+    return 1.0 if share is None else share
+
+
 def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, count: int) -> DataFrame:
     """:func:`search_index` on an index that is built for this search alone.
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from cartmill.llm.embedding_dedup import Hashing, embedding_duplicates
-from cartmill.llm.neighbours import build_index, nearest_neighbours, search_index
+from cartmill.llm.neighbours import build_index, nearest_neighbours, recall, search_index
 from cartmill.llm.pruned_graph import NONE, robust_prune
 from cartmill.operators.frames import materialize
 from tests.llm.support import components, embeddings
@@ -34,14 +34,18 @@ def test_recall_against_brute_force_with_a_dense_cluster_and_copies(spark):
     index = materialize(build_index(table, shard_size=3000), "index")
     assert sorted(i for (ids,) in index.select("vec_ids").collect() for i in ids) == [*range(6000)]
 
-    found = rows_of(search_index(index, table.where("vec_id % 20 < 2"), 5))
+    queries = table.where("vec_id % 20 < 2")
+    found = rows_of(search_index(index, queries, 5))
     exact = all_cosines(vectors)
     fifth = np.partition(exact, -5)[:, -5]
     assert [row[:2] for row in found] == [
         (query, rank) for query in range(6000) if query % 20 < 2 for rank in range(1, 6)
     ]
     assert all(abs(score - exact[query, other]) < 1e-12 for query, _, other, score in found)
-    assert np.mean([score >= fifth[query] - 1e-12 for query, _, _, score in found]) >= 0.97
+    share = np.mean([score >= fifth[query] - 1e-12 for query, _, _, score in found])
+    assert share >= 0.97
+    assert recall(index, queries, 5) == pytest.approx(share, abs=0.005)
+    assert recall(index, queries, 5, width=6) < share
     assert [other for query, _, other, _ in found if query == 121] == [1, 61, 181, 241, 301]
 
 
