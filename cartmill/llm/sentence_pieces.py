@@ -12,6 +12,7 @@ text exactly if every two neighbours are the encoding of theirs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -39,6 +40,7 @@ from cartmill.llm.texts import cut_at, in_slices, texts_of
 
 SLICE_BYTES = 4 << 20
 REMEMBERED_PAIRS = 1 << 21
+FEW_EDGES = 32
 
 
 class Edges(NamedTuple):
@@ -107,6 +109,39 @@ class Codec:
             remembered[missed] = verdicts[which]
         return remembered & 1 == 1
 
+    def _relax(self, edges: Edges, counts: np.ndarray, is_border: np.ndarray) -> np.ndarray:
+        """For each end, the piece and the start of the edge that wins there.
+
+        ``counts`` says how many edges end at each place of their stretches. Once those are few,
+        as in one very long word, it is quicker to take them one by one.
+        """
+        merges, scores = self._model.merges, self._model.scores
+        winners, totals = np.zeros((2, len(is_border)), np.int32), np.full(len(is_border), -np.inf)
+        last, back = winners
+        bounds = offsets_of(counts[: np.flatnonzero(counts >= FEW_EDGES).max(initial=-1) + 1])
+        for low, high in pairwise(bounds):
+            start, end, piece = (column[low:high] for column in edges)
+            if merges:
+                wins = is_border[start]
+                wins[~wins] = self._stay_apart(last[start[~wins]], piece[~wins])
+            else:
+                total = np.where(is_border[start], 0, totals[start]) + scores[piece]
+                np.maximum.at(totals, end, total)
+                wins = np.flatnonzero(total == totals[end])
+                wins = wins[np.argsort(-start[wins])]
+            last[end[wins]], back[end[wins]] = piece[wins], start[wins]
+
+        apart = cache(lambda *pair: self._stay_apart(*np.array(pair)[:, None])[0])
+        for start, end, piece in zip(*(column[bounds[-1] :].data for column in edges), strict=True):
+            if merges:
+                wins = is_border[start] or apart(last[start], piece)
+            else:
+                total = scores[piece] + (0 if is_border[start] else totals[start])
+                wins, totals[end] = (total, back[end]) > (totals[end], start), max(total, totals[end])
+            if wins:
+                last[end], back[end] = piece, start
+        return winners
+
     def _segment(self, words: pa.Array) -> pa.Array:
         data, offsets = bytes_of(words)
         edges = self._edges(data, offsets)
@@ -118,19 +153,7 @@ class Codec:
         places = ranges(0, np.diff(borders))
         place = places.astype(np.min_scalar_type(places.max(initial=0)))[edges.end - 1]
         order = np.argsort(place, kind="stable")
-
-        (last, back), totals = np.zeros((2, len(reach)), np.int32), np.full(len(reach), -np.inf)
-        for low, high in pairwise(offsets_of(np.bincount(place))):
-            start, end, piece = (column[order[low:high]] for column in edges)
-            if self._model.merges:
-                wins = is_border[start]
-                wins[~wins] = self._stay_apart(last[start[~wins]], piece[~wins])
-            else:
-                total = np.where(is_border[start], 0, totals[start]) + self._model.scores[piece]
-                np.maximum.at(totals, end, total)
-                wins = np.flatnonzero(total == totals[end])
-                wins = wins[np.argsort(-start[wins])]
-            last[end[wins]], back[end[wins]] = piece[wins], start[wins]
+        last, back = self._relax(Edges(*(c[order] for c in edges)), np.bincount(place), is_border)
 
         on_path, ends = np.zeros(len(reach), bool), borders[1:]
         while len(ends):

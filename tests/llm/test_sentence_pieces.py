@@ -66,7 +66,7 @@ def test_a_unigram_model_gets_the_best_of_all_segmentations(unigram):
         return max((scores[text[:cut]] + best(text[cut:]) for cut in cuts), default=0)
 
     rng = random.Random(16)
-    texts = [prose(rng, 8) for _ in range(200)]
+    texts = [*(prose(rng, 8) for _ in range(200)), "ab" * 50]
     for text, ids in zip(texts, encode(codec, texts), strict=True):
         assert library.decode(ids) == text
         assert sum(map(library.get_score, ids)) == best(library.normalize(text))
@@ -81,7 +81,7 @@ def test_any_ids_between_start_and_end_marks_decode_as_in_the_library(bpe, inner
 
 
 def test_documents_make_the_round_trip(spark, model, bpe):
-    texts = [*ODD_TEXTS, prose(random.Random(17), 100_000), "=" * 3000]
+    texts = [*ODD_TEXTS, prose(random.Random(17), 100_000), "=" * 200_000]
     rows = [*enumerate(texts), (3, "x"), (None, "lost")]
     encoded = encode_documents(documents(spark, rows), model).withColumn("text", decoded(model))
     expected = [(n, bpe[1].encode(text or ""), True, text or "") for n, text in rows[:-1]]
