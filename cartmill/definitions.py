@@ -28,8 +28,8 @@ SHARED_RELATIONS = (
 
 def plain_sql(job: Callable) -> str | None:
     """The job's definition as one statement, or None if SQL cannot state its result."""
-    file = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    if not file.is_file():
+    package = job.__module__.rpartition(".")[0]
+    if not package or not (file := files(package) / "sql" / f"{job.__name__}.sql").is_file():
         return None
     query = file.read_text(encoding="utf-8")
     needed: list[str] = []

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
-from functools import partial
+from functools import cache, partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -78,15 +78,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+@cache
+def _own_folder() -> tempfile.TemporaryDirectory:
+    """What stands in for the shared folder on one machine. It is removed when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="cartmill-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This library's part of the folder that all executors reach and that outlives each of them."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         if not is_one_machine(spark):
             raise MissingSetting(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cartmill-"))
-        folder = context.getCheckpointDir()
+        folder = f"file:{_own_folder().name}"
     return f"{folder.rstrip('/')}/cartmill"
 
 
