@@ -154,7 +154,8 @@ class Twins(NamedTuple):
         sets = products.groupBy("baskets", "digest").agg(
             F.min("product_id").alias("product_id"), F.count("*").alias("twins")
         )
-        sets, members = materialize(sets, "twins"), products.withColumnRenamed("product_id", "member")
+        sets = materialize(sets, "twins")
+        members = products.withColumnRenamed("product_id", "member")
         members = join_parent(members, sets, ["baskets", "digest"], spread_by="member")
         kept = join_parent(lines, sets.select("product_id"), "product_id", spread_by="order_id")
         return cls(

@@ -56,7 +56,7 @@ def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def name_components(steps: Sequence[DataFrame]) -> DataFrame:
-    """Each ``node`` with its ``component`` and that one's ``size``, from the steps of a contraction.
+    """Each ``node`` with its ``component`` and that one's ``size``, from a contraction's steps.
 
     A step maps each ``node`` to a ``leader``, and the leaders are the nodes of the next step.
     """

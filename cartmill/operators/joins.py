@@ -65,7 +65,7 @@ class HotKeys:
         keys = rows.select(*(F.xxhash64(*columns) for columns in choices))
         wanted = len(choices) * partitions * SAMPLE_BYTES
         share = min(max(MIN_SAMPLE_SHARE, wanted / max(estimated_bytes(keys), 1)), 1.0)
-        sample = keys.sample(share, seed=0).select(F.posexplode(F.array("*")).alias("choice", "key"))
+        sample = keys.sample(share, seed=0).select(F.posexplode(F.array("*"))).toDF("choice", "key")
         with cached(sample.groupBy("choice", "key").count()) as counts:
             per_partition = (counts.agg(F.sum("count")).first()[0] or 0) / len(choices) / partitions
             # Each choice can have only twice as many of these as there are partitions.

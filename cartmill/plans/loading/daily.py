@@ -15,7 +15,7 @@ from cartmill.schema import ID, INCOMING_ORDERS, ORDERS, TIME
 from cartmill.session import in_order
 from cartmill.sources.shop import Source, open_shop, working_copy
 
-# The key, in the store's progress, of the committed days, each with a digest of its rows in the feed.
+# The key, in the store's progress, of the committed days, each with a digest of its feed rows.
 FINISHED_DAYS = "finished_order_days"
 
 DAYS_AT_ONCE = 6
@@ -42,12 +42,14 @@ def _load_days(intake: Intake, batch: DataFrame, share: float = 1.0) -> None:
 
         def write(load_day: date) -> tuple:
             start, arrival = F.lit(load_day).cast(TIME), F.col("received_at")
-            own = (side.where((arrival >= start) & (arrival < plus_days(start, 1))) for side in sides)
+            that_day = (arrival >= start) & (arrival < plus_days(start, 1))
+            own = (side.where(that_day) for side in sides)
             tally = Tally(*(count.get(load_day, 0) for count in counts))
             return tally, *intake.stage(Decision(tally, *own))
 
         days = sorted(counts[0] | counts[1])
-        with in_order(store.spark, [partial(write, each) for each in days], DAYS_AT_ONCE) as written:
+        writes = [partial(write, each) for each in days]
+        with in_order(store.spark, writes, DAYS_AT_ONCE) as written:
             for load_day, staged in zip(days[: int(len(days) * share)], written, strict=False):
                 intake.attach(*staged)
                 finished[str(load_day)] = digests[load_day]

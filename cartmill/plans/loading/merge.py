@@ -1,9 +1,9 @@
 """Updating stored rows from the feeds.
 
 Each merge first reduces its feed to one row per key, so a key with very many entries costs no more
-than any other. Only the files that hold changed rows are rewritten. The store remembers which entries
-have been applied, so one that is sent again, or comes late, never undoes a newer one. Every job
-returns the whole table as merged, with what happened to each row.
+than any other. Only the files that hold changed rows are rewritten. The store remembers which
+entries have been applied, so one that is sent again, or comes late, never undoes a newer one. Every
+job returns the whole table as merged, with what happened to each row.
 """
 
 from __future__ import annotations
@@ -121,8 +121,8 @@ def latest_corrections(screened: DataFrame) -> DataFrame:
 def apply_corrections(shop: Shop, batch: DataFrame) -> DataFrame:
     """The work of :func:`merge_product_corrections`, uncommitted. Returns the changed rows."""
     store, feed, rows = shop.store, PRODUCT_CORRECTIONS, corrections_in(batch)
-    records = [ACCEPTED_CORRECTIONS, REJECTED_CORRECTIONS, accepted_table(feed), rejected_table(feed)]
-    new = not_on_record(store, records, rows)
+    loaded = [accepted_table(feed), rejected_table(feed)]
+    new = not_on_record(store, [ACCEPTED_CORRECTIONS, REJECTED_CORRECTIONS, *loaded], rows)
     new = materialize(screen(new, feed, shop.parent_ids(feed), keys_like=rows), "corrections")
     together(
         shop.spark,

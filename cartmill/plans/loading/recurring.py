@@ -40,8 +40,11 @@ def _log_name(table: Table) -> str:
 def _numbered_batches(shop: Shop, feeds: Shop, names: Sequence[str]) -> Iterator[tuple[int, Shop]]:
     known = shop.store.progress.setdefault("batches", [])
     for batch in feeds.batches(names):
-        sent = filter(batch.has, FEEDS)
-        entries = union_all(batch.read(f).select(F.lit(f.name).alias("feed"), "entry_id") for f in sent)
+        entries = union_all(
+            batch.read(feed).select(F.lit(feed.name).alias("feed"), "entry_id")
+            for feed in FEEDS
+            if batch.has(feed)
+        )
         digest = "/".join(map(str, fingerprint(entries)))
         known += [] if digest in known else [digest]
         yield known.index(digest) + 1, batch
@@ -108,12 +111,12 @@ def retry_rejected(
 
     def fates(table: Table) -> DataFrame:
         store.declare(_log_name(table), "entry_id bigint, batch int")
-        stored = Intake(shop, table).accepted.select("entry_id", F.col(table.key[0]).alias("store_id"))
-        admitted = F.isnotnull("store_id").alias("admitted")
+        store_id = table.key[0]
         return (
             store.read(_log_name(table))
-            .join(stored, "entry_id", "left")
-            .select(F.lit(table.name).alias("table_name"), "entry_id", "batch", admitted, "store_id")
+            .join(Intake(shop, table).accepted, "entry_id", "left")
+            .select(F.lit(table.name), "entry_id", "batch", F.isnotnull(store_id), store_id)
+            .toDF("table_name", "entry_id", "batch", "admitted", "store_id")
         )
 
     return union_all(map(fates, STORE_TABLES))

@@ -50,7 +50,8 @@ def _add_products(shop: Shop, out: Store) -> None:
     if HISTORY in out:
         new = new.join(out.read(HISTORY).where(F.col("version") == 1), "product_id", "left_anti")
     new, never = materialize(new, "products"), F.lit(None).cast(TIME)
-    out.append_any(EVENTS, new.withColumns({"valid_from": never, "entry_id": F.lit(None).cast("long")}))
+    no_entry = F.lit(None).cast("long")
+    out.append_any(EVENTS, new.withColumns({"valid_from": never, "entry_id": no_entry}))
     periods = new.select("product_id", F.lit(1).alias("version"), "price")
     out.append_any(HISTORY, periods.withColumns({"valid_from": never, "valid_to": never}))
 
@@ -79,7 +80,7 @@ def product_price_history(
     *,
     batches: Sequence[str] = BATCH_NAMES,
 ) -> DataFrame:
-    """Keep every product's prices, each with the period in which it held, up to date batch by batch.
+    """Keep every product's prices, each with the period in which it held, batch by batch.
 
     At any time, the price is that of the correction with the largest ``entry_id`` received so far.
     A late one may therefore revise the past, and only the products that a batch touches are worked

@@ -83,6 +83,7 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     parents = list(dict.fromkeys(field.parent for _, field in references))
 
     def mentions(table: Table) -> DataFrame:
+        """Ids with their ``role``: the number of a reference, or -1 for a row's own id."""
         found = [
             (parents.index(field.parent), field.name, number)
             for number, (child, field) in enumerate(references)
@@ -90,7 +91,8 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
         ]
         found += [(parents.index(table), table.id_column, -1)] if table in parents else []
         stacked = ", ".join(str(part) for mention in found for part in mention)
-        return _rows(shop, table).selectExpr(f"stack({len(found)}, {stacked}) AS (parent, id, role)")
+        rows = _rows(shop, table).selectExpr(f"stack({len(found)}, {stacked})")
+        return rows.toDF("parent", "id", "role")
 
     counts = F.array(*(F.count_if(F.col("role") == number) for number in range(len(references))))
     names = array_literal([[t.name, field.name] for t, field in references], "array<string>")

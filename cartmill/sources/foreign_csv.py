@@ -42,7 +42,8 @@ def _fields(record: Column) -> Column:
         inside = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
         return F.when(raw.startswith('"'), inside).when(raw != "", raw)
 
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),")), value)
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.transform(fields, value)
 
 
 def _once(value: Column) -> Column:
@@ -70,7 +71,8 @@ def parse_files(spark: SparkSession, table: Table, folder: str, files: Sequence[
     split = (
         spark.read.format("binaryFile")
         .load(list(files))
-        .select(F.substr("path", F.lit(len(folder) + 2)).alias("file"), _once(records).alias("records"))
+        .select(F.substr("path", F.lit(len(folder) + 2)), _once(records))
+        .toDF("file", "records")
         .withColumn("names", _once(names))
         .select("file", "names", F.posexplode("records").alias("record_no", "text"))
         .where(F.col("record_no") > 0)

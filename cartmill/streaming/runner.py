@@ -168,5 +168,5 @@ class StreamJob:
                 alike[part.first, part.beyond - 1].append(part.file)
         share = F.col("_metadata.row_index") * _STRIDE % SHARES
         reader = self.spark.read.schema(table.schema)
-        pieces = (reader.parquet(*files).where(share.between(*span)) for span, files in alike.items())
+        pieces = (reader.parquet(*alike[span]).where(share.between(*span)) for span in alike)
         return union_all([no_rows(self.spark, table.schema), *pieces])

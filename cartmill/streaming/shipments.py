@@ -87,7 +87,7 @@ def stream_unshipped_orders(
     is still to come wait in ``orders_not_yet_due``, until a run with a later ``as_of`` flags them.
     """
     out, flagged, waiting = Store(spark, out_dir), "unshipped_orders", "orders_not_yet_due"
-    columns = "order_id bigint, customer_id bigint, order_date timestamp_ntz, deadline timestamp_ntz"
+    columns = "order_id long, customer_id long, order_date timestamp_ntz, deadline timestamp_ntz"
     out.declare(flagged, columns)
     out.declare(waiting, columns)
     job, record = StreamJob(spark, flagged, source, out, every), f"{flagged}_parcels"

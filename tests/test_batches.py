@@ -21,14 +21,15 @@ ARRIVAL = "2026-01-05"
 
 @pytest.fixture(scope="module")
 def thirds(supplied, tmp_path_factory):
-    """The supplied feeds cut by arrival. Orders come in reverse, and the first third comes twice."""
+    """The supplied feeds cut by arrival. Orders come in reverse, and the first third twice."""
     folders = [tmp_path_factory.mktemp("batch") for _ in range(3)]
     for name in ("customers", "products", "orders", "order_items"):
         feed = pq.read_table(f"{supplied}/incoming_{name}.parquet").sort_by("received_at")
         size = len(feed) // 3 + 1
         parts = [feed.slice(size * third, size) for third in range(3)]
         first, second, last = reversed(parts) if name == "orders" else parts
-        for folder, part in zip(folders, [first, second, pa.concat_tables([last, first])], strict=True):
+        sent = [first, second, pa.concat_tables([last, first])]
+        for folder, part in zip(folders, sent, strict=True):
             pq.write_table(part, folder / f"incoming_{name}.parquet")
     return [str(folder) for folder in folders]
 

@@ -155,7 +155,7 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path, out):
         wait_for_lines(2)
 
 
-def test_rows_committed_to_a_store_reach_its_streams_without_a_copy(spark, make_shop, tmp_path, out):
+def test_commits_to_a_store_reach_its_streams_without_a_copy(spark, make_shop, tmp_path, out):
     store_dir = str(tmp_path / "store")
 
     def load(entry):

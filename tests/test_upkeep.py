@@ -67,8 +67,11 @@ def test_compaction_changes_files_but_no_row(spark, make_shop, out):
 def test_an_erased_customer_leaves_no_row_and_never_comes_back(spark, make_shop, out, tmp_path):
     old, dee = str(tmp_path / "old"), "dee@shop.example"
     sign_ups = [(1, ARRIVAL, "Dee", "Orr", dee), (2, ARRIVAL, None, "Orr", dee)]
-    purchase = {"incoming_orders": [(1, ARRIVAL, 4)], "incoming_order_items": [(1, ARRIVAL, 1, 10, 1)]}
-    batch = make_shop(incoming_customers=sign_ups, **purchase)
+    batch = make_shop(
+        incoming_customers=sign_ups,
+        incoming_orders=[(1, ARRIVAL, 4)],
+        incoming_order_items=[(1, ARRIVAL, 1, 10, 1)],
+    )
     append.append_customers(spark, batch, old)
     append.append_order_items(spark, batch, old)
 
