@@ -29,7 +29,7 @@ from cartmill.llm.pii_candidates import (
 )
 from cartmill.llm.pii_examples import Example, planted_examples
 from cartmill.llm.recurrent import sigmoid
-from cartmill.llm.texts import texts_of
+from cartmill.llm.texts import lowest_lots, texts_of
 
 CANDIDATES_AT_ONCE = 1 << 14
 
@@ -119,8 +119,9 @@ def train_detector(
         longest_sampled: the bytes that such a document may have.
     """
     short = docs.where(F.octet_length("text") <= longest_sampled)
-    sample = short.orderBy(F.xxhash64("doc_id"), "text").select(_valid("text")).take(sample_texts)
-    return fit_detector(planted_examples([text for (text,) in sample], examples, seed))
+    lot = F.xxhash64("doc_id").alias("lot")
+    sample = lowest_lots(short.select(lot, _valid("text")), sample_texts)
+    return fit_detector(planted_examples([text for _, text in sorted(sample)], examples, seed))
 
 
 def _valid(text: Column | str) -> Column:
@@ -166,5 +167,5 @@ def redacted(detector: Detector, text: Column | str = "text") -> Column:
 
 
 def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
-    """For every row, repeated or not, its ``doc_id`` and its :func:`personal_spans` as ``spans``."""
+    """For every row, repeated or not, its ``doc_id`` and :func:`personal_spans` as ``spans``."""
     return texts_of(docs, personal_spans(detector).alias("spans")).drop("text")

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartmill.llm.arrays import binary_column, bytes_of, mix, offsets_of, ranges, row_sums, slices
@@ -40,6 +40,15 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     )
 
 
+def lowest_lots(rows: DataFrame, count: int) -> list[Row]:
+    """The rows with the lowest ``lot``, an evenly spread long, which makes them a random sample.
+
+    Each task would send its own lowest. So all but about twice as many are first ruled out.
+    """
+    share = min((2 * count + 100) / max(rows.count(), 1), 1.0)
+    return rows.where(F.col("lot") <= (2 * share - 1) * 2**63).orderBy("lot").take(count)
+
+
 def total_bytes(texts: DataFrame, per_row: int = 0) -> int:
     return texts.agg(F.sum(F.octet_length("text") + per_row)).first()[0] or 0
 
