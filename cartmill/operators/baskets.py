@@ -11,6 +11,7 @@ that were found elsewhere, which costs one lookup each.
 
 from __future__ import annotations
 
+from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -61,19 +62,25 @@ class Baskets:
         common = materialize(common, "common")
         return join_parent(lines, common, "product_id", spread_by="order_id", keys_like=self.lines)
 
-    def pairs(self, min_shared: int, lines: DataFrame | None = None) -> DataFrame:
+    def pairs(
+        self, min_shared: int, lines: DataFrame | None = None, *, min_ratio: Fraction | None = None
+    ) -> DataFrame:
         """``product_a`` < ``product_b`` and ``shared_orders``, for pairs with at least so many.
 
-        ``lines`` narrows the search to a subset of the lines.
+        ``lines`` narrows the search to a subset of the lines. With ``min_ratio``, lines carry their
+        product's number of ``baskets``, and pairs in which one has less than that share of the
+        other's are of no interest. They may be counted too low or left out.
         """
         lines = self.lines if lines is None else lines
         if self._bulk_count:
-            counts = self._count_with_bulk(lines, min_shared)
+            counts = self._count_with_bulk(lines, min_shared, min_ratio)
         else:
-            counts = _count(_ordinary_meetings(lines))
+            counts = _count(_ordinary_meetings(lines, min_ratio))
         return counts.where(F.col("shared_orders") >= min_shared)
 
-    def _count_with_bulk(self, lines: DataFrame, min_shared: int) -> DataFrame:
+    def _count_with_bulk(
+        self, lines: DataFrame, min_shared: int, min_ratio: Fraction | None
+    ) -> DataFrame:
         ordinary = join_parent(lines, self._bulk, "order_id", "left_anti", spread_by="product_id")
         bulk = join_parent(lines, self._bulk, "order_id", spread_by="product_id")
         bulk = materialize(self.only_common(bulk, min_shared), "bulk-lines")
@@ -83,7 +90,7 @@ class Baskets:
         skipped = largest.groupBy("product_id").agg(F.collect_list("order_id").alias("skipped"))
         skipped = materialize(skipped, "skipped")
 
-        meetings = _ordinary_meetings(ordinary)
+        meetings = _ordinary_meetings(ordinary, min_ratio)
         if lookups < self._bulk_count:
             marked = join_parent(bulk, skipped, "product_id", "left", spread_by="order_id")
             is_skipped = F.array_contains("skipped", F.col("order_id")).eqNullSafe(True)
@@ -157,17 +164,18 @@ class Twins(NamedTuple):
         sets = materialize(sets, "twins")
         members = products.withColumnRenamed("product_id", "member")
         members = join_parent(members, sets, ["baskets", "digest"], spread_by="member")
-        kept = join_parent(lines, sets.select("product_id"), "product_id", spread_by="order_id")
+        counts = sets.select("product_id", "baskets")
+        kept = join_parent(lines, counts, "product_id", spread_by="order_id")
         return cls(
             materialize(members.select("member", "product_id"), "members"),
             sets.drop("digest"),
-            materialize(kept.select("order_id", "product_id"), "lines"),
+            materialize(kept.select("order_id", *counts.columns), "lines"),
         )
 
-    def pairs(self, min_shared: int) -> DataFrame:
+    def pairs(self, min_shared: int, min_ratio: Fraction | None = None) -> DataFrame:
         """As :meth:`Baskets.pairs`, between different sets, with the columns of both sets."""
-        pairs = materialize(Baskets(self.lines).pairs(min_shared), "pairs")
-        return with_both_products(pairs, self.sets)
+        pairs = Baskets(self.lines).pairs(min_shared, self.lines, min_ratio=min_ratio)
+        return with_both_products(materialize(pairs, "pairs"), self.sets)
 
     def unfold(self, results: DataFrame) -> DataFrame:
         """Give every member the row of the ``product_id`` that stands for it."""
@@ -175,15 +183,21 @@ class Twins(NamedTuple):
         return joined.drop("product_id").withColumnRenamed("member", "product_id")
 
 
-def _ordinary_meetings(lines: DataFrame) -> DataFrame:
+def _ordinary_meetings(lines: DataFrame, min_ratio: Fraction | None) -> DataFrame:
     """One row for each pair in each basket. The baskets must be of bounded size."""
+    item = F.struct("product_id", "baskets") if min_ratio else F.col("product_id")
     later = F.slice("basket", F.col("position") + 2, F.size("basket"))
-    return (
+    pairs = (
         lines.groupBy("order_id")
-        .agg(F.sort_array(F.collect_list("product_id")).alias("basket"))
-        .select("basket", F.posexplode("basket").alias("position", "product_a"))
-        .select("product_a", F.explode(later).alias("product_b"))
+        .agg(F.sort_array(F.collect_list(item)).alias("basket"))
+        .select("basket", F.posexplode("basket").alias("position", "a"))
+        .select("a", F.explode(later).alias("b"))
     )
+    if min_ratio:
+        fewer, more = F.least("a.baskets", "b.baskets"), F.greatest("a.baskets", "b.baskets")
+        alike = pairs.where(fewer * min_ratio.denominator >= more * min_ratio.numerator)
+        pairs = alike.select("a.product_id", "b.product_id")
+    return pairs.toDF(*PAIR)
 
 
 def _count(meetings: DataFrame) -> DataFrame:

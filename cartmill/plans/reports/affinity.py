@@ -89,7 +89,7 @@ def product_groups(
     linked = shared * min_overlap.denominator >= either * min_overlap.numerator
     with temporary_tables(spark) as keep:
         twins = Twins.of(shop.order_items, min_shared, among=shop.ids(PRODUCTS))
-        edges = twins.pairs(min_shared).where(linked).select(*PAIR).toDF("a", "b")
+        edges = twins.pairs(min_shared, min_overlap).where(linked).select(*PAIR).toDF("a", "b")
         found = connected_components(edges).withColumnRenamed("node", "product_id")
         component = F.coalesce("component", "product_id").alias("component")
         sets = twins.sets.join(found, "product_id", "left").select("product_id", "twins", component)
