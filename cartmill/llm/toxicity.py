@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartmill.functions.literals import small_table
 from cartmill.llm.arrays import whole
 from cartmill.llm.scratch import scratch_space
-from cartmill.llm.texts import as_bytes, texts_of
+from cartmill.llm.texts import as_bytes, lowest_lots, texts_of
 from cartmill.llm.window_model import WindowModel, fit_windows
 from cartmill.operators.frames import materialize
 
@@ -36,8 +36,8 @@ def _sample(docs: DataFrame, labels: DataFrame, most_texts: int, most_bytes: int
     with scratch_space(docs.sparkSession):
         labelled = materialize(labelled, "labelled")
         for label, thirds in ((1, 1), (0, 2)):
-            drawn = labelled.where(F.col("toxic") == label).orderBy("lot")
-            for lot, size, _ in drawn.take(most_texts * thirds // 3):
+            drawn = lowest_lots(labelled.where(F.col("toxic") == label), most_texts * thirds // 3)
+            for lot, size, _ in drawn:
                 if taken[label] + size <= most_bytes * thirds // 3:
                     taken[label] += size
                     chosen.append((lot, label))
