@@ -114,7 +114,8 @@ def _stretches_of_numbers(text: str) -> Iterator[Span]:
             digits = 0
             for low, end in groups[first : first + _MOST_GROUPS]:
                 digits += end - low
-                yield from (Span(start, kind, end) for kind in _DIGITS_OF if digits in _DIGITS_OF[kind])
+                kinds = (kind for kind, usual in _DIGITS_OF.items() if digits in usual)
+                yield from (Span(start, kind, end) for kind in kinds)
 
 
 _AT = r"(?: ?@ ?| ?[\[(](?:at|AT)[\])] ?| (?:at|AT) )"
@@ -153,7 +154,8 @@ def _character_class(char: str) -> int:
 def features_of(text: str, span: Span) -> list[int]:
     """Small whole numbers that describe the span's format and its surroundings."""
     start, kind, end = span
-    value, before, after = text[start:end], text[max(start - _CONTEXT, 0) : start], text[end : end + 3]
+    before = text[max(start - _CONTEXT, 0) : start]
+    value, after = text[start:end], text[end : end + 3]
     groups = [len(group) for group in _NUMBER.findall(value)] or [0]
     words, recent = _WORD.findall(value.lower()) or [""], _WORD.findall(before.lower())[-3:]
     return [

@@ -60,6 +60,9 @@ DECOYS = (
 DOMAINS = ("com", "org", "net", "edu", "de", "fr", "es", "io")
 CONTEXT_WORDS = 8
 
+# The share of passages with two values in a row, whose digits run together.
+SIDE_BY_SIDE = 0.3
+
 # A card number with a typing error is still somebody's.
 MISTYPED_CARDS = 0.3
 
@@ -86,21 +89,22 @@ def _with_checksum(kind: int | None, value: str, rng: random.Random) -> str:
 
 
 def planted_examples(texts: Sequence[str], count: int, seed: int = 0) -> Iterator[Example]:
-    """Short passages of the texts, cleared of numbers and addresses, with one value put in each."""
+    """Short passages of the texts, cleared of numbers and addresses, with values put into them."""
     rng = random.Random(seed)
     plain = [word for text in texts for word in text.split() if not re.search(r"[\d@]|.{25}", word)]
     plain = plain or ["word"]
     names = [word.lower() for word in plain if word.isalpha()] or ["name"]
     for _ in range(count):
-        kind = rng.choice(list(FORMATS)) if rng.random() < 0.5 else None
-        form = rng.choice(FORMATS.get(kind, DECOYS))
-        value = _with_checksum(kind, _fill(form, names, rng), rng)
         at = rng.randrange(len(plain))
         before = plain[max(at - rng.randrange(CONTEXT_WORDS), 0) : at]
-        if form.startswith("!") or rng.random() < 0.4:
-            cue = rng.choice(CUES[-1 if kind is None else kind].split())
-            before.append(cue + rng.choice(("", ":", " is", " no.")))
-        head = "".join(f"{word} " for word in before)
-        tail = "".join(f" {word}" for word in plain[at : at + rng.randrange(CONTEXT_WORDS)])
-        spans = [] if kind is None else [Span(len(head), kind, len(head) + len(value))]
-        yield head + value + rng.choice(("", "", ",", ".", "!")) + tail, spans
+        text, spans = "".join(f"{word} " for word in before), []
+        for _ in range(1 + (rng.random() < SIDE_BY_SIDE)):
+            kind = rng.choice(list(FORMATS)) if spans or rng.random() < 0.5 else None
+            form = rng.choice(FORMATS.get(kind, DECOYS))
+            value = _with_checksum(kind, _fill(form, names, rng), rng)
+            if form.startswith("!") or rng.random() < 0.3:
+                cue = rng.choice(CUES[-1 if kind is None else kind].split())
+                text += cue + rng.choice((" ", ": ", " is ", " no. "))
+            spans += [] if kind is None else [Span(len(text), kind, len(text) + len(value))]
+            text += value + rng.choice((" ", " ", " ", ", ", ". ", "! "))
+        yield text + " ".join(plain[at : at + rng.randrange(CONTEXT_WORDS)]), spans
