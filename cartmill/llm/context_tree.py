@@ -5,7 +5,7 @@ of contexts: no earlier byte, the last one, the last two, and so on. A node pred
 Krichevsky-Trofimov estimate of its own counts, mixed with its child's prediction by how well either
 has explained the training text.
 
-That estimate depends on counts alone and not on their order, so the whole model follows from a table
+That estimate depends on counts and not on their order, so the whole model follows from a table
 of grams. A gram is an integer whose lowest byte is the one to predict. Above it lies the context,
 the most recent byte highest, so that shifting a gram to the right shortens its context.
 """
@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 SUBTREE_DEPTH = 2
 GREATEST_DEPTH = 6
 
+# Small subtrees are worked on together, in lots of about this size.
+GRAMS_PER_LOT = 1 << 14
+
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """By Stirling's series, taken eight steps further on, where it is good to twelve digits."""
@@ -35,7 +38,7 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
 
 
 class Nodes(NamedTuple):
-    """Nodes of one depth, with the log of the weighted probability of all bits that each has seen."""
+    """Nodes of one depth, with the log of the weighted probability of the bits each has seen."""
 
     counts: np.ndarray
     log_weighted: np.ndarray
@@ -62,9 +65,9 @@ def _decision(grams: np.ndarray, place: int) -> tuple[np.ndarray, np.ndarray]:
     return known >> 1, known & 1
 
 
-def _climb(subtree: pa.Table, depth: int, place: int) -> tuple[np.ndarray, Nodes, np.ndarray]:
-    """The names and nodes at the top of a subtree, and what they predict for each gram's bit."""
-    grams, counts = subtree["token"].to_numpy(), subtree["count"].to_numpy()
+def _climb(subtrees: pa.Table, depth: int, place: int) -> tuple[np.ndarray, Nodes, np.ndarray]:
+    """The names and nodes at the top of subtrees, and what they predict for each gram's bit."""
+    grams, counts = subtrees["token"].to_numpy(), subtrees["count"].to_numpy()
     decision, bit = _decision(grams, place)
     nodes, members, predicted = None, None, 0.0
     for dropped in range(depth - SUBTREE_DEPTH + 1):
@@ -94,27 +97,28 @@ def code_lengths(grams: DataFrame, depth: int) -> DataFrame:
     """
     if not SUBTREE_DEPTH <= depth <= GREATEST_DEPTH:
         raise ValueError(f"the depth must lie between {SUBTREE_DEPTH} and {GREATEST_DEPTH}")
-    last_bytes = F.shiftright("token", 8 * (depth - SUBTREE_DEPTH + 1)).alias("subtree")
-    subtrees = grams.select("token", "count", last_bytes).groupBy("subtree")
+    last_bytes = F.shiftright("token", 8 * (depth - SUBTREE_DEPTH + 1))
+    lot = F.pmod(F.xxhash64(last_bytes), F.lit(grams.count() // GRAMS_PER_LOT + 1))
+    lots = grams.select("token", "count", lot.alias("lot")).groupBy("lot")
 
-    def top(subtree: pa.Table) -> pa.Table:
+    def top_nodes(subtrees: pa.Table) -> pa.Table:
         found = []
         for place in range(8):
-            names, nodes, _ = _climb(subtree, depth, place)
+            names, nodes, _ = _climb(subtrees, depth, place)
             found.append([names >> 16 << 8 | names & 0xFF, *nodes.counts, nodes.log_weighted])
         columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
         return pa.table(columns, names=["parent", "zeros", "ones", "log_weighted"])
 
     schema = "parent long, zeros double, ones double, log_weighted double"
-    after_byte, root = _upper_levels(subtrees.applyInArrow(top, schema))
+    after_byte, root = _upper_levels(lots.applyInArrow(top_nodes, schema))
 
-    def lengths(subtree: pa.Table) -> pa.Table:
-        tokens, bits = subtree["token"].to_numpy(), 0.0
+    def lengths(subtrees: pa.Table) -> pa.Table:
+        tokens, bits = subtrees["token"].to_numpy(), 0.0
         for place in range(8):
             decision, bit = _decision(tokens, place)
-            predicted = _climb(subtree, depth, place)[2]
+            predicted = _climb(subtrees, depth, place)[2]
             predicted = after_byte.predict(tokens >> 8 * depth << 8 | decision, bit, predicted)
             bits -= np.log2(root.predict(decision, bit, predicted))
-        return subtree.select(["token", "count"]).append_column("bits", pa.array(bits))
+        return subtrees.select(["token", "count"]).append_column("bits", pa.array(bits))
 
-    return subtrees.applyInArrow(lengths, "token long, count long, bits double")
+    return lots.applyInArrow(lengths, "token long, count long, bits double")

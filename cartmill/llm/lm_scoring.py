@@ -67,7 +67,7 @@ def context_tree_scores(
         frequent_tokens: how many code lengths may be broadcast. It does not change the result.
 
     Returns:
-        ``doc_id``, the ``bits`` of its code, ``bits_per_byte``, and its log10 probability ``score``.
+        ``doc_id``, its code's ``bits`` and ``bits_per_byte``, and its log10 probability ``score``.
     """
     texts, tokenize = _marked(docs, held_out), partial(_grams, depth=depth)
     with scratch_space(docs.sparkSession) as keep:
