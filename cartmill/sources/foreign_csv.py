@@ -2,17 +2,22 @@
 
 Spark's own reader guesses its way through stray quotes, trims numbers, accepts many forms of dates
 and cannot follow a different column order in each file. Here a record either follows the grammar or
-is set aside with a reason. It all runs in the JVM and shuffles nothing. Quotes may hold line
-breaks, so a task reads whole files, none of which may exceed 2 GB.
+is set aside with a reason. It all runs in the JVM.
+
+A small file is parsed whole, without a shuffle. A large one cannot simply be cut at line breaks, as
+quotes may hold them. Each chunk of its lines is therefore tried both ways, as if it began outside
+and inside quotes, and those two answers per chunk tell where the file can be cut.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartmill.operators.frames import materialize, union_all
 from cartmill.operators.screening import REASON
 from cartmill.schema import ID, INT, PRICE, TEXT, TIME, Field, Table
 from cartmill.sources.files import Files
@@ -24,6 +29,10 @@ _FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _SOUND_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")[^,]*+)'
 _SOUND_RECORD = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
+_ENDS_IN_QUOTES = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,\n]*+[,\n])*+"{_INSIDE_QUOTES}\z'
+
+WHOLE_FILE_BYTES = 32 << 20
+CHUNK_LINES = 10_000
 
 _FORMATS = {
     ID: r"-?[0-9]+",
@@ -57,6 +66,63 @@ def _typed(field: Field, text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_FORMATS[field.type]}\z"), text.try_cast(field.type))
 
 
+def _records(content: Column) -> Column:
+    records = F.array_remove(F.regexp_extract_all(content, F.lit(_RECORD)), "")
+    return _once(records).alias("records")
+
+
+def _joined(order: str, text: Column) -> Column:
+    parts = F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))
+    return F.array_join(parts["text"], "").alias("content")
+
+
+def _whole_files(spark: SparkSession, files: list[str]) -> DataFrame:
+    """The ``path``, the ``header``, some ``records`` and how many come ``before`` them."""
+    content = F.regexp_replace(F.col("content").cast(TEXT), r"\A\x{FEFF}", "")
+    split = spark.read.format("binaryFile").load(files).select("path", _records(content))
+    return split.withColumns({"header": F.get("records", 0), "before": F.lit(0).cast(ID)})
+
+
+def _cut_files(spark: SparkSession, files: list[str]) -> DataFrame:
+    """As :func:`_whole_files`, with a row for each piece of a file."""
+    uri = F.regexp_replace(F.regexp_replace("_metadata.file_path", ":///", ":/"), r"\+", "%2B")
+    lines = spark.read.text(files, lineSep="\n").select(
+        F.url_decode(uri).alias("path"),
+        *("_metadata.file_size", "_metadata.file_block_start", "value"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    place = F.struct("file_block_start", F.floor(F.col("line") / CHUNK_LINES)).alias("place")
+    text = _joined("line", F.concat("value", F.lit("\n")))
+    chunks = materialize(lines.groupBy("path", "file_size", place).agg(text), "chunks")
+
+    # A chunk either fixes whether the next one begins in quotes, or flips that, or passes it on.
+    file, content = Window.partitionBy("path"), F.col("content")
+    in_order = file.orderBy("place")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    outside, inside, flips = F.col("from_outside"), F.col("from_inside"), F.col("flips")
+    fixed = F.last(F.when(outside == inside, outside.cast(ID) + flips), ignorenulls=True)
+    # The line reader drops a byte-order mark, of three bytes, and every line break was put back.
+    lacks_break = (F.sum("bytes").over(file) - F.col("file_size")).isin(1, -2)
+    plan = (
+        chunks.withColumn("from_outside", content.rlike(_ENDS_IN_QUOTES))
+        .withColumn("from_inside", F.concat(F.lit('"'), content).rlike(_ENDS_IN_QUOTES))
+        .withColumn("bytes", F.octet_length(content))
+        .withColumn("flips", F.count_if(outside & ~inside).over(in_order))
+        .withColumn("closed", (F.zeroifnull(fixed.over(in_order)) + flips) % 2 == 0)
+        .withColumn("piece", F.count_if("closed").over(earlier))
+        .withColumn("surplus", lacks_break & F.isnull(F.lead("place").over(in_order)))
+        .select("path", "place", "piece", "surplus")
+    )
+
+    exact = F.substring(content, 1, F.length(content) - F.col("surplus").cast(INT))
+    pieces = chunks.join(plan, ["path", "place"]).groupBy("path", "piece")
+    pieces = pieces.agg(_joined("place", exact), F.min("place").alias("place"))
+    pieces = materialize(pieces.select("path", "place", _records(content)), "records")
+    header = F.first(F.get("records", 0), ignorenulls=True).over(in_order).alias("header")
+    before = F.zeroifnull(F.sum(F.size("records")).over(earlier)).alias("before")
+    return pieces.join(pieces.select("path", "place", header, before), ["path", "place"])
+
+
 def parse_files(spark: SparkSession, table: Table, folder: str, files: Sequence[str]) -> DataFrame:
     """Every record after the header, with the table's columns and, if it is unsound, a ``reason``.
 
@@ -64,17 +130,16 @@ def parse_files(spark: SparkSession, table: Table, folder: str, files: Sequence[
     their ``text``. A byte-order mark and empty records are skipped. The header may name the columns
     in any order. An empty field is null unless it is quoted, and nothing is trimmed.
     """
-    content = F.regexp_replace(F.col("content").cast(TEXT), r"\A\x{FEFF}", "")
-    records = F.array_remove(F.regexp_extract_all(content, F.lit(_RECORD)), "")
-    header = F.get("records", 0)
-    names = F.when(header.rlike(_SOUND_RECORD), _fields(header))
+    size, ways = Files(spark).size, defaultdict(list)
+    for file in files:
+        ways[_whole_files if size(file) <= WHOLE_FILE_BYTES else _cut_files].append(file)
+    header = F.col("header")
     split = (
-        spark.read.format("binaryFile")
-        .load(list(files))
-        .select(F.substr("path", F.lit(len(folder) + 2)), _once(records))
-        .toDF("file", "records")
-        .withColumn("names", _once(names))
-        .select("file", "names", F.posexplode("records").alias("record_no", "text"))
+        union_all(read(spark, chosen).drop("place") for read, chosen in ways.items())
+        .withColumn("file", F.substr("path", F.lit(len(folder) + 2)))
+        .withColumn("names", _once(F.when(header.rlike(_SOUND_RECORD), _fields(header))))
+        .select("file", "names", "before", F.posexplode("records").alias("position", "text"))
+        .withColumn("record_no", F.col("before") + F.col("position"))
         .where(F.col("record_no") > 0)
         .withColumn("values", _once(_fields(F.col("text"))))
     )
@@ -90,4 +155,4 @@ def parse_files(spark: SparkSession, table: Table, folder: str, files: Sequence[
         text = F.get("values", (F.array_position("names", field.name) - 1).cast(INT))
         values.append(_typed(field, text).alias(field.name))
         reason = reason.when(text.isNotNull() & values[-1].isNull(), f"{field.name} does not fit")
-    return split.select("file", F.col("record_no").cast(ID), "text", *values, reason.alias(REASON))
+    return split.select("file", "record_no", "text", *values, reason.alias(REASON))
