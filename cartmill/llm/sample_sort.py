@@ -1,6 +1,6 @@
 """A distributed sort that tells every item its rank and leaves the items where they are.
 
-Items lie in blocks, one row of a table each, which is named by its ``block``. A sample of their keys
+Items lie in blocks, each one row of a table and named by its ``block``. A sample of their keys
 gives splitters. Every block sends each of its distinct keys once, to the task for that range, and
 gets an answer for it. Equal keys thus cost one record per block, however frequent they are.
 """
@@ -28,7 +28,7 @@ SAMPLES_PER_TASK = 16
 MOST_TASKS = 1 << 19
 
 # A large sort handles its keys in a few ranges, one after the other, to need less disk at a time.
-MOST_WAVES = 4
+MOST_WAVES = 2
 LEAST_WAVE_BYTES = 128 << 20
 
 Block = dict[str, pa.Scalar]
@@ -170,7 +170,8 @@ def _wave(keys: Keys, labels: Labels | None, splitters: Columns, low: int, high:
         answers, below = _dense(rank(columns[:key_columns]), len(columns[0]))
         bound = int(below[-1])
         if labels:
-            answers, bound = columns[-1] == _least_of_equals(columns[-1], answers, bound)[answers], 2
+            least = _least_of_equals(columns[-1], answers, bound)
+            answers, bound = columns[-1] == least[answers], 2
         width = width_for(bound)
         return pa.table({
             "target": received["target"],

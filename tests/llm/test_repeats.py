@@ -30,7 +30,7 @@ def brute_force(rows, length):
 @pytest.fixture
 def in_waves(monkeypatch):
     monkeypatch.setattr(sample_sort, "LEAST_WAVE_BYTES", 1)
-    monkeypatch.setattr(sample_sort, "MOST_WAVES", 2)
+    monkeypatch.setattr(sample_sort, "MOST_WAVES", 3)
     monkeypatch.setattr(repeats, "BLOCK_BYTES", 5000)
 
 
@@ -38,8 +38,8 @@ def in_waves(monkeypatch):
 def test_suffixes_are_ranked_as_by_a_plain_sort(spark, in_waves, depth):
     rng = random.Random(depth)
     units = [b"\x00" * 70, b"\xff", b"ab" * 20, b"abc" * 15, b"a"]
-    blocks = [[b"".join(rng.choices(units, k=rng.randrange(9))) for _ in range(8)] for _ in range(4)]
-    blocks += [[b"a"], [b"\x00" * 60]]
+    strings = [b"".join(rng.choices(units, k=rng.randrange(9))) for _ in range(32)]
+    blocks = [*(strings[at : at + 8] for at in range(0, 32, 8)), [b"a"], [b"\x00" * 60]]
     rows = [(n, b"".join(texts), [*map(len, texts)]) for n, texts in enumerate(blocks)]
     table = spark.createDataFrame(rows, "block long, symbols binary, lengths array<long>")
     table = materialize(table, "blocks")
