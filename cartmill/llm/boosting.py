@@ -13,7 +13,7 @@ BINS = 48
 
 
 class Forest(NamedTuple):
-    """Complete trees, a row each. Node ``n`` has the children ``2n`` and ``2n + 1``, from root 1."""
+    """Complete trees, a row each. The root is 1, and below ``n`` lie ``2n`` and ``2n + 1``."""
 
     feature: np.ndarray
     limit: np.ndarray
@@ -50,7 +50,8 @@ def fit_forest(
             best = np.divmod(gains.reshape(nodes, -1).argmax(axis=1), BINS)
             feature[nodes : 2 * nodes], limit[nodes : 2 * nodes] = best
             node = 2 * node + (features[np.arange(count), best[0][node]] > best[1][node])
-        leaf[:] = rate * np.bincount(node, slope, leaves) / (np.bincount(node, curvature, leaves) + 1)
+        leaf[:] = np.bincount(node, slope, leaves) / (np.bincount(node, curvature, leaves) + 1)
+        leaf *= rate
         margins += leaf[node]
     return forest
 

@@ -42,7 +42,7 @@ class Merges(NamedTuple):
     """How byte-pair encoding builds each piece from its characters.
 
     Attributes:
-        history: per piece and step, the rank of the next merge and the first and last symbol so far.
+        history: per piece and step, the rank of the next merge, the first symbol and the last.
         pairs: the pairs of pieces that merge, each as one number, in order.
         ranks: the rank of each of those merges.
     """
@@ -126,7 +126,7 @@ class PieceModel(NamedTuple):
         kinds = [piece.get(_TYPE, _NORMAL) for piece in pieces]
         method = spec.get((_TRAINER, _MODEL_TYPE), _UNIGRAM)
         if method not in (_UNIGRAM, _BPE) or set(kinds) - {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}:
-            raise ValueError("only unigram and BPE models without user-defined pieces are supported")
+            raise ValueError("the model must be unigram or BPE, without user-defined pieces")
 
         unknown = kinds.index(_UNKNOWN)
         surfaces, ids, fallback = [b""] * len(pieces), {}, np.full(256, unknown, np.int32)

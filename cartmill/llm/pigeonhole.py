@@ -83,7 +83,7 @@ class Scheme:
         self._words = np.minimum(units * BITMAP_BITS_PER_DIFFERENCE // 64 + 1, MOST_BITMAP_WORDS)
 
     def allowance(self, sizes: np.ndarray, bands: np.ndarray) -> np.ndarray:
-        """The most tokens in which a set can differ from a similar one, the pair being in a band."""
+        """The most tokens in which a set can differ from a partner that it meets in a band."""
         smaller = np.minimum(sizes, self._largest[bands])
         return smaller * self._slack.numerator // self._slack.denominator
 

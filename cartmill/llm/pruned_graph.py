@@ -1,7 +1,7 @@
 """The robust-pruned neighbour graph of one shard (Subramanya and others, 2019).
 
-Points are unit vectors, and their distance is one minus their cosine. Row ``i`` of a graph lists the
-points that ``i`` links to, filled up with ``NONE``. Searches run side by side, a batch at a time.
+Points are unit vectors, and their distance is one minus their cosine. Row ``i`` of a graph lists
+the points that ``i`` links to, filled up with ``NONE``. Searches run side by side, in batches.
 """
 
 from __future__ import annotations

@@ -67,7 +67,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's probability under a context tree and under word counts, a seventh held out."""
+    """Each document's probability by a context tree and by word counts, a seventh held out."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(2, of=7)
     both = unigram_scores(docs, held_out).join(context_tree_scores(docs, held_out), "doc_id")
     baseline = ["n_tokens", "n_known", "train_tokens", "base_score"]

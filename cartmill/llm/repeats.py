@@ -144,7 +144,7 @@ def _passages(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
 
 def _earliest(passages: DataFrame) -> DataFrame:
     """One row for each passage that no earlier document has, numbered by ``passage``."""
-    # Spark applies a limit on the rank in every task before the shuffle, so copies cannot crowd one.
+    # Every task applies the limit on the rank before the shuffle, so copies cannot crowd one.
     return (
         passages.select("doc_id", F.inline(F.arrays_zip("starts", "passages")))
         .toDF("doc_id", "start", "text")
@@ -246,7 +246,8 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
         # First windows are suspect ones too, so the repeats are those that lie in exactly one run.
         bounds = F.concat("starts", "ends", F.coalesce("first", F.array()))
         judged = suspect.join(first, "doc_id", "left")
-        return keep_result(judged.select("doc_id", _covered(bounds, length).alias("spans")), "spans")
+        spans = judged.select("doc_id", _covered(bounds, length).alias("spans"))
+        return keep_result(spans, "spans")
 
 
 def without_spans(text: Column, spans: Column, *, whole_characters: bool = False) -> Column:

@@ -1,12 +1,12 @@
 """SentencePiece encoding by suffix-array matching, and decoding. Neither shuffles anything.
 
 The distinct words of a batch are concatenated and indexed by a suffix array. A binary search for
-every piece gives the range of its occurrences. Those are the edges of a lattice, which are sorted by
-position and relaxed from left to right, all words at once.
+every piece gives the range of its occurrences. Those are the edges of a lattice, which are sorted
+by position and relaxed from left to right, all words at once.
 
-For a unigram model, relaxing keeps the edge with the best total score. For a BPE model, it keeps the
-one edge that stays apart from the piece before it: a row of pieces is the byte-pair encoding of its
-text exactly if every two neighbours are the encoding of theirs.
+For a unigram model, relaxing keeps the edge with the best total score. For a BPE model, it keeps
+the one edge that stays apart from the piece before it: a row of pieces is the byte-pair encoding of
+its text exactly if every two neighbours are the encoding of theirs.
 """
 
 from __future__ import annotations
@@ -137,7 +137,8 @@ class Codec:
                 wins = is_border[start] or apart(last[start], piece)
             else:
                 total = scores[piece] + (0 if is_border[start] else totals[start])
-                wins, totals[end] = (total, back[end]) > (totals[end], start), max(total, totals[end])
+                wins = (total, -start) > (totals[end], -back[end])
+                totals[end] = max(total, totals[end])
             if wins:
                 last[end], back[end] = piece, start
         return winners

@@ -24,7 +24,8 @@ def _named(docs: DataFrame) -> DataFrame:
 
 def _with_text(rows: DataFrame, docs: DataFrame, text: Column) -> DataFrame:
     """The columns of ``docs`` out of ``rows``, with a new text."""
-    rows = rows.select(*(text.alias(name) if name == "text" else docs[name] for name in docs.columns))
+    columns = {name: docs[name] for name in docs.columns} | {"text": text.alias("text")}
+    rows = rows.select(*columns.values())
     if "n_chars" not in docs.columns:
         return rows
     return rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -48,7 +49,8 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     """
     spans, docs = repeated_spans(docs), one_per_id(_named(docs))
     rest = without_spans(docs["text"], spans["spans"], whole_characters=True).cast("string")
-    return _with_text(docs.join(spans, "doc_id", "left"), docs, F.when(docs["text"].isNotNull(), rest))
+    text = F.when(docs["text"].isNotNull(), rest)
+    return _with_text(docs.join(spans, "doc_id", "left"), docs, text)
 
 
 def redact_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:

@@ -1,6 +1,6 @@
 """Sorting all suffixes of many strings by the difference cover modulo 3, across a cluster.
 
-The algorithm is that of Karkkainen, Sanders and Burkhardt (2006), with every sort a distributed one:
+The algorithm is that of Karkkainen, Sanders and Burkhardt (2006), with every sort distributed:
 
 1. Sort the triples of symbols at the positions not divisible by 3, and name each by its rank.
 2. Recurse on those names, which ranks the sampled suffixes.
@@ -172,7 +172,8 @@ def _name_triples(blocks: DataFrame, level: Level) -> tuple[DataFrame, Level]:
     with scratch_space(blocks.sparkSession) as keep:
         names = sort_items(_plain_keys(blocks, level, 3, packed), materialize)
         named = _attach(blocks.drop("symbols"), "symbols", names)
-        return keep(named, "names", rows_per_file=BLOCKS_PER_FILE), Level(packed.number, names.bound)
+        named = keep(named, "names", rows_per_file=BLOCKS_PER_FILE)
+    return named, Level(packed.number, names.bound)
 
 
 def _suffix_keys(blocks: DataFrame, level: Level, depth: int) -> Keys:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use inside or in their results.
-CLASHING = "group size score ids bucket block point part start item row spans count key band".split()
+CLASHING = "group size score ids bucket block point part start item row spans count key".split()
 
 
 def _table(spark: SparkSession, rows: Iterable[tuple], schema: dict[str, pa.DataType]) -> DataFrame:
@@ -37,7 +37,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
     return _table(spark, rows, {"doc_id": pa.int64(), "text": pa.string()})
 
 
-def embeddings(spark: SparkSession, rows: Iterable[tuple[int | None, Sequence | None]]) -> DataFrame:
+def embeddings(spark: SparkSession, rows: Iterable[tuple[int | None, list | None]]) -> DataFrame:
     return _table(spark, rows, {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
 
 

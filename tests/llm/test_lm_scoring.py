@@ -36,7 +36,8 @@ class SequentialTree:
                     new = own if gain is None else np.logaddexp(own, children) - math.log(2)
                     gain = new - weighted
                     if learn:
-                        self.nodes[name] = (counts[0] + 1 - bit, counts[1] + bit), own, children, new
+                        counts = counts[0] + 1 - bit, counts[1] + bit
+                        self.nodes[name] = counts, own, children, new
                 nats -= gain
         return nats / math.log(2)
 
@@ -77,8 +78,8 @@ def test_held_out_prose_is_cheaper_than_noise(spark):
     rng = random.Random(10)
     noise = "".join(rng.choices("abdefghik ", k=2000))
     docs = documents(spark, enumerate([prose(rng, 800_000), prose(rng, 300), noise]))
-    scores = dict(rows_of(context_tree_scores(docs, F.col("doc_id") > 0), "doc_id", "bits_per_byte"))
-    assert scores[1] < 2 and scores[2] > 8
+    bits = dict(rows_of(context_tree_scores(docs, F.col("doc_id") > 0), "doc_id", "bits_per_byte"))
+    assert bits[1] < 2 and bits[2] > 8
 
 
 def test_with_nothing_learned_a_byte_costs_eight_bits_and_repeated_rows_add_up(spark):

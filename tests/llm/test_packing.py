@@ -14,6 +14,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support.results import rows_of
 
 FRAGMENTS = [" ", "  ", "\n", " ", " ", "à", "ß", "'s", "'", "a", "7", "<|endoftext|>"]
+TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -34,7 +35,7 @@ def test_the_tree_finds_what_a_scan_of_all_bins_finds(sizes):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1))
+@given(st.lists(TEXT, min_size=1))
 def test_ids_are_the_tokenizers_own(tokenizers, texts):
     tokenizer, encoder = tokenizers
     ids, offsets = encoder.encode(pa.array([text.encode() for text in texts], pa.binary()))

@@ -14,7 +14,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support.results import rows_of
 
 FRAGMENTS = [" ", " " * 7, "=", "====", "a", "aa", "the", "ing", "tion", "\n", "é", "漢", "▁", "<s>"]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1)
+TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
 
 # Appended to a model file, this overrides its type with "unigram".
 AS_UNIGRAM = bytes([0x12, 2, 0x18, 1])
@@ -42,7 +42,7 @@ def encode(codec, texts):
 
 
 @settings(deadline=None, max_examples=80)
-@given(TEXTS)
+@given(st.lists(TEXT, min_size=1))
 def test_byte_pair_ids_are_those_of_the_library(bpe, texts):
     codec, library = bpe
     assert encode(codec, texts) == library.encode(texts)
@@ -89,5 +89,6 @@ def test_documents_make_the_round_trip(spark, model, bpe):
 
 
 def test_a_lossy_text_is_reported_and_an_empty_table_stays_empty(spark, model):
-    assert rows_of(encode_documents(documents(spark, [(1, "a▁b")]), model), "lossless") == [(False,)]
+    encoded = encode_documents(documents(spark, [(1, "a▁b")]), model)
+    assert rows_of(encoded, "lossless") == [(False,)]
     assert encode_documents(documents(spark, []), model).isEmpty()
