@@ -1,3 +1,3 @@
 """Cartmill: loading, checking and analysing the tables of a web shop with Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

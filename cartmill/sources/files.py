@@ -45,6 +45,10 @@ class Files:
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
+    def make_folder(self, path: str) -> None:
+        system, location = self._locate(path)
+        system.mkdirs(location)
+
     def names_in(self, folder: str) -> list[str]:
         system, location = self._locate(folder)
         return sorted(status.getPath().getName() for status in system.listStatus(location))

@@ -39,7 +39,7 @@ POLL_SECONDS = 2
 # Spark forgets files of a certain age, and then ignores new ones that look as old.
 NEVER_TOO_OLD = "36500d"
 
-_NOTE = "table string, file string, first int, beyond int"
+_NOTE = "table string, file string, first int, beyond int, size long"
 
 
 class Part(NamedTuple):
@@ -100,8 +100,9 @@ class StreamJob:
 
         def on_batch(note: DataFrame, number: int) -> None:
             if number > self.out.progress.get(progress_key, -1):
+                parts = [Part(*row) for row in note.select(*Part._fields).collect()]
                 # Rows may point to others that were committed with them.
-                self.shop, parts = self.shop.reopened(), [Part(*row) for row in note.collect()]
+                self.shop = self.shop.reopened()
                 with temporary_tables(self.spark):
                     apply(*(self._rows(table, parts) for table in tables))
                 self.out.progress[progress_key] = number
@@ -134,15 +135,24 @@ class StreamJob:
             raise CannotResume(f"{self.name} has read {before} and cannot go on with {paths}")
         return self.out.progress[key]["version"]
 
+    def _noted(self) -> dict[tuple[str, str], int]:
+        """For each table and file that earlier runs have found, the shares that have a note."""
+        files = self.out.files
+        files.make_folder(self._notes)
+        notes = self.spark.read.json(self._notes, _NOTE).groupBy("table", "file", "size")
+        noted = notes.max("beyond").collect()
+        for _, file, size, _ in noted:
+            if files.exists(file) and files.size(file) != size:
+                raise CannotResume(f"{file} has changed; a table that grows must gain new files")
+        return {(table, file): beyond for table, file, _, beyond in noted}
+
     def _announce(self, tables: Sequence[Table]) -> Iterator[None]:
         """At each step, write the notes for everything that has arrived and has none yet."""
         for table in tables:
             if self.shop.read(table).inputFiles():
                 self.shop.check_columns(table)
         files, shop = self.out.files, self.shop.reopened(self._first_version(tables))
-        files.create_text(f"{self._notes}/_started", "")
-        notes = self.spark.read.json(self._notes, _NOTE).groupBy("table", "file").max("beyond")
-        noted = {(table, file): beyond for table, file, beyond in notes.collect()}
+        noted = self._noted()
         arrived = [(table, shop.read(table)) for table in tables if table.name in shop.store]
         while True:
             version, shop = shop.store.version, shop.reopened()
@@ -154,9 +164,10 @@ class StreamJob:
             found = {(table.name, file) for table, rows in arrived for file in files_of(rows)}
             found = sorted(key for key in found if noted.get(key) != SHARES)
             parts = [Part(*key, noted.get(key, 0), SHARES) for key in found]
-            for batch in cut_into_batches({part: files.size(part.file) + 1 for part in parts}):
-                lines = "\n".join(json.dumps(part._asdict()) for part in batch)
-                files.create_text(f"{self._notes}/{uuid.uuid4().hex}.json", lines)
+            sizes = {file: files.size(file) for _, file in found}
+            for batch in cut_into_batches({part: sizes[part.file] + 1 for part in parts}):
+                lines = (json.dumps(part._asdict() | {"size": sizes[part.file]}) for part in batch)
+                files.create_text(f"{self._notes}/{uuid.uuid4().hex}.json", "\n".join(lines))
             noted |= dict.fromkeys(found, SHARES)
             arrived = []
             yield

@@ -115,6 +115,14 @@ def test_a_stream_does_not_go_on_with_another_table(spark, small, awkward, out):
         sales.stream_monthly_revenue(spark, awkward, out)
 
 
+def test_a_stream_does_not_go_on_with_a_file_that_was_replaced(spark, make_shop, out):
+    shop = make_shop()
+    sales.stream_monthly_revenue(spark, shop, out)
+    write_table(Path(shop, "shop_order_items.parquet"), TABLES["order_items"], [(100, 10, 1)])
+    with pytest.raises(CannotResume, match="has changed"):
+        sales.stream_monthly_revenue(spark, shop, out)
+
+
 def test_a_stream_does_not_start_over_without_its_checkpoint(spark, small, out):
     store = Store(spark, out)
     store.progress["live_monthly_revenue_batch"] = 4
