@@ -62,16 +62,18 @@ class HotKeys:
     def of_each(cls, rows: DataFrame, choices: Sequence[Sequence[str]]) -> list[HotKeys]:
         """The hot keys for several choices of key columns, from one pass over the rows."""
         partitions = shuffle_partitions(rows.sparkSession)
-        keys = rows.select(*(F.xxhash64(*columns) for columns in choices))
+        names = [f"key_{choice}" for choice in range(len(choices))]
+        keys = rows.select(*(F.xxhash64(*columns) for columns in choices)).toDF(*names)
         wanted = len(choices) * partitions * SAMPLE_BYTES
         share = min(max(MIN_SAMPLE_SHARE, wanted / max(estimated_bytes(keys), 1)), 1.0)
-        sample = keys.sample(share, seed=0).select(F.posexplode(F.array("*"))).toDF("choice", "key")
-        with cached(sample.groupBy("choice", "key").count()) as counts:
+        sample = keys.sample(share, seed=0).groupingSets([[name] for name in names], *names)
+        with cached(sample.count()) as counts:
             per_partition = (counts.agg(F.sum("count")).first()[0] or 0) / len(choices) / partitions
             # Each choice can have only twice as many of these as there are partitions.
             hot = counts.where(F.col("count") >= max(MIN_SIGHTINGS, per_partition / 2)).collect()
         salts: list[dict[int, int]] = [{} for _ in choices]
-        for choice, key, count in hot:
+        for *row, count in hot:
+            choice, key = next((at, key) for at, key in enumerate(row) if key is not None)
             salts[choice][key] = math.ceil(PIECES_PER_PARTITION * count / per_partition)
         return [cls(*found) for found in zip(choices, salts, strict=True)]
 
