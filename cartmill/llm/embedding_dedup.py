@@ -2,7 +2,7 @@
 
 In each of several tables, a vector's bucket is the signs of its products with random hyperplanes.
 Buckets are first compared by short sketches of further signs, so that only the few vectors with a
-likely partner are shuffled whole. Those are verified by their exact cosine.
+likely partner go to their buckets whole. Those are verified by their exact cosine.
 
 A large bucket is cut into tiles of bounded size. A tile reports each vector's number of links and
 one link towards its component, so no pair ever leaves a task.
@@ -66,7 +66,7 @@ class Hashing(NamedTuple):
 
 
 def _hashed(points: DataFrame, hashing: Hashing) -> DataFrame:
-    """Add each point's ``buckets`` and ``sketch``."""
+    """Put each point's ``buckets`` and ``sketch`` in the place of its vector."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,10 +77,10 @@ def _hashed(points: DataFrame, hashing: Hashing) -> DataFrame:
                 for name, values in zip(("buckets", "sketch"), hashes, strict=True):
                     offsets = np.arange(len(values) + 1) * values.shape[1]
                     rows = rows.append_column(name, list_column(values.ravel(), offsets))
-                yield rows
+                yield rows.drop_columns("embedding")
 
-    schema = f"{points.schema.toDDL()}, buckets array<long>, sketch array<long>"
-    return points.mapInArrow(add, schema)
+    others = points.drop("embedding").schema.toDDL()
+    return points.mapInArrow(add, f"{others}, buckets array<long>, sketch array<long>")
 
 
 def _in_tiles(
@@ -176,31 +176,36 @@ def embedding_duplicates(
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
         raise ValueError("the threshold and the miss rate must lie between 0 and 1")
     with scratch_space(embeddings.sparkSession) as keep:
-        vectors = materialize(vectors_of(embeddings), "vectors")
-        usable = vectors.where(F.col("embedding").isNotNull())
-        hashing = Hashing.plan(vectors.count(), threshold, miss_rate, seed)
-        distinct = usable.groupBy("embedding").agg(
-            F.min("vec_id").alias("point"), F.count("*").alias("copies")
-        )
-        points = materialize(_hashed(distinct, hashing), "points")
+        vectors, key = vectors_of(embeddings), ["point", "digest"]
+        digests = materialize(vectors.groupBy("vec_id").agg(F.min("digest").alias("digest")), "ids")
+        firsts = digests.dropna().groupBy("digest").agg(F.min("vec_id"), F.count("*"))
+        firsts = firsts.toDF("digest", "point", "copies")
+        usable = vectors.where(F.col("digest").isNotNull()).withColumnRenamed("vec_id", "point")
+        hashing = Hashing.plan(digests.count(), threshold, miss_rate, seed)
+        points = _hashed(usable, hashing).join(firsts, key).dropDuplicates(key)
+        points = materialize(points, "points")
 
         suspects = points.drop("sketch").join(_suspects(points, hashing, tile_size), "point")
-        found = _verified(materialize(suspects, "suspects"), threshold, tile_size)
-        found = materialize(found, "links")
+        suspects = materialize(usable.join(suspects, key).dropDuplicates(key), "suspects")
+        found = materialize(_verified(suspects, threshold, tile_size), "links")
         groups = linked_groups(found.select("point", "root").toDF("a", "b"))
         links = found.groupBy("point").agg(F.sum("links").alias("links"))
         outcomes = (
             points.join(links, "point", "left")
             .join(groups.withColumnRenamed("node", "point"), "point", "left")
             .select(
-                "embedding",
-                (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                "digest",
+                (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
                 F.coalesce("component", "point").alias("component_id"),
             )
         )
 
         outcomes = materialize(outcomes, "outcomes")
-        judged = join_parent(usable, outcomes, "embedding", spread_by="vec_id").drop("embedding")
-        others = vectors.where(F.col("embedding").isNull()).select("vec_id", F.lit(0), "vec_id")
-        kept = F.col("vec_id") == F.col("component_id")
-        return keep(judged.union(others).withColumn("kept", kept), "duplicates")
+        least = F.coalesce("component_id", "vec_id")
+        result = join_parent(digests, outcomes, "digest", "left", spread_by="vec_id").select(
+            "vec_id",
+            F.zeroifnull("n_links").alias("n_links"),
+            least.alias("component_id"),
+            (least == F.col("vec_id")).alias("kept"),
+        )
+        return keep(result, "duplicates")

@@ -14,7 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.llm.arrays import list_column, mix, offsets_of, ranges, row_of_each, values_of
+from cartmill.llm.arrays import (
+    list_column,
+    mix,
+    offsets_of,
+    ranges,
+    row_of_each,
+    run_starts,
+    values_of,
+)
 from cartmill.llm.pruned_graph import BATCH, NONE, beam_search, build_graph
 from cartmill.llm.scratch import scratch_space
 from cartmill.llm.vectors import cosines, directions, matrix_of, vectors_of
@@ -27,10 +35,15 @@ HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.floa
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    vectors = vectors_of(embeddings).where(F.col("embedding").isNotNull())
+    vectors = vectors_of(embeddings).where(F.col("digest").isNotNull())
     return vectors.withColumn("dimensions", F.size("embedding"))
 
 
+def _one_per_id(vectors: pa.Table) -> pa.Table:
+    vectors = vectors.sort_by([("vec_id", "ascending"), ("digest", "ascending")])
+    return vectors.filter(run_starts(vectors["vec_id"].to_numpy()))
+
+
 def build_index(
     embeddings: DataFrame,
     *,
@@ -55,7 +68,7 @@ def build_index(
     shards = max(math.ceil(embeddings.count() / shard_size), 1)
 
     def build(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("vec_id")
+        shard = _one_per_id(shard)
         ids, matrix = shard["vec_id"].to_numpy(), matrix_of(shard["embedding"])
         _, first, copy_of = np.unique(matrix, axis=0, return_index=True, return_inverse=True)
         shuffled = np.argsort(mix(ids[first]))
@@ -100,7 +113,7 @@ def _search_shard(
     id_counts = np.minimum(np.diff(id_offsets), count + 1)
 
     hits = []
-    for batch in queries.to_batches(BATCH):
+    for batch in _one_per_id(queries).to_batches(BATCH):
         asked = matrix_of(batch["embedding"])
         found = find(points, graph, directions(asked).astype(np.float32), width)
         scores = np.column_stack([cosines(asked, vectors[column]) for column in found.T])

@@ -13,18 +13,17 @@ from cartmill.llm.arrays import values_of
 
 
 def vectors_of(embeddings: DataFrame) -> DataFrame:
-    """One row per ``vec_id``, whose ``embedding`` is null unless it has a direction.
+    """The ``vec_id`` and ``embedding`` of every row that has an id, and a 128-bit ``digest``.
 
-    A vector has none if it is empty or zero, or holds a null or non-finite component. Of rows that
-    share an id, the largest vector counts.
+    The digest is null if the vector has no direction: if it is null, empty or zero, or holds a null
+    or non-finite component. Of rows that share an id, operators take that with the least digest.
     """
     finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
     usable = finite & F.exists("embedding", lambda value: value != 0)
-    return (
-        embeddings.where(F.col("vec_id").isNotNull())
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.max(F.when(usable, F.col("embedding"))).alias("embedding"))
-    )
+    halves = (F.hex(F.xxhash64(F.lit(half), "embedding")) for half in range(2))
+    digest = F.when(usable, F.concat_ws("-", *halves)).alias("digest")
+    named = embeddings.where(F.col("vec_id").isNotNull())
+    return named.select(F.col("vec_id").cast("long"), "embedding", digest)
 
 
 def matrix_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
