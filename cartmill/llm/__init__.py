@@ -3,8 +3,9 @@
 Spark partitions and shuffles the work, and numpy does it inside the tasks.
 
 Operators on text take a DataFrame with ``doc_id`` and ``text``, and those on vectors one with
-``vec_id`` and ``embedding``. They read no other column, so other names cannot clash with theirs. A
-row without an id takes no part. Each operator says what it does with other odd rows.
+``vec_id`` and ``embedding``. They read no other column, so nulls there do not matter and other
+names cannot clash with theirs. A row without an id takes no part, and a text is read whole however
+long it is. Each operator says what it does with other odd rows.
 """
 
 import sys

@@ -159,10 +159,10 @@ def embedding_duplicates(
 ) -> DataFrame:
     """Link vectors whose cosine, in double precision, reaches the threshold.
 
-    No pair below it is ever linked. Equal vectors always are, and are hashed only once. Vectors
+    A pair right at it counts, and none below it does. Equal vectors are always linked. Vectors
     that are null, empty or zero, or hold a null or non-finite component, link with nothing, and
-    neither do two of different lengths. Rows that share an id count once. An empty table gives no
-    rows.
+    neither do two of different lengths. Rows that share an id count once. Rows without an id and
+    all other columns are ignored. An empty table gives no rows.
 
     Args:
         miss_rate: the chance to miss a pair right at the threshold. It holds at every size, and

@@ -59,6 +59,8 @@ def context_tree_scores(
 
     A null or empty text is the end mark alone. With nothing to learn from, a byte costs eight bits.
     Rows that share a ``doc_id`` are parts of one document and add up. An empty table gives no rows.
+    Long texts are coded whole, and equal texts get equal scores. Rows without an id are ignored,
+    and so are columns that ``held_out`` does not name.
 
     Args:
         held_out: true for the documents that the model must not learn from.

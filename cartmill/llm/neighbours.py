@@ -186,7 +186,8 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, count: int) ->
     """:func:`search_index` on an index that is built for this search alone.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, take no part.
-    Rows that share an id count once, and if either table is empty, so is the result.
+    Rows that share an id count once, and ties go to the smaller id. Rows without an id and all
+    other columns are ignored. If either table is empty, so is the result.
     """
     with scratch_space(embeddings.sparkSession) as keep:
         index = materialize(build_index(embeddings), "index")

@@ -148,6 +148,7 @@ def pack_documents(
     A document is its ids and then ``end_id``. It is cut only if it exceeds a sequence, into full
     sequences and a rest. A null or empty text is the end id alone, a repeated row is packed again,
     and an empty table gives no pieces. Of equally long pieces, the smaller ``doc_id`` goes first.
+    Rows without an id and all other columns are ignored.
 
     Args:
         tokenizer_file: a local JSON file of the ``tokenizers`` library. Executors need not see it.

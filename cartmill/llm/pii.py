@@ -167,5 +167,10 @@ def redacted(detector: Detector, text: Column | str = "text") -> Column:
 
 
 def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
-    """For every row, repeated or not, its ``doc_id`` and :func:`personal_spans` as ``spans``."""
+    """For every row, repeated or not, its ``doc_id`` and :func:`personal_spans` as ``spans``.
+
+    Long texts are searched whole, and null or empty ones have no spans. Of equally likely
+    candidates, the leftmost goes first. Rows without an id and all other columns are ignored. An
+    empty table gives no rows.
+    """
     return texts_of(docs, personal_spans(detector).alias("spans")).drop("text")

@@ -220,7 +220,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
 
     Matches never cross documents, and what a document repeats only from itself stays. Null and
     short texts have no repeats. Of rows that share a ``doc_id``, the one whose text sorts first
-    counts.
+    counts. Long texts are searched whole. Rows without an id and all other columns are ignored.
 
     Returns:
         ``doc_id`` and its maximal ``spans`` of such bytes, in order, each with a ``start`` and an

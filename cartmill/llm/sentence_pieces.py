@@ -199,7 +199,9 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     A null or empty text has no ids. Of two unigram paths that tie, the one that ends in the longer
     piece wins. Ids are lossless if they decode to the text, which they do not if the model's
-    normalisation changes it, or if it holds the word mark U+2581 itself.
+    normalisation changes it, or if it holds the word mark U+2581 itself. Long texts and words are
+    encoded whole. Rows without an id and all other columns are ignored. An empty table gives no
+    rows.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -72,10 +72,11 @@ def assign_shards(
     A document takes the bytes of its text and an eight-byte header. A null text has no bytes, and
     rows with a null ``group_by`` form one group. Repeated rows each get a slot. Ties are settled by
     a hash of the group, so the result depends on the rows alone. An empty table gives no rows.
+    Rows without an id are ignored, and so are columns that ``group_by`` does not name.
 
     Args:
-        capacity: fill as few shards of this many bytes as possible. A group that is larger gets a
-            shard to itself.
+        capacity: fill as few shards of this many bytes as possible. A group or a very long
+            text that is larger gets a shard to itself.
         shards: instead, fill this many shards evenly. Their sizes differ by about the largest
             group or a thousandth of a shard at most.
         items_per_task: about how many groups or crates one task packs.

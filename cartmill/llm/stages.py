@@ -1,8 +1,8 @@
 """The cleaning operators as steps from documents to documents.
 
 Each returns the columns that it was given, whatever their names, with ``n_chars`` brought up to
-date if it is among them. Rows without a ``doc_id`` are dropped, a null text stays null, and an
-empty table stays empty.
+date if it is among them. Rows without a ``doc_id`` are dropped, a null or empty text stays as it
+is, a long one is worked on whole, and an empty table stays empty.
 """
 
 from __future__ import annotations

@@ -56,8 +56,8 @@ def train_toxicity(
 ) -> WindowModel | None:
     """Train on the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    Null labels are ignored. Copies of a text count once, as toxic if any of them is. Without a
-    single toxic text there is nothing to learn, and no model.
+    Null labels are ignored. Copies of a text count once, as toxic if any of them is. Unless
+    there are both toxic and clean texts, there is nothing to learn, and no model.
 
     Args:
         sample_texts: the most texts to learn from. A third of the places are for toxic ones.
@@ -65,7 +65,9 @@ def train_toxicity(
     """
     sample = _sample(docs, labels, sample_texts, sample_bytes)
     toxic = sample["toxic"].to_numpy()
-    return fit_windows(whole(sample["text"]), toxic, steps, seed) if toxic.any() else None
+    if toxic.all() or not toxic.any():
+        return None
+    return fit_windows(whole(sample["text"]), toxic, steps, seed)
 
 
 def toxicity_score(model: WindowModel | None, text: Column | str = "text") -> Column:
@@ -84,6 +86,11 @@ def toxicity_score(model: WindowModel | None, text: Column | str = "text") -> Co
 
 
 def score_toxicity(docs: DataFrame, model: WindowModel | None) -> DataFrame:
-    """For every row, repeated or not: ``doc_id``, ``score``, and ``predicted``, 1 from 0.5 up."""
+    """For every row, repeated or not: ``doc_id``, its ``score``, and ``predicted``.
+
+    That is 1 from a score of exactly 0.5 up. Every window of even the longest text is read, and a
+    null or empty text scores 0. Rows without an id and all other columns are ignored. An empty
+    table gives no rows.
+    """
     scored = texts_of(docs, toxicity_score(model).alias("score")).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -69,7 +69,8 @@ def test_odd_rows(spark, model):
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
-def test_without_toxic_examples_nothing_is_toxic(spark):
+@pytest.mark.parametrize("label", [0, 1])
+def test_with_labels_of_one_kind_nothing_is_toxic(spark, label):
     docs = documents(spark, [(1, "fine")])
-    model = train_toxicity(docs, spark.createDataFrame([(1, 0)], "doc_id long, toxic int"))
+    model = train_toxicity(docs, spark.createDataFrame([(1, label)], "doc_id long, toxic int"))
     assert rows_of(score_toxicity(docs, model)) == [(1, 0.0, 0)]
