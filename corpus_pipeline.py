@@ -6,6 +6,8 @@ Personal data is redacted after that, as its marks would make unrelated passages
 
 Every stage takes a session, the documents that the stage before it left, and the folder of the
 tables. Each result is written as Parquet and read again, so a lost executor costs only its tasks.
+For nulls, repeated rows and other odd input, see :mod:`cartmill.llm.stages` and
+:func:`cartmill.llm.packing.pack_documents`.
 """
 
 from __future__ import annotations
@@ -21,22 +23,27 @@ from cartmill.operators.frames import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop what the model of the folder's labels rejects."""
     return stages.drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the first document of each group that shares 80% of its five-word shingles."""
     return stages.drop_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut out every string of 50 bytes that an earlier document holds."""
     return stages.cut_repeats(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Put marks in place of addresses and numbers that belong to people."""
     return stages.redact_personal_data(docs, train_detector(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Tokenise, and pack into sequences of 1024 ids."""
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER))
 
 
