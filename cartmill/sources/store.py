@@ -169,6 +169,8 @@ class Store:
         entry, paths = self.listing(name), []
         for path in entry.paths:
             paths += files_of(self.read(name, [path])) if path in broken_up else [path]
+        if strangers := gone.difference(paths):
+            raise ValueError(f"{name} does not list the files {sorted(strangers)}")
         self._list(name, replace(entry, paths=[*(p for p in paths if p not in gone), folder]))
         return self.read(name, [folder])
 
