@@ -33,10 +33,17 @@ from cartmill.llm.scratch import scratch_space
 from cartmill.llm.texts import in_slices, texts_of
 from cartmill.operators.frames import materialize
 from cartmill.operators.joins import SALT, HotKeys, join_parent
+from cartmill.session import default_settings
 
 # A long list of the index is searched in tiles of about this many texts by as many.
 TILE_SIZE = 256
 
+# Few texts are suspects. Spark's Bloom filter, whose size it bounds, drops most others in the scan.
+_BLOOM_FILTER = {
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "2g",
+}
+
 _TEXT = ["doc_id", "digest"]
 _POSTING = ["segment", "signature", "deleted", "subsets", "deletions", "typical"]
 
@@ -78,12 +85,12 @@ def _suspects(entries: DataFrame) -> DataFrame:
 
     expected = entries.agg(F.sum("segments")).first()[0] or 0
     shared = shared_keys(entries.select("id", "subsets"), sightings, expected)
+    bands = F.collect_list(F.when(F.col("shared") > F.col("spare"), F.col("band")))
     common = F.max(F.col("shared") / F.col("segments"))
     return (
         entries.join(shared.select("id", F.size("keys").alias("shared")), "id")
-        .where(F.col("shared") > F.col("spare"))
         .groupBy(*_TEXT)
-        .agg(F.collect_list("band").alias("bands"), common.alias("common"))
+        .agg(bands.alias("bands"), common.alias("common"))
     )
 
 
@@ -283,8 +290,10 @@ def near_duplicates(
         with scratch_space(spark) as keep:
             entries = materialize(_entries(_with_text(originals, texts), scheme, words), "entries")
             sizes = keep(entries.select(*_TEXT, F.col("size").alias("n_shingles")), "sizes")
-            wanted = keep(_suspects(entries), "wanted")
-        groups = _linked(materialize(_with_text(wanted, texts), "suspects"), scheme, words)
+            wanted = keep(_suspects(entries), "wanted").where(F.size("bands") > 0)
+        with default_settings(spark, _BLOOM_FILTER):
+            suspects = materialize(_with_text(wanted, texts), "suspects")
+        groups = _linked(suspects, scheme, words)
 
         outcomes = sizes.distinct().join(groups, sizes["doc_id"] == groups["node"], "left")
         least = F.coalesce("component", "doc_id").alias("component")
