@@ -53,7 +53,7 @@ def _with_text(wanted: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _entries(originals: DataFrame, scheme: Scheme, words: int) -> DataFrame:
-    """An entry is a text in one of its bands. It can share ``spare`` subsets and have no partner."""
+    """An entry is a text in one band. It needs over ``spare`` shared subsets to have a partner."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
@@ -76,7 +76,7 @@ def _entries(originals: DataFrame, scheme: Scheme, words: int) -> DataFrame:
 
 
 def _suspects(entries: DataFrame) -> DataFrame:
-    """Texts with the ``bands`` where they may have a partner, and how much of them is ``common``."""
+    """Texts with the ``bands`` where they may have a partner, and how ``common`` they are."""
 
     def sightings(batch: pa.RecordBatch) -> Iterator[Sightings]:
         for rows in slices(bytes_of(batch["subsets"])[1], 8 * KEYS_PER_TASK):
@@ -149,7 +149,7 @@ def _postings(index: DataFrame) -> DataFrame:
 def _plan(postings: pa.StructArray, segments: int, units: int) -> tuple:
     """The lists that an entry is in, those that it searches, and the text to try first.
 
-    A signature names the list of its subsets, and with the lowest bit flipped that of its deletions.
+    A signature names the list of its subsets or, with the last bit flipped, that of its deletions.
     """
     segment, signature, deleted, subsets, deletions, typical = map(np.asarray, postings.flatten())
     equal = np.bincount(segment, np.where(deleted, 0, subsets - 1), segments)
@@ -186,18 +186,21 @@ def _plans(index: DataFrame, scheme: Scheme) -> DataFrame:
     return entries.join(_postings(index), "entry").mapInArrow(plan, schema)
 
 
-def _open_candidates(plans: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """The candidates in different components whose bitmaps leave a link possible.
-
-    Either text of a similar pair would find the other, so only the one whose component has the
-    lower standing searches. Larger components stand higher, and the largest never searches.
-    """
+def _by_component(plans: DataFrame, groups: DataFrame) -> DataFrame:
+    """Give the texts of a component one ``standing``, which is higher for a larger component."""
     magnitude = F.floor(F.log2(F.coalesce(groups["size"], F.lit(1))))
     lot = F.shiftrightunsigned(F.xxhash64(F.coalesce("component", "doc_id")), 7)
     ranked = plans.join(groups, plans["doc_id"] == groups["node"], "left").select(
         plans["*"], (F.shiftleft(magnitude, 57) + lot).alias("standing")
     )
-    ranked = materialize(ranked, "standings")
+    return materialize(ranked, "standings")
+
+
+def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates of different ``standing`` whose bitmaps leave a link possible.
+
+    Either text of a similar pair would find the other, so only the lower one searches.
+    """
     searchers, members = (
         ranked.select("entry", "standing", F.explode(lists).alias("list"))
         for lists in ("searched", "listed")
@@ -230,18 +233,20 @@ def _open_candidates(plans: DataFrame, groups: DataFrame, threshold: Fraction) -
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction, words: int) -> DataFrame:
-    """Those of the pairs of ids whose texts are similar, as a written table of ``a`` and ``b``."""
+    """The pairs of ids whose texts are similar, written as ``a``, ``b`` and ``jaccard``."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = lru_cache(maxsize=2)(partial(shingles_of, words=words))
 
-        def similar(left: pa.Scalar, right: pa.Scalar) -> bool:
+        def overlap(left: pa.Scalar, right: pa.Scalar) -> tuple[int, int]:
             x, y = shingles(left.as_py()), shingles(right.as_py())
-            common = len(x & y)
-            return common >= threshold * (len(x) + len(y) - common)
+            both = len(x & y)
+            return both, len(x) + len(y) - both
 
         for batch in batches:
-            yield batch.select(["a", "b"]).filter([*map(similar, batch["text_a"], batch["text_b"])])
+            both, either = np.array([*map(overlap, batch["text_a"], batch["text_b"])]).T
+            measured = batch.select(["a", "b"]).append_column("jaccard", pa.array(both / either))
+            yield measured.filter(both * threshold.denominator >= either * threshold.numerator)
 
     pairs = materialize(pairs.toDF("a", "b").where(F.col("a") != F.col("b")).distinct(), "pairs")
     loaded = pairs
@@ -249,17 +254,38 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction, words: in
         parent = texts.select("doc_id", "text").toDF(end, f"text_{end}")
         hot = HotKeys.of(pairs, [end])
         loaded = hot.spread(loaded, other).join(hot.replicate(parent), hot.join_columns).drop(SALT)
-    return materialize(loaded.mapInArrow(verify, "a long, b long"), "links")
+    return materialize(loaded.mapInArrow(verify, "a long, b long, jaccard double"), "links")
 
 
-def _linked(suspects: DataFrame, scheme: Scheme, words: int) -> DataFrame:
-    verified = partial(_verified, texts=suspects, threshold=scheme.threshold, words=words)
-    with scratch_space(suspects.sparkSession) as keep:
-        index = materialize(_index(suspects, scheme, words), "index")
-        plans = keep(_plans(index, scheme), "plans")
-    links = verified(plans.select("doc_id", "first"))
-    more = verified(_open_candidates(plans, linked_groups(links), scheme.threshold))
-    return linked_groups(links.union(more))
+class _Join:
+    """The first two steps, as written tables.
+
+    Attributes:
+        digests: each ``doc_id`` with the ``digest`` of its text.
+        originals: for each text with words, its digest, its first ``doc_id`` and ``n_shingles``.
+        plans: the entries that may have a partner, with the lists that they are in and search.
+    """
+
+    def __init__(self, docs: DataFrame, words: int, threshold: Fraction | float):
+        self.threshold = Fraction(threshold).limit_denominator(10**6)
+        if words < 1 or not 0 < self.threshold <= 1:
+            raise ValueError("a shingle needs a word, and the threshold must lie between 0 and 1")
+        spark, scheme = docs.sparkSession, Scheme(self.threshold)
+        texts = texts_of(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
+        digests = texts.groupBy("doc_id").agg(F.min("digest").alias("digest"))
+        self.digests = materialize(digests, "digests")
+        firsts = self.digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+        with scratch_space(spark) as keep:
+            entries = materialize(_entries(_with_text(firsts, texts), scheme, words), "entries")
+            sizes = entries.select(*_TEXT, F.col("size").alias("n_shingles"))
+            self.originals = keep(sizes, "sizes").distinct()
+            wanted = keep(_suspects(entries), "wanted").where(F.size("bands") > 0)
+        with default_settings(spark, _BLOOM_FILTER):
+            suspects = materialize(_with_text(wanted, texts), "suspects")
+        with scratch_space(spark) as keep:
+            index = materialize(_index(suspects, scheme, words), "index")
+            self.plans = keep(_plans(index, scheme), "plans")
+        self.verified = partial(_verified, texts=suspects, threshold=self.threshold, words=words)
 
 
 def near_duplicates(
@@ -270,7 +296,8 @@ def near_duplicates(
     Words are divided by ASCII white space, and A to Z count as lower case. A text with fewer words
     than a shingle is a single shingle. A null text, or one without words, links with nothing, not
     even with its copies. Rows that share a ``doc_id`` count once, as the one whose text has the
-    smallest SHA-256. An empty table gives no rows.
+    smallest SHA-256. Long texts are compared whole. Rows without an id and all other columns are
+    ignored. An empty table gives no rows.
 
     Args:
         threshold: the least similarity of a link. A pair exactly at it is linked.
@@ -279,25 +306,34 @@ def near_duplicates(
         Per document: ``doc_id``, ``n_shingles`` (told apart by 64-bit hashes), and
         ``component_id``, the smallest id that links lead to, its own included.
     """
-    threshold = Fraction(threshold).limit_denominator(10**6)
-    if words < 1 or not 0 < threshold <= 1:
-        raise ValueError("a shingle needs a word, and the threshold must lie between 0 and 1")
-    spark, scheme = docs.sparkSession, Scheme(threshold)
-    texts = texts_of(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
-    with scratch_space(spark) as keep_result:
-        digests = materialize(texts.groupBy("doc_id").agg(F.min("digest").alias("digest")), "ids")
-        originals = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-        with scratch_space(spark) as keep:
-            entries = materialize(_entries(_with_text(originals, texts), scheme, words), "entries")
-            sizes = keep(entries.select(*_TEXT, F.col("size").alias("n_shingles")), "sizes")
-            wanted = keep(_suspects(entries), "wanted").where(F.size("bands") > 0)
-        with default_settings(spark, _BLOOM_FILTER):
-            suspects = materialize(_with_text(wanted, texts), "suspects")
-        groups = _linked(suspects, scheme, words)
+    with scratch_space(docs.sparkSession) as keep:
+        join = _Join(docs, words, threshold)
+        links = join.verified(join.plans.select("doc_id", "first"))
+        ranked = _by_component(join.plans, linked_groups(links))
+        groups = linked_groups(links.union(join.verified(_candidates(ranked, join.threshold))))
 
-        outcomes = sizes.distinct().join(groups, sizes["doc_id"] == groups["node"], "left")
+        outcomes = join.originals.join(groups, F.col("doc_id") == F.col("node"), "left")
         least = F.coalesce("component", "doc_id").alias("component")
         outcomes = outcomes.select("digest", "n_shingles", least)
-        result = join_parent(digests, outcomes, "digest", "left", spread_by="doc_id")
+        result = join_parent(join.digests, outcomes, "digest", "left", spread_by="doc_id")
         result = result.select("doc_id", "n_shingles", least.alias("component_id"))
-        return keep_result(result.fillna(0, "n_shingles"), "components")
+        return keep(result.fillna(0, "n_shingles"), "components")
+
+
+def similar_pairs(
+    docs: DataFrame, *, words: int = 5, threshold: Fraction | float = Fraction(4, 5)
+) -> DataFrame:
+    """Every link of :func:`near_duplicates`, as ``doc_a`` < ``doc_b`` and their ``jaccard``.
+
+    A copy is paired only with the first document that has its text, which stands for it in all
+    other pairs. A family of near copies can still have as many links as the square of its size.
+    """
+    with scratch_space(docs.sparkSession) as keep:
+        join = _Join(docs, words, threshold)
+        ranked = join.plans.withColumn("standing", F.col("doc_id"))
+        links = join.verified(_candidates(ranked, join.threshold))
+        firsts = join.originals.select("digest", F.col("doc_id").alias("first"))
+        copies = join_parent(join.digests, firsts, "digest", spread_by="doc_id")
+        copies = copies.where("first < doc_id").select("first", "doc_id", F.lit(1.0))
+        pairs = links.select(F.least("a", "b"), F.greatest("a", "b"), "jaccard").union(copies)
+        return keep(pairs.toDF("doc_a", "doc_b", "jaccard"), "pairs")

@@ -6,15 +6,20 @@ import numpy as np
 import pytest
 
 from cartmill.llm import jaccard_join
-from cartmill.llm.jaccard_join import near_duplicates
+from cartmill.llm.jaccard_join import near_duplicates, similar_pairs
 from cartmill.llm.pigeonhole import allocate
 from tests.llm.support import ODD_TEXTS, components, documents, edited, prose
 from tests.support.results import rows_of
 
+LETTERS = "abcdefghijklmnopqr"
+
 
 def brute_force(texts, words, threshold):
-    tokens = [(text or "").encode().lower().split() for text in texts]
-    sets = [{(*t[at : at + words],) for at in range(max(len(t) - words + 1, bool(t)))} for t in tokens]
+    def shingles(tokens):
+        starts = range(max(len(tokens) - words + 1, bool(tokens)))
+        return {tuple(tokens[at : at + words]) for at in starts}
+
+    sets = [shingles((text or "").encode().lower().split()) for text in texts]
     pairs = combinations(enumerate(sets), 2)
     links = [(i, j) for (i, x), (j, y) in pairs if x and len(x & y) >= threshold * len(x | y)]
     least = components(range(len(texts)), links)
@@ -35,7 +40,7 @@ def test_components_equal_brute_force(spark, as_if_huge, monkeypatch, words, thr
     texts = [*ODD_TEXTS, *ODD_TEXTS, long, edited(rng, long, 200), "again " * 500, "again " * 9]
     texts += [edited(rng, original, rng.randrange(9)) for _ in range(150)]
     texts += [f"{prose(rng, rng.randrange(30))} {footer}" for _ in range(60)]
-    texts += [" ".join(rng.sample("abcdefghijklmnopqr", rng.randint(1, 9))) for _ in range(150)]
+    texts += [" ".join(rng.sample(LETTERS, rng.randint(1, 9))) for _ in range(150)]
     for length in range(5, 200, 4):
         texts.append(prose(rng, length))
         for _ in range(3):
@@ -57,5 +62,15 @@ def test_pairs_right_at_the_threshold_link_in_every_band(spark):
     assert rows_of(near_duplicates(documents(spark, rows))) == expected
 
 
+def test_all_links_between_different_texts_are_listed(spark):
+    rng = random.Random(22)
+    sets = list({frozenset(rng.sample(LETTERS, rng.randint(1, 16))) for _ in range(400)})
+    texts = [*map(" ".join, sets), " ".join(sets[0]), "", ""]
+    pairs = [(i, j, len(x & y) / len(x | y)) for (i, x), (j, y) in combinations(enumerate(sets), 2)]
+    expected = sorted([(0, len(sets), 1.0), *(pair for pair in pairs if pair[2] >= 0.75)])
+    found = similar_pairs(documents(spark, enumerate(texts)), words=1, threshold=0.75)
+    assert rows_of(found) == expected
+
+
 def test_an_empty_table(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
