@@ -1,4 +1,4 @@
-"""Keeping the disk that an operator needs to what it is working on."""
+"""Keeping the disk and memory that an operator needs to what it is working on."""
 
 from __future__ import annotations
 
@@ -15,6 +15,8 @@ SPARING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
     "parquet.compression.codec.zstd.level": "1",
+    # The JVM and the Python worker each hold a batch or two, and tasks work on less at a time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
