@@ -67,7 +67,10 @@ def train_toxicity(
     toxic = sample["toxic"].to_numpy()
     if toxic.all() or not toxic.any():
         return None
-    return fit_windows(whole(sample["text"]), toxic, steps, seed)
+    model = fit_windows(whole(sample["text"]), toxic, steps, seed)
+    # Arrow would hold on to the memory of training for as long as the application runs.
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def toxicity_score(model: WindowModel | None, text: Column | str = "text") -> Column:
