@@ -11,14 +11,16 @@ that were found elsewhere, which costs one lookup each.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.operators.frames import materialize
-from cartmill.operators.joins import join_parent
+from cartmill.operators.frames import is_large, materialize, partition_by
+from cartmill.operators.grouping import aggregate_by
+from cartmill.operators.joins import SALT, HotKeys, join_parent
 from cartmill.operators.ordering import top_per_group
 from cartmill.session import shuffle_partitions, together
 
@@ -42,18 +44,27 @@ class Baskets:
     def __init__(self, lines: DataFrame, max_ordinary_size: int = MAX_ORDINARY_SIZE):
         self.lines = lines.select("order_id", "product_id")
         self._block_size = max_ordinary_size
-        sizes = self.lines.groupBy("order_id").agg(F.count("*").alias("size"))
+        ids, size = self.lines.select("order_id"), F.col("size")
+        sizes = aggregate_by(ids, ["order_id"], {"size": (F.sum, F.lit(1))}, keys_like=ids)
         # One row for each bulk basket, and one without an id for all the others.
-        bulk_id = F.when(F.col("size") > max_ordinary_size, F.col("order_id")).alias("order_id")
-        kinds = sizes.groupBy(bulk_id).agg(F.max("size").alias("size"), F.count("*").alias("n"))
+        bulk_id = F.when(size > max_ordinary_size, F.col("order_id")).alias("order_id")
+        pairs = F.when(size <= max_ordinary_size, F.floor(size * (size - 1) / 2))
+        kinds = sizes.groupBy(bulk_id).agg(
+            F.max("size").alias("size"),
+            F.count("*").alias("n"),
+            F.sum(F.greatest(pairs, size)).alias("work"),
+        )
         products = self.lines.groupBy("product_id").agg(F.count("*").alias("baskets"))
         kinds, self.products = together(
             lines.sparkSession,
             lambda: materialize(kinds, "baskets"),
             lambda: materialize(products, "products"),
         )
-        count, self._bulk_count = kinds.agg(F.sum("n"), F.count("order_id")).first()
+        totals = kinds.agg(F.sum("n"), F.count("order_id"), F.sum("work"))
+        count, self._bulk_count, work = totals.first()
         self.count: int = count or 0
+        # The rows that pairing up the ordinary baskets takes: their pairs, or lines if more.
+        self._work: int = work or 0
         self._bulk = kinds.dropna().select("order_id", "size")
 
     def only_common(self, lines: DataFrame, min_baskets: int) -> DataFrame:
@@ -75,7 +86,7 @@ class Baskets:
         if self._bulk_count:
             counts = self._count_with_bulk(lines, min_shared, min_ratio)
         else:
-            counts = _count(_ordinary_meetings(lines, min_ratio))
+            counts = self._count(self._ordinary_meetings(lines, min_ratio), self._work, min_shared)
         return counts.where(F.col("shared_orders") >= min_shared)
 
     def _count_with_bulk(
@@ -90,19 +101,65 @@ class Baskets:
         skipped = largest.groupBy("product_id").agg(F.collect_list("order_id").alias("skipped"))
         skipped = materialize(skipped, "skipped")
 
-        meetings = _ordinary_meetings(ordinary, min_ratio)
+        meetings, work = self._ordinary_meetings(ordinary, min_ratio), self._work
         if lookups < self._bulk_count:
             marked = join_parent(bulk, skipped, "product_id", "left", spread_by="order_id")
             is_skipped = F.array_contains("skipped", F.col("order_id")).eqNullSafe(True)
-            meetings = meetings.unionByName(self._tiled_meetings(marked.where(~is_skipped)))
+            tiled, tiled_count = self._tiled_meetings(marked.where(~is_skipped))
+            meetings, work = meetings.unionByName(tiled), work + tiled_count
         # All products rank baskets alike, so at most this many of a pair's baskets were skipped.
-        hopeful = _count(meetings).where(F.col("shared_orders") + lookups >= min_shared)
+        hopeful = self._count(meetings, work, min_shared - lookups)
         return _add_skipped(materialize(hopeful, "pairs"), skipped, bulk, min_shared)
 
-    def _tiled_meetings(self, lines: DataFrame) -> DataFrame:
-        """What is left of bulk baskets is cut into blocks, whose pairings go to different tasks."""
-        needed = F.ceil(F.count("*") / self._block_size).alias("blocks")
-        block_counts = materialize(lines.groupBy("order_id").agg(needed), "blocks")
+    def _ordinary_meetings(self, lines: DataFrame, min_ratio: Fraction | None) -> DataFrame:
+        """One row for each pair in each basket. The baskets must be of bounded size."""
+        item = F.struct("product_id", "baskets") if min_ratio else F.col("product_id")
+        later = F.slice("basket", F.col("position") + 2, F.size("basket"))
+        pairs = (
+            partition_by(lines, ["order_id"], self._work)
+            .groupBy("order_id")
+            .agg(F.sort_array(F.collect_list(item)).alias("basket"))
+            .select("order_id", "basket", F.posexplode("basket").alias("position", "a"))
+            .select("order_id", "a", F.explode(later).alias("b"))
+        )
+        if min_ratio:
+            fewer, more = F.least("a.baskets", "b.baskets"), F.greatest("a.baskets", "b.baskets")
+            alike = pairs.where(fewer * min_ratio.denominator >= more * min_ratio.numerator)
+            pairs = alike.select("order_id", "a.product_id", "b.product_id")
+        return pairs.toDF("order_id", *PAIR)
+
+    def _count(self, meetings: DataFrame, row_count: int, at_least: int) -> DataFrame:
+        """The pairs that meet at least so often, of about ``row_count`` meetings.
+
+        Most pairs meet once, so many meetings are shuffled before they are counted. Only two hot
+        products can meet too often for one task. Such a pair is counted in parts.
+        """
+        spark, enough = meetings.sparkSession, F.col("shared_orders") >= at_least
+        shared = F.count("*").alias("shared_orders")
+        if not is_large(spark, row_count):
+            return meetings.groupBy(*PAIR).agg(shared).where(enough)
+        hot = HotKeys.of(self.lines, ["product_id"])
+        hot_a, hot_b = (replace(hot, columns=[side]).is_hot for side in PAIR)
+        salt = F.when(hot_a & hot_b, F.pmod(F.xxhash64("order_id"), shuffle_partitions(spark)))
+        return (
+            partition_by(meetings.select(*PAIR, salt.alias(SALT)), [*PAIR, SALT], row_count)
+            .groupBy(*PAIR, SALT)
+            .agg(shared)
+            .where(enough | F.isnotnull(SALT))
+            .groupBy(*PAIR)
+            .agg(F.sum("shared_orders").alias("shared_orders"))
+            .where(enough)
+        )
+
+    def _tiled_meetings(self, lines: DataFrame) -> tuple[DataFrame, int]:
+        """What is left of bulk baskets is cut into blocks, whose pairings go to different tasks.
+
+        Returns the meetings and their number.
+        """
+        size = F.col("count")
+        sizes = materialize(lines.groupBy("order_id").count(), "blocks")
+        count = (sizes.agg(F.sum(size * (size - 1))).first()[0] or 0) // 2
+        block_counts = sizes.select("order_id", F.ceil(size / self._block_size).alias("blocks"))
         block = F.pmod(F.xxhash64("product_id"), "blocks").alias("block")
         blocks = (
             join_parent(lines, block_counts, "order_id", spread_by="product_id")
@@ -122,14 +179,15 @@ class Baskets:
             F.col("products").alias("right"),
         )
         tile, tasks = ["order_id", "i", "j"], shuffle_partitions(lines.sparkSession)
-        return (
+        meetings = (
             left.repartition(tasks, *tile)
             .join(right.repartition(tasks, *tile), tile)
             .withColumn("x", F.explode("left"))
             .withColumn("y", F.explode("right"))
             .where((F.col("i") < F.col("j")) | (F.col("x") < F.col("y")))
-            .select(F.least("x", "y").alias("product_a"), F.greatest("x", "y").alias("product_b"))
+            .select("order_id", F.least("x", "y"), F.greatest("x", "y"))
         )
+        return meetings.toDF("order_id", *PAIR), count
 
 
 class Twins(NamedTuple):
@@ -183,27 +241,6 @@ class Twins(NamedTuple):
         return joined.drop("product_id").withColumnRenamed("member", "product_id")
 
 
-def _ordinary_meetings(lines: DataFrame, min_ratio: Fraction | None) -> DataFrame:
-    """One row for each pair in each basket. The baskets must be of bounded size."""
-    item = F.struct("product_id", "baskets") if min_ratio else F.col("product_id")
-    later = F.slice("basket", F.col("position") + 2, F.size("basket"))
-    pairs = (
-        lines.groupBy("order_id")
-        .agg(F.sort_array(F.collect_list(item)).alias("basket"))
-        .select("basket", F.posexplode("basket").alias("position", "a"))
-        .select("a", F.explode(later).alias("b"))
-    )
-    if min_ratio:
-        fewer, more = F.least("a.baskets", "b.baskets"), F.greatest("a.baskets", "b.baskets")
-        alike = pairs.where(fewer * min_ratio.denominator >= more * min_ratio.numerator)
-        pairs = alike.select("a.product_id", "b.product_id")
-    return pairs.toDF(*PAIR)
-
-
-def _count(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy(*PAIR).agg(F.count("*").alias("shared_orders"))
-
-
 def _add_skipped(
     pairs: DataFrame, skipped: DataFrame, bulk_lines: DataFrame, min_shared: int
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartmill.functions.rules import violations
+from cartmill.operators.frames import materialize
 from cartmill.operators.joins import join_parent
 from cartmill.schema import Table
 
@@ -60,15 +61,19 @@ def not_taken(entries: DataFrame, taken: DataFrame, unique: Sequence[str]) -> Da
 def reject_repeats(entries: DataFrame, unique: Sequence[str], taken: DataFrame) -> DataFrame:
     """Of the sound entries that share their ``unique`` values, keep only the first.
 
-    Not even the first is kept if ``taken`` holds these values. The winners are found by
-    aggregation and joined back on ``entry_id``, so a placeholder value that very many entries
-    share never gathers them in one task.
+    Not even the first is kept if ``taken`` holds these values, which must be required ones. Only
+    the contested values are joined back, so the entries are not shuffled again while those are few,
+    and a placeholder value that very many entries share never gathers them in one task.
     """
-    firsts = entries.where(is_sound()).groupBy(*unique).agg(F.min("entry_id").alias("entry_id"))
-    winners = not_taken(firsts, taken, unique).select("entry_id", F.lit(True).alias("_first"))
-    repeated = F.when(F.col("_first").isNull(), f"{' and '.join(unique)} already taken")
+    sound, is_taken = entries.where(is_sound()), F.isnotnull("_taken")
+    claims = sound.groupBy(*unique).agg(F.min("entry_id").alias("_first"), F.count("*").alias("_n"))
+    values = taken.select(*unique).distinct().withColumn("_taken", F.lit(True))
+    claims = join_parent(claims, values, unique, "left", spread_by="_first", keys_like=entries)
+    contested = materialize(claims.where(is_taken | (F.col("_n") > 1)).drop("_n"), "contested")
+    lost = is_taken | (F.col("entry_id") != F.col("_first"))
+    repeated = F.when(lost, f"{' and '.join(unique)} already taken")
     return (
-        entries.join(winners, "entry_id", "left")
+        join_parent(entries, contested, unique, "left", spread_by="entry_id")
         .withColumn(REASON, F.coalesce(REASON, repeated))
-        .drop("_first")
+        .select(*entries.columns)
     )

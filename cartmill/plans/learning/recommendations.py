@@ -17,7 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartmill.functions.dates import instant
-from cartmill.operators.frames import count_up_to, materialize, temporary_tables, union_all
+from cartmill.operators.frames import (
+    count_up_to,
+    materialize,
+    partition_by,
+    temporary_tables,
+    union_all,
+)
+from cartmill.operators.grouping import aggregate_by
 from cartmill.operators.joins import join_parent
 from cartmill.operators.ordering import running, top_per_group
 from cartmill.plans.learning.registry import DEFAULT_CUTOFF, publish
@@ -48,10 +55,11 @@ def first_purchases(shop: Shop, cutoff: datetime) -> DataFrame:
     stored = shop.ids(CUSTOMERS)
     orders = join_parent(dated(shop.orders), stored, "customer_id", spread_by="order_id")
     earlier = (F.col("order_date") < instant(cutoff)).alias("earlier")
-    pairs = (
-        with_orders(shop.order_items, orders, "customer_id", earlier)
-        .groupBy(*PURCHASE)
-        .agg(F.bool_or("earlier").alias("earlier"))
+    pairs = aggregate_by(
+        with_orders(shop.order_items, orders, "customer_id", earlier),
+        PURCHASE,
+        {"earlier": (F.bool_or, F.col("earlier"))},
+        keys_like=shop.order_items.select("product_id"),
     )
     categories = shop.products.select("product_id", "category")
     return join_parent(
@@ -85,12 +93,15 @@ def _tastes(purchases: DataFrame, fronts: DataFrame) -> DataFrame:
     """Per customer and shelf, the number ``bought`` and, as bits, the front ranks ``owned``."""
     shelved = purchases.select(*PURCHASE, _shelves())
     ranked = join_parent(shelved, fronts, ["shelf", "product_id"], "left", spread_by="customer_id")
-    owned = F.zeroifnull(F.bit_or(F.expr("shiftleft(1L, int(rank))")))
-    return (
-        ranked.groupBy("customer_id", "shelf")
-        .agg(F.count("*").alias("bought"), owned.alias("owned"))
-        .withColumn("all_bought", F.max("bought").over(Window.partitionBy("customer_id")))
+    bit = F.zeroifnull(F.expr("shiftleft(1L, int(rank))"))
+    tastes = aggregate_by(
+        ranked,
+        ["customer_id"],
+        {"bought": (F.sum, F.lit(1)), "owned": (F.bit_or, bit)},
+        keys_like=shelved.select("customer_id"),
+        within=["shelf"],
     )
+    return tastes.withColumn("all_bought", F.max("bought").over(Window.partitionBy("customer_id")))
 
 
 def offers(products: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
@@ -105,8 +116,9 @@ def offers(products: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
     spot = ["shelf", "rank"]
 
     depth = F.bit_count("owned") + count
+    # Tasks are sized for the offers that they make and then sort, not for the rows that they read.
     near = (
-        tastes.where(depth <= FRONT_RANKS)
+        partition_by(tastes.where(depth <= FRONT_RANKS), ["customer_id"], tastes.count() * count)
         .withColumn("rank", F.explode(F.sequence(F.lit(1), depth.cast("long"))))
         .where(F.bit_get("owned", F.col("rank").cast("int")) == 0)
     )
@@ -126,7 +138,11 @@ def _best(offered: DataFrame, count: int) -> DataFrame:
     """A product may be offered from both its shelves. That of its category has the full score."""
     by_score = [F.desc("score"), "product_id"]
     shortlist = top_per_group(offered, ["customer_id"], by_score, 2 * count)
-    distinct = shortlist.groupBy(*PURCHASE).agg(F.max("score").alias("score"))
+    # Looking back along the short list needs no other order, so all three steps share one sort.
+    better = Window.partitionBy("customer_id").orderBy(*by_score)
+    above = F.collect_list("product_id").over(better.rowsBetween(Window.unboundedPreceding, -1))
+    marked = shortlist.withColumn("again", F.array_contains(above, F.col("product_id")))
+    distinct = marked.where(~F.col("again"))
     best = top_per_group(distinct, ["customer_id"], by_score, count)
     return best.select("customer_id", "place", "product_id", "score")
 
@@ -154,7 +170,7 @@ def recommend_products(
         lists = {"hits": best, "hits_of_best_sellers": popular}
         named = (rows.select(*PURCHASE, F.lit(name).alias("list")) for name, rows in lists.items())
         quality = (
-            union_all(named)
+            partition_by(union_all(named), PURCHASE, len(lists) * best.count())
             .join(purchases.where(~F.col("earlier")), PURCHASE, "left_semi")
             .agg(*(F.count_if(F.col("list") == name).alias(name) for name in lists))
         )

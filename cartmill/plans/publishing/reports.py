@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartmill.functions.money import amount
 from cartmill.operators.frames import materialize, temporary_tables, union_all
+from cartmill.operators.joins import join_parent
 from cartmill.plans.reports import standard
-from cartmill.plans.sales import order_month, order_sales
-from cartmill.session import for_each
+from cartmill.plans.sales import order_month, sum_per_order
+from cartmill.session import for_each, together
 from cartmill.sources.shop import Shop, Source, open_shop
 from cartmill.sources.store import Store
 
@@ -26,18 +28,61 @@ MEASURES = {
 }
 
 
+def _orders(shop: Shop) -> DataFrame:
+    """Each order that has lines, with their ``units`` and the ``amount`` of the ``priced`` ones.
+
+    ``stored`` says how often the store holds the order. Its id is kept only if that is not once.
+    """
+    # One row per product, so that pricing a line never repeats its units.
+    price = F.sum("price").cast("decimal(18,2)").alias("price")
+    prices = shop.products.groupBy("product_id").agg(price, F.lit(1).cast("byte").alias("priced"))
+    lines = join_parent(shop.order_items, prices, "product_id", "left", spread_by="order_id")
+    heads = shop.orders.select("order_id", "customer_id", order_month(), F.lit(1).alias("stored"))
+    return (
+        sum_per_order(shop, lines, units=F.col("quantity"), amount=amount(), priced=F.col("priced"))
+        .join(heads, "order_id", "left")
+        .withColumn("stored", F.count("stored").over(Window.partitionBy("order_id")))
+        .withColumn("order_id", F.when(F.col("stored") != 1, F.col("order_id")))
+    )
+
+
+def _products(shop: Shop, orders: DataFrame) -> DataFrame:
+    """Each product's units in all orders, and its ``units`` and ``line_count`` in stored ones.
+
+    Lines are joined only to the exceptions among the orders. While those are few, none is shuffled.
+    """
+    exceptions = orders.select("order_id", "stored").dropna().distinct()
+    exceptions = materialize(exceptions, "exceptions")
+    stored = F.when(F.isnotnull("order_id"), F.nullifzero(F.coalesce("stored", F.lit(1))))
+    return (
+        join_parent(shop.order_items, exceptions, "order_id", "left", spread_by="product_id")
+        .groupBy("product_id")
+        .agg(
+            F.sum("quantity").alias("total_units_sold"),
+            F.sum(F.col("quantity") * stored).alias("units"),
+            F.sum(stored).alias("line_count"),
+        )
+    )
+
+
 def _reports(shop: Shop) -> dict[str, DataFrame]:
-    """Four of the reports share one pass over the lines, which yields the total of each order."""
-    orders = order_sales(shop).select("customer_id", order_month(), "amount")
-    orders = materialize(orders, "order-totals")
-    spend = standard.spend_per_customer(shop, orders)
+    """Seven of the reports share two passes over the lines: one per order and one per product."""
+    orders = materialize(_orders(shop), "order-totals")
+    stored = orders.where(F.col("stored") > 0)
+    sales = stored.where(F.col("priced") > 0)
+    spend, products = together(
+        shop.spark,
+        lambda: materialize(standard.spend_per_customer(shop, sales), "spend"),
+        lambda: materialize(_products(shop, orders), "product-totals"),
+    )
+    products = products.join(shop.products, "product_id").withColumn("amount", amount("units"))
     return {
-        "monthly_revenue": standard.revenue_per_month(orders),
+        "monthly_revenue": standard.revenue_per_month(sales),
         "top_customers_by_spend": standard.top_spenders(spend),
-        "avg_items_per_order": standard.avg_items_per_order(shop.spark, shop),
-        "revenue_by_category": standard.revenue_by_category(shop.spark, shop),
-        "best_selling_products": standard.best_selling_products(shop.spark, shop),
-        "avg_order_value": standard.mean_total(orders),
+        "avg_items_per_order": standard.mean_units(stored),
+        "revenue_by_category": standard.revenue_per_category(products.where("line_count > 0")),
+        "best_selling_products": standard.best_sellers(products),
+        "avg_order_value": standard.mean_total(sales),
         "repeat_customers": standard.repeat_customers(shop.spark, shop),
         "product_ratings": standard.product_ratings(shop.spark, shop),
         "customer_lifetime_value": spend.orderBy(F.desc("lifetime_value")),

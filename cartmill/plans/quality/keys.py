@@ -1,7 +1,7 @@
 """Audits of primary keys, unique addresses and foreign keys.
 
-Each audit counts rows per key before anything is joined, so a key that is repeated very often, the
-very thing these audits look for, costs no more than any other.
+Each audit either counts rows per key without any join, or spreads hot keys over the tasks of its
+joins. A key that is repeated very often therefore costs no more than any other.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartmill import schema
 from cartmill.functions.literals import array_literal
 from cartmill.operators.frames import union_all
+from cartmill.operators.joins import join_parent
 from cartmill.schema import FEEDS, STORE_TABLES, Table
 from cartmill.sources.shop import Shop, Source, distinct_entries, open_shop
 
@@ -75,35 +76,33 @@ def check_unique_email(spark: SparkSession, source: Source) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Values of the required foreign keys that point to no row, in the store and the feeds.
 
-    Every table is read once, for its own ids and all its references. One aggregation then finds the
-    values that are referred to but that no row has, without any join.
+    All references to one parent are looked up in one join. Only those that find no row are counted,
+    so no task keeps a tally for every id that it has seen.
     """
     shop, tables = open_shop(spark, source), STORE_TABLES + FEEDS
     references = [(t, field) for t in tables for field in t.foreign_keys if field.required]
-    parents = list(dict.fromkeys(field.parent for _, field in references))
-
-    def mentions(table: Table) -> DataFrame:
-        """Ids with their ``role``: the number of a reference, or -1 for a row's own id."""
-        found = [
-            (parents.index(field.parent), field.name, number)
-            for number, (child, field) in enumerate(references)
-            if child == table
-        ]
-        found += [(parents.index(table), table.id_column, -1)] if table in parents else []
-        stacked = ", ".join(str(part) for mention in found for part in mention)
-        rows = _rows(shop, table).selectExpr(f"stack({len(found)}, {stacked})")
-        return rows.toDF("parent", "id", "role")
-
-    counts = F.array(*(F.count_if(F.col("role") == number) for number in range(len(references))))
+    parents = dict.fromkeys(field.parent for _, field in references)
+    sent = {table: shop.read_if_sent(table) for table in {*parents, *dict(references)}}
+    distinct = {t: distinct_entries(rows) if t in FEEDS else rows for t, rows in sent.items()}
+
+    def mentions(parent: Table, rows: dict[Table, DataFrame]) -> DataFrame:
+        """The ids that point to the parent, each with its ``role``: the number of its reference."""
+        return union_all(
+            rows[t].select(field.name, F.lit(role), F.hash(*t.key)).toDF("id", "role", "row")
+            for role, (t, field) in enumerate(references)
+            if field.parent == parent
+        ).where(F.col("id").isNotNull())
+
+    def dangling(parent: Table) -> DataFrame:
+        ids = sent[parent].select(F.col(parent.id_column).alias("id"))
+        options = {"spread_by": "row", "keys_like": mentions(parent, sent)}
+        return join_parent(mentions(parent, distinct), ids, "id", "left_anti", **options)
+
     names = array_literal([[t.name, field.name] for t, field in references], "array<string>")
     return (
-        union_all(map(mentions, dict.fromkeys([*parents, *(table for table, _ in references)])))
-        .where(F.col("id").isNotNull())
-        .groupBy("parent", "id")
-        .agg(F.min("role").alias("lowest"), counts.alias("counts"))
-        .where(F.col("lowest") >= 0)
-        .select("id", F.posexplode("counts").alias("role", "rows"))
-        .where(F.col("rows") > 0)
-        .select(names[F.col("role")][0], names[F.col("role")][1], "id", "rows")
+        union_all(map(dangling, parents))
+        .groupBy("role", "id")
+        .count()
+        .select(names[F.col("role")][0], names[F.col("role")][1], "id", "count")
         .toDF("table_name", "column_name", "missing_id", "row_count")
     )

@@ -16,6 +16,7 @@ from cartmill.plans.sales import (
     order_sales,
     order_totals,
     product_sales,
+    sum_per_order,
     with_products,
 )
 from cartmill.schema import PRODUCT_CORRECTIONS
@@ -68,12 +69,9 @@ def category_month_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """
     shop = open_shop(spark, source)
     within_order = Window.partitionBy("order_id").orderBy("category")
-    order_categories = (
-        with_products(shop.order_items, shop.products, "category", "price")
-        .groupBy("order_id", "category")
-        .agg(F.sum(amount()).alias("revenue"), F.sum("quantity").alias("units"))
-        .withColumn("place", F.row_number().over(within_order))
-    )
+    lines = with_products(shop.order_items, shop.products, "category", "price")
+    sums = sum_per_order(shop, lines, "category", revenue=amount(), units=F.col("quantity"))
+    order_categories = sums.withColumn("place", F.row_number().over(within_order))
     cells = (
         order_categories.join(shop.orders, "order_id")
         .groupBy(order_month(), "category")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartmill.functions.money import money_sum, ratio
 from cartmill.functions.text import customer_name
-from cartmill.plans.sales import line_sales, order_month, order_sales, product_sales
+from cartmill.plans.sales import line_sales, order_month, order_sales, product_sales, sum_per_order
 from cartmill.sources.shop import Shop, Source, open_shop
 
 TOP = 10
@@ -42,6 +42,20 @@ def mean_total(orders: DataFrame) -> DataFrame:
     return orders.agg(ratio(F.sum("amount"), F.count("*")).alias("avg_order_value"))
 
 
+def mean_units(orders: DataFrame) -> DataFrame:
+    return orders.agg(F.avg("units").alias("avg_items_per_order"))
+
+
+def revenue_per_category(sales: DataFrame) -> DataFrame:
+    categories = sales.groupBy("category").agg(money_sum("amount").alias("category_revenue"))
+    return categories.orderBy(F.desc("category_revenue"))
+
+
+def best_sellers(products: DataFrame, count: int = TOP) -> DataFrame:
+    sold = products.select("product_id", "name", "total_units_sold")
+    return sold.orderBy(F.desc("total_units_sold"), "product_id").limit(count)
+
+
 def monthly_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per calendar month of the order date, oldest first. Undated orders come last."""
     return revenue_per_month(line_sales(open_shop(spark, source), [order_month()]))
@@ -55,35 +69,20 @@ def top_customers_by_spend(spark: SparkSession, source: Source, *, count: int =
 def avg_items_per_order(spark: SparkSession, source: Source) -> DataFrame:
     """The mean number of units in an order that has lines, be their products stored or not."""
     shop = open_shop(spark, source)
-    return (
-        shop.order_items.groupBy("order_id")
-        .agg(F.sum("quantity").alias("units"))
-        .join(shop.orders, "order_id")
-        .agg(F.avg("units").alias("avg_items_per_order"))
-    )
+    orders = sum_per_order(shop, shop.order_items, units=F.col("quantity"))
+    return mean_units(orders.join(shop.orders, "order_id"))
 
 
 def revenue_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per category, largest first. Categories are exact text, and null is one of them."""
-    return (
-        product_sales(open_shop(spark, source))
-        .groupBy("category")
-        .agg(money_sum("amount").alias("category_revenue"))
-        .orderBy(F.desc("category_revenue"))
-    )
+    return revenue_per_category(product_sales(open_shop(spark, source)))
 
 
 def best_selling_products(spark: SparkSession, source: Source, *, count: int = TOP) -> DataFrame:
     """The products with the most units over all lines. Ties go to the smaller id."""
     shop = open_shop(spark, source)
-    return (
-        shop.order_items.groupBy("product_id")
-        .agg(F.sum("quantity").alias("total_units_sold"))
-        .join(shop.products, "product_id")
-        .select("product_id", "name", "total_units_sold")
-        .orderBy(F.desc("total_units_sold"), "product_id")
-        .limit(count)
-    )
+    units = shop.order_items.groupBy("product_id").agg(F.sum("quantity").alias("total_units_sold"))
+    return best_sellers(units.join(shop.products, "product_id"), count)
 
 
 def avg_order_value(spark: SparkSession, source: Source) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cartmill.functions.dates import month_of
 from cartmill.functions.money import amount, money_sum
+from cartmill.operators.grouping import aggregate_by
 from cartmill.operators.joins import HotKeys, join_parent
 from cartmill.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from cartmill.sources.shop import Shop
@@ -91,27 +92,34 @@ def product_sales(shop: Shop, *order_keys: Column) -> DataFrame:
     The rows also carry the product's ``category`` and ``price``. The keys must have few values,
     such as months: a best seller then has only that many rows when it is joined to its price.
     """
-    sums = F.count("*").alias("line_count"), F.sum("quantity").alias("units")
     products = shop.products.select("product_id", "category", "price")
+    keys = shop.orders.select(*order_keys).columns
+
+    def summed(lines: DataFrame, scan: DataFrame, *within: str) -> DataFrame:
+        sums = {"line_count": (F.sum, F.lit(1)), "units": (F.sum, F.col("quantity"))}
+        ids = scan.select("product_id")
+        return aggregate_by(lines, ["product_id"], sums, keys_like=ids, within=within)
+
     if (facts := _current_facts(shop)) is not None:
-        sold = facts.groupBy(*products.columns, *order_keys).agg(*sums)
+        lines = facts.select(*products.columns, *order_keys, "quantity")
+        sold = summed(lines, facts, "category", "price", *keys)
     else:
-        sold = (
-            with_orders(shop.order_items, shop.orders, *order_keys)
-            .groupBy("product_id", *shop.orders.select(*order_keys).columns)
-            .agg(*sums)
-            .join(products, "product_id")
-        )
+        lines = with_orders(shop.order_items, shop.orders, *order_keys)
+        sold = summed(lines, shop.order_items, *keys).join(products, "product_id")
     return sold.withColumn("amount", amount("units"))
 
 
+def sum_per_order(shop: Shop, lines: DataFrame, *within: str, **values: Column) -> DataFrame:
+    """Sum values of the shop's lines, with whatever was joined to them, per order or part of it."""
+    sums = {name: (F.sum, value) for name, value in values.items()}
+    ids = shop.order_items.select("order_id")
+    return aggregate_by(lines, ["order_id"], sums, keys_like=ids, within=within)
+
+
 def order_totals(shop: Shop) -> DataFrame:
     """``units`` and ``amount`` per order id with priced lines, be the order stored or not."""
-    return (
-        with_products(shop.order_items, shop.products, "price")
-        .groupBy("order_id")
-        .agg(F.sum("quantity").alias("units"), F.sum(amount()).alias("amount"))
-    )
+    priced = with_products(shop.order_items, shop.products, "price")
+    return sum_per_order(shop, priced, units=F.col("quantity"), amount=amount())
 
 
 def order_sales(shop: Shop) -> DataFrame:
