@@ -136,7 +136,7 @@ class Baskets:
         """
         spark, enough = meetings.sparkSession, F.col("shared_orders") >= at_least
         shared = F.count("*").alias("shared_orders")
-        if not is_large(spark, row_count):
+        if not is_large(row_count):
             return meetings.groupBy(*PAIR).agg(shared).where(enough)
         hot = HotKeys.of(self.lines, ["product_id"])
         hot_a, hot_b = (replace(hot, columns=[side]).is_hot for side in PAIR)

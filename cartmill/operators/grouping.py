@@ -38,9 +38,20 @@ def aggregate_by(
     def merged(part: DataFrame) -> DataFrame:
         return part.groupBy(*groups).agg(*results)
 
+    return merge_by(values, keys, merged, keys_like=keys_like)
+
+
+def merge_by(
+    rows: DataFrame,
+    keys: Sequence[str],
+    merged: Callable[[DataFrame], DataFrame],
+    *,
+    keys_like: DataFrame,
+) -> DataFrame:
+    """As :func:`aggregate_by`, for any way of merging a key's rows that can take its own result."""
     if fits_broadcast(keys_like):
-        return merged(values)
+        return merged(rows)
     hot = HotKeys.of(keys_like, keys_like.columns)
     if hot.salts:
-        values = values.where(~hot.is_hot).unionByName(merged(values.where(hot.is_hot)))
-    return merged(partition_by(values, keys, hot.row_count))
+        rows = rows.where(~hot.is_hot).unionByName(merged(rows.where(hot.is_hot)))
+    return merged(partition_by(rows, keys, hot.row_count))

@@ -21,6 +21,7 @@ from cartmill.operators.frames import (
     count_up_to,
     materialize,
     partition_by,
+    small_scans,
     temporary_tables,
     union_all,
 )
@@ -42,6 +43,7 @@ FRONT_RANKS = 62
 WHOLE_RANGE = "*"
 
 PURCHASE = ["customer_id", "product_id"]
+SPOT = ["shelf", "rank"]
 
 
 def _shelves() -> Column:
@@ -104,6 +106,22 @@ def _tastes(purchases: DataFrame, fronts: DataFrame) -> DataFrame:
     return tastes.withColumn("all_bought", F.max("bought").over(Window.partitionBy("customer_id")))
 
 
+def _walk_down(
+    tastes: DataFrame, rankings: DataFrame, purchases: DataFrame, count: int
+) -> DataFrame:
+    """The first ``count`` unbought products for each of these customers and shelves."""
+    tastes, depth = materialize(tastes, "deep-tastes"), F.col("bought") + count
+    steps = tastes.agg(F.sum(depth)).first()[0] or 0
+    spots = count_up_to(tastes, depth, "rank")
+    walked = join_parent(materialize(spots, "spots"), rankings, SPOT, spread_by="customer_id")
+    customers = tastes.select("customer_id").distinct()
+    owned = join_parent(purchases, customers, "customer_id", "left_semi", spread_by="product_id")
+    walked, owned = (partition_by(rows, PURCHASE, steps) for rows in (walked, owned))
+    unbought = walked.join(owned, PURCHASE, "left_anti")
+    first = top_per_group(unbought, ["customer_id", "shelf"], ["rank"], count)
+    return materialize(first.drop("place"), "far-offers")
+
+
 def offers(products: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
     """At least the first ``count`` unbought products on each of a customer's shelves, with scores.
 
@@ -113,25 +131,25 @@ def offers(products: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
     rankings = materialize(_rankings(products, purchases), "rankings")
     fronts = materialize(rankings.where(F.col("rank") <= FRONT_RANKS), "fronts")
     tastes = materialize(_tastes(purchases, fronts), "tastes")
-    spot = ["shelf", "rank"]
 
     depth = F.bit_count("owned") + count
     # Tasks are sized for the offers that they make and then sort, not for the rows that they read.
+    offer_count = tastes.count() * count
     near = (
-        partition_by(tastes.where(depth <= FRONT_RANKS), ["customer_id"], tastes.count() * count)
+        partition_by(tastes.where(depth <= FRONT_RANKS), ["customer_id"], offer_count)
         .withColumn("rank", F.explode(F.sequence(F.lit(1), depth.cast("long"))))
         .where(F.bit_get("owned", F.col("rank").cast("int")) == 0)
     )
-    near = join_parent(near, fronts, spot, spread_by="customer_id")
+    near = join_parent(near, fronts, SPOT, spread_by="customer_id")
 
-    far = count_up_to(tastes.where(depth > FRONT_RANKS), F.col("bought") + count, "rank")
-    far = join_parent(far, rankings, spot, spread_by="customer_id")
-    far = far.join(purchases, PURCHASE, "left_anti")
+    # Both kinds are dealt out alike, so a customer's offers are ranked in the task that made them.
+    far = _walk_down(tastes.where(depth > FRONT_RANKS), rankings, purchases, count)
+    far = partition_by(far, ["customer_id"], offer_count)
 
     by_taste = F.when(F.col("shelf") != WHOLE_RANGE, F.col("bought") * F.col("shelf_share"))
     picks = F.zeroifnull(by_taste) + PRIOR_PURCHASES * F.col("overall_share")
     score = (picks / (F.col("all_bought") + PRIOR_PURCHASES)).alias("score")
-    return near.unionByName(far).select(*PURCHASE, *spot, score)
+    return near.unionByName(far).select(*PURCHASE, *SPOT, score)
 
 
 def _best(offered: DataFrame, count: int) -> DataFrame:
@@ -160,7 +178,7 @@ def recommend_products(
     Quality is the number of offers that were bought later, beside that of offering best sellers.
     """
     shop, out = open_shop(spark, source), Store(spark, out_dir)
-    with temporary_tables(spark):
+    with temporary_tables(spark), small_scans(spark):
         purchases = materialize(first_purchases(shop, cutoff), "purchases")
         offered = offers(shop.products, purchases.where("earlier"), count)
         best = out.replace("recommendations", _best(offered, count))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartmill import schema
 from cartmill.functions.literals import array_literal
 from cartmill.operators.frames import union_all
+from cartmill.operators.grouping import merge_by
 from cartmill.operators.joins import join_parent
 from cartmill.schema import FEEDS, STORE_TABLES, Table
 from cartmill.sources.shop import Shop, Source, distinct_entries, open_shop
@@ -83,7 +84,11 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     references = [(t, field) for t in tables for field in t.foreign_keys if field.required]
     parents = dict.fromkeys(field.parent for _, field in references)
     sent = {table: shop.read_if_sent(table) for table in {*parents, *dict(references)}}
-    distinct = {t: distinct_entries(rows) if t in FEEDS else rows for t, rows in sent.items()}
+
+    def entries(feed: DataFrame) -> DataFrame:
+        return merge_by(feed, ["entry_id"], distinct_entries, keys_like=feed.select("entry_id"))
+
+    distinct = {t: entries(rows) if t in FEEDS else rows for t, rows in sent.items()}
 
     def mentions(parent: Table, rows: dict[Table, DataFrame]) -> DataFrame:
         """The ids that point to the parent, each with its ``role``: the number of its reference."""
@@ -94,7 +99,7 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
         ).where(F.col("id").isNotNull())
 
     def dangling(parent: Table) -> DataFrame:
-        ids = sent[parent].select(F.col(parent.id_column).alias("id"))
+        ids = distinct[parent].select(F.col(parent.id_column).alias("id"))
         options = {"spread_by": "row", "keys_like": mentions(parent, sent)}
         return join_parent(mentions(parent, distinct), ids, "id", "left_anti", **options)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartmill.operators.baskets import PAIR, Baskets, Twins, with_both_products
-from cartmill.operators.frames import materialize, temporary_tables
+from cartmill.operators.frames import materialize, small_scans, temporary_tables
 from cartmill.operators.graphs import connected_components, page_rank
 from cartmill.operators.itemsets import frequent_sets
 from cartmill.operators.joins import join_parent
@@ -33,7 +33,7 @@ def products_bought_together(
     times more often the two meet than they would by chance.
     """
     confidence_a = F.col("shared_orders") / F.col("baskets_a")
-    with temporary_tables(spark) as keep:
+    with temporary_tables(spark) as keep, small_scans(spark):
         baskets = Baskets(open_shop(spark, source).order_items)
         pairs = materialize(baskets.pairs(min_shared), "pairs")
         measured = with_both_products(pairs, baskets.products).select(
@@ -57,7 +57,7 @@ def frequent_product_sets(
 
     A set must be in at least ``min_orders`` baskets and in the share ``min_support`` of them all.
     """
-    with temporary_tables(spark) as keep:
+    with temporary_tables(spark) as keep, small_scans(spark):
         baskets = Baskets(open_shop(spark, source).order_items)
         min_count = max(min_orders, math.ceil(baskets.count * min_support))
         sets = keep(frequent_sets(baskets, min_count), "sets")
@@ -87,7 +87,7 @@ def product_groups(
     shared = F.col("shared_orders")
     either = F.col("baskets_a") + F.col("baskets_b") - shared
     linked = shared * min_overlap.denominator >= either * min_overlap.numerator
-    with temporary_tables(spark) as keep:
+    with temporary_tables(spark) as keep, small_scans(spark):
         twins = Twins.of(shop.order_items, min_shared, among=shop.ids(PRODUCTS))
         edges = twins.pairs(min_shared, min_overlap).where(linked).select(*PAIR).toDF("a", "b")
         found = connected_components(edges).withColumnRenamed("node", "product_id")
@@ -116,7 +116,7 @@ def product_rank(
 
     A link weighs as much as the number of baskets that its products share. Scores add up to 1.
     """
-    with temporary_tables(spark) as keep:
+    with temporary_tables(spark) as keep, small_scans(spark):
         twins = Twins.of(open_shop(spark, source).order_items, min_shared)
         between = twins.pairs(min_shared).select(*PAIR, "shared_orders", "twins_a", "twins_b")
         several = twins.sets.where(F.col("twins") > 1)

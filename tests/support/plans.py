@@ -3,12 +3,30 @@
 from __future__ import annotations
 
 import io
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         frame.explain("formatted")
     return text.getvalue()
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the plans of all that ran inside it, writes included."""
+
+    def newest_first() -> Iterator:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return (runs.apply(index) for index in reversed(range(runs.size())))
+
+    plans, last = [], next((run.executionId() for run in newest_first()), -1)
+    yield plans
+    for run in newest_first():
+        if run.executionId() <= last:
+            break
+        plans.append(run.physicalPlanDescription())
