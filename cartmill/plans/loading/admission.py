@@ -122,6 +122,21 @@ class Intake:
             self.attach(decision.tally, *self.stage(decision))
         return decision.tally
 
+    def retry(self) -> Tally:
+        """Judge the quarantined entries again and append those now sound. The caller commits.
+
+        They are distinct and were never accepted, so the long record of entries is not searched.
+        """
+        if not self.store.listing(self.rejected_name).paths:
+            return Tally()
+        entries = self.rejected.select(*self.feed.columns)
+        self.store.drop(self.rejected_name)
+        self.store.attach(self.rejected_name, self.rejected_schema)
+        with temporary_tables(self.shop.spark):
+            decision = self._judge(entries, keys_like=entries)
+            self.attach(decision.tally, *self.stage(decision))
+        return decision.tally
+
     def decide(
         self,
         batch: DataFrame,
@@ -129,15 +144,25 @@ class Intake:
         parents: Mapping[Table, DataFrame] | None = None,
     ) -> Decision:
         """Judge the batch's new entries, and number the sound ones in the given order."""
+        records = [self.accepted_name, self.rejected_name]
+        records += [PASSED_OVER] if self.table == PRODUCTS else []
+        entries = not_on_record(self.store, records, batch)
+        return self._judge(entries, order_by, parents, keys_like=batch)
+
+    def _judge(
+        self,
+        entries: DataFrame,
+        order_by: Sequence[Column | str] = ("entry_id",),
+        parents: Mapping[Table, DataFrame] | None = None,
+        *,
+        keys_like: DataFrame,
+    ) -> Decision:
         parents = {**self.shop.parent_ids(self.feed), **(parents or {})}
         if self.table == ORDER_ITEMS:
             orders = Intake(self.shop, ORDERS).accepted
             parents[INCOMING_ORDERS] = orders.select("entry_id", "order_id")
 
-        records = [self.accepted_name, self.rejected_name]
-        records += [PASSED_OVER] if self.table == PRODUCTS else []
-        entries = self.shop.to_open_accounts(not_on_record(self.store, records, batch))
-        entries = screen(entries, self.feed, parents, keys_like=batch)
+        entries = screen(self.shop.to_open_accounts(entries), self.feed, parents, keys_like)
         if self.feed.unique:
             entries = materialize(entries, "screened")
             entries = reject_repeats(entries, self.feed.unique, self._rivals(entries))

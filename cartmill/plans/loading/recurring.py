@@ -62,12 +62,7 @@ def _retry(shop: Shop) -> int:
     """Judge all quarantined entries again, parents first. Returns how many were admitted."""
 
     def retry(table: Table) -> int:
-        waiting = Intake(shop, table)
-        if not shop.store.listing(waiting.rejected_name).paths:
-            return 0
-        entries = waiting.rejected.select(*waiting.feed.columns)
-        shop.store.drop(waiting.rejected_name)
-        return Intake(shop, table).admit(entries).added
+        return Intake(shop, table).retry().added
 
     # An entry's own values never change. Only a missing parent or a taken value can.
     groups = ([t for t in tables if t.foreign_keys or t.unique] for tables in generations())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 
@@ -30,3 +31,21 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
         if run.executionId() <= last:
             break
         plans.append(run.physicalPlanDescription())
+
+
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds how many shuffled rows each task inside it has read."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    counts, tag = [], uuid.uuid4().hex
+    spark.sparkContext.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        tasks = context.statusStore().taskList(stage, 0, 2**31 - 1)
+        metrics = (tasks.apply(index).taskMetrics() for index in range(tasks.size()))
+        counts += (m.get().shuffleReadMetrics().recordsRead() for m in metrics if m.isDefined())

@@ -12,12 +12,15 @@ from cartmill.operators.grouping import aggregate_by
 from cartmill.operators.joins import join_parent
 from cartmill.operators.ordering import top_per_group
 from cartmill.plans.learning.recommendations import offers
+from cartmill.plans.loading import recurring
+from cartmill.plans.loading.admission import Intake
 from cartmill.plans.loading.create import create_store
 from cartmill.plans.quality import keys
 from cartmill.plans.reports.affinity import product_groups
-from cartmill.sources.shop import distinct_entries
+from cartmill.schema import CUSTOMERS, FEED_OF, ORDERS
+from cartmill.sources.shop import distinct_entries, open_shop, working_copy
 from cartmill.sources.store import Store
-from tests.support.plans import executed_plans, plan_of
+from tests.support.plans import executed_plans, plan_of, shuffled_rows
 from tests.support.results import assert_matches_definition, rows_of, settings, values_of
 
 ROWS_PER_TASK = 1000
@@ -124,3 +127,20 @@ def test_offers_to_a_heavy_buyer_do_not_grow_with_their_purchases(spark, others)
         first = top_per_group(offered, ["customer_id"], ["rank"], 1)
         assert own == [100, 100, 101, 101, 102, 102]
         assert values_of(first, "customer_id") == list(range(others + 1))
+
+
+def test_a_retry_does_not_shuffle_the_entries_accepted_before(spark, make_shop):
+    """Entry 0 waits for customer 4, who signs up after all the other orders are in."""
+    orders = [(entry, "2026-01-01", 1 if entry else 4) for entry in range(ROWS_PER_TASK)]
+    never = (ROWS_PER_TASK, "2026-01-01", 99)
+    # The person and the address are made up for the test.
+    form = (1, "2026-01-02", "Dee", "Orr", "dee@shop.example")
+    feeds = open_shop(spark, make_shop(incoming_orders=[*orders, never], incoming_customers=[form]))
+    shop = working_copy(spark, feeds)
+    for table in (ORDERS, CUSTOMERS):
+        Intake(shop, table).admit(feeds.read(FEED_OF[table]))
+    with shuffled_rows(spark) as counts:
+        assert recurring._retry(shop) == 1
+    assert 0 < sum(counts) < ROWS_PER_TASK / 10
+    assert values_of(Intake(shop, ORDERS).accepted, "entry_id") == list(range(ROWS_PER_TASK))
+    assert values_of(Intake(shop, ORDERS).rejected, "entry_id") == [ROWS_PER_TASK]
