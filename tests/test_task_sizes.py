@@ -16,6 +16,7 @@ from cartmill.plans.loading import recurring
 from cartmill.plans.loading.admission import Intake
 from cartmill.plans.loading.create import create_store
 from cartmill.plans.quality import keys
+from cartmill.plans.reports import revenue
 from cartmill.plans.reports.affinity import product_groups
 from cartmill.schema import CUSTOMERS, FEED_OF, ORDERS
 from cartmill.sources.shop import distinct_entries, open_shop, working_copy
@@ -144,3 +145,25 @@ def test_a_retry_does_not_shuffle_the_entries_accepted_before(spark, make_shop):
     assert 0 < sum(counts) < ROWS_PER_TASK / 10
     assert values_of(Intake(shop, ORDERS).accepted, "entry_id") == list(range(ROWS_PER_TASK))
     assert values_of(Intake(shop, ORDERS).rejected, "entry_id") == [ROWS_PER_TASK]
+
+
+@pytest.fixture(scope="module")
+def busy(make_shop):
+    """Lines for 24 tasks. Product 0 is in every order, and others seldom twice in a month."""
+    orders, products = range(6 * ROWS_PER_TASK), range(1500)
+    return make_shop(
+        products=[(p, "Lamp", f"kind {p % 7}", f"{p % 90}.25") for p in products],
+        orders=[(o, 1, f"2024-{o % 12 + 1:02d}-15") for o in orders],
+        order_items=[
+            (o, line and 1 + (3 * o + line) % 1499, 1 + line) for o in orders for line in range(4)
+        ],
+        incoming_products=[(p, "2026-01-01", p, None, None, 1.005) for p in products[::5]],
+    )
+
+
+def test_the_rollup_sums_its_orders_in_bounded_tasks(spark, busy):
+    job = revenue.category_month_rollup
+    result = job(spark, busy)
+    with shuffled_rows(spark) as counts:
+        assert_matches_definition(result, job, busy)
+    assert max(counts) < 1.75 * ROWS_PER_TASK
