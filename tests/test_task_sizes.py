@@ -12,13 +12,13 @@ from cartmill.operators.grouping import aggregate_by
 from cartmill.operators.joins import join_parent
 from cartmill.operators.ordering import top_per_group
 from cartmill.plans.learning.recommendations import offers
-from cartmill.plans.loading import recurring
+from cartmill.plans.loading import create, recurring
 from cartmill.plans.loading.admission import Intake
 from cartmill.plans.loading.create import create_store
 from cartmill.plans.quality import keys
 from cartmill.plans.reports import revenue
 from cartmill.plans.reports.affinity import product_groups
-from cartmill.schema import CUSTOMERS, FEED_OF, ORDERS
+from cartmill.schema import CUSTOMERS, FEED_OF, ORDER_ITEMS, ORDERS
 from cartmill.sources.shop import distinct_entries, open_shop, working_copy
 from cartmill.sources.store import Store
 from tests.support.plans import executed_plans, plan_of, shuffled_rows
@@ -167,3 +167,9 @@ def test_the_rollup_sums_its_orders_in_bounded_tasks(spark, busy):
     with shuffled_rows(spark) as counts:
         assert_matches_definition(result, job, busy)
     assert max(counts) < 1.75 * ROWS_PER_TASK
+
+
+def test_a_new_store_checks_its_keys_in_bounded_tasks(spark, busy):
+    with shuffled_rows(spark) as counts:
+        create._require_keys(open_shop(spark, busy).order_items, ORDER_ITEMS)
+    assert max(counts) < 1.25 * ROWS_PER_TASK
