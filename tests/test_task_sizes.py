@@ -173,3 +173,15 @@ def test_a_new_store_checks_its_keys_in_bounded_tasks(spark, busy):
     with shuffled_rows(spark) as counts:
         create._require_keys(open_shop(spark, busy).order_items, ORDER_ITEMS)
     assert max(counts) < 1.25 * ROWS_PER_TASK
+
+
+def test_pairs_of_products_are_counted_in_bounded_tasks(spark):
+    """Products 0 and 1 are in every basket, and most other pairs meet once."""
+    product = "IF(id % 12 < 2, id % 12, 12 * pmod(hash(id), 80) + id % 12)"
+    lines = spark.range(6000).selectExpr("id DIV 12 AS order_id", f"{product} AS product_id")
+    pairs = baskets.Baskets(lines).pairs(3)
+    with shuffled_rows(spark) as counts:
+        found = rows_of(pairs)
+    meetings = lines.toDF("order_id", "a").join(lines.toDF("order_id", "b"), "order_id")
+    assert found == rows_of(meetings.where("a < b").groupBy("a", "b").count().where("count >= 3"))
+    assert max(counts) < 1.5 * ROWS_PER_TASK
