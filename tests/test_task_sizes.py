@@ -185,3 +185,11 @@ def test_pairs_of_products_are_counted_in_bounded_tasks(spark):
     meetings = lines.toDF("order_id", "a").join(lines.toDF("order_id", "b"), "order_id")
     assert found == rows_of(meetings.where("a < b").groupBy("a", "b").count().where("count >= 3"))
     assert max(counts) < 1.5 * ROWS_PER_TASK
+
+
+def test_restated_revenue_is_summed_in_bounded_tasks(spark, busy):
+    job = revenue.price_change_impact
+    result = job(spark, busy)
+    with shuffled_rows(spark) as counts:
+        assert_matches_definition(result, job, busy)
+    assert max(counts) < 1.75 * ROWS_PER_TASK
