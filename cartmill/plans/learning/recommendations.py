@@ -11,6 +11,7 @@ k + n, and the exact top n takes work in proportion to the purchases.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -165,6 +166,18 @@ def _best(offered: DataFrame, count: int) -> DataFrame:
     return best.select("customer_id", "place", "product_id", "score")
 
 
+def count_hits(lists: Mapping[str, DataFrame], bought: DataFrame, list_size: int) -> DataFrame:
+    """One row that says, for each list of about ``list_size`` offers, how many were bought."""
+    named = (rows.select(*PURCHASE, F.lit(name).alias("list")) for name, rows in lists.items())
+    row_count = len(lists) * list_size + bought.count()
+    # Spark would move a semi join ahead of these shuffles, into tasks of its own choosing.
+    return (
+        partition_by(union_all(named), PURCHASE, row_count)
+        .join(partition_by(bought.select(*PURCHASE), PURCHASE, row_count).distinct(), PURCHASE)
+        .agg(*(F.count_if(F.col("list") == name).alias(name) for name in lists))
+    )
+
+
 def recommend_products(
     spark: SparkSession,
     source: Source,
@@ -186,11 +199,6 @@ def recommend_products(
         from_whole_range = offered.where(F.col("shelf") == WHOLE_RANGE)
         popular = top_per_group(from_whole_range, ["customer_id"], ["rank"], count)
         lists = {"hits": best, "hits_of_best_sellers": popular}
-        named = (rows.select(*PURCHASE, F.lit(name).alias("list")) for name, rows in lists.items())
-        quality = (
-            partition_by(union_all(named), PURCHASE, len(lists) * best.count())
-            .join(purchases.where(~F.col("earlier")), PURCHASE, "left_semi")
-            .agg(*(F.count_if(F.col("list") == name).alias(name) for name in lists))
-        )
+        quality = count_hits(lists, purchases.where(~F.col("earlier")), best.count())
         publish(out, "recommend_products", quality)
     return best

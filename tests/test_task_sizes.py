@@ -11,6 +11,7 @@ from cartmill.operators import baskets, frames
 from cartmill.operators.grouping import aggregate_by
 from cartmill.operators.joins import join_parent
 from cartmill.operators.ordering import top_per_group
+from cartmill.plans.learning import recommendations
 from cartmill.plans.learning.recommendations import offers
 from cartmill.plans.loading import create, recurring
 from cartmill.plans.loading.admission import Intake
@@ -193,3 +194,14 @@ def test_restated_revenue_is_summed_in_bounded_tasks(spark, busy):
     with shuffled_rows(spark) as counts:
         assert_matches_definition(result, job, busy)
     assert max(counts) < 1.75 * ROWS_PER_TASK
+
+
+def test_hits_are_counted_in_bounded_tasks_and_once_per_offer(spark):
+    offered = spark.range(20 * ROWS_PER_TASK).selectExpr("id DIV 10", "id % 10")
+    offered = offered.toDF("customer_id", "product_id")
+    bought = offered.where("product_id = 3")
+    lists = {"same": offered, "shifted": offered.withColumn("product_id", F.col("product_id") + 5)}
+    with shuffled_rows(spark) as counts:
+        hits = recommendations.count_hits(lists, bought.union(bought), 20 * ROWS_PER_TASK)
+        assert rows_of(hits) == [(2 * ROWS_PER_TASK, 0)]
+    assert max(counts) < 1.25 * ROWS_PER_TASK
