@@ -188,6 +188,13 @@ def test_pairs_of_products_are_counted_in_bounded_tasks(spark):
     assert max(counts) < 1.5 * ROWS_PER_TASK
 
 
+def test_references_are_looked_up_in_bounded_tasks(spark, busy):
+    result = keys.check_foreign_keys(spark, busy)
+    with shuffled_rows(spark) as counts:
+        assert_matches_definition(result, keys.check_foreign_keys, busy)
+    assert max(counts) < 1.75 * ROWS_PER_TASK
+
+
 def test_restated_revenue_is_summed_in_bounded_tasks(spark, busy):
     job = revenue.price_change_impact
     result = job(spark, busy)
