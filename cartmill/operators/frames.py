@@ -76,6 +76,19 @@ def small_scans(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, {"spark.sql.files.maxPartitionBytes": str(SMALL_SCAN_BYTES)})
 
 
+def from_small_scans(result: DataFrame, label: str, *tables: DataFrame) -> DataFrame:
+    """A job's result, computed from small splits of the tables that it reads.
+
+    Spark sizes the splits only when a query runs, which is after the job has returned it. If any of
+    the tables exceeds one small split, the result is therefore computed now, with its rows in any
+    order.
+    """
+    if all(estimated_bytes(table) <= SMALL_SCAN_BYTES for table in tables):
+        return result
+    with small_scans(result.sparkSession):
+        return materialize(result, label)
+
+
 def count_up_to(rows: DataFrame, last: Column, name: str) -> DataFrame:
     """Repeat each row with the numbers from 1 to ``last``, a long run being shared among tasks."""
     first = F.col("_first")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartmill.functions.dates import day_of, month_number
 from cartmill.functions.money import MONEY, amount, money_or_zero, money_sum, ratio
+from cartmill.operators.frames import from_small_scans
 from cartmill.operators.screening import screen
 from cartmill.plans.loading.merge import corrections_in, latest_corrections
 from cartmill.plans.sales import (
@@ -29,8 +30,9 @@ def monthly_kpis(spark: SparkSession, source: Source) -> DataFrame:
     Only dated sales count. ``month_ratio`` and ``year_ratio`` divide the revenue by that of one
     and twelve calendar months before, and are null if that month had none.
     """
+    shop = open_shop(spark, source)
     buyer_months = (
-        dated(order_sales(open_shop(spark, source)))
+        dated(order_sales(shop))
         .groupBy("customer_id", order_month())
         .agg(
             F.count("*").alias("order_count"),
@@ -46,6 +48,7 @@ def monthly_kpis(spark: SparkSession, source: Source) -> DataFrame:
         F.sum("units").alias("units"),
         money_sum("revenue").alias("revenue"),
     )
+    months = from_small_scans(months, "months", shop.order_items, shop.orders, shop.products)
 
     def growth(months_back: int) -> Column:
         that_month = Window.orderBy(month_number("month")).rangeBetween(-months_back, -months_back)
@@ -82,6 +85,7 @@ def category_month_rollup(spark: SparkSession, source: Source) -> DataFrame:
             F.count_if(F.col("place") == 1).alias("orders_counted_here"),
         )
     )
+    cells = from_small_scans(cells, "cells", shop.order_items, shop.orders, shop.products)
     all_months, all_categories = F.grouping("month") == 1, F.grouping("category") == 1
     level = (
         F.when(all_months & all_categories, "total")
@@ -112,7 +116,7 @@ def revenue_by_order_status(spark: SparkSession, source: Source) -> DataFrame:
     """
     shop = open_shop(spark, source)
     month_total = F.sum("revenue").over(Window.partitionBy("month"))
-    return (
+    statuses = (
         shop.orders.join(order_totals(shop), "order_id", "left")
         .groupBy(order_month(), F.lower("status").alias("status"))
         .agg(
@@ -121,6 +125,7 @@ def revenue_by_order_status(spark: SparkSession, source: Source) -> DataFrame:
         )
         .withColumn("revenue_share", ratio(F.col("revenue"), month_total))
     )
+    return from_small_scans(statuses, "statuses", shop.order_items, shop.orders, shop.products)
 
 
 def daily_revenue_trend(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartmill.functions.money import money_sum, ratio
 from cartmill.functions.text import customer_name
+from cartmill.operators.frames import from_small_scans
 from cartmill.plans.sales import line_sales, order_month, order_sales, product_sales, sum_per_order
 from cartmill.sources.shop import Shop, Source, open_shop
 
@@ -70,7 +71,8 @@ def avg_items_per_order(spark: SparkSession, source: Source) -> DataFrame:
     """The mean number of units in an order that has lines, be their products stored or not."""
     shop = open_shop(spark, source)
     orders = sum_per_order(shop, shop.order_items, units=F.col("quantity"))
-    return mean_units(orders.join(shop.orders, "order_id"))
+    mean = mean_units(orders.join(shop.orders, "order_id"))
+    return from_small_scans(mean, "mean", shop.order_items, shop.orders)
 
 
 def revenue_by_category(spark: SparkSession, source: Source) -> DataFrame:
@@ -87,7 +89,9 @@ def best_selling_products(spark: SparkSession, source: Source, *, count: int = T
 
 def avg_order_value(spark: SparkSession, source: Source) -> DataFrame:
     """The mean total of the orders that have sales."""
-    return mean_total(order_sales(open_shop(spark, source)))
+    shop = open_shop(spark, source)
+    mean = mean_total(order_sales(shop))
+    return from_small_scans(mean, "mean", shop.order_items, shop.orders, shop.products)
 
 
 def repeat_customers(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import io
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,9 +33,18 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
         plans.append(run.physicalPlanDescription())
 
 
-@contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """A list that, after the block, holds how many shuffled rows each task inside it has read."""
+    return _per_task(spark, lambda metrics: metrics.shuffleReadMetrics().recordsRead())
+
+
+def sent_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """A list that, after the block, holds how many rows each task inside it gave to a shuffle."""
+    return _per_task(spark, lambda metrics: metrics.shuffleWriteMetrics().recordsWritten())
+
+
+@contextmanager
+def _per_task(spark: SparkSession, figure: Callable[..., int]) -> Iterator[list[int]]:
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     counts, tag = [], uuid.uuid4().hex
     spark.sparkContext.addJobTag(tag)
@@ -48,4 +57,4 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     for stage in {stage for job in jobs for stage in job.stageIds}:
         tasks = context.statusStore().taskList(stage, 0, 2**31 - 1)
         metrics = (tasks.apply(index).taskMetrics() for index in range(tasks.size()))
-        counts += (m.get().shuffleReadMetrics().recordsRead() for m in metrics if m.isDefined())
+        counts += (figure(m.get()) for m in metrics if m.isDefined())

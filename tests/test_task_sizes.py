@@ -1,8 +1,10 @@
 """What a single task sorts or holds once the tables are large."""
 
 import re
+from pathlib import Path
 from unittest.mock import PropertyMock, patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
@@ -17,12 +19,13 @@ from cartmill.plans.loading import create, recurring
 from cartmill.plans.loading.admission import Intake
 from cartmill.plans.loading.create import create_store
 from cartmill.plans.quality import keys
-from cartmill.plans.reports import revenue
+from cartmill.plans.reports import revenue, standard
 from cartmill.plans.reports.affinity import product_groups
 from cartmill.schema import CUSTOMERS, FEED_OF, ORDER_ITEMS, ORDERS
+from cartmill.session import default_settings
 from cartmill.sources.shop import distinct_entries, open_shop, working_copy
 from cartmill.sources.store import Store
-from tests.support.plans import executed_plans, plan_of, shuffled_rows
+from tests.support.plans import executed_plans, plan_of, sent_rows, shuffled_rows
 from tests.support.results import assert_matches_definition, rows_of, settings, values_of
 
 ROWS_PER_TASK = 1000
@@ -212,3 +215,41 @@ def test_hits_are_counted_in_bounded_tasks_and_once_per_offer(spark):
         hits = recommendations.count_hits(lists, bought.union(bought), 20 * ROWS_PER_TASK)
         assert rows_of(hits) == [(2 * ROWS_PER_TASK, 0)]
     assert max(counts) < 1.25 * ROWS_PER_TASK
+
+
+@pytest.fixture
+def long_files(spark, busy, tmp_path):
+    """The busy shop in files of many small splits, each of which Spark would read in one task."""
+    for file in Path(busy).glob("*.parquet"):
+        plain = {"compression": "none", "use_dictionary": False}
+        pq.write_table(pq.read_table(file), tmp_path / file.name, row_group_size=250, **plain)
+    with (
+        patch.object(frames, "SMALL_SCAN_BYTES", 20 * ROWS_PER_TASK),
+        default_settings(spark, {"spark.sql.files.minPartitionNum": "1"}),
+    ):
+        yield str(tmp_path)
+
+
+def assert_scans_are_bounded(spark, job, folder):
+    """The bound leaves room for the sample in which hot keys are sought."""
+    with sent_rows(spark) as counts:
+        assert_matches_definition(job(spark, folder), job, folder)
+    assert max(counts) < 3 * ROWS_PER_TASK
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_the_rollup_reads_its_lines_in_bounded_tasks(spark, long_files):
+    assert_scans_are_bounded(spark, revenue.category_month_rollup, long_files)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        revenue.monthly_kpis,
+        revenue.revenue_by_order_status,
+        standard.avg_items_per_order,
+        standard.avg_order_value,
+    ],
+)
+def test_reports_on_order_totals_read_their_lines_in_bounded_tasks(spark, long_files, job):
+    assert_scans_are_bounded(spark, job, long_files)
