@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartmill.errors import IntegrityError
-from cartmill.operators.frames import partition_by, union_all
+from cartmill.operators.frames import partition_by, small_scans, union_all
 from cartmill.operators.screening import REASON, is_sound, screen
 from cartmill.schema import STORE_TABLES, TEXT, Table, generations
 from cartmill.session import default_settings, for_each
@@ -44,7 +44,9 @@ def create_store(spark: SparkSession, source: Source, store_dir: str | None = No
     """
     exports, shop = open_shop(spark, source), new_shop(spark, store_dir)
     store = shop.store
-    for_each(spark, lambda table: _require_keys(exports.read_checked(table), table), STORE_TABLES)
+
+    def check(table: Table) -> None:
+        _require_keys(exports.read_checked(table), table)
 
     def load(table: Table) -> None:
         rows = screen(exports.read(table), table, shop.parent_ids(table))
@@ -53,7 +55,8 @@ def create_store(spark: SparkSession, source: Source, store_dir: str | None = No
         store.attach(table.name, table.schema, *parts["loaded"])
         store.attach(f"rejected_{table.name}", table.schema.add(REASON, TEXT), *parts["rejected"])
 
-    with default_settings(spark, _UNSORTED_WRITES):
+    with small_scans(spark), default_settings(spark, _UNSORTED_WRITES):
+        for_each(spark, check, STORE_TABLES)
         for tables in generations():
             for_each(spark, load, tables)
     store.commit()

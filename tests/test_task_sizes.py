@@ -253,3 +253,7 @@ def test_the_rollup_reads_its_lines_in_bounded_tasks(spark, long_files):
 )
 def test_reports_on_order_totals_read_their_lines_in_bounded_tasks(spark, long_files, job):
     assert_scans_are_bounded(spark, job, long_files)
+
+
+def test_a_new_store_reads_its_exports_in_bounded_tasks(spark, long_files):
+    assert_scans_are_bounded(spark, create_store, long_files)
