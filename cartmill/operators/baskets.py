@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartmill.operators.frames import is_large, materialize, partition_by
+from cartmill.operators.frames import is_large, materialize, partition_by, task_count
 from cartmill.operators.grouping import aggregate_by
 from cartmill.operators.joins import SALT, HotKeys, join_parent
 from cartmill.operators.ordering import top_per_group
@@ -178,7 +178,7 @@ class Baskets:
             F.col("block").alias("j"),
             F.col("products").alias("right"),
         )
-        tile, tasks = ["order_id", "i", "j"], shuffle_partitions(lines.sparkSession)
+        tile, tasks = ["order_id", "i", "j"], task_count(lines.sparkSession, count)
         meetings = (
             left.repartition(tasks, *tile)
             .join(right.repartition(tasks, *tile), tile)

@@ -257,3 +257,14 @@ def test_reports_on_order_totals_read_their_lines_in_bounded_tasks(spark, long_f
 
 def test_a_new_store_reads_its_exports_in_bounded_tasks(spark, long_files):
     assert_scans_are_bounded(spark, create_store, long_files)
+
+
+def test_bulk_baskets_are_paired_up_in_bounded_tasks(spark):
+    """All 150 baskets are bulk baskets, with pairs for about 40 tasks."""
+    product = "2 * (id % 24) + pmod(hash(id), 2)"
+    lines = spark.range(3600).selectExpr("id DIV 24 AS order_id", f"{product} AS product_id")
+    with sent_rows(spark) as counts:
+        found = rows_of(baskets.Baskets(lines, max_ordinary_size=6).pairs(1))
+    meetings = lines.toDF("order_id", "a").join(lines.toDF("order_id", "b"), "order_id")
+    assert found == rows_of(meetings.where("a < b").groupBy("a", "b").count())
+    assert max(counts) < 2 * ROWS_PER_TASK
