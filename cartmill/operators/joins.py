@@ -151,13 +151,29 @@ def join_parent(
         return rows.join(parent, columns, how)
     hot = hot_keys() if hot_keys else HotKeys.of(keys, columns)
     rows, parent = hot.spread(rows, spread_by), hot.replicate(parent)
-    if is_large(hot.row_count):
-        share = estimated_bytes(parent) // task_count(rows.sparkSession, hot.row_count)
-        rows = partition_by(rows, hot.join_columns, hot.row_count)
-        parent = partition_by(parent, hot.join_columns, hot.row_count)
-        if share <= MAX_HASHED_BYTES:
-            parent = parent.hint("shuffle_hash")
-    return rows.join(parent, hot.join_columns, how).drop(SALT)
+    if not is_large(hot.row_count):
+        return rows.join(parent, hot.join_columns, how).drop(SALT)
+    return _join_large(rows, parent, hot.join_columns, how, hot.row_count).drop(SALT)
+
+
+def _join_large(
+    rows: DataFrame, parent: DataFrame, keys: list[str], how: str, row_count: int
+) -> DataFrame:
+    """Join in tasks of a bounded size, each of which reads its share of the parent once.
+
+    Spark moves a semi or anti join ahead of the shuffle and into every part of a union, so that a
+    task builds one hash table for each part. A left join stays in place, and is filtered instead.
+    """
+    share = estimated_bytes(parent) // task_count(rows.sparkSession, row_count)
+    rows, parent = (partition_by(side, keys, row_count) for side in (rows, parent))
+    wanted = {"left_semi": F.isnotnull, "left_anti": F.isnull}.get(how)
+    if wanted:
+        parent = parent.select(*keys).distinct().withColumn("_has_parent", F.lit(True))
+    if share <= MAX_HASHED_BYTES:
+        parent = parent.hint("shuffle_hash")
+    if wanted:
+        return rows.join(parent, keys, "left").where(wanted("_has_parent")).drop("_has_parent")
+    return rows.join(parent, keys, how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartmill import schema
 from cartmill.functions.literals import array_literal
-from cartmill.operators.frames import union_all
+from cartmill.operators.frames import from_small_scans, union_all
 from cartmill.operators.grouping import merge_by
 from cartmill.operators.joins import join_parent
 from cartmill.schema import FEEDS, STORE_TABLES, Table
@@ -104,10 +104,11 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
         return join_parent(mentions(parent, distinct), ids, "id", "left_anti", **options)
 
     names = array_literal([[t.name, field.name] for t, field in references], "array<string>")
-    return (
+    missing = (
         union_all(map(dangling, parents))
         .groupBy("role", "id")
         .count()
         .select(names[F.col("role")][0], names[F.col("role")][1], "id", "count")
         .toDF("table_name", "column_name", "missing_id", "row_count")
     )
+    return from_small_scans(missing, "missing", *sent.values())

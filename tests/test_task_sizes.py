@@ -268,3 +268,15 @@ def test_bulk_baskets_are_paired_up_in_bounded_tasks(spark):
     meetings = lines.toDF("order_id", "a").join(lines.toDF("order_id", "b"), "order_id")
     assert found == rows_of(meetings.where("a < b").groupBy("a", "b").count())
     assert max(counts) < 2 * ROWS_PER_TASK
+
+
+def test_references_are_read_in_bounded_tasks(spark, long_files):
+    assert_scans_are_bounded(spark, keys.check_foreign_keys, long_files)
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_the_parts_of_a_union_share_one_hash_table_of_their_parent(spark, many, how):
+    rows, parent = many.union(many.where("id % 2 = 0")), spark.range(2000).toDF("key")
+    joined = join_parent(rows, parent, "key", how, spread_by="id")
+    assert len(re.findall(r"\) ShuffledHashJoin", plan_of(joined))) == 1
+    assert rows_of(joined) == rows_of(rows.join(parent, "key", how))
