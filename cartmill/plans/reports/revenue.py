@@ -162,9 +162,10 @@ def price_change_impact(spark: SparkSession, source: Source) -> DataFrame:
     :func:`~cartmill.plans.loading.merge.merge_product_corrections` to see by how much.
     """
     shop = open_shop(spark, source)
-    pending = screen(corrections_in(shop.read(PRODUCT_CORRECTIONS)), PRODUCT_CORRECTIONS, {})
+    feed = shop.read(PRODUCT_CORRECTIONS)
+    pending = screen(corrections_in(feed), PRODUCT_CORRECTIONS, {})
     new_prices = latest_corrections(pending).select("product_id", "new_price")
-    return (
+    months = (
         product_sales(shop, order_month())
         .join(new_prices, "product_id", "left")
         .withColumn("new_price", F.coalesce("new_price", "price"))
@@ -178,3 +179,4 @@ def price_change_impact(spark: SparkSession, source: Source) -> DataFrame:
             ).alias("lines_affected"),
         )
     )
+    return from_small_scans(months, "months", shop.order_items, shop.orders, shop.products, feed)

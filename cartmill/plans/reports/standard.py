@@ -77,7 +77,10 @@ def avg_items_per_order(spark: SparkSession, source: Source) -> DataFrame:
 
 def revenue_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per category, largest first. Categories are exact text, and null is one of them."""
-    return revenue_per_category(product_sales(open_shop(spark, source)))
+    shop = open_shop(spark, source)
+    sales = product_sales(shop).groupBy("category").agg(money_sum("amount").alias("amount"))
+    sales = from_small_scans(sales, "categories", shop.order_items, shop.orders, shop.products)
+    return revenue_per_category(sales)
 
 
 def best_selling_products(spark: SparkSession, source: Source, *, count: int = TOP) -> DataFrame:

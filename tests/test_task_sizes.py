@@ -280,3 +280,11 @@ def test_the_parts_of_a_union_share_one_hash_table_of_their_parent(spark, many,
     joined = join_parent(rows, parent, "key", how, spread_by="id")
     assert len(re.findall(r"\) ShuffledHashJoin", plan_of(joined))) == 1
     assert rows_of(joined) == rows_of(rows.join(parent, "key", how))
+
+
+def test_restated_revenue_reads_its_lines_in_bounded_tasks(spark, long_files):
+    assert_scans_are_bounded(spark, revenue.price_change_impact, long_files)
+
+
+def test_revenue_by_category_reads_its_lines_in_bounded_tasks(spark, long_files):
+    assert_scans_are_bounded(spark, standard.revenue_by_category, long_files)
