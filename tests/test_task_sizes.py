@@ -288,3 +288,12 @@ def test_restated_revenue_reads_its_lines_in_bounded_tasks(spark, long_files):
 
 def test_revenue_by_category_reads_its_lines_in_bounded_tasks(spark, long_files):
     assert_scans_are_bounded(spark, standard.revenue_by_category, long_files)
+
+
+def test_scans_are_small_again_once_a_chosen_split_size_has_ended(spark):
+    session, name = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    with settings(session, {name: "300k"}), frames.small_scans(session):
+        assert session.conf.get(name) == "300k"
+    assert session.conf.get(name, None) is None
+    with frames.small_scans(session):
+        assert session.conf.get(name) == str(frames.SMALL_SCAN_BYTES)
